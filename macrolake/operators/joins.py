@@ -1,0 +1,20 @@
+"""Joins that stay balanced when one key holds much of a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by the same keys, leaving Spark free to split a hot key.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
+    but a plain join would reuse the aggregate's partitioning. Null-safe equality partitions by
+    other expressions, so the small side is shuffled once more and the split becomes possible.
+    """
+    renamed = {key: f"summary_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,0 +1,162 @@
+"""Streams that keep the bronze, silver and gold layers current."""
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from macrolake.clock import Clock, utc_now
+from macrolake.measures import SCORE_TYPE
+from macrolake.operators.responses import bronze_rows, response_outcomes
+from macrolake.operators.rollup import monthly_measures
+from macrolake.operators.scoring import with_stress_index
+from macrolake.operators.staging import rejected_payloads
+from macrolake.plans.ingest import quarantine_failures
+from macrolake.plans.parallel import together
+from macrolake.plans.silver_batch import prepare_batch, series_filter
+from macrolake.sources.readers import spread_scan
+from macrolake.sources.scratch import Scratch
+from macrolake.sources.specs import (
+    FAILED_RESPONSES,
+    NULL,
+    OBSERVATIONS,
+    PAYLOADS,
+    REJECTED_PAYLOADS,
+    Field,
+    TableSpec,
+)
+from macrolake.sources.warehouse import Warehouse
+from macrolake.streaming.runner import start_stream
+
+# A month that loses all its valid observations stays behind with a null `component_count`.
+LIVE_SCORES = TableSpec(
+    "gold",
+    "live_stress_scores",
+    (
+        Field("economy_id", "bigint"),
+        Field("month_key", "bigint"),
+        Field("component_count", "int", NULL),
+        Field("stress_index", SCORE_TYPE, NULL),
+    ),
+    key=("economy_id", "month_key"),
+)
+
+
+def stream_bronze(
+    warehouse: Warehouse, responses: DataFrame, *, raw_id_shift: int = 0, every: str | None = None
+) -> StreamingQuery:
+    """Store each landed response exactly once: in bronze if it is good, else in the quarantine.
+
+    The two tables are themselves the record of what has been seen, so the stream needs no state.
+    `raw_id` is `response_id` plus `raw_id_shift`. If bronze holds payloads from elsewhere, choose
+    the shift so that the stream's ids lie above theirs, and never change it.
+    """
+    bronze = warehouse.table(PAYLOADS)
+
+    def ingest(batch: DataFrame) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            ids = Observation()
+            outcomes = scratch.keep(
+                response_outcomes(spread_scan(batch)).observe(
+                    ids, F.min("response_id").alias("first"), F.max("response_id").alias("last")
+                )
+            )
+
+            def unseen(stored: DataFrame, id_column: str, shift: int) -> DataFrame:
+                # Ids rise with arrival, so this range lets the scan skip all but recent files.
+                first, last = (F.lit(ids.get[end]).cast("bigint") + shift for end in ("first", "last"))
+                seen = stored.where(F.col(id_column).between(first, last))
+                seen = seen.select((F.col(id_column) - shift).alias("response_id"))
+                return outcomes.join(seen, "response_id", "left_anti")
+
+            to_store = unseen(bronze.read(), "raw_id", raw_id_shift)
+            to_quarantine = unseen(warehouse.read(FAILED_RESPONSES), "response_id", 0)
+            together(
+                warehouse.spark,
+                lambda: bronze.append(bronze_rows(batch, to_store, raw_id_shift)),
+                lambda: quarantine_failures(warehouse, to_quarantine),
+            )
+
+    return start_stream(warehouse, "bronze", responses, ingest, every)
+
+
+def stream_silver(
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    catalog: DataFrame,
+    *,
+    clock: Clock = utc_now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Upsert series and observations as payloads arrive.
+
+    A run may span batches, so a bad payload is quarantined alone and the rest of its run loads.
+    """
+
+    def load(arrived: DataFrame) -> None:
+        now = clock()
+        with Scratch(warehouse.spark) as scratch:
+            batch = prepare_batch(warehouse, spread_scan(arrived), catalog, scratch, whole_runs=False)
+            together(
+                warehouse.spark,
+                lambda: batch.write_observations(now),
+                lambda: batch.write_series(now),
+                lambda: warehouse.table(REJECTED_PAYLOADS).upsert(rejected_payloads(batch.parsed)),
+            )
+
+    return start_stream(warehouse, "silver", payloads, load, every)
+
+
+def stream_gold(
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    catalog: DataFrame,
+    *,
+    clock: Clock = utc_now,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Upsert observations as payloads arrive, and rescore the economies that they touch.
+
+    The first start scores what is stored already. Economies count as touched by a batch's
+    payloads and not by its changes, so a batch that stopped between the two writes is made good
+    when it is replayed. Read the result with `live_scores`.
+    """
+    scores = warehouse.table(LIVE_SCORES)
+    if not scores.exists():
+        scores.replace(_score(warehouse.read(OBSERVATIONS), catalog))
+
+    def refresh(arrived: DataFrame) -> None:
+        with Scratch(warehouse.spark) as scratch:
+
+            def load() -> None:
+                batch = prepare_batch(
+                    warehouse, spread_scan(arrived), catalog, scratch, whole_runs=False
+                )
+                batch.write_observations(clock())
+
+            def find_touched() -> tuple:
+                series = catalog.join(arrived.select("series_id").distinct(), "series_id", "left_semi")
+                economies = scratch.keep(series.select("economy_id").distinct())
+                members = catalog.join(economies, "economy_id", "left_semi")
+                return economies, members, series_filter(members, scratch)
+
+            _, (economies, members, of_members) = together(warehouse.spark, load, find_touched)
+            fresh = _score(warehouse.table(OBSERVATIONS).read(of_members), members)
+            stale = scores.read(lambda rows: rows.join(economies, "economy_id", "left_semi"))
+            scores.upsert(_score_changes(stale, fresh))
+
+    return start_stream(warehouse, "gold", payloads, refresh, every)
+
+
+def live_scores(warehouse: Warehouse) -> DataFrame:
+    """The stress index as `stream_gold` keeps it."""
+    return warehouse.read(LIVE_SCORES).where("component_count IS NOT NULL")
+
+
+def _score(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    return with_stress_index(monthly_measures(observations, catalog)).select(LIVE_SCORES.columns)
+
+
+def _score_changes(stale: DataFrame, fresh: DataFrame) -> DataFrame:
+    score = F.struct("component_count", "stress_index")
+    before = stale.select(*LIVE_SCORES.key, score.alias("before"))
+    return fresh.join(before, list(LIVE_SCORES.key), "full").where(~score.eqNullSafe(F.col("before")))
