@@ -4,9 +4,10 @@ The model has one slowly moving factor that each indicator reflects with noise.
 two steps (Doz, Giannone and Reichlin, 2011): loadings from the indicators' monthly correlations,
 then the factor's most likely daily path given every reading on its own date. Nothing has to be
 filled in, so series may start, stop and lag as they please.
-"""
 
-from itertools import combinations
+Spark reduces an economy, however many series it has, to one standardised row per day. The fit
+then runs on that table, whose length the calendar bounds.
+"""
 
 import numpy as np
 import pandas as pd
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolake.functions.dates import month_number
-from macrolake.functions.numerics import solve_banded
+from macrolake.functions.numerics import send_with_tasks, solve_banded
 from macrolake.operators.observations import daily_readings
 from macrolake.operators.scoring import with_z_scores
-from macrolake.sources.scratch import materialize
+
+send_with_tasks(__name__)
 
 # The direction in which each indicator is taken to move with stress until its history says more.
 # Debt growth has none: it counts only as far as it is seen to move with the others.
@@ -39,7 +41,6 @@ _READINGS = {
     "card": "cc_balance_avg",
     "credit": "consumer_credit_total",
 }
-_PAIRS = list(combinations(INDICATOR_SIGNS, 2))
 
 # Two indicators are assumed to correlate this much, with the weight of so many shared months.
 _PRIOR_CORRELATION = 0.5
@@ -55,45 +56,27 @@ def mixed_frequency_factor(
     The factor is in standard deviations, with 0 as normal. `reading_count` says how many
     indicators were read on the day. Without news the factor halves in `half_life_days`.
     """
-    scores = materialize(_daily_scores(observations, catalog))
-    present = {name: F.isnotnull(name).cast("int") for name in INDICATOR_SIGNS}
-    gain = {name: F.get("gains", i) for i, name in enumerate(INDICATOR_SIGNS)}
-    loading = {name: F.get("loadings", i) for i, name in enumerate(INDICATOR_SIGNS)}
-    evidence = F.struct(
-        F.unix_date("observation_date").alias("day"),
-        sum(present.values()).alias("readings"),
-        sum(present[name] * gain[name] * loading[name] for name in present).alias("precision"),
-        sum(F.zeroifnull(name) * gain[name] for name in present).alias("pull"),
-    )
-    histories = (
-        scores.join(_fit_loadings(scores), "economy_id")
-        .groupBy("economy_id")
-        .agg(F.sort_array(F.collect_list(evidence)).alias("evidence"))
-    )
-    path = _most_likely_path(0.5 ** (1 / half_life_days))(
-        "evidence.day", "evidence.readings", "evidence.precision", "evidence.pull"
-    )
+
+    def trace(scores: pd.DataFrame) -> pd.DataFrame:
+        return _most_likely_path(scores, persistence=0.5 ** (1 / half_life_days))
+
     return (
-        histories.select("economy_id", F.get("evidence.day", 0).alias("start"), path.alias("path"))
-        .select("economy_id", "start", F.posexplode(F.arrays_zip("path.factor", "path.readings")))
-        .select(
-            "economy_id",
-            F.date_from_unix_date(F.col("start") + F.col("pos")).alias("observation_date"),
-            F.col("col.factor").alias("stress_factor"),
-            F.col("col.readings").alias("reading_count"),
-        )
+        _daily_scores(observations, catalog)
+        .groupBy("economy_id")
+        .applyInPandas(trace, "economy_id bigint, day int, stress_factor double, reading_count int")
+        .withColumn("day", F.date_from_unix_date("day"))
+        .withColumnRenamed("day", "observation_date")
     )
 
 
 def factor_loadings(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """How strongly each indicator of an economy reflects its factor, and on how many readings."""
-    fitted = _fit_loadings(_daily_scores(observations, catalog))
-    per_indicator = F.arrays_zip(
-        F.lit(list(INDICATOR_SIGNS)).alias("indicator"),
-        F.col("loadings").alias("loading"),
-        F.col("readings").alias("reading_count"),
-    )
-    return fitted.select("economy_id", F.inline(per_indicator)).where("reading_count > 0")
+
+    def describe(scores: pd.DataFrame) -> pd.DataFrame:
+        return _fit_loadings(scores).drop(columns="gain").assign(economy_id=scores.economy_id[0])
+
+    schema = "economy_id bigint, indicator string, loading double, reading_count bigint"
+    return _daily_scores(observations, catalog).groupBy("economy_id").applyInPandas(describe, schema)
 
 
 def _daily_scores(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -104,84 +87,70 @@ def _daily_scores(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     for debt in ("card", "credit"):
         reading = F.when(F.col(debt) > 0, F.struct("observation_date", F.log(debt).alias("level")))
         last = F.last(reading, ignorenulls=True).over(before)
-        indicators[f"{debt}_growth"] = (F.log(debt) - last["level"]) / F.datediff(
-            "observation_date", last["observation_date"]
-        )
+        elapsed = F.datediff("observation_date", last["observation_date"])
+        indicators[f"{debt}_growth"] = (F.log(debt) - last["level"]) / elapsed
     readings = daily_readings(observations, catalog, _READINGS).withColumns(indicators)
     return (
         with_z_scores(readings, INDICATOR_SIGNS, period="observation_date")
-        .select("economy_id", "observation_date", *(F.col(f"z_{n}").alias(n) for n in INDICATOR_SIGNS))
+        .select(
+            "economy_id",
+            F.unix_date("observation_date").alias("day"),
+            month_number("observation_date").alias("month"),
+            *(F.col(f"z_{name}").alias(name) for name in INDICATOR_SIGNS),
+        )
         .dropna(how="all", subset=list(INDICATOR_SIGNS))
     )
 
 
-def _fit_loadings(scores: DataFrame) -> DataFrame:
-    """Per economy, the indicators' `loadings`, `readings` and `gains`, the weight of one reading.
+def _fit_loadings(scores: pd.DataFrame) -> pd.DataFrame:
+    """One economy's indicators with their `loading` and `gain`, the weight of a single reading.
 
     A month's readings of an indicator share the weight of one, so that a daily series does not
     outvote a monthly one thirty to one.
     """
-    signs = np.array(list(INDICATOR_SIGNS.values()))
-    upper = np.triu_indices(len(signs), 1)
-    prior = _PRIOR_CORRELATION * np.outer(signs, signs)[upper]
-
-    @F.pandas_udf("array<double>")
-    def leading_loadings(observed: pd.Series, months: pd.Series, readings: pd.Series) -> pd.Series:
-        overlap, present = np.stack(months), np.stack(readings) > 0
-        blended = (overlap * np.stack(observed) + _PRIOR_MONTHS * prior) / (overlap + _PRIOR_MONTHS)
-        matrices = np.tile(np.eye(len(signs)), (len(blended), 1, 1))
-        matrices[:, *upper] = blended
-        variances, directions = np.linalg.eigh(
-            matrices * present[:, None] * present[:, :, None], UPLO="U"
-        )
-        loadings = directions[:, :, -1] * np.sqrt(variances[:, -1:])
-        return pd.Series(list(loadings * np.where(loadings @ signs < 0, -1, 1)[:, None]))
-
-    monthly = scores.groupBy("economy_id", month_number("observation_date")).agg(
-        *(F.avg(name).alias(name) for name in INDICATOR_SIGNS),
-        *(F.count(name).alias(f"n_{name}") for name in INDICATOR_SIGNS),
+    readings = scores[list(INDICATOR_SIGNS)].dropna(axis="columns", how="all")
+    monthly = readings.groupby(scores.month).mean()
+    signs = np.array([INDICATOR_SIGNS[name] for name in readings])
+    seen = monthly.notna().to_numpy(dtype=float)
+    shared = seen.T @ seen
+    evidence = shared * np.nan_to_num(monthly.corr().to_numpy())
+    prior = _PRIOR_MONTHS * _PRIOR_CORRELATION * np.outer(signs, signs)
+    correlation = (evidence + prior) / (shared + _PRIOR_MONTHS)
+    np.fill_diagonal(correlation, 1)
+
+    variances, directions = np.linalg.eigh(correlation)
+    loadings = directions[:, -1] * np.sqrt(variances[-1])
+    loadings *= np.sign(loadings @ signs)
+    counts = readings.count().to_numpy()
+    noise = np.maximum(1 - loadings**2, _MIN_NOISE_SHARE) * counts / shared.diagonal()
+    return pd.DataFrame(
+        {
+            "indicator": readings.columns,
+            "loading": loadings,
+            "reading_count": counts,
+            "gain": loadings / noise,
+        }
     )
 
-    def per_pair(template: str):
-        return F.expr(f"array({', '.join(template.format(f'{a}, {b}') for a, b in _PAIRS)})")
-
-    summary = monthly.groupBy("economy_id").agg(
-        per_pair("zeroifnull(try_divide(regr_sxy({0}), sqrt(regr_sxx({0}) * regr_syy({0}))))").alias(
-            "correlations"
-        ),
-        per_pair("regr_count({0})").alias("shared_months"),
-        F.array(*(F.sum(f"n_{name}") for name in INDICATOR_SIGNS)).alias("readings"),
-        F.array(
-            *(F.zeroifnull(F.try_divide(F.count(n), F.sum(f"n_{n}"))) for n in INDICATOR_SIGNS)
-        ).alias("shares"),
-    )
-    gains = F.zip_with(
-        "loadings",
-        "shares",
-        lambda load, share: share * load / F.greatest(1 - load * load, F.lit(_MIN_NOISE_SHARE)),
-    )
-    return summary.withColumn(
-        "loadings", leading_loadings("correlations", "shared_months", "readings")
-    ).select("economy_id", "loadings", "readings", gains.alias("gains"))
 
+def _most_likely_path(scores: pd.DataFrame, persistence: float) -> pd.DataFrame:
+    """The smoother of a unit-variance autoregression, solved as one tridiagonal system."""
+    fit = _fit_loadings(scores)
+    readings = scores[fit.indicator].to_numpy(dtype=float)
+    is_read = ~np.isnan(readings)
+    place = (scores.day - scores.day.min()).to_numpy()
 
-def _most_likely_path(persistence: float):
-    """The smoother of a unit-variance autoregression, as one tridiagonal system per economy."""
     stiffness = 1 / (1 - persistence**2)
-
-    @F.pandas_udf("factor array<double>, readings array<int>")
-    def smooth(
-        days: pd.Series, readings: pd.Series, precisions: pd.Series, pulls: pd.Series
-    ) -> pd.DataFrame:
-        paths = []
-        for day, reading, precision, pull in zip(days, readings, precisions, pulls):
-            place = day - day[0]
-            diagonal = 1 + np.bincount(place, precision)
-            diagonal[1:] += stiffness - 1
-            diagonal[:-1] += stiffness - 1
-            coupling = np.full_like(diagonal, -persistence * stiffness)
-            factor = solve_banded(diagonal, coupling, 0 * coupling, np.bincount(place, pull))
-            paths.append((factor, np.bincount(place, reading).astype("int32")))
-        return pd.DataFrame(paths, columns=["factor", "readings"])
-
-    return smooth
+    diagonal = 1 + np.bincount(place, is_read @ (fit.gain * fit.loading).to_numpy())
+    diagonal[1:] += stiffness - 1
+    diagonal[:-1] += stiffness - 1
+    coupling = np.full_like(diagonal, -persistence * stiffness)
+    pull = np.bincount(place, np.nan_to_num(readings) @ fit.gain.to_numpy())
+    return pd.DataFrame(
+        {
+            "economy_id": scores.economy_id[0],
+            "day": scores.day.min() + np.arange(len(pull)),
+            "stress_factor": solve_banded(diagonal, coupling, np.zeros_like(pull), pull),
+            "reading_count": np.bincount(place, is_read.sum(axis=1)).astype(int),
+        }
+    )

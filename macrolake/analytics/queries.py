@@ -1,4 +1,4 @@
-"""The statistics and models, run on a folder of plain tables."""
+"""The statistics and models, run on a data folder."""
 
 import logging
 

@@ -10,11 +10,17 @@ from string import Template
 
 
 @cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def defined_names() -> set[str]:
+    """The names of all definitions, of queries and of the parts that they share."""
+    return set(_files())
+
+
 def sql_definition(name: str) -> str:
     """The complete SQL text that defines the result called `name`."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"There is no SQL definition of {name}")
-    template = Template(path.read_text(encoding="utf-8"))
+    template = Template(_files()[name].read_text(encoding="utf-8"))
     parts = {part: f"(\n{sql_definition(part)})" for part in template.get_identifiers()}
     return template.safe_substitute(parts)

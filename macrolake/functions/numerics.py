@@ -8,8 +8,13 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-# Sends these functions along with the tasks, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+def send_with_tasks(module_name: str) -> None:
+    """Ship a module's functions inside the tasks, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+send_with_tasks(__name__)
 
 
 def solve_banded(

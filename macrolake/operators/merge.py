@@ -1,21 +1,22 @@
 """Upserts as transformations: given stored and incoming rows, which rows must be written.
 
-Every function returns only the new and changed rows, labelled with their `merge_action`.
 Nothing is ever deleted, and in all comparisons null equals only null.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolake.functions.dates import timestamp
-from macrolake.operators.joins import join_summary
-from macrolake.operators.ordering import with_new_ids
-from macrolake.operators.staging import OBSERVATION_KEY, latest_versions
+from macrolake.operators.ordering import new_id, whole_group
+from macrolake.operators.skew import join_summary, split_crowded
+from macrolake.operators.staging import OBSERVATION_KEY, latest_versions, run_verdicts
 from macrolake.sources.catalog import DEFAULT_SOURCE, UNKNOWN_FREQUENCY
 
+IS_CHANGE = "merge_action IN ('INSERT', 'UPDATE')"
+
 # Lineage is part of the content, so a newer payload updates a row even if the value is the same.
 # `source_raw_id` leads, so that contents sort by age, with rows of unknown origin oldest.
 _CONTENT = ("source_raw_id", "observation_value", "is_missing", "native_frequency", "run_id")
@@ -26,11 +27,12 @@ def with_merge_action(incoming: DataFrame, stored: DataFrame, key: Sequence[str]
     content = F.struct(*(name for name in incoming.columns if name not in key))
     before = stored.select(*key, content.alias("stored"))
     action = (
-        F.when(F.col("stored").isNull(), "INSERT")
+        F.when(F.isnull("stored"), "INSERT")
         .when(F.col("stored") != content, "UPDATE")
         .otherwise("NONE")
     )
-    return incoming.join(before, list(key), "left").withColumn("merge_action", action).drop("stored")
+    labelled = incoming.join(before, list(key), "left").withColumn("merge_action", action)
+    return labelled.drop("stored")
 
 
 def series_changes(
@@ -55,75 +57,88 @@ def series_changes(
     )
     return (
         with_merge_action(described, stored, ["series_id"])
-        .where("merge_action != 'NONE'")
+        .where(IS_CHANGE)
         .withColumn("last_refreshed_ts_utc", timestamp(now))
     )
 
 
-def observation_changes(
-    stored: DataFrame, staged: DataFrame, now: datetime, highest_obs_id: int, force: bool = False
+def merge_decisions(
+    stored: DataFrame, staged: DataFrame, crowded: DataFrame | None, force: bool = False
 ) -> DataFrame:
-    """The observation rows to write for the staged rows, each with the `old_value` it replaces.
+    """Decide what the staged rows do to the stored observations.
 
     The latest version of a series and date is inserted if that key is not stored. Otherwise it
     overwrites each stored row of the key that differs from it, but without `force` never one from
     a newer payload. So neither the order of loads nor their repetition changes the outcome.
+
+    Beside the INSERT and UPDATE rows to write, the result holds what `run_outcomes` needs: NONE
+    for staged rows without any effect, and EARLIER for older versions of an inserted key.
+    `crowded` is from `find_crowded`.
     """
-    winners = latest_versions(staged).select(*OBSERVATION_KEY, *_CONTENT)
-    before = stored.select(*OBSERVATION_KEY, "obs_id", F.struct(*_CONTENT).alias("stored"))
-    updates = (
-        join_summary(before, winners, OBSERVATION_KEY)
-        .where(_overwrites(F.col("stored"), force))
-        .withColumns(
-            {"merge_action": F.lit("UPDATE"), "old_value": F.col("stored.observation_value")}
-        )
-        .drop("stored")
+    if crowded is None:
+        met = _meet_in_window(stored, staged, force)
+    else:
+        ordinary, busy = zip(split_crowded(stored, crowded), split_crowded(staged, crowded))
+        met = _meet_in_window(*ordinary, force).unionByName(_meet_by_join(*busy, force))
+
+    def overwrites(version: Column, copy: Column) -> Column:
+        is_older = F.coalesce(version["source_raw_id"] < copy["source_raw_id"], F.lit(False))
+        return version != copy if force else (version != copy) & ~is_older
+
+    own, winner, is_stored = F.col("content"), F.col("winner"), F.isnotnull("obs_id")
+    has_effect = overwrites(own, F.col("first_copy")) | overwrites(own, F.col("last_copy"))
+    action = (
+        F.when(is_stored, F.when(overwrites(winner, own), "UPDATE"))
+        .when(~F.col("is_version"), "NONE")
+        .when(F.isnull("first_copy"), F.when(own == winner, "INSERT").otherwise("EARLIER"))
+        .when(~has_effect, "NONE")
     )
-    absent = winners.join(stored.select(OBSERVATION_KEY).distinct(), OBSERVATION_KEY, "left_anti")
-    # Inserts are few, and gathering them in full partitions saves both files and ids.
-    inserts = with_new_ids(absent.hint("rebalance"), "obs_id", highest_obs_id).withColumn(
-        "merge_action", F.lit("INSERT")
+    return (
+        met.withColumns({"merge_action": action, "new": F.when(is_stored, winner).otherwise(own)})
+        .where("merge_action IS NOT NULL")
+        .select(
+            "obs_id",
+            *OBSERVATION_KEY,
+            "new.*",
+            F.when(is_stored, own["observation_value"]).alias("old_value"),
+            "merge_action",
+        )
     )
-    return updates.unionByName(inserts, allowMissingColumns=True).withColumn(
-        "ingestion_ts_utc", timestamp(now)
+
+
+def observation_changes(decisions: DataFrame, now: datetime, highest_obs_id: int) -> DataFrame:
+    """The observation rows to write, stamped with the time, and the inserts with new ids."""
+    return decisions.where(IS_CHANGE).withColumns(
+        {"obs_id": F.coalesce("obs_id", new_id(highest_obs_id)), "ingestion_ts_utc": timestamp(now)}
     )
 
 
-def change_counts_by_run(stored: DataFrame, staged: DataFrame, force: bool = False) -> DataFrame:
-    """What each run would insert and update if all were applied one by one, oldest payload first.
+def run_outcomes(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per run: its status with its staged, inserted and updated counts, or with its error.
 
-    No such loop is needed. Versions from different runs always differ in lineage, so a version
-    has an effect exactly if its key is new or it would overwrite a row that is stored now. Of the
-    versions of a new key the oldest is the insert; every other effect is an update.
-    Runs without any effect have no row.
+    The counts are those of applying the runs one by one, oldest payload first, without that loop.
+    Versions from different runs always differ in lineage, so the oldest version of a new key is
+    its insert, and every other staged row that has an effect is an update.
     """
-    content = F.struct(*_CONTENT)
-    # If a version overwrites any stored copy of a key, it overwrites one of these two.
-    last_among_oldest = F.max_by(content, F.struct(F.bitwise_not("source_raw_id"), content))
-    copies = stored.groupBy(OBSERVATION_KEY).agg(
-        F.min(content).alias("first_copy"),
-        (F.max(content) if force else last_among_oldest).alias("last_copy"),
-    )
-    is_new = F.col("first_copy").isNull()
-    overwrites = _overwrites(F.col("first_copy"), force) | _overwrites(F.col("last_copy"), force)
-    effects = (
-        join_summary(latest_versions(staged, "run_id"), copies, OBSERVATION_KEY, "left")
-        .where(is_new | overwrites)
-        .select(
-            "run_id", "source_raw_id", F.when(is_new, F.struct(OBSERVATION_KEY)).alias("new_key")
-        )
+    inserts = (
+        decisions.where("merge_action IN ('INSERT', 'EARLIER')")
+        .groupBy(OBSERVATION_KEY)
+        .agg(F.min_by("run_id", "source_raw_id").alias("run_id"))
+        .selectExpr("run_id", "true AS inserts")
     )
-    # One pass gives both the effects of each run and the run that creates each new key.
-    tallies = effects.groupingSets([["run_id"], ["new_key"]], "run_id", "new_key").agg(
-        F.min_by("run_id", "source_raw_id").alias("oldest_run"), F.count("*").alias("effects")
-    )
-    inserted = F.count("new_key")
-    affected = F.sum(F.when(F.col("run_id").isNotNull(), F.col("effects")))
-    return (
-        tallies.groupBy("oldest_run")
-        .agg(inserted.alias("total_rows_inserted"), (affected - inserted).alias("total_rows_updated"))
-        .withColumnRenamed("oldest_run", "run_id")
+    idle = decisions.where("merge_action = 'NONE'").selectExpr("run_id", "false AS inserts")
+    tallies = (
+        inserts.union(idle)
+        .groupBy("run_id")
+        .agg(F.count_if("inserts").alias("inserted"), F.count("*").alias("not_updated"))
     )
+    staged = F.col("total_rows_staged")
+    counts = {
+        "total_rows_inserted": F.when(staged.isNotNull(), F.zeroifnull("inserted")),
+        "total_rows_updated": staged - F.zeroifnull("not_updated"),
+    }
+    outcomes = run_verdicts(parsed).join(tallies, "run_id", "left").withColumns(counts)
+    return outcomes.drop("inserted", "not_updated")
 
 
 def value_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
@@ -138,7 +153,7 @@ def value_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
     old, new = F.col("old_value"), F.col("observation_value")
     change_kind = (
-        F.when(F.col("was_missing").isNull(), "new")
+        F.when(F.isnull("was_missing"), "new")
         .when(old.isNull() & new.isNotNull(), "filled")
         .when(old.isNotNull() & new.isNull(), "blanked")
         .when(old != new, "revised")
@@ -146,7 +161,8 @@ def value_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
     return (
         latest_versions(staged)
-        .join(current, OBSERVATION_KEY, "left")
+        # Both sides are already partitioned by the key, so a broadcast could only cost more.
+        .join(current.hint("merge"), OBSERVATION_KEY, "left")
         .where("old_raw_id IS NULL OR old_raw_id <= source_raw_id")
         .select(
             *OBSERVATION_KEY,
@@ -161,8 +177,49 @@ def value_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _overwrites(stored: Column, force: bool) -> Column:
-    differs = stored != F.struct(*_CONTENT)
-    if force:
-        return differs
-    return differs & F.coalesce(stored["source_raw_id"] <= F.col("source_raw_id"), F.lit(True))
+def _meet_in_window(stored: DataFrame, staged: DataFrame, force: bool) -> DataFrame:
+    """Stored and staged rows, each with the facts of its key, in one shuffle and one sort."""
+    staged_run = F.when(F.isnull("obs_id"), F.col("content.run_id"))
+    by_run = Window.partitionBy(OBSERVATION_KEY).orderBy("staged_run", "raw_id", "element_pos")
+    facts = {name: fact.over(whole_group(by_run)) for name, fact in _key_facts(force).items()}
+    is_last_of_run = ~F.col("staged_run").eqNullSafe(F.lead("staged_run").over(by_run))
+    return (
+        _side_by_side(stored, staged)
+        .withColumn("staged_run", staged_run)
+        .withColumns({"is_version": is_last_of_run, **facts})
+        .drop("staged_run")
+    )
+
+
+def _meet_by_join(stored: DataFrame, staged: DataFrame, force: bool) -> DataFrame:
+    """The same for keys of any size, by aggregating the facts and joining them back."""
+    position = ["source_raw_id", "element_pos"]
+    versions = latest_versions(staged, "run_id").selectExpr(*position, "true AS is_version")
+    marked = staged.join(versions.hint("merge"), position, "left")
+    rows = _side_by_side(stored, marked, "is_version").fillna({"is_version": False})
+    facts = _side_by_side(stored, staged).groupBy(OBSERVATION_KEY).agg(
+        *(fact.alias(name) for name, fact in _key_facts(force).items())
+    )
+    return join_summary(rows, facts, OBSERVATION_KEY, "left")
+
+
+def _side_by_side(stored: DataFrame, staged: DataFrame, *more: str) -> DataFrame:
+    shared = [*OBSERVATION_KEY, F.struct(*_CONTENT).alias("content")]
+    incoming = staged.select(*shared, F.col("source_raw_id").alias("raw_id"), "element_pos", *more)
+    dated = stored.where("observation_date IS NOT NULL").select(*shared, "obs_id")
+    return incoming.unionByName(dated, allowMissingColumns=True)
+
+
+def _key_facts(force: bool) -> dict[str, Column]:
+    """Aggregates over a key: its winning version, and two of its stored copies.
+
+    The copies are chosen so that a version which overwrites any copy overwrites one of them:
+    the least and the greatest of the oldest copies, or with `force` of all.
+    """
+    is_stored, content = F.isnotnull("obs_id"), F.col("content")
+    seniority = F.lit(0) if force else F.bitwise_not("content.source_raw_id")
+    return {
+        "winner": F.max_by(content, F.when(~is_stored, F.struct("raw_id", "element_pos"))),
+        "first_copy": F.min(F.when(is_stored, content)),
+        "last_copy": F.max_by(content, F.when(is_stored, F.struct(seniority, content))),
+    }

@@ -3,11 +3,18 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from macrolake.sources.scratch import Scratch
+from macrolake.sources.table import RowFilter
+
 HAS_VALUE = "observation_value IS NOT NULL AND NOT is_missing"
 
+# The most memory that a broadcast list of series may take, and what an entry costs beside its id.
+MAX_SERIES_FILTER_BYTES = 64 << 20
+_ENTRY_OVERHEAD_BYTES = 64
+
 
 def valid_observations(observations: DataFrame) -> DataFrame:
     """The rows that have a date and a value, and are not flagged as missing."""
@@ -24,6 +31,21 @@ def dated_between(start: date | None = None, before: date | None = None) -> Colu
     return condition if before is None else condition & (day < before)
 
 
+def series_filter(wanted: DataFrame, scratch: Scratch) -> RowFilter:
+    """A filter that spares later steps the rows of series that are not in `wanted`.
+
+    It pays only as a broadcast. If the series are too many for that, it lets all rows through.
+    """
+    size = Observation()
+    entry_bytes = F.octet_length("series_id") + _ENTRY_OVERHEAD_BYTES
+    series = scratch.keep(
+        wanted.select("series_id").distinct().observe(size, F.sum(entry_bytes).alias("bytes"))
+    )
+    if (size.get["bytes"] or 0) > MAX_SERIES_FILTER_BYTES:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(series), "series_id", "left_semi")
+
+
 def one_value_per_date(observations: DataFrame) -> DataFrame:
     """Per series and date, the valid value with the highest `obs_id`.
 

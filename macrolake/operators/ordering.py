@@ -44,13 +44,13 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], *rising: str) -> Data
     return top_per_group(rows, keys, [F.desc(name) for name in rising], 1, "place").drop("place")
 
 
-def with_new_ids(rows: DataFrame, id_column: str, above: int) -> DataFrame:
-    """Give rows unique ids above `above`, with gaps; if the rows are sorted, the ids rise.
+def new_id(above: int) -> Column:
+    """A unique id above `above`. Ids have gaps; along sorted rows they rise.
 
-    Write the result without another shuffle: each task then draws from a range of its own, and
+    Write the rows without another shuffle: each task then draws from a range of its own, and
     the ids stay unique however often it is retried.
     """
-    return rows.withColumn(id_column, F.monotonically_increasing_id() + (above + 1))
+    return F.monotonically_increasing_id() + (above + 1)
 
 
 def with_blocks(rows: DataFrame, position: Column, sized_by: DataFrame | None = None) -> DataFrame:
@@ -92,50 +92,43 @@ def with_running_total(
     )
 
 
-def with_stretch_numbers(
-    rows: DataFrame, state: Column, keys: Sequence[str], order: str, at_least: int = 1
-) -> DataFrame:
-    """Number each group's stretches of neighbouring rows that are equal in the struct `state`.
+def with_stretches(rows: DataFrame, state: Column, keys: Sequence[str], order: str) -> DataFrame:
+    """Number the stretches of neighbouring rows that are equal in the struct `state`.
 
-    Adds `stretch_no`, from 1, the group's `stretch_count`, and the row before's state as
-    `previous_state`. Groups with fewer than `at_least` stretches are left out. The rows need a
-    `block` column as for `with_running_total`.
+    Adds `stretch_no`, from 1, the group's `stretch_count`, and the state of the row before as
+    `previous_state`. Each group must fit in a task.
     """
-    pieces = [*keys, BLOCK]
-    within_block = Window.partitionBy(*pieces).orderBy(order)
-    across_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
-    turns = state != F.col("previous_state")
-    # Both passes below read this one shuffle.
-    rows = rows.repartition(*pieces)
-
-    edges = (
-        rows.withColumn("previous_state", F.lag(state).over(within_block))
-        .groupBy(*pieces)
-        .agg(
-            F.min_by(state, order).alias("first_state"),
-            F.max_by(state, order).alias("last_state"),
-            F.count_if(turns).alias("inner_turns"),
-        )
+    group = Window.partitionBy(*keys).orderBy(order)
+    opened = F.count_if(~state.eqNullSafe(F.col("previous_state")))
+    return rows.withColumn("previous_state", F.lag(state).over(group)).withColumns(
+        {
+            "stretch_no": opened.over(up_to_here(group)),
+            "stretch_count": opened.over(whole_group(group)),
+        }
     )
-    opened = F.col("inner_turns") + F.expr("int(first_state IS DISTINCT FROM state_before)")
-    starts = (
-        edges.withColumn("state_before", F.lag("last_state").over(across_blocks))
-        .select(
-            *pieces,
-            "state_before",
-            (F.sum(opened).over(up_to_here(across_blocks)) - F.col("inner_turns")).alias("first_no"),
-            F.sum(opened).over(whole_group(across_blocks)).alias("stretch_count"),
-        )
-        .where(F.col("stretch_count") >= at_least)
+
+
+def with_stretches_by_block(
+    rows: DataFrame, state: Column, keys: Sequence[str], order: str
+) -> DataFrame:
+    """`with_stretches` for groups of any size. The rows need a `block` column, and are read twice."""
+    pieces = [*keys, BLOCK]
+    local = with_stretches(rows, state, pieces, order)
+    edges = local.groupBy(*pieces, "stretch_count").agg(
+        F.min_by(state, order).alias("first_state"), F.max_by(state, order).alias("last_state")
     )
-    return (
-        rows.join(starts, pieces)
-        .withColumn("previous_state", F.lag(state).over(within_block))
-        .withColumns(
-            {
-                "stretch_no": F.col("first_no") + F.count_if(turns).over(up_to_here(within_block)),
-                "previous_state": F.coalesce("previous_state", "state_before"),
-            }
-        )
-        .drop(BLOCK, "first_no", "state_before")
+    across_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
+    opened = F.expr("sum(stretch_count - int(first_state <=> state_before))")
+    carried = edges.withColumn("state_before", F.lag("last_state").over(across_blocks)).select(
+        *pieces,
+        "state_before",
+        (opened.over(up_to_here(across_blocks)) - F.col("stretch_count")).alias("carry"),
+        opened.over(whole_group(across_blocks)).alias("overall"),
     )
+    corrected = {
+        "previous_state": F.coalesce("previous_state", "state_before"),
+        "stretch_no": F.col("stretch_no") + F.col("carry"),
+        "stretch_count": F.col("overall"),
+    }
+    joined = local.join(carried.hint("merge"), pieces)
+    return joined.withColumns(corrected).drop(BLOCK, "state_before", "carry", "overall")

@@ -1,10 +1,11 @@
-"""The core transformations, run on a folder of plain tables. None of them writes a table."""
+"""The core transformations, run on a data folder. None of them writes a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.operators import merge, profiling, rollup, runs, scoring, staging
+from macrolake.operators.observations import series_filter
 from macrolake.sources.readers import read_table, read_tables, spread_scan
-from macrolake.sources.scratch import materialize
+from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import (
     CATALOG,
     FACT,
@@ -40,8 +41,10 @@ def silver_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that loading the pending runs would add, revise, fill or blank."""
     payloads, tracker, stored = read_tables(spark, data_dir, PAYLOADS, TRACKER, OBSERVATIONS)
     pending = runs.of_pending_runs(spread_scan(payloads), tracker)
-    parsed = materialize(staging.parse_payloads(pending))
-    return merge.value_changes(stored, staging.flatten(staging.of_sound_runs(parsed)))
+    scratch = Scratch(spark)
+    parsed = scratch.keep(staging.parse_payloads(pending))
+    touched = series_filter(parsed, scratch)(stored)
+    return merge.value_changes(touched, staging.flatten(staging.of_sound_runs(parsed)))
 
 
 def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from macrolake.functions.text import error_text, redact_url
 from macrolake.operators.documents import OBSERVATIONS_BODY, with_document
-from macrolake.operators.joins import join_summary
+from macrolake.operators.skew import join_summary
 
 LOG_KINDS = ("start", "series", "end")
 

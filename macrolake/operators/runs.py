@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.operators.joins import join_summary
+from macrolake.operators.skew import join_summary
 
 BRONZE_JOB = "load_bronze_raw"
 SILVER_JOB = "load_silver_from_bronze"

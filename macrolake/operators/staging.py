@@ -11,8 +11,8 @@ from macrolake.functions.dates import all_strict_dates, strict_date
 from macrolake.functions.decimals import is_missing, read_value
 from macrolake.functions.text import error_text
 from macrolake.operators.documents import OBSERVATIONS_BODY, with_document
-from macrolake.operators.joins import join_summary
 from macrolake.operators.ordering import latest_per_group, with_blocks, with_running_total
+from macrolake.operators.skew import join_summary
 from macrolake.sources.catalog import UNKNOWN_FREQUENCY
 from macrolake.sources.scratch import materialize
 
@@ -134,11 +134,12 @@ def flatten_last_per_date(parsed: DataFrame) -> DataFrame:
     last_of_each_date = F.filter(
         "by_date", lambda element, i: ~element["dates"].eqNullSafe(F.get("by_date", i + 1)["dates"])
     )
-    elements = F.coalesce(last_of_each_date, _numbered_elements())
     return _typed(
         parsed.withColumn("by_date", F.when(has_repeats, F.sort_array(_numbered_elements())))
-        .withColumn("element", F.explode(elements))
-        .drop("by_date")
+        .withColumn("elements", F.coalesce(last_of_each_date, _numbered_elements()))
+        # For a plain `explode`, Spark would compute the array again to filter out empty ones.
+        .withColumn("element", F.explode_outer("elements"))
+        .drop("by_date", "elements")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from macrolake.clock import Clock
 from macrolake.functions.dates import timestamp
 from macrolake.functions.text import exception_text
-from macrolake.operators.ordering import with_new_ids
+from macrolake.operators.ordering import new_id
 from macrolake.plans.parallel import together
 from macrolake.sources.specs import RUN_LOG, TRACKER
 from macrolake.sources.warehouse import Warehouse
@@ -23,8 +23,8 @@ _COUNTS = ("total_rows_staged", "total_rows_inserted", "total_rows_updated")
 def append_log(warehouse: Warehouse, job_name: str, entries: DataFrame) -> None:
     """Add entries to the run log. If they are sorted, their ids rise in that order."""
     log = warehouse.table(RUN_LOG)
-    numbered = with_new_ids(entries, "run_log_id", log.highest("run_log_id"))
-    log.append(numbered.withColumn("job_name", F.lit(job_name)))
+    stamps = {"run_log_id": new_id(log.highest("run_log_id")), "job_name": F.lit(job_name)}
+    log.append(entries.withColumns(stamps))
 
 
 @dataclass
@@ -111,7 +111,7 @@ def _open_attempts(
     id_column = "silver_load_tracker_id"
     attempts, _ = together(
         warehouse.spark,
-        lambda: tracker.append(with_new_ids(opened, id_column, tracker.highest(id_column))),
+        lambda: tracker.append(opened.withColumn(id_column, new_id(tracker.highest(id_column)))),
         lambda: append_log(warehouse, job_name, opened),
     )
     return attempts

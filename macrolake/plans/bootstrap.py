@@ -35,6 +35,13 @@ def migrate_tables(warehouse: Warehouse, *specs: TableSpec) -> dict[str, list[st
     return {spec.name: warehouse.table(spec).add_missing_columns() for spec in specs or CORE_TABLES}
 
 
+def compact_tables(warehouse: Warehouse) -> list[str]:
+    """Fold each updatable core table into one snapshot; return the folders that may now expire."""
+    tables = [warehouse.table(spec) for spec in CORE_TABLES if spec.key]
+    together(warehouse.spark, *(table.compact for table in tables))
+    return [path for table in tables for path in table.superseded_paths()]
+
+
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Per core table: its layer, and its number of columns, rows and null cells."""
 

@@ -1,4 +1,4 @@
-"""The batch jobs, tried out on a sandbox copy of a folder of plain tables.
+"""The batch jobs, tried out on a sandbox copy of a data folder.
 
 Each runs the real job, and returns what it left in the sandbox. The folder itself is not changed.
 """

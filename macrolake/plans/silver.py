@@ -4,6 +4,7 @@ All runs of a load go through one set of Spark jobs; there is no loop over runs
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from macrolake.clock import Clock, utc_now
 from macrolake.functions.dates import timestamp
 from macrolake.measures import VALUE_TYPE
 from macrolake.operators import merge, staging
-from macrolake.operators.ordering import with_new_ids
+from macrolake.operators.ordering import new_id
 from macrolake.operators.runs import SILVER_JOB, TRIAL_JOB, of_pending_runs
 from macrolake.plans.bookkeeping import tracked_loads
 from macrolake.plans.parallel import together
-from macrolake.plans.silver_batch import prepare_batch
+from macrolake.plans.silver_batch import prepare_batch, upsert_series
 from macrolake.sources.readers import spread_scan
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import (
@@ -51,7 +52,7 @@ def load_silver(
     `batch_size` is only recorded, since Spark's partitions are the batches. `after_write` is
     called between the writes and their record, the place for a sign-off check that may raise.
     """
-    spark, force = warehouse.spark, run_id is not None
+    spark = warehouse.spark
     if not batch_size or batch_size < 0:
         batch_size = DEFAULT_BATCH_SIZE
     with Scratch(spark) as scratch:
@@ -60,12 +61,15 @@ def load_silver(
             return spark.createDataFrame([], _CHANGES_SCHEMA)
         runs, payloads = selected
         with tracked_loads(warehouse, runs, job_name, batch_size, clock) as loads:
-            batch = prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
+            batch = prepare_batch(
+                warehouse, payloads, catalog, scratch, whole_runs=True, force=run_id is not None
+            )
+            batch = replace(batch, decisions=scratch.keep(batch.decisions))
             changes, loads.outcomes, _ = together(
                 spark,
-                lambda: batch.write_observations(loads.started, force),
-                lambda: scratch.keep(batch.run_outcomes(force)),
-                lambda: batch.write_series(loads.started),
+                lambda: batch.write_observations(loads.started),
+                lambda: scratch.keep(merge.run_outcomes(batch.parsed, batch.decisions)),
+                lambda: upsert_series(warehouse, batch.parsed, catalog, loads.started),
             )
             after_write()
     return changes
@@ -87,7 +91,8 @@ def trial_load(
             runs, payloads = selected
             with tracked_loads(warehouse, runs, TRIAL_JOB, DEFAULT_BATCH_SIZE, clock) as loads:
                 batch = prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
-                loads.outcomes = scratch.keep(batch.run_outcomes())
+                counted = scratch.keep(batch.decisions.where("merge_action != 'UPDATE'"))
+                loads.outcomes = scratch.keep(merge.run_outcomes(batch.parsed, counted))
     return tracker.read(lambda rows: rows.where(F.col("silver_load_tracker_id") > last_attempt))
 
 
@@ -102,8 +107,9 @@ def rebuild_silver(warehouse: Warehouse, catalog: DataFrame, *, clock: Clock = u
     with Scratch(spark) as scratch:
         parsed = scratch.keep(staging.parse_payloads(spread_scan(warehouse.read(PAYLOADS))))
         sound = staging.with_frequency(staging.of_sound_runs(parsed), catalog)
-        rows = with_new_ids(staging.current_observations(sound), "obs_id", above=0)
-        rows = rows.withColumn("ingestion_ts_utc", timestamp(now))
+        rows = staging.current_observations(sound).withColumns(
+            {"obs_id": new_id(above=0), "ingestion_ts_utc": timestamp(now)}
+        )
         rebuilt, *_ = together(
             spark,
             lambda: warehouse.table(OBSERVATIONS).replace(rows, ["payload_count"]),

@@ -22,6 +22,7 @@ def rolling_outliers(observations: DataFrame, baseline: int = 30, limit: int = 4
     total, squares = F.col("total"), F.col("squares")
     variance = (squares - total * total / baseline) / (baseline - 1)
     size = F.abs("deviation")
+    is_beyond = _exactly_beyond(F.col("step"), F.expr(f"array({', '.join(steps)})"), baseline, limit)
     return (
         one_value_per_date(observations)
         .withColumn("level", to_millionths(F.col("observation_value")))
@@ -35,11 +36,9 @@ def rolling_outliers(observations: DataFrame, baseline: int = 30, limit: int = 4
             }
         )
         .withColumn("deviation", F.try_divide(F.col("step") - total / baseline, F.sqrt(variance)))
-        .where(size > limit - _DOUBT)
-        .where(
-            (size > limit + _DOUBT)
-            | _exactly_beyond(F.col("step"), F.expr(f"array({', '.join(steps)})"), baseline, limit)
-        )
+        # This acts as a filter, but a real one would have all the sums copied into it.
+        .withColumn("deviation", F.explode(F.when(size > limit - _DOUBT, F.array("deviation"))))
+        .where((size > limit + _DOUBT) | F.coalesce(is_beyond, size > limit))
         .select("series_id", "observation_date", "observation_value", "deviation")
     )
 
@@ -47,7 +46,7 @@ def rolling_outliers(observations: DataFrame, baseline: int = 30, limit: int = 4
 def _exactly_beyond(value: Column, sample: Column, n: int, limit: int) -> Column:
     """The same test in whole numbers, with mean and deviation multiplied out.
 
-    It gives null, leaving the value unflagged, only for steps in the hundreds of billions.
+    It overflows, and gives null, only for steps in the tens of billions.
     """
     zero = F.lit(0).cast("decimal(38,0)")
     exact = sample.cast("array<decimal(19,0)>")

@@ -1,4 +1,4 @@
-"""The checks, run on a folder of plain tables."""
+"""The checks, run on a data folder."""
 
 from functools import partial
 

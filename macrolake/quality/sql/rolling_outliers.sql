@@ -1,17 +1,17 @@
--- In whole millionths, so that the comparison with the limit is exact.
+-- The limit is tested in whole millionths, and in floating point only where those overflow.
 WITH levels AS (
-    SELECT *, ((observation_value::DECIMAL(30, 6) - min(observation_value) OVER (PARTITION BY series_id))
-               * 1000000)::HUGEINT AS x
-    FROM ${one_value_per_date}
-), judged AS (
-    SELECT *, 30 * x - sum(x) OVER baseline AS distance,
-           30 * sum(x * x) OVER baseline - sum(x) OVER baseline * sum(x) OVER baseline AS scatter
+    SELECT *, (observation_value::DECIMAL(30, 6) * 1000000)::HUGEINT AS x FROM ${one_value_per_date}
+), baselines AS (
+    SELECT *, list(x) OVER (PARTITION BY series_id ORDER BY observation_date
+                            ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS earlier
     FROM levels
-    WINDOW baseline AS (PARTITION BY series_id ORDER BY observation_date
-                        ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)
-    QUALIFY count(*) OVER baseline = 30
+    QUALIFY len(earlier) = 30 AND list_min(earlier) < list_max(earlier)
+), judged AS (
+    SELECT *, 30 * x - list_sum(earlier) AS distance, [30 * e - list_sum(earlier) FOR e IN earlier] AS others
+    FROM baselines
 )
 SELECT series_id, observation_date, observation_value,
-       distance / 30 / sqrt(scatter / (30 * 29)) AS deviation
+       distance / list_stddev_samp(others) AS deviation
 FROM judged
-WHERE scatter > 0 AND distance * distance * 29 > 16 * 30 * scatter
+WHERE coalesce(TRY(distance * distance * 29 > 16 * list_reduce([d * d FOR d IN others], lambda a, b: a + b)),
+               abs(deviation) > 4)

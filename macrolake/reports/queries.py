@@ -1,4 +1,4 @@
-"""The reports, run on a folder of plain tables."""
+"""The reports, run on a data folder."""
 
 from collections.abc import Sequence
 from datetime import date, datetime

@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrolake.functions.dates import timestamp
-from macrolake.operators.ordering import BLOCK, latest_per_group, with_blocks, with_stretch_numbers
+from macrolake.operators.ordering import (
+    latest_per_group,
+    with_blocks,
+    with_stretches,
+    with_stretches_by_block,
+)
+from macrolake.operators.skew import find_crowded, split_crowded
 from macrolake.operators.staging import (
     OBSERVATION_KEY,
     flatten,
     flatten_last_per_date,
     parse_payloads,
 )
-from macrolake.sources.scratch import materialize
+from macrolake.sources.scratch import Scratch, materialize
 
 
 def revision_history(payloads: DataFrame) -> DataFrame:
     """The versions of every revised observation; a value that returns later is a new version."""
-    ids = payloads.select(F.col("raw_id").alias("source_raw_id"))
-    blocked = with_blocks(parse_payloads(payloads), F.col("source_raw_id"), sized_by=ids)
-    sightings = flatten_last_per_date(blocked).select(
-        *OBSERVATION_KEY, BLOCK, "source_raw_id", "observation_value", "is_missing"
-    )
-    state = F.struct("observation_value", "is_missing")
-    numbered = with_stretch_numbers(sightings, state, OBSERVATION_KEY, "source_raw_id", at_least=2)
     previous_value = F.min_by("previous_state.observation_value", "source_raw_id")
-    return numbered.groupBy(
+    revised = _numbered_sightings(payloads).where("stretch_count > 1")
+    return revised.groupBy(
         *OBSERVATION_KEY,
         F.col("stretch_no").cast("int").alias("version_no"),
         "observation_value",
@@ -110,3 +110,22 @@ def release_delay(payloads: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay_days"),
         )
     )
+
+
+def _numbered_sightings(payloads: DataFrame) -> DataFrame:
+    """What each payload says of each date, with the stretch of equal statements it belongs to."""
+    state, order = F.struct("observation_value", "is_missing"), "source_raw_id"
+
+    def sightings(some: DataFrame) -> DataFrame:
+        staged = flatten_last_per_date(parse_payloads(some))
+        return staged.select(*OBSERVATION_KEY, order, "observation_value", "is_missing")
+
+    scratch = Scratch(payloads.sparkSession)
+    crowded = find_crowded(payloads, scratch)
+    if crowded is None:
+        return with_stretches(sightings(payloads), state, OBSERVATION_KEY, order)
+    ordinary, busy = map(sightings, split_crowded(payloads, crowded))
+    blocked = with_blocks(scratch.keep(busy), F.col(order))
+    return with_stretches(ordinary, state, OBSERVATION_KEY, order).unionByName(
+        with_stretches_by_block(blocked, state, OBSERVATION_KEY, order)
+    )

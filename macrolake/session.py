@@ -11,6 +11,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Payloads compress more than tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stream repeats its plans with every batch, and has more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.sources.specs import TableSpec
+from macrolake.sources.table import Table
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -18,12 +19,13 @@ def read_files(
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table from a folder of plain tables."""
-    return read_files(spark, table_path(data_dir, spec), spec)
+    """Read one table from a data folder: either a folder of plain tables or a warehouse."""
+    stored = Table(spark, data_dir, spec)
+    return stored.read() if stored.exists() else read_files(spark, table_path(data_dir, spec), spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    """Read several tables from a folder of plain tables, in the order asked for."""
+    """Read several tables from a data folder, in the order asked for."""
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 

@@ -68,7 +68,7 @@ FETCH_RESPONSES = TableSpec(
 METADATA_RESPONSES = replace(FETCH_RESPONSES, name="metadata_responses")
 
 CATALOG = TableSpec(
-    "landing",
+    "silver",
     "series_catalog",
     (
         Field("series_id", "string"),

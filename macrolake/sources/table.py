@@ -1,8 +1,9 @@
 """A warehouse table in plain Parquet: a snapshot, and the rows written since."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.sources.folders import Version, VersionedFolder, marked_writer
@@ -22,19 +23,21 @@ class Table:
     """Reads and writes one table. It expects one writer at a time, and any number of readers.
 
     Parquet files cannot be updated, and rewriting years of history for each load would not scale,
-    so a write stores only its new and changed rows. `origin` names outside files that stand in
-    for the first snapshot: the table is then a copy of them that costs nothing to make.
+    so a write stores only its new and changed rows. `origin` may stand in for the first snapshot,
+    which makes the table a copy of those rows at no cost.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str, origin: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, origin: DataFrame | None = None
+    ):
         self.spark = spark
         self.spec = spec
-        self.path = path
+        self.path = f"{location}/{spec.layer}/{spec.name}"
         self._origin = origin
-        self._folder = VersionedFolder(spark, path)
+        self._folder = VersionedFolder(spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self._origin or self._folder.finished())
+        return self._origin is not None or bool(self._folder.finished())
 
     def create(self) -> bool:
         """Write the empty table unless it exists. Returns whether it did."""
@@ -48,8 +51,8 @@ class Table:
 
         No stored row is rewritten: Parquet reads a column that a file lacks as null.
         """
-        self.create()
-        stored = self.spark.read.parquet(self._live_paths()[0][-1]).columns
+        written = self._paths(self._live(), _SNAPSHOT, _APPEND)
+        stored = self.spark.read.parquet(written[-1]).columns if written else self.spec.columns
         added = [field for field in self.spec.fields if field.name not in stored]
         if any(field.default != NULL for field in added):
             raise ValueError(f"Only nullable columns can be added to {self.spec.name}")
@@ -72,25 +75,27 @@ class Table:
 
     def read_with_actions(self, narrow: RowFilter = lambda rows: rows) -> DataFrame:
         """`read`, with the `merge_action` of each row's last upsert since the snapshot, or NONE."""
-        base, changes = self._live_paths()
-        older = narrow(self._scan(base)).withColumn("merge_action", F.lit("NONE"))
-        if not changes:
-            return older
-        reader = self.spark.read.schema(f"{self.spec.ddl}, merge_action string, {_CHANGE} int")
-        newer = narrow(reader.option("basePath", self.path).parquet(*changes))
-        key = list(self.spec.key)
-        untouched = older.join(newer.select(key), key, "left_anti").select(older.columns)
-        if len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(_CHANGE)))
-            newer = newer.withColumn("age", age).where("age = 1").drop("age")
-        return untouched.unionByName(newer.drop(_CHANGE))
+        live = self._live()
+        base, changes = self._scan(live, _SNAPSHOT, _APPEND), self._paths(live, _CHANGE)
+        rows = narrow(base).selectExpr("*", "'NONE' AS merge_action", f"0 AS {_CHANGE}")
+        if changes:
+            reader = self.spark.read.schema(f"{self.spec.ddl}, merge_action string, {_CHANGE} int")
+            written = narrow(reader.option("basePath", self.path).parquet(*changes))
+            later = written.select(*self.spec.key, _CHANGE).alias("later")
+            same_key = " AND ".join(f"later.{name} = own.{name}" for name in self.spec.key)
+            supersedes = F.expr(f"{same_key} AND later.{_CHANGE} > own.{_CHANGE}")
+            rows = rows.unionByName(written).alias("own").join(later, supersedes, "left_anti")
+        return rows.select(*self.spec.columns, "merge_action")
+
+    def history(self) -> DataFrame:
+        """All rows written since the snapshot and in it, superseded ones too. It is a plain scan."""
+        return self._scan(self._live(), _SNAPSHOT, _APPEND, _CHANGE)
 
     def highest(self, id_column: str) -> int:
-        """The greatest id ever given out in a column, and at least 0."""
-        base, changes = self._live_paths()
-        if not base and not changes:
+        """The greatest id given out in a column, and at least 0."""
+        if not self.exists():
             return 0
-        return max(self._scan(base + changes).agg(F.max(id_column)).first()[0] or 0, 0)
+        return max(self.history().agg(F.max(id_column)).first()[0] or 0, 0)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, whose keys must be new, and return them as stored."""
@@ -104,7 +109,7 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key and can only be appended to")
-        if len(self._live_paths()[1]) >= MAX_CHANGE_SETS:
+        if len(self._paths(self._live(), _CHANGE)) >= MAX_CHANGE_SETS:
             self.compact()
         return self._write(self.spec.conform(rows, *audit), _CHANGE)
 
@@ -118,24 +123,26 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to expire."""
-        return [self._folder.path_of(version) for version in self._split_history()[0]]
+        live = self._live()
+        older = [version for version in self._folder.finished() if version < live[0]]
+        return [self._folder.path_of(version) for version in older]
 
-    def _split_history(self) -> tuple[list[Version], list[Version]]:
+    def _live(self) -> list[Version]:
+        """The newest snapshot and the writes after it."""
         versions = self._folder.finished()
         start = max((i for i, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
-        return versions[:start], versions[start:]
-
-    def _live_paths(self) -> tuple[list[str], list[str]]:
-        """The snapshot with its appends, and the upserts that apply on top of them."""
-        live = self._split_history()[1]
-        base = [self._folder.path_of(v) for v in live if v.kind != _CHANGE]
-        changes = [self._folder.path_of(v) for v in live if v.kind == _CHANGE]
-        if self._origin and not any(v.kind == _SNAPSHOT for v in live):
-            base.insert(0, self._origin)
-        return base, changes
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.empty()
+        return versions[start:]
+
+    def _paths(self, versions: list[Version], *kinds: str) -> list[str]:
+        return [self._folder.path_of(version) for version in versions if version.kind in kinds]
+
+    def _scan(self, live: list[Version], *kinds: str) -> DataFrame:
+        parts = []
+        if self._origin is not None and not self._paths(live, _SNAPSHOT):
+            parts.append(self._origin)
+        if paths := self._paths(live, *kinds):
+            parts.append(self.spark.read.schema(self.spec.ddl).parquet(*paths))
+        return reduce(DataFrame.unionByName, parts) if parts else self.empty()
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         path = self._folder.next_path(kind)

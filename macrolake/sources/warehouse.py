@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.sources.exports import CsvExport
-from macrolake.sources.readers import table_path
+from macrolake.sources.readers import read_table
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import CORE_TABLES, TableSpec
 from macrolake.sources.table import Table
@@ -16,7 +16,7 @@ class Warehouse:
     """Finds the tables under `location`. It holds no state: all that jobs share is in the files."""
 
     def __init__(
-        self, spark: SparkSession, location: str, origins: Mapping[str, str] | None = None
+        self, spark: SparkSession, location: str, origins: Mapping[str, DataFrame] | None = None
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
@@ -28,12 +28,11 @@ class Warehouse:
 
         No data moves, and jobs that write to the sandbox leave `data_dir` as it is.
         """
-        origins = {spec.name: table_path(data_dir, spec) for spec in copied}
+        origins = {spec.name: read_table(spark, data_dir, spec) for spec in copied}
         return cls(spark, Scratch(spark).path, origins)
 
     def table(self, spec: TableSpec) -> Table:
-        path = f"{self.location}/{spec.layer}/{spec.name}"
-        return Table(self.spark, spec, path, self._origins.get(spec.name))
+        return Table(self.spark, self.location, spec, self._origins.get(spec.name))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

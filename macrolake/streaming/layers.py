@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrolake.clock import Clock, utc_now
 from macrolake.measures import SCORE_TYPE
+from macrolake.operators.observations import series_filter
 from macrolake.operators.responses import bronze_rows, response_outcomes
 from macrolake.operators.rollup import monthly_measures
 from macrolake.operators.scoring import with_stress_index
 from macrolake.operators.staging import rejected_payloads
 from macrolake.plans.ingest import quarantine_failures
 from macrolake.plans.parallel import together
-from macrolake.plans.silver_batch import prepare_batch, series_filter
+from macrolake.plans.silver_batch import prepare_batch, upsert_series
 from macrolake.sources.readers import spread_scan
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import (
@@ -99,7 +100,7 @@ def stream_silver(
             together(
                 warehouse.spark,
                 lambda: batch.write_observations(now),
-                lambda: batch.write_series(now),
+                lambda: upsert_series(warehouse, batch.parsed, catalog, now),
                 lambda: warehouse.table(REJECTED_PAYLOADS).upsert(rejected_payloads(batch.parsed)),
             )
 

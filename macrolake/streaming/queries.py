@@ -1,4 +1,4 @@
-"""The streams, fed with the history in a folder of plain tables.
+"""The streams, fed with the history in a data folder.
 
 Each runs in a sandbox, is stopped and resumed between deliveries, and returns its final table.
 """
