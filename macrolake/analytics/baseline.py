@@ -6,9 +6,10 @@ be taken at once. A series that uses up its outermost values takes part in anoth
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -27,81 +28,74 @@ _STATE = (
 )
 
 
-def robust_baseline(observations: DataFrame, deviations: int = 3, tail_size: int = 200) -> DataFrame:
+def robust_baseline(
+    observations: DataFrame, deviations: int = 3, tail_size: int = 200
+) -> DataFrame:
     """Per series, the mean and deviation of what is left when clipping drops nothing more.
 
     `tail_size` is how many distinct values at each end a pass looks at. It affects only the
     number of passes, never the result.
     """
-    values = valid_observations(observations).select(
-        "series_id", to_millionths(F.col("observation_value")).alias("value")
-    )
+    values = valid_observations(observations).select("series_id", "observation_value")
     scratch, passes, remaining = Scratch(observations.sparkSession), [], values
     while True:
-        progress = Observation()
+        progress, unsettled = Observation(), F.count_if(~F.col("is_settled")).alias("unsettled")
         state = _clip(_summarise(remaining, tail_size), deviations)
-        state = scratch.keep(state.observe(progress, F.count_if(~F.col("is_settled")).alias("open")))
-        passes.append(state)
-        if not progress.get["open"]:
+        passes.append(scratch.keep(state.observe(progress, unsettled)))
+        if not progress.get["unsettled"]:
             break
-        remaining = values.join(state.where("NOT is_settled"), "series_id").where(
-            "value BETWEEN floor AND ceiling"
+        remaining = values.join(passes[-1].where("NOT is_settled"), "series_id").where(
+            to_millionths(F.col("observation_value")).between(F.col("floor"), F.col("ceiling"))
         )
 
-    final = F.max_by(F.struct("kept_count", "mean", "sd"), "is_settled")
+    kept = F.min("kept_count")
     return (
         reduce(DataFrame.unionByName, passes)
         .groupBy("series_id")
         .agg(
             F.sum("steps").cast("int").alias("round_count"),
-            final["kept_count"].alias("kept_count"),
-            (F.max("seen_count") - final["kept_count"]).alias("dropped_count"),
-            from_millionths(final["mean"]).alias("baseline_mean"),
-            F.nullifzero(final["sd"] / MILLION).alias("baseline_sd"),
+            kept.alias("kept_count"),
+            (F.max("seen_count") - kept).alias("dropped_count"),
+            from_millionths(F.max_by("mean", "is_settled")).alias("baseline_mean"),
+            F.nullifzero(F.max_by("sd", "is_settled") / MILLION).alias("baseline_sd"),
         )
     )
 
 
 def _summarise(values: DataFrame, tail_size: int) -> DataFrame:
     """Per series: exact moments, and the outermost distinct values with their copies."""
-    histogram = values.groupBy("series_id", "value").agg(F.count("*").alias("copies"))
-    moments = (
-        histogram.selectExpr(
-            "series_id",
-            "CAST(copies AS DECIMAL(17,0)) AS copies",
-            "value",
-            f"value DIV {_HALF} AS upper",
-            f"value % {_HALF} AS lower",
-        )
-        .groupBy("series_id")
-        .agg(
-            F.expr(
-                "array(sum(copies), sum(copies * value), sum(copies * (upper * upper)),"
-                " sum(copies * (upper * lower)), sum(copies * (lower * lower))) AS sums"
-            )
-        )
+    histogram = (
+        values.groupBy("series_id", "observation_value")
+        .agg(F.count("*").alias("copies"))
+        .select("series_id", to_millionths(F.col("observation_value")).alias("value"), "copies")
+    )
+    upper, lower = F.expr(f"value DIV {_HALF}"), F.col("value") % _HALF
+    terms = (1, F.col("value"), upper * upper, upper * lower, lower * lower)
+    copies = F.col("copies").cast("decimal(17,0)")
+    moments = histogram.groupBy("series_id").agg(
+        F.array(*(F.sum(copies * term) for term in terms)).alias("sums")
     )
+
     both_ends = histogram.withColumn("side", F.explode(F.lit([-1, 1])))
     outermost = top_per_group(
         both_ends, ["series_id", "side"], [F.expr("-side * value")], tail_size, "depth"
     )
-    entry = F.array("value", "copies")
-    tails = outermost.groupBy("series_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("side") < 0, entry))).alias("lowest"),
-        F.sort_array(F.collect_list(F.when(F.col("side") > 0, entry)), asc=False).alias("highest"),
-    )
-    return tails.join(moments, "series_id")
+    entries = F.sort_array(F.collect_list(F.struct("side", "depth", "value", "copies")))
+    tails = outermost.groupBy("series_id").agg(entries.alias("entries"))
+    return tails.select("series_id", "entries.value", "entries.copies").join(moments, "series_id")
 
 
 def _clip(summaries: DataFrame, deviations: int) -> DataFrame:
-    def clip_series(series_id: str, lowest: list, highest: list, sums: list) -> dict:
-        count, total, uppers, mixed, lowers = map(int, sums)
+    def clip_series(summary: tuple) -> dict:
+        count, total, uppers, mixed, lowers = map(int, summary.sums)
         squares = (uppers * _HALF + 2 * mixed) * _HALF + lowers
-        kept = clip_tails(count, total, squares, lowest, highest, deviations)
+        entries = list(zip(summary.value.tolist(), summary.copies.tolist()))
+        middle = len(entries) // 2
+        kept = clip_tails(count, total, squares, entries[:middle], entries[middle:], deviations)
         mean = (2 * abs(kept.total) + kept.count) // (2 * kept.count)
         scatter = kept.count * kept.squares - kept.total**2
         return {
-            "series_id": series_id,
+            "series_id": summary.series_id,
             "floor": kept.floor,
             "ceiling": kept.ceiling,
             "steps": kept.steps,
@@ -112,8 +106,8 @@ def _clip(summaries: DataFrame, deviations: int) -> DataFrame:
             "sd": math.sqrt(scatter / (kept.count * max(kept.count - 1, 1))),
         }
 
-    def clip_batches(batches):
+    def clip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([clip_series(**row) for row in batch.to_pylist()])
+            yield pd.DataFrame(map(clip_series, batch.itertuples()))
 
-    return summaries.mapInArrow(clip_batches, _STATE)
+    return summaries.mapInPandas(clip_batches, _STATE)

@@ -73,10 +73,12 @@ def factor_loadings(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """How strongly each indicator of an economy reflects its factor, and on how many readings."""
 
     def describe(scores: pd.DataFrame) -> pd.DataFrame:
-        return _fit_loadings(scores).drop(columns="gain").assign(economy_id=scores.economy_id[0])
+        fit = _fit_loadings(scores).drop(columns="gain")
+        return fit.assign(economy_id=scores.economy_id.iloc[0])
 
+    economies = _daily_scores(observations, catalog).groupBy("economy_id")
     schema = "economy_id bigint, indicator string, loading double, reading_count bigint"
-    return _daily_scores(observations, catalog).groupBy("economy_id").applyInPandas(describe, schema)
+    return economies.applyInPandas(describe, schema)
 
 
 def _daily_scores(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -134,23 +136,36 @@ def _fit_loadings(scores: pd.DataFrame) -> pd.DataFrame:
 
 
 def _most_likely_path(scores: pd.DataFrame, persistence: float) -> pd.DataFrame:
-    """The smoother of a unit-variance autoregression, solved as one tridiagonal system."""
-    fit = _fit_loadings(scores)
-    readings = scores[fit.indicator].to_numpy(dtype=float)
+    """The smoother of a unit-variance autoregression: a tridiagonal system over the days read."""
+    scores = scores.sort_values("day")
+    fit, read_days = _fit_loadings(scores), scores.day.to_numpy()
+    readings, gains = scores[fit.indicator].to_numpy(dtype=float), fit.gain.to_numpy()
     is_read = ~np.isnan(readings)
-    place = (scores.day - scores.day.min()).to_numpy()
-
-    stiffness = 1 / (1 - persistence**2)
-    diagonal = 1 + np.bincount(place, is_read @ (fit.gain * fit.loading).to_numpy())
-    diagonal[1:] += stiffness - 1
-    diagonal[:-1] += stiffness - 1
-    coupling = np.full_like(diagonal, -persistence * stiffness)
-    pull = np.bincount(place, np.nan_to_num(readings) @ fit.gain.to_numpy())
+
+    carried = np.append(0, persistence ** np.diff(read_days))
+    link = carried / (1 - carried**2)
+    prior = 1 + carried * link + np.roll(carried * link, -1)
+    precision = prior + is_read @ (gains * fit.loading.to_numpy())
+    factor = solve_banded(precision, -link, np.zeros_like(link), np.nan_to_num(readings) @ gains)
+
+    days = np.arange(read_days[0], read_days[-1] + 1)
     return pd.DataFrame(
         {
-            "economy_id": scores.economy_id[0],
-            "day": scores.day.min() + np.arange(len(pull)),
-            "stress_factor": solve_banded(diagonal, coupling, np.zeros_like(pull), pull),
-            "reading_count": np.bincount(place, is_read.sum(axis=1)).astype(int),
+            "economy_id": scores.economy_id.iloc[0],
+            "day": days,
+            "stress_factor": _bridge(days, read_days, factor, persistence),
+            "reading_count": np.bincount(read_days - days[0], is_read.sum(axis=1)).astype(int),
         }
     )
+
+
+def _bridge(
+    days: np.ndarray, read_days: np.ndarray, factor: np.ndarray, persistence: float
+) -> np.ndarray:
+    """The factor's expected value on each day, given its values on the read days around it."""
+    before = np.searchsorted(read_days, days, side="right") - 1
+    left = persistence ** (days - read_days[before])
+    right = persistence ** (np.append(read_days[1:], np.inf)[before] - days)
+    following = np.append(factor[1:], 0)[before]
+    blended = left * (1 - right**2) * factor[before] + right * (1 - left**2) * following
+    return blended / (1 - (left * right) ** 2)

@@ -21,38 +21,21 @@ def seasonal_patterns(observations: DataFrame, catalog: DataFrame, min_years: in
     scaled by `strength`, the share of their size that year-to-year noise does not explain, so a
     series without seasons is left almost alone. Every season must be seen in `min_years` years.
     """
-    seasons = F.col("seasons")
-    periods = (
-        _unadjusted(observations, catalog)
-        .groupBy(
-            "series_id",
-            seasons,
-            F.floor(month_number("observation_date") * seasons / 12).alias("period"),
-        )
-        .agg(
-            F.avg("observation_value").cast("double").alias("mean"),
-            F.min("observation_value").alias("least"),
-        )
-        .withColumn("multiplicative", F.min("least").over(Window.partitionBy("series_id")) > 0)
-        .withColumn("level", F.when(F.col("multiplicative"), F.log("mean")).otherwise(F.col("mean")))
-    )
-    trend = F.when(seasons == 4, _centred_year(4)).otherwise(_centred_year(12))
+    seasons, years, effect = F.col("seasons"), F.col("years"), F.get("quartiles", 1)
     by_season = (
-        periods.withColumn("detrended", F.col("level") - trend)
-        .where("detrended IS NOT NULL")
-        .groupBy("series_id", seasons, "multiplicative", (F.col("period") % seasons).alias("season"))
+        _detrended(observations, catalog)
+        .groupBy("series_id", seasons, "multiplicative", "season")
         .agg(
             F.count("*").alias("years"),
             F.percentile("detrended", [0.25, 0.5, 0.75]).alias("quartiles"),
         )
-        .where(F.col("years") >= min_years)
+        .where(years >= min_years)
     )
-    effect = F.get("quartiles", 1)
     # A normal sample's quartiles lie 1.349 deviations apart, and its median has pi / 2 times the
     # variance of its mean. Quartiles of few values are too close by about (n - 1) / (n + 1).
-    years = F.col("years")
     deviation = (F.get("quartiles", 2) - F.get("quartiles", 0)) / 1.349 * (years + 1) / (years - 1)
     noise = F.avg(F.pi() / 2 * deviation * deviation / years)
+    effects = F.transform("raw.effect", lambda raw: (raw - F.col("centre")) * F.col("strength"))
     return (
         by_season.groupBy("series_id", seasons, "multiplicative")
         .agg(
@@ -61,14 +44,7 @@ def seasonal_patterns(observations: DataFrame, catalog: DataFrame, min_years: in
             (1 - F.try_divide(noise, F.var_samp(effect))).alias("strength"),
         )
         .where((F.size("raw") == seasons) & (F.col("strength") > 0))
-        .select(
-            "series_id",
-            "multiplicative",
-            "strength",
-            F.transform("raw.effect", lambda e: (e - F.col("centre")) * F.col("strength")).alias(
-                "effects"
-            ),
-        )
+        .select("series_id", "multiplicative", "strength", effects.alias("effects"))
     )
 
 
@@ -119,9 +95,29 @@ def _unadjusted(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     return valid_observations(observations).drop("native_frequency").join(series, "series_id")
 
 
+def _detrended(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each period's distance from the trend, where a whole year around it is known."""
+    seasons, mean = F.col("seasons"), F.col("mean")
+    period = F.floor(month_number("observation_date") * seasons / 12)
+    trend = F.when(seasons == 4, _centred_year(4)).otherwise(_centred_year(12))
+    return (
+        _unadjusted(observations, catalog)
+        .groupBy("series_id", seasons, period.alias("period"))
+        .agg(
+            F.avg("observation_value").cast("double").alias("mean"),
+            F.min("observation_value").alias("least"),
+        )
+        .withColumn("multiplicative", F.min("least").over(Window.partitionBy("series_id")) > 0)
+        .withColumn("level", F.when(F.col("multiplicative"), F.log(mean)).otherwise(mean))
+        .withColumns({"season": F.col("period") % seasons, "detrended": F.col("level") - trend})
+        .where("detrended IS NOT NULL")
+    )
+
+
 def _centred_year(seasons: int) -> Column:
     """The mean level over the year around a period, its two ends counting half; null at a gap."""
     half = seasons // 2
     year = Window.partitionBy("series_id").orderBy("period").rangeBetween(-half, half)
     ends = F.first("level").over(year) + F.last("level").over(year)
-    return F.when(F.count("*").over(year) > seasons, (F.sum("level").over(year) - ends / 2) / seasons)
+    is_complete = F.count("*").over(year) > seasons
+    return F.when(is_complete, (F.sum("level").over(year) - ends / 2) / seasons)

@@ -11,6 +11,7 @@ from macrolake.functions.dates import key_month_number
 from macrolake.functions.months import economy_months
 from macrolake.measures import STRESS_SIGNS
 from macrolake.operators.scoring import component_count, composite_index, with_z_scores
+from macrolake.sources.readers import literal_table
 
 LEADING_INDICATORS = ("unemployment_rate", "dff_avg", "t10y2y_avg")
 
@@ -64,9 +65,8 @@ def indicator_lead_lag(
         economy_months().rangeBetween(-max_lead, 0)
     )
     # Unlike `corr`, this gives null instead of an error where a side is constant.
-    correlation = F.try_divide(
-        F.covar_samp("reading", _DELINQUENCY), F.stddev_samp("reading") * F.stddev_samp(_DELINQUENCY)
-    )
+    scale = F.stddev_samp("reading") * F.stddev_samp(_DELINQUENCY)
+    correlation = F.try_divide(F.covar_samp("reading", _DELINQUENCY), scale).cast("decimal(5,4)")
     return (
         fact.withColumn("preceding", preceding)
         .where(F.isnotnull(_DELINQUENCY))
@@ -74,7 +74,7 @@ def indicator_lead_lag(
         .select("*", F.explode("readings").alias("indicator", "reading"))
         .where("reading IS NOT NULL")
         .groupBy("economy_id", "indicator", (month - F.col("month")).alias("lead_months"))
-        .agg(F.count("*").alias("pair_count"), correlation.cast("decimal(5,4)").alias("correlation"))
+        .agg(F.count("*").alias("pair_count"), correlation.alias("correlation"))
         .where(F.col("pair_count") >= min_pairs)
     )
 
@@ -92,4 +92,4 @@ def learned_index_weights(fact: DataFrame, min_rows: int = 5) -> DataFrame:
         leading = directions[:, -1] if directions[:, -1].sum() > 0 else -directions[:, -1]
         share = float(variances[-1] / variances.sum()) if variances.sum() > 0 else None
         weights = [(name, float(w), share, moments.count) for name, w in zip(scores, leading)]
-    return fact.sparkSession.createDataFrame(weights, _WEIGHTS_SCHEMA)
+    return literal_table(fact.sparkSession, weights, _WEIGHTS_SCHEMA)

@@ -1,5 +1,7 @@
 """Smooth trends through noisy and gappy series."""
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -24,33 +26,28 @@ def smoothed_series(observations: DataFrame, half_life_days: float = 90) -> Data
     by the current weight. To keep the weights finite they restart in eras of 900 half-lives, each
     taking over the sum of the one before; anything older is below the resolution of a double.
     """
-    dates = Window.partitionBy("series_id").orderBy("observation_date")
-    era_so_far = up_to_here(Window.partitionBy("series_id", "era").orderBy("observation_date"))
-    value, age, era = F.col("value"), F.col("age"), F.col("era")
-
-    def half_lives_since(day):
-        return F.datediff("observation_date", day.over(dates)) / half_life_days
+    era_days = math.ceil(_ERA_HALF_LIVES * half_life_days)
+    day, era = F.unix_date("observation_date"), F.col("era")
+    value = F.col("observation_value").cast("double")
+    # All three windows agree with one order, so the rows are sorted once.
+    dates = Window.partitionBy("series_id").orderBy(era, "observation_date")
+    this_era = up_to_here(Window.partitionBy("series_id", era).orderBy("observation_date"))
+    era_before = Window.partitionBy("series_id").orderBy(era).rangeBetween(-1, -1)
 
-    retained = F.zeroifnull(F.pow(0.5, half_lives_since(F.lag("observation_date"))))
-    weight = F.pow(2.0, age - era * _ERA_HALF_LIVES)
-    eras_passed = era - F.lag(era).over(dates)
-    handed_over = F.lag("era_sum").over(dates) * F.pow(0.5, eras_passed * _ERA_HALF_LIVES)
-    inherited = F.zeroifnull(F.last("handed_over", ignorenulls=True).over(up_to_here(dates)))
-    smoothed = (F.col("era_sum") + inherited) / weight
+    elapsed = F.datediff("observation_date", F.lag("observation_date").over(dates))
+    weight = F.pow(2.0, F.pmod(day, F.lit(era_days)) / half_life_days)
+    inherited = F.zeroifnull(F.sum("term").over(era_before)) * 0.5 ** (era_days / half_life_days)
+    smoothed = (F.sum("term").over(this_era) + inherited) / weight
     return (
         one_value_per_date(observations)
-        .withColumn("value", F.col("observation_value").cast("double"))
+        .withColumn("era", F.floor(day / era_days))
         .withColumns(
             {
-                "age": half_lives_since(F.first("observation_date")),
-                "share": 1 - retained,
-                "least": F.min(value).over(up_to_here(dates)),
-                "greatest": F.max(value).over(up_to_here(dates)),
+                "term": (1 - F.zeroifnull(F.pow(0.5, elapsed / half_life_days))) * value * weight,
+                "least": F.min("observation_value").over(up_to_here(dates)),
+                "greatest": F.max("observation_value").over(up_to_here(dates)),
             }
         )
-        .withColumn("era", F.floor(age / _ERA_HALF_LIVES))
-        .withColumn("era_sum", F.sum(F.col("share") * value * weight).over(era_so_far))
-        .withColumn("handed_over", F.when(eras_passed > 0, handed_over))
         .select(
             "series_id",
             "observation_date",

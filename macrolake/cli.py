@@ -20,15 +20,18 @@ from macrolake.sources import specs
 from macrolake.sources.catalog import default_catalog
 from macrolake.sources.readers import read_files, read_table, stream_files
 from macrolake.sources.warehouse import Warehouse
-from macrolake.streaming import layers, monitors, monthly_means
+from macrolake.streaming import monitors, monthly_means
+from macrolake.streaming.bronze import stream_bronze
+from macrolake.streaming.gold import stream_gold
+from macrolake.streaming.silver import stream_silver
 
 Options = argparse.Namespace
 
 # Each stream's function, the layout of the files it follows, and whether it takes the catalog.
 _STREAMS = {
-    "bronze": (layers.stream_bronze, specs.FETCH_RESPONSES, False),
-    "silver": (layers.stream_silver, specs.PAYLOADS, True),
-    "gold": (layers.stream_gold, specs.PAYLOADS, True),
+    "bronze": (stream_bronze, specs.FETCH_RESPONSES, False),
+    "silver": (stream_silver, specs.PAYLOADS, True),
+    "gold": (stream_gold, specs.PAYLOADS, True),
     "monthly-means": (monthly_means.stream_monthly_means, specs.PAYLOADS, False),
     "fetch-health": (monitors.stream_fetch_health, specs.FETCH_RESPONSES, False),
     "run-status": (monitors.stream_run_activity, specs.RUN_LOG, False),

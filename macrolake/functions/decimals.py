@@ -29,7 +29,9 @@ def read_value(text: Column) -> Column:
     exact = text.try_cast(VALUE_TYPE)
     magnitude = F.when(text.rlike(_EXPONENT_FORM), F.abs(text.try_cast("double")))
     tamed = F.when(magnitude < 1e-7, F.lit(0).cast(VALUE_TYPE)).when(magnitude < 1e13, exact)
-    return F.when(text.contains("e") | text.contains("E"), tamed).when(text != MISSING_MARK, exact)
+    # The cast would also accept digits of other scripts, and is slow to reject the missing mark.
+    is_plain = (text != MISSING_MARK) & (F.length(text) == F.octet_length(text))
+    return F.when(text.contains("e") | text.contains("E"), tamed).when(is_plain, exact)
 
 
 def unrounded_mean(total: Column, count: Column) -> Column:

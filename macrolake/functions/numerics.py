@@ -86,5 +86,7 @@ def clip_tails(
             break
         steps += 1
         for value, copies in dropped:
-            count, total, squares = count - copies, total - copies * value, squares - copies * value**2
+            count -= copies
+            total -= copies * value
+            squares -= copies * value**2
     return Clipped(count, total, squares, floor, ceiling, steps, bool(low and high))

@@ -11,6 +11,8 @@ from macrolake.sources.table import RowFilter
 
 HAS_VALUE = "observation_value IS NOT NULL AND NOT is_missing"
 
+MAX_SERIES_IN_PREDICATE = 100
+
 # The most memory that a broadcast list of series may take, and what an entry costs beside its id.
 MAX_SERIES_FILTER_BYTES = 64 << 20
 _ENTRY_OVERHEAD_BYTES = 64
@@ -34,16 +36,19 @@ def dated_between(start: date | None = None, before: date | None = None) -> Colu
 def series_filter(wanted: DataFrame, scratch: Scratch) -> RowFilter:
     """A filter that spares later steps the rows of series that are not in `wanted`.
 
-    It pays only as a broadcast. If the series are too many for that, it lets all rows through.
+    A few series become a predicate that reaches the file scan, and more become a broadcast.
+    Beyond that, filtering would cost a shuffle of its own, so all rows are let through.
     """
     size = Observation()
     entry_bytes = F.octet_length("series_id") + _ENTRY_OVERHEAD_BYTES
-    series = scratch.keep(
-        wanted.select("series_id").distinct().observe(size, F.sum(entry_bytes).alias("bytes"))
-    )
-    if (size.get["bytes"] or 0) > MAX_SERIES_FILTER_BYTES:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(series), "series_id", "left_semi")
+    measures = F.count("*").alias("series"), F.sum(entry_bytes).alias("bytes")
+    series = scratch.keep(wanted.select("series_id").distinct().observe(size, *measures))
+    if size.get["series"] <= MAX_SERIES_IN_PREDICATE:
+        is_wanted = F.col("series_id").isin([row.series_id for row in series.collect()])
+        return lambda rows: rows.where(is_wanted)
+    if size.get["bytes"] <= MAX_SERIES_FILTER_BYTES:
+        return lambda rows: rows.join(F.broadcast(series), "series_id", "left_semi")
+    return lambda rows: rows
 
 
 def one_value_per_date(observations: DataFrame) -> DataFrame:

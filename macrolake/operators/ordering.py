@@ -111,7 +111,7 @@ def with_stretches(rows: DataFrame, state: Column, keys: Sequence[str], order: s
 def with_stretches_by_block(
     rows: DataFrame, state: Column, keys: Sequence[str], order: str
 ) -> DataFrame:
-    """`with_stretches` for groups of any size. The rows need a `block` column, and are read twice."""
+    """`with_stretches` for groups of any size. The rows need a `block`, and are read twice."""
     pieces = [*keys, BLOCK]
     local = with_stretches(rows, state, pieces, order)
     edges = local.groupBy(*pieces, "stretch_count").agg(

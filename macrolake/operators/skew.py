@@ -40,4 +40,5 @@ def find_crowded(rows: DataFrame, scratch: Scratch) -> DataFrame | None:
 
 def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary series, and those of crowded ones."""
-    return rows.join(crowded, "series_id", "left_anti"), rows.join(crowded, "series_id", "left_semi")
+    ordinary = rows.join(crowded, "series_id", "left_anti")
+    return ordinary, rows.join(crowded, "series_id", "left_semi")

@@ -151,10 +151,11 @@ def latest_versions(staged: DataFrame, *within: str) -> DataFrame:
 def current_observations(parsed: DataFrame) -> DataFrame:
     """The latest version of each series and date, with the `payload_count` that holds the date."""
     version = F.struct("source_raw_id", "observation_value", "is_missing", "run_id")
+    latest = F.max_by(version, "source_raw_id")
     return (
         flatten_last_per_date(parsed)
         .groupBy(*OBSERVATION_KEY, "native_frequency")
-        .agg(F.max_by(version, "source_raw_id").alias("latest"), F.count("*").alias("payload_count"))
+        .agg(latest.alias("latest"), F.count("*").alias("payload_count"))
         .select(*OBSERVATION_KEY, "native_frequency", "latest.*", "payload_count")
     )
 
@@ -175,7 +176,7 @@ def numbered_observations(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     # Undated elements sort first, so counting back from the payload's end skips them.
     exploded = (
         with_frequency(parsed, catalog)
-        .join(ends, "source_raw_id")
+        .join(materialize(ends), "source_raw_id")
         .withColumn("first_row_num", F.col("last_row_num") - F.array_size("dates") + 1)
         .select("*", F.posexplode(F.sort_array(_numbered_elements())).alias("place", "element"))
         .withColumn("element_pos", F.col("element.positions"))

@@ -105,7 +105,9 @@ def _open_attempts(
             "status": F.lit("STARTED"),
             "batch_size": F.lit(batch_size),
             "message": F.lit("Silver load started"),
-            **dict.fromkeys(("started_utc_dt", "created_utc_dt", "modified_utc_dt"), timestamp(now)),
+            "started_utc_dt": timestamp(now),
+            "created_utc_dt": timestamp(now),
+            "modified_utc_dt": timestamp(now),
         }
     )
     id_column = "silver_load_tracker_id"

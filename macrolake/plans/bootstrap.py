@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrolake.plans.parallel import together
 from macrolake.sources.readers import read_table
-from macrolake.sources.specs import CORE_TABLES, TableSpec
+from macrolake.sources.specs import CORE_TABLES, PAYLOADS, TableSpec
 from macrolake.sources.warehouse import Warehouse
 
 
@@ -36,8 +36,8 @@ def migrate_tables(warehouse: Warehouse, *specs: TableSpec) -> dict[str, list[st
 
 
 def compact_tables(warehouse: Warehouse) -> list[str]:
-    """Fold each updatable core table into one snapshot; return the folders that may now expire."""
-    tables = [warehouse.table(spec) for spec in CORE_TABLES if spec.key]
+    """Fold each core table but the raw log into a snapshot; return the folders that may expire."""
+    tables = [warehouse.table(spec) for spec in CORE_TABLES if spec != PAYLOADS]
     together(warehouse.spark, *(table.compact for table in tables))
     return [path for table in tables for path in table.superseded_paths()]
 

@@ -64,7 +64,9 @@ def rehearse_rebuild(warehouse: Warehouse, catalog: DataFrame, now: datetime) ->
         return compare_rows(before, warehouse.read(FACT)).select(
             F.lit(number).alias("build_no"),
             "rows_before",
-            *(F.lit(n).cast("bigint").alias(f"rows_{name}") for name, n in counts._asdict().items()),
+            F.lit(counts.staged).cast("bigint").alias("rows_staged"),
+            F.lit(counts.inserted).cast("bigint").alias("rows_inserted"),
+            F.lit(counts.updated).cast("bigint").alias("rows_updated"),
             "rows_after",
             "rows_different",
         )

@@ -75,4 +75,5 @@ def log_ingest(
         "finished_utc_dt": F.when(F.col("kind") != "start", timestamp(finished)),
     }
     step = F.array_position(F.lit(list(LOG_KINDS)), F.col("kind"))
-    append_log(warehouse, job_name, entries.withColumns(times).orderBy(step, "response_id", "run_id"))
+    ordered = entries.withColumns(times).orderBy(step, "response_id", "run_id")
+    append_log(warehouse, job_name, ordered)

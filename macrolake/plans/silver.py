@@ -18,7 +18,7 @@ from macrolake.operators.runs import SILVER_JOB, TRIAL_JOB, of_pending_runs
 from macrolake.plans.bookkeeping import tracked_loads
 from macrolake.plans.parallel import together
 from macrolake.plans.silver_batch import prepare_batch, upsert_series
-from macrolake.sources.readers import spread_scan
+from macrolake.sources.readers import literal_table, spread_scan
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import (
     DEFAULT_BATCH_SIZE,
@@ -58,7 +58,7 @@ def load_silver(
     with Scratch(spark) as scratch:
         selected = _select_runs(warehouse, scratch, job_name, run_id)
         if selected is None:
-            return spark.createDataFrame([], _CHANGES_SCHEMA)
+            return literal_table(spark, [], _CHANGES_SCHEMA)
         runs, payloads = selected
         with tracked_loads(warehouse, runs, job_name, batch_size, clock) as loads:
             batch = prepare_batch(
@@ -96,7 +96,9 @@ def trial_load(
     return tracker.read(lambda rows: rows.where(F.col("silver_load_tracker_id") > last_attempt))
 
 
-def rebuild_silver(warehouse: Warehouse, catalog: DataFrame, *, clock: Clock = utc_now) -> DataFrame:
+def rebuild_silver(
+    warehouse: Warehouse, catalog: DataFrame, *, clock: Clock = utc_now
+) -> DataFrame:
     """Replace both silver tables by what the raw log alone gives, ignoring earlier loads.
 
     Runs with a bad payload are left out, and listed with their errors in `rejected_payloads`.

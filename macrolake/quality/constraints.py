@@ -4,6 +4,7 @@ Each rule is a function that gives one row, `rows_checked` and `violations`, and
 columns that it tests.
 """
 
+import operator
 from collections.abc import Callable
 from functools import reduce
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from macrolake.sources.specs import (
     CALENDAR,
+    CORE_TABLES,
     FACT,
+    NULL,
     OBSERVATIONS,
     PAYLOADS,
     RUN_LOG,
@@ -25,14 +28,33 @@ Rule = Callable[[DataFrame], DataFrame]
 
 TRACKER_STATUSES = ("STARTED", "SUCCESS", "FAILED", "PARTIAL")
 
+# The most characters that a text column may hold, in whichever table it appears.
+LENGTH_LIMITS = {
+    "series_id": 50,
+    "source_url": 500,
+    "series_name": 255,
+    "native_frequency": 20,
+    "units": 100,
+    "seasonal_adjustment": 100,
+    "source": 100,
+    "month_name": 15,
+    "job_name": 100,
+    "status": 20,
+    "message": 2000,
+    "source_layer": 20,
+    "target_layer": 20,
+    "error_message": 2000,
+}
+
 
 def holds(condition: Column) -> Rule:
     """Rows for which the condition is false break the rule; null passes."""
     return lambda rows: _tally(rows, F.lit(1), ~condition)
 
 
-def max_length(column: str, characters: int) -> Rule:
-    return holds(F.length(column) <= characters)
+def fits(column: str) -> Column:
+    """Whether a text column keeps to its length limit."""
+    return F.length(column) <= LENGTH_LIMITS[column]
 
 
 def unique(*key: Column) -> Rule:
@@ -41,8 +63,8 @@ def unique(*key: Column) -> Rule:
 
     def check(rows: DataFrame) -> DataFrame:
         keys = rows.withColumns(parts).groupBy(*parts).count()
-        repeated = reduce(lambda so_far, part: so_far & F.isnotnull(part), parts, keys["count"] > 1)
-        return _tally(keys, F.col("count"), repeated)
+        is_complete = reduce(operator.and_, map(F.isnotnull, parts))
+        return _tally(keys, F.col("count"), is_complete & (F.col("count") > 1))
 
     return check
 
@@ -60,18 +82,19 @@ def foreign_key(column: str, parent: DataFrame, parent_key: str) -> Rule:
 
 
 def constraint_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """One row per rule of the warehouse. `read` supplies the tables, as `Warehouse.read` does."""
+    """One row per rule that loads can break. `read` gives the tables, like `Warehouse.read`."""
+    series, payloads, calendar = read(SERIES), read(PAYLOADS), read(CALENDAR)
     rules = [
         ("observation_key", OBSERVATIONS, unique(F.col("series_id"), F.col("observation_date"))),
         ("observation_date", OBSERVATIONS, holds(F.isnotnull("observation_date"))),
-        ("observation_series", OBSERVATIONS, foreign_key("series_id", read(SERIES), "series_id")),
-        ("observation_payload", OBSERVATIONS, foreign_key("source_raw_id", read(PAYLOADS), "raw_id")),
-        ("fact_calendar", FACT, foreign_key("month_key", read(CALENDAR), "date_key")),
+        ("observation_series", OBSERVATIONS, foreign_key("series_id", series, "series_id")),
+        ("observation_payload", OBSERVATIONS, foreign_key("source_raw_id", payloads, "raw_id")),
+        ("fact_calendar", FACT, foreign_key("month_key", calendar, "date_key")),
         ("tracker_status", TRACKER, holds(F.col("status").isin(*TRACKER_STATUSES))),
         ("tracker_key", TRACKER, unique(F.lower("run_id"), F.col("job_name"), F.col("status"))),
-        ("series_name_length", SERIES, max_length("series_name", 255)),
-        ("url_length", PAYLOADS, max_length("source_url", 500)),
-        ("message_length", RUN_LOG, max_length("message", 2000)),
+        ("series_name_length", SERIES, holds(fits("series_name"))),
+        ("url_length", PAYLOADS, holds(fits("source_url"))),
+        ("message_length", RUN_LOG, holds(fits("message"))),
     ]
     results = (
         rule(read(spec)).select(
@@ -82,6 +105,36 @@ def constraint_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
+def layout_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """The full audit, as for adopted data: every primary key, required column and length limit."""
+
+    def audit(spec: TableSpec) -> DataFrame:
+        rows, key = read(spec), spec.key or spec.columns[:1]
+        primary_key = unique(*map(F.col, key))(rows).select(
+            F.lit(", ".join(key)).alias("column_name"), F.lit("unique").alias("rule"), "*"
+        )
+        results = primary_key.unionByName(_column_violations(rows, spec))
+        return results.select(F.lit(spec.name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, map(audit, CORE_TABLES))
+
+
+def _column_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """All of a table's null and length rules in one scan."""
+    rules = [(f.name, "required", F.isnull(f.name)) for f in spec.fields if f.default != NULL]
+    rules += [(name, "length", ~fits(name)) for name in spec.columns if name in LENGTH_LIMITS]
+    tallies = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(broken).alias("violations"),
+        )
+        for column, rule, broken in rules
+    ]
+    return rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+
+
 def _tally(rows: DataFrame, weight: Column, broken: Column) -> DataFrame:
     return rows.agg(
         F.zeroifnull(F.sum(weight)).alias("rows_checked"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macrolake.functions.dates import date_key
 from macrolake.operators.observations import HAS_VALUE, valid_observations
 from macrolake.operators.ordering import top_per_group
+from macrolake.sources.scratch import materialize
 
 UNFLAGGED_NULL = "observation_value IS NULL AND NOT is_missing"
 
@@ -69,27 +70,24 @@ def series_missing_rate(observations: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(observations: DataFrame, series: DataFrame) -> DataFrame:
-    """The dates that a named series holds more than once; one distinct value means they agree."""
-    repeated = (
-        observations.where("observation_date IS NOT NULL")
-        .groupBy("series_id", "observation_date")
+    """The dates that a named series holds more than once; one distinct value means they agree.
+
+    The repeated keys are found from the keys alone, and only their rows are then looked at.
+    """
+    key = ["series_id", "observation_date"]
+    sizes = observations.dropna(subset=key).groupBy(key).count()
+    repeated = materialize(sizes.where("count > 1").select(key))
+    return (
+        observations.join(repeated, key, "left_semi")
+        .groupBy(key)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct("observation_value").alias("distinct_numbers"),
-            F.max(F.isnull("observation_value").cast("int")).alias("has_null"),
+            F.count_distinct(F.struct("observation_value")).alias("distinct_values"),
             F.min("obs_id").alias("first_obs_id"),
             F.max("obs_id").alias("last_obs_id"),
         )
-        .where("row_count > 1")
-    )
-    return repeated.join(series, "series_id").select(
-        "series_id",
-        "observation_date",
-        "series_name",
-        "row_count",
-        (F.col("distinct_numbers") + F.col("has_null")).alias("distinct_values"),
-        "first_obs_id",
-        "last_obs_id",
+        .join(series, "series_id")
+        .select(*key, "series_name", "row_count", "distinct_values", "first_obs_id", "last_obs_id")
     )
 
 
@@ -153,10 +151,11 @@ def spot_check_sample(observations: DataFrame, draws: int = 5, seed: int = 0) ->
     """
     valid = valid_observations(observations)
     lottery = [F.xxhash64(F.lit(seed), "obs_id"), "obs_id"]
+    observation = F.struct("obs_id", "observation_date", "observation_value")
     drawn = (
         top_per_group(valid, ["series_id"], lottery, draws, "ticket")
         .groupBy("series_id")
-        .agg(F.collect_list(F.struct("obs_id", "observation_date", "observation_value")).alias("rows"))
+        .agg(F.collect_list(observation).alias("rows"))
     )
     sizes = valid.groupBy("series_id").agg(F.count("*").alias("valid_rows"))
     return (

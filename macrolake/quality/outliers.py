@@ -22,7 +22,7 @@ def rolling_outliers(observations: DataFrame, baseline: int = 30, limit: int = 4
     total, squares = F.col("total"), F.col("squares")
     variance = (squares - total * total / baseline) / (baseline - 1)
     size = F.abs("deviation")
-    is_beyond = _exactly_beyond(F.col("step"), F.expr(f"array({', '.join(steps)})"), baseline, limit)
+    is_beyond = _exactly_beyond(F.col("step"), F.array(*map(F.expr, steps)), baseline, limit)
     return (
         one_value_per_date(observations)
         .withColumn("level", to_millionths(F.col("observation_value")))

@@ -24,6 +24,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.constraint_violations(partial(read_table, spark, data_dir))
 
 
+def layout_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each table's primary key, required columns and length limits."""
+    return constraints.layout_violations(partial(read_table, spark, data_dir))
+
+
 def silver_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-off checks of the observations, each passed or failed."""
     stored, series = read_tables(spark, data_dir, OBSERVATIONS, SERIES)

@@ -56,8 +56,9 @@ def kpi_sparklines(
     age = F.max(month).over(Window.partitionBy("economy_id", "metric")) - month
     return (
         _metric_rows(fact, metrics)
-        .select("economy_id", "metric", "month_key", age.alias("months_before_latest"), "metric_value")
+        .withColumn("months_before_latest", age)
         .where(F.col("months_before_latest") < months)
+        .select("economy_id", "metric", "month_key", "months_before_latest", "metric_value")
     )
 
 

@@ -32,7 +32,8 @@ class Slice:
 
     @classmethod
     def of_month(cls, name: str, measures: tuple[str, ...], year: int, month: int) -> Self:
-        return cls(name, measures, date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
+        following = date(year + month // 12, month % 12 + 1, 1)
+        return cls(name, measures, date(year, month, 1), following)
 
 
 def observation_slices(

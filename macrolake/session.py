@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results are the same without these settings; they only make the jobs faster.
+# Results are the same without these settings; they are for speed and for scale.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where a later stage then needs a shuffle of its own.
@@ -14,6 +14,11 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A stream repeats its plans with every batch, and has more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams remember every key they have seen, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression quadruples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

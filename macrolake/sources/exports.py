@@ -30,10 +30,10 @@ class CsvExport:
 
     def current_path(self) -> str:
         """The folder of the export in force."""
-        exports = self._folder.finished()
-        if not exports:
+        newest = next(self._folder.finished(), None)
+        if newest is None:
             raise FileNotFoundError(f"Nothing has been exported to {self._folder.path}")
-        return self._folder.path_of(exports[-1])
+        return self._folder.path_of(newest)
 
     def read(self, schema: StructType | str, multi_line: bool = False) -> DataFrame:
         """Read the export in force. `multi_line` allows line breaks in fields, at a task a file."""

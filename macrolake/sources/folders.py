@@ -1,6 +1,7 @@
 """Folders on whichever file system Spark is configured for."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,9 +30,10 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
-    def move_to(self, path: str) -> None:
-        if not self._system.rename(self._location, self._hadoop_path(path)):
-            raise OSError(f"Could not move {self.path} to {path}")
+    def move(self, name: str, target: str) -> None:
+        source = f"{self.path}/{name}"
+        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(target)):
+            raise OSError(f"Could not move {source} to {target}")
 
 
 @dataclass(frozen=True, order=True)
@@ -57,9 +59,9 @@ class VersionedFolder(Folder):
         matches = (_VERSION_NAME.fullmatch(name) for name in self.names())
         return sorted(Version(int(match[2]), match[1]) for match in matches if match)
 
-    def finished(self) -> list[Version]:
-        """The writes that count, oldest first."""
-        return [version for version in self._versions() if self.holds(f"{version.name}/_SUCCESS")]
+    def finished(self) -> Iterator[Version]:
+        """The writes that count, newest first."""
+        return (v for v in reversed(self._versions()) if self.holds(f"{v.name}/_SUCCESS"))
 
     def path_of(self, version: Version) -> str:
         return f"{self.path}/{version.name}"

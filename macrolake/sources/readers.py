@@ -1,11 +1,23 @@
 """Reading input files with their declared schemas."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from macrolake.sources.specs import TableSpec
 from macrolake.sources.table import Table
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
+    """A few rows held in the plan itself, so Spark knows their size and needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), ddl)
+
+
 def table_path(data_dir: str, spec: TableSpec) -> str:
     """Where a folder of plain tables keeps this one: NAME.parquet, a file or a folder."""
     return f"{str(data_dir).rstrip('/')}/{spec.name}.parquet"

@@ -23,12 +23,17 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place and layout. Only a table with a `key` can have its rows updated."""
+    """A table's place and layout.
+
+    Only a table with a `key` can have its rows updated. Compaction sorts the rows by
+    `cluster_by`, so that filters on those columns can skip most files.
+    """
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -127,6 +132,7 @@ OBSERVATIONS = TableSpec(
         Field("source_raw_id", "bigint", NULL),
     ),
     key=("obs_id",),
+    cluster_by=("series_id", "observation_date"),
 )
 
 # What an observation says and where it came from, without the columns that a load stamps on it.

@@ -37,7 +37,7 @@ class Table:
         self._folder = VersionedFolder(spark, self.path)
 
     def exists(self) -> bool:
-        return self._origin is not None or bool(self._folder.finished())
+        return self._origin is not None or any(self._folder.finished())
 
     def create(self) -> bool:
         """Write the empty table unless it exists. Returns whether it did."""
@@ -88,7 +88,7 @@ class Table:
         return rows.select(*self.spec.columns, "merge_action")
 
     def history(self) -> DataFrame:
-        """All rows written since the snapshot and in it, superseded ones too. It is a plain scan."""
+        """A plain scan of the snapshot and all later writes, with superseded rows left in."""
         return self._scan(self._live(), _SNAPSHOT, _APPEND, _CHANGE)
 
     def highest(self, id_column: str) -> int:
@@ -119,19 +119,23 @@ class Table:
 
     def compact(self) -> None:
         """Fold all writes into one snapshot, which any Parquet reader can use as it is."""
-        self.replace(self.read())
+        rows, order = self.read(), self.spec.cluster_by
+        self.replace(rows.orderBy(*order) if order else rows)
 
     def superseded_paths(self) -> list[str]:
         """The folders that the table no longer reads, for a retention policy to expire."""
         live = self._live()
-        older = [version for version in self._folder.finished() if version < live[0]]
+        older = sorted(version for version in self._folder.finished() if version < live[0])
         return [self._folder.path_of(version) for version in older]
 
     def _live(self) -> list[Version]:
         """The newest snapshot and the writes after it."""
-        versions = self._folder.finished()
-        start = max((i for i, v in enumerate(versions) if v.kind == _SNAPSHOT), default=0)
-        return versions[start:]
+        live = []
+        for version in self._folder.finished():
+            live.append(version)
+            if version.kind == _SNAPSHOT:
+                break
+        return live[::-1]
 
     def _paths(self, versions: list[Version], *kinds: str) -> list[str]:
         return [self._folder.path_of(version) for version in versions if version.kind in kinds]

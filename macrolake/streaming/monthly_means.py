@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrolake.functions.dates import date_key
-from macrolake.functions.decimals import unrounded_mean
+from macrolake.functions.decimals import from_millionths, to_millionths
 from macrolake.measures import VALUE_TYPE
 from macrolake.operators.staging import flatten_last_per_date, parse_payloads
 from macrolake.sources.specs import NULL, Field, TableSpec
@@ -35,22 +35,25 @@ def monthly_means(payloads: DataFrame) -> DataFrame:
     revision thus replaces its predecessor, and the state does not grow with refetches.
     """
     slots = [
-        F.expr(f"max_by(observation_value, IF(day = {day}, source_raw_id, NULL)) AS day_{day}")
+        F.expr(f"max_by(millionths, IF(day = {day}, source_raw_id, NULL)) AS day_{day}")
         for day in _DAYS
     ]
-    total = " + ".join(f"zeroifnull(day_{day})" for day in _DAYS)
-    valid = " + ".join(f"bigint(day_{day} IS NOT NULL)" for day in _DAYS)
+    # Eight values cannot overflow a bigint, so only four subtotals need decimal arithmetic.
+    subtotals = (" + ".join(f"zeroifnull(day_{day})" for day in _DAYS[i::4]) for i in range(4))
+    total = sum(F.expr(subtotal).cast("decimal(19,0)") for subtotal in subtotals)
+    valid = F.expr(" + ".join(f"bigint(day_{day} IS NOT NULL)" for day in _DAYS))
     return (
         flatten_last_per_date(parse_payloads(payloads))
         .withColumn("day", F.dayofmonth("observation_date"))
+        .withColumn("millionths", to_millionths(F.col("observation_value")))
         .groupBy("series_id", F.last_day("observation_date").alias("month_end"))
         .agg(F.expr("bit_or(shiftleft(1L, day)) AS days_seen"), *slots)
         .select(
             "series_id",
             date_key("month_end").alias("month_key"),
             F.bit_count("days_seen").cast("bigint").alias("date_count"),
-            F.expr(valid).alias("valid_count"),
-            unrounded_mean(F.expr(total), F.expr(valid)).cast(VALUE_TYPE).alias("month_avg"),
+            valid.alias("valid_count"),
+            from_millionths(F.round(F.try_divide(total, valid))).alias("month_avg"),
         )
     )
 

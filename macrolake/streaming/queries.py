@@ -19,7 +19,7 @@ from macrolake.sources.specs import (
     RUN_LOG,
 )
 from macrolake.sources.warehouse import Warehouse
-from macrolake.streaming import layers, monitors, monthly_means
+from macrolake.streaming import bronze, gold, monitors, monthly_means, silver
 from macrolake.streaming.replay import replay
 
 
@@ -27,7 +27,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the responses as they land; return what was stored and quarantined of each run."""
     warehouse = Warehouse.sandbox(spark)
     responses = read_table(spark, data_dir, FETCH_RESPONSES)
-    replay(responses, FETCH_RESPONSES, partial(layers.stream_bronze, warehouse))
+    replay(responses, FETCH_RESPONSES, partial(bronze.stream_bronze, warehouse))
     return ingest_totals(warehouse.read(PAYLOADS), warehouse.read(FAILED_RESPONSES))
 
 
@@ -35,7 +35,8 @@ def stream_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the payloads into an empty silver layer as they arrive; return the observations."""
     warehouse = Warehouse.sandbox(spark)
     payloads, catalog = read_tables(spark, data_dir, PAYLOADS, CATALOG)
-    replay(spread_scan(payloads), PAYLOADS, partial(layers.stream_silver, warehouse, catalog=catalog))
+    start = partial(silver.stream_silver, warehouse, catalog=catalog)
+    replay(spread_scan(payloads), PAYLOADS, start)
     return warehouse.read(OBSERVATIONS).select(OBSERVATION_CONTENT)
 
 
@@ -43,8 +44,9 @@ def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the payloads into the stored observations as they arrive; return the stress index."""
     warehouse = Warehouse.sandbox(spark, data_dir, OBSERVATIONS)
     payloads, catalog = read_tables(spark, data_dir, PAYLOADS, CATALOG)
-    replay(spread_scan(payloads), PAYLOADS, partial(layers.stream_gold, warehouse, catalog=catalog))
-    return layers.live_scores(warehouse)
+    start = partial(gold.stream_gold, warehouse, catalog=catalog)
+    replay(spread_scan(payloads), PAYLOADS, start)
+    return gold.live_scores(warehouse)
 
 
 def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,10 +24,13 @@ def replay(
     """
     spark = history.sparkSession
     with Scratch(spark) as scratch:
-        waiting, landing = (Folder(spark, f"{scratch.path}/{name}") for name in ("waiting", "landing"))
+        waiting = Folder(spark, f"{scratch.path}/waiting")
         dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
         dealt.write.partitionBy("delivery").parquet(waiting.path)
+
+        landing = Folder(spark, f"{scratch.path}/landing")
         landing.create()
-        for number, name in enumerate(sorted(n for n in waiting.names() if "=" in n)):
-            Folder(spark, f"{waiting.path}/{name}").move_to(f"{landing.path}/{number}")
+        for number in range(deliveries):
+            if waiting.holds(f"delivery={number}"):
+                waiting.move(f"delivery={number}", f"{landing.path}/{number}")
             start(stream_files(spark, landing.path, spec)).awaitTermination()

@@ -18,7 +18,8 @@ _RUNS = [f"run-{letter}" for letter in "abcdefghijk"] + [BACKFILL_RUN.lower()]
 _DATES = [
     date(1969, 12, 31),
     date(2023, 12, 31),
-    *(date(2024, month, day) for month, day in [(1, 1), (1, 2), (1, 6), (2, 29), (3, 31), (10, 31)]),
+    *(date(2024, 1, day) for day in (1, 2, 6)),
+    *(date(2024, month, day) for month, day in [(2, 29), (3, 31), (10, 31)]),
     *(date(2025, month, day) for month, day in [(1, 1), (2, 1), (2, 28), (3, 1), (4, 1), (4, 30)]),
 ]
 # Around a cut-off, and around an hour that daylight saving skips in New York.
@@ -33,13 +34,14 @@ _TIMES = [
 _NUMBERS = ["1", "1", "2.5", "0", "-0.000001", "0.000002", "1.005", "-3.00005", "2000000.5"]
 _VALUE_TEXTS = [
     *_NUMBERS,
-    *(".", ".", " .", "", None, "NaN", "1,000", " 2.5 ", "+1", "25e-1", "1.2345675", "1234567890123"),
+    *(".", ".", " .", "", None, "NaN", "1,000"),
+    *(" 2.5 ", "+1", "25e-1", "1.2345675", "1234567890123"),
 ]
-_BAD_DATES = ["2026-02-30", "2024-1-02", " 2024-01-02", "2024", "", "2024-01-02T00:00", "0000-01-01"]
+_BAD_DATES = ["2026-02-30", "2024-1-02", " 2024-01-02", "2024", "", "2024-01-02T00", "0000-01-01"]
 _BROKEN_BODIES = ["", "<html>", '{"observations": [{"date"', "[]", "null", "{} x", "{'a': 1}"]
 _URLS = [None, "h://s?api_key=k1", "h://s?api_key=&a=1&api_key=k 2&b=2", "h://" + "u" * 500]
 _TEXTS = [None, "", "Rate", " rate ", "ÉTÉ", "été", 'a "b",\nc']
-_JOBS = ["load_silver_from_bronze", "load_silver_from_bronze", "load_bronze_raw", "load_silver_trial"]
+_JOBS = ["load_silver_from_bronze"] * 2 + ["load_bronze_raw", "load_silver_trial"]
 _STATUSES = ["STARTED", "SUCCESS", "FAILED", "FAILED"]
 
 
@@ -57,8 +59,15 @@ def awkward_tables(seed: int = 1) -> dict[specs.TableSpec, list[dict]]:
             *draw.long_series(),
             *draw.yields(),
         ],
-        specs.CALENDAR: [_calendar_row(date(2023, 6, 1) + timedelta(i)) for i in range(680) if i % 13],
-        specs.FACT: [draw.month(e, m) for e in range(13) for m in range(1, 70) if draw.has_month(e, m)],
+        specs.CALENDAR: [
+            _calendar_row(date(2023, 6, 1) + timedelta(day)) for day in range(680) if day % 13
+        ],
+        specs.FACT: [
+            draw.month(economy, month)
+            for economy in range(13)
+            for month in range(1, 70)
+            if draw.has_month(economy, month)
+        ],
         specs.RUN_LOG: [draw.log_row() for _ in range(700)],
         specs.TRACKER: [draw.attempt() for _ in range(60)],
     }
@@ -85,15 +94,19 @@ class _Draw(random.Random):
         if self.random() < faults:
             return self.choice(_BROKEN_BODIES)
         days = [day.isoformat() for day in self.choices(_DATES, k=self.randrange(12))]
-        days += [None] * (self.random() < 0.2) + self.choices(_BAD_DATES, k=2 * (self.random() < faults))
+        if self.random() < 0.2:
+            days.append(None)
+        if self.random() < faults:
+            days += self.choices(_BAD_DATES, k=2)
         self.shuffle(days)
         elements = [{"date": day, "value": self.choice(_VALUE_TEXTS), "note": [1]} for day in days]
         return json.dumps({"observations": elements} if self.random() < 0.95 else {})
 
     def metadata_body(self) -> str:
         fields = ["title", "units", "frequency", "frequency_short", "seasonal_adjustment"]
+        fields.append("seasonal_adjustment_short")
         descriptions = [
-            {field: self.choice(_TEXTS) for field in self.sample([*fields, f"{fields[-1]}_short"], 5)}
+            {field: self.choice(_TEXTS) for field in self.sample(fields, 5)}
             for _ in range(self.choice([0, 1, 1, 1, 2]))
         ]
         sound = json.dumps({"seriess": descriptions})
@@ -103,7 +116,7 @@ class _Draw(random.Random):
         rows = [
             {
                 "response_id": response_id,
-                "run_id": self.choice(["new-a", "new-b", "new-c", f"new-{response_id % 9}", "run-a"]),
+                "run_id": self.choice(["new", "newer", "next", f"new-{response_id % 9}", "run-a"]),
                 "fetched_ts_utc": self.choice(_TIMES),
                 "series_id": self.choice(_SERIES),
                 "source_url": self.choice(_URLS),

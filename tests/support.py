@@ -49,8 +49,8 @@ def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
     rows = list(enumerate(rows, 1))
     return pa.table(
         {
-            f.name: pa.array([cell(f, number, row) for number, row in rows], _ARROW_TYPES[f.data_type])
-            for f in spec.fields
+            field.name: pa.array([cell(field, *row) for row in rows], _ARROW_TYPES[field.data_type])
+            for field in spec.fields
         }
     )
 
@@ -84,8 +84,8 @@ def month_key(year: int, month: int) -> int:
 
 def daily_rows(series_id: str, values: Iterable, start: date = date(2020, 1, 1)) -> list[dict]:
     return [
-        {"series_id": series_id, "observation_date": start + timedelta(i), "observation_value": value}
-        for i, value in enumerate(values)
+        {"series_id": series_id, "observation_date": start + timedelta(i), "observation_value": v}
+        for i, v in enumerate(values)
     ]
 
 

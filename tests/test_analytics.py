@@ -80,12 +80,15 @@ def test_robust_baseline_is_exact_however_little_of_the_tails_it_sees(spark, tai
     }
     rows = [row for name, values in series.items() for row in daily_rows(name, values)]
     result = baseline.robust_baseline(frame(spark, OBSERVATIONS, rows), tail_size=tail_size)
-    assert_same_rows(tuples(result), [(name, *clip_by_brute_force(v)) for name, v in series.items()])
+    expected = [(name, *clip_by_brute_force(values)) for name, values in series.items()]
+    assert_same_rows(tuples(result), expected)
 
 
 def test_smoothing_equals_the_recurrence(spark, data_dir):
     series = grouped(data_dir, f"FROM ({sql_definition('one_value_per_date')})")
-    expected = [(*key, *row) for key, points in series.items() for row in smooth_by_brute_force(points)]
+    expected = [
+        (*key, *row) for key, points in series.items() for row in smooth_by_brute_force(points)
+    ]
     assert_same_rows(tuples(queries.smoothed_series(spark, data_dir)), expected)
 
 
@@ -109,7 +112,8 @@ def test_credit_trend_equals_the_dense_solution(spark, data_dir):
         seen, bends = identity[months - months[0]], np.diff(identity, 2, axis=0)
         curve = np.linalg.solve(seen.T @ seen + 129600 * bends.T @ bends, seen.T @ np.log(values))
         trend = np.exp(seen @ curve)
-        expected += zip([economy] * len(keys), keys.tolist(), trend.tolist(), (values / trend).tolist())
+        for key, value, level in zip(keys.tolist(), values, trend.tolist()):
+            expected.append((economy, key, level, value / level))
     assert_same_rows(tuples(queries.credit_trend_gap(spark, data_dir)), expected, tolerance=1e-7)
 
 
@@ -156,12 +160,16 @@ def test_cardinality_estimates_are_within_five_per_cent(spark, data_dir):
 
 
 def test_the_sample_is_complete_uniform_and_repeatable(spark, data_dir):
-    series = grouped(data_dir, "SELECT series_id, observation_date, obs_id, observation_value FROM valid")
+    series = grouped(
+        data_dir, "SELECT series_id, observation_date, obs_id, observation_value FROM valid"
+    )
     observations = read_table(spark, data_dir, OBSERVATIONS)
     draws = tuples(spot_check_sample(observations))
     assert draws == tuples(spot_check_sample(observations.repartition(5)))
     assert [row[:3] for row in draws] == [
-        (name, number + 1, len(rows)) for (name,), rows in series.items() for number in range(len(rows[:5]))
+        (name, number + 1, len(rows))
+        for (name,), rows in series.items()
+        for number in range(min(5, len(rows)))
     ]
     assert [(row[0], row[3]) for row in draws] == sorted({(row[0], row[3]) for row in draws})
     scores = [(series[name,].index((day, i, v)) + 0.5) / n for name, _, n, i, day, v in draws]
@@ -182,14 +190,15 @@ def test_nowcast_is_at_least_as_good_as_a_plain_line_on_held_out_months(spark, d
             for predicted in ([row[3] for row in estimates], line)
         )
         assert own_error <= 1.1 * line_error
-        assert queries.delinquency_nowcast_error(spark, data_dir).first().rmse == pytest.approx(own_error)
+        reported = queries.delinquency_nowcast_error(spark, data_dir).first()
+        assert reported.rmse == pytest.approx(own_error)
 
 
 def test_nowcast_ignores_recent_labels_and_needs_training_rows(spark):
     def estimates(*labels):
         keys = [20241031, 20241130, 20250131]
         rows = [
-            {"economy_id": 1, "month_key": k, "unemployment_rate": u, "dff_avg": 1, nowcast.LABEL: y}
+            dict(economy_id=1, month_key=k, unemployment_rate=u, dff_avg=1, cc_delinquency_rate=y)
             for k, u, y in zip(keys, (1, 2, 4), labels)
         ]
         return tuples(nowcast.delinquency_nowcast(frame(spark, FACT, rows)), "predicted_rate")
@@ -199,7 +208,8 @@ def test_nowcast_ignores_recent_labels_and_needs_training_rows(spark):
 
 
 def assert_sound_regimes(result):
-    points, labels = np.array([row[2:5] for row in result], float), np.array([row[5] for row in result])
+    points = np.array([row[2:5] for row in result], float)
+    labels = np.array([row[5] for row in result])
     numbers = range(1, min(4, len(np.unique(points, axis=0))) + 1)
     assert set(labels) == set(numbers)
     centres = np.array([points[labels == number].mean(axis=0) for number in numbers])
@@ -213,28 +223,34 @@ def test_regimes_are_compact_ordered_and_repeatable(spark, data_dir):
     scores = z_scores(data_dir, regimes.AXES.values())
     assert [row[:2] for row in result] == list(scores.index)
     if result:
-        assert np.allclose(np.array([row[2:5] for row in result], float), scores, rtol=0, atol=5.1e-5)
+        rounded = np.array([row[2:5] for row in result], float)
+        assert np.allclose(rounded, scores, rtol=0, atol=5.1e-5)
         assert_sound_regimes(result)
-        assert result == tuples(regimes.stress_regimes(read_table(spark, data_dir, FACT).repartition(7)))
+        shuffled = read_table(spark, data_dir, FACT).repartition(7)
+        assert result == tuples(regimes.stress_regimes(shuffled))
 
 
 @pytest.mark.parametrize("levels", [[1, 2], [1, 1, 2, 2, 3], [1, 1.01, 1.02, 1.03, 50]])
 def test_regimes_of_few_or_crowded_points(spark, levels):
     rows = [
-        {"economy_id": 1, "month_key": month_key(2020, i), **dict.fromkeys(regimes.AXES.values(), level)}
+        {"economy_id": 1, "month_key": month_key(2020, i)}
+        | dict.fromkeys(regimes.AXES.values(), level)
         for i, level in enumerate(levels, 1)
     ]
     assert_sound_regimes(tuples(regimes.stress_regimes(frame(spark, FACT, rows))))
 
 
 def test_seasonal_adjustment_recovers_planted_trends(spark):
+    def scaled(trend, wave):
+        return trend * (1 + wave / 10)
+
     noise = np.random.default_rng(5)
     months = [date(2010 + m // 12, m % 12 + 1, 1) for m in range(120)]
     weeks = [date(2010, 1, 6) + timedelta(7 * week) for week in range(420)]
     plans = {
-        "growing": ("M", months, lambda t: 100 * 1.1**t, lambda trend, wave: trend * (1 + wave / 10)),
+        "growing": ("M", months, lambda t: 100 * 1.1**t, scaled),
         "signed": ("Q", months[::3], lambda t: t - 5, lambda trend, wave: trend + 3 * wave),
-        "weekly": ("W", weeks, lambda t: 50 + t, lambda trend, wave: trend * (1 + wave / 10)),
+        "weekly": ("W", weeks, lambda t: 50 + t, scaled),
         "seasonless": ("M", months, lambda t: 20 + t, lambda trend, wave: trend),
         "short": ("M", months[:20], lambda t: 9, lambda trend, wave: trend + wave),
     }
@@ -242,7 +258,8 @@ def test_seasonal_adjustment_recovers_planted_trends(spark):
     for name, (_, days, trend_at, with_season) in plans.items():
         for day in days:
             years = (day - months[0]).days / 365.25
-            value = with_season(trend_at(years), math.sin(2 * math.pi * years)) + noise.normal(0, 0.05)
+            wave = math.sin(2 * math.pi * years)
+            value = with_season(trend_at(years), wave) + noise.normal(0, 0.05)
             row = {"series_id": name, "observation_date": day, "observation_value": round(value, 4)}
             rows.append({**row, "trend": trend_at(years)})
     odd_rows = [{"series_id": "growing", "observation_value": 1}, *daily_rows("adjusted", [1])]
@@ -256,9 +273,11 @@ def test_seasonal_adjustment_recovers_planted_trends(spark):
     )
     result = result.orderBy("obs_id").toPandas().assign(trend=[row["trend"] for row in rows])
     series = dict(list(result.groupby("series_id")))
-    for name, method in [("growing", "multiplicative"), ("signed", "additive"), ("weekly", "multiplicative")]:
+    methods = {"growing": "multiplicative", "signed": "additive", "weekly": "multiplicative"}
+    for name, method in methods.items():
         own = series[name]
-        before, after = own.observation_value.astype(float) - own.trend, own.adjusted_value - own.trend
+        before = own.observation_value.astype(float) - own.trend
+        after = own.adjusted_value - own.trend
         assert set(own.method) == {method} and after.std() < before.std() / 10
     assert series["seasonless"].seasonal_component.abs().max() < 0.02
     assert set(series["short"].method) == {"none"} and not series["short"].seasonal_component.any()
@@ -267,7 +286,8 @@ def test_seasonal_adjustment_recovers_planted_trends(spark):
 def test_seasonal_adjustment_keeps_every_valid_unadjusted_row(spark, data_dir):
     expected = grouped(
         data_dir,
-        "SELECT obs_id FROM valid JOIN series_catalog USING (series_id) WHERE seasonal_adjustment = 'NSA'",
+        "SELECT obs_id FROM valid JOIN series_catalog USING (series_id)"
+        " WHERE seasonal_adjustment = 'NSA'",
     )
     result = queries.seasonal_adjustment(spark, data_dir).toPandas()
     assert sorted(result.obs_id) == [obs_id for obs_id, in expected]
@@ -292,9 +312,9 @@ def test_the_factor_tracks_a_planted_one_better_than_any_single_series(spark):
         for measure, (sign, days) in plans.items()
     }
     rows = [
-        {"series_id": measure, "observation_date": start + timedelta(day), "observation_value": value}
+        {"series_id": measure, "observation_date": start + timedelta(day), "observation_value": v}
         for measure, values in readings.items()
-        for day, value in values.items()
+        for day, v in values.items()
     ]
     catalog = [{"series_id": measure, "measure": measure, "economy_id": 1} for measure in plans]
     tables = frame(spark, OBSERVATIONS, rows), frame(spark, CATALOG, catalog)

@@ -28,7 +28,7 @@ def test_values_are_read_as_six_place_decimals(spark):
         "1e-2147483647": "0",
         "999999999999.999999": "999999999999.999999",
     }
-    unreadable = [".", " .", "", None, "NaN", "none", "1,000", "1e-9d", "1e12", "1e2147483647"]
+    unreadable = [".", " .", "", None, "NaN", "١٢", "1,000", "1e-9d", "1e12", "1e2147483647"]
     expected = {raw: Decimal(value) for raw, value in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, decimals.read_value, expected) == expected
 
@@ -56,8 +56,9 @@ def test_weeks_start_on_sunday(spark):
 
 def test_times_ignore_daylight_saving(spark):
     skipped_hour = datetime(2026, 3, 8, 2, 30)
-    elapsed = dates.seconds_between(dates.timestamp(datetime(2026, 3, 8)), dates.timestamp(skipped_hour))
-    assert spark.range(1).select(dates.timestamp(skipped_hour), elapsed).first() == (skipped_hour, 9000)
+    midnight, later = dates.timestamp(datetime(2026, 3, 8)), dates.timestamp(skipped_hour)
+    row = spark.range(1).select(later, dates.seconds_between(midnight, later)).first()
+    assert row == (skipped_hour, 9000)
 
 
 def test_the_mean_of_a_large_group_is_rounded_once(spark):

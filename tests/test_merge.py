@@ -47,10 +47,13 @@ def apply_one_by_one(payloads, stored, force):
         if not copies:
             table[len(table) + 1] = version
             inserted[version[-1]] += 1
-        targets = [i for i in copies if table[i] != version and (force or (table[i][2] or 0) <= version[2])]
+        not_newer = [i for i in copies if force or (table[i][2] or 0) <= version[2]]
+        targets = [i for i in not_newer if table[i] != version]
         table.update(dict.fromkeys(targets, version))
         updated[version[-1]] += bool(targets)
-    changes = [(i if i in stored else None, *row) for i, row in table.items() if row != stored.get(i)]
+    changes = [
+        (i if i in stored else None, *row) for i, row in table.items() if row != stored.get(i)
+    ]
     return in_order(changes), inserted, updated
 
 

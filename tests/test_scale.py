@@ -12,6 +12,9 @@ from macrolake.sources.scratch import Scratch
 from tests.support import assert_same_rows, run_sql, settings, tuples
 
 QUERIES = available_queries()
+READ_ONLY_QUERIES = [
+    name for name, query in QUERIES.items() if not re.search("plans|streaming", query.__module__)
+]
 
 
 def plan_of(rows) -> str:
@@ -21,20 +24,22 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def plan(spark, data_dirs):
     """The physical plan of a query, as on tables that are all too large to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, large):
         yield lambda name: plan_of(QUERIES[name](spark, data_dirs["awkward"]))
 
 
-@pytest.mark.parametrize(
-    "name", [n for n, query in QUERIES.items() if not re.search("plans|streaming", query.__module__)]
-)
+@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
 def test_no_plan_pairs_all_rows_or_calls_python_per_row(plan, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan(name))
 
 
 @pytest.mark.parametrize(
-    "name", ["bad_payloads", "series_metadata", "revision_history", "release_delay", "lineage_audit"]
+    "name",
+    ["bad_payloads", "series_metadata", "revision_history", "release_delay", "lineage_audit"],
 )
 def test_bodies_are_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
@@ -83,9 +88,13 @@ def test_crowded_series_give_the_same_results(spark, data_dirs, monkeypatch, nam
     assert_same_rows(tuples(QUERIES[name](spark, data_dirs["awkward"])), expected)
 
 
-def test_a_series_list_is_broadcast_only_while_it_is_small(spark, monkeypatch):
-    rows = spark.range(100).selectExpr("string(id) AS series_id")
+def test_a_series_list_is_pushed_down_or_broadcast_only_while_it_is_small(spark, monkeypatch):
+    monkeypatch.setattr(observations, "MAX_SERIES_FILTER_BYTES", 20_000)
+    rows = spark.range(1000).selectExpr("string(id) AS series_id")
     with Scratch(spark) as scratch:
-        assert observations.series_filter(rows.limit(10), scratch)(rows).count() == 10
-        monkeypatch.setattr(observations, "MAX_SERIES_FILTER_BYTES", 100)
-        assert observations.series_filter(rows.limit(10), scratch)(rows) is rows
+        few, more, many = (
+            observations.series_filter(rows.limit(size), scratch)(rows) for size in (10, 200, 900)
+        )
+        assert few.count() == 10 and "Join" not in plan_of(few)
+        assert more.count() == 200 and "BroadcastHashJoin" in plan_of(more)
+        assert many is rows

@@ -18,7 +18,9 @@ from macrolake.sources.specs import CORE_TABLES, NULL, OBSERVATIONS, TRACKER, Fi
 from macrolake.sources.warehouse import Warehouse
 from tests.support import tuples, write_file
 
-NOTES = TableSpec("ops", "notes", (Field("id", "bigint"), Field("note", "string", NULL)), key=("id",))
+NOTES = TableSpec(
+    "ops", "notes", (Field("id", "bigint"), Field("note", "string", NULL)), key=("id",)
+)
 
 
 def notes(spark, *rows):
@@ -90,7 +92,8 @@ def test_migration_adds_a_nullable_column_once(spark, warehouse):
     warehouse.table(NOTES).append(notes(spark, (1, "a")))
     assert tuples(warehouse.read(NOTES)) == [(0, None), (1, "a")]
     with pytest.raises(ValueError, match="nullable"):
-        bootstrap.migrate_tables(warehouse, replace(NOTES, fields=(*NOTES.fields, Field("n", "int"))))
+        required = (*NOTES.fields, Field("author", "string"))
+        bootstrap.migrate_tables(warehouse, replace(NOTES, fields=required))
 
 
 def test_an_export_is_sorted_plain_csv_and_replaces_the_last(spark, warehouse):

@@ -10,8 +10,12 @@ from pyspark.errors import StreamingQueryException
 from macrolake.sources import specs
 from macrolake.sources.readers import stream_files
 from macrolake.sources.table import Table
-from macrolake.streaming import layers, monitors, monthly_means
-from tests.support import body, frame, tuples, write_file
+from macrolake.streaming import monitors, monthly_means
+from macrolake.streaming.bronze import stream_bronze
+from macrolake.streaming.gold import live_scores, stream_gold
+from macrolake.streaming.queries import stream_gold_refresh
+from macrolake.streaming.silver import stream_silver
+from tests.support import body, daily_rows, frame, tuples, write_file, write_tables
 
 
 @pytest.fixture
@@ -39,7 +43,10 @@ def deliver_and_crash(deliver, monkeypatch):
                 raise RuntimeError("stopped")
             return written
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with (
+            monkeypatch.context() as patch,
+            pytest.raises(StreamingQueryException, match="stopped"),
+        ):
             patch.setattr(Table, "_write", write_and_die)
             deliver(*delivery)
 
@@ -56,8 +63,9 @@ def payload(raw_id, *points):
 
 
 def test_bronze_stores_each_response_once(warehouse, deliver, deliver_and_crash):
-    start = partial(layers.stream_bronze, warehouse, raw_id_shift=100)
-    late, good = ({"response_id": i, "http_status_code": 200, "response_json": "{}"} for i in (1, 5))
+    start = partial(stream_bronze, warehouse, raw_id_shift=100)
+    good = {"response_id": 5, "http_status_code": 200, "response_json": "{}"}
+    late = good | {"response_id": 1}
     failed = {"response_id": 7, "http_status_code": 429}
     deliver_and_crash(specs.PAYLOADS, start, specs.FETCH_RESPONSES, good, good, failed)
     deliver(start, specs.FETCH_RESPONSES, failed, good, late)
@@ -68,7 +76,7 @@ def test_bronze_stores_each_response_once(warehouse, deliver, deliver_and_crash)
 def test_silver_ignores_older_payloads_and_replayed_batches(
     warehouse, catalog, deliver, deliver_and_crash
 ):
-    start = partial(layers.stream_silver, warehouse, catalog=catalog)
+    start = partial(stream_silver, warehouse, catalog=catalog)
     newest, bad = payload(9, ("1950-01-01", ".")), payload(10, ("1950-13-01", "1"))
     deliver_and_crash(specs.OBSERVATIONS, start, specs.PAYLOADS, newest, bad)
     deliver(start, specs.PAYLOADS, payload(3, ("1950-01-01", "1"), ("1950-02-01", "2")))
@@ -81,12 +89,12 @@ def test_silver_ignores_older_payloads_and_replayed_batches(
 def test_gold_catches_up_after_a_stop_between_its_writes(
     warehouse, catalog, deliver, deliver_and_crash
 ):
-    start = partial(layers.stream_gold, warehouse, catalog=catalog)
+    start = partial(stream_gold, warehouse, catalog=catalog)
     deliver(start, specs.PAYLOADS, payload(1, *((f"2024-0{m}-01", str(m)) for m in (1, 2, 3, 4))))
     deliver_and_crash(specs.OBSERVATIONS, start, specs.PAYLOADS, payload(2, ("2024-04-01", ".")))
-    assert layers.live_scores(warehouse).count() == 4
+    assert live_scores(warehouse).count() == 4
     deliver(start, specs.PAYLOADS)
-    scores = tuples(layers.live_scores(warehouse), "month_key", "stress_index")
+    scores = tuples(live_scores(warehouse), "month_key", "stress_index")
     assert scores == [(20240131, -1), (20240229, 0), (20240331, 1)]
 
 
@@ -94,17 +102,18 @@ def test_a_revision_replaces_its_value_in_the_monthly_mean(warehouse, deliver, d
     start = partial(monthly_means.stream_monthly_means, warehouse)
     first = payload(5, ("2024-01-01", "1"), ("2024-01-30", "3"), ("2024-01-31", "8"))
     deliver_and_crash(monthly_means.MONTHLY_MEANS, start, specs.PAYLOADS, first)
-    revisions = payload(6, ("2024-01-31", "9"), ("2024-01-31", ".")), payload(2, ("2024-01-01", "50"))
-    deliver(start, specs.PAYLOADS, *revisions)
+    blanked = payload(6, ("2024-01-31", "9"), ("2024-01-31", "."))
+    outdated = payload(2, ("2024-01-01", "50"))
+    deliver(start, specs.PAYLOADS, blanked, outdated)
     assert tuples(warehouse.read(monthly_means.MONTHLY_MEANS)) == [("x", 20240131, 3, 2, 2)]
 
 
-def test_fetch_health_counts_late_and_repeated_responses_once(warehouse, deliver, deliver_and_crash):
+def test_late_and_repeated_responses_count_once(warehouse, deliver, deliver_and_crash):
     start = partial(monitors.stream_fetch_health, warehouse)
     old_hour, new_hour = datetime(2020, 1, 1, 5), datetime(2026, 1, 1)
     recent = {"response_id": 2, "fetched_ts_utc": new_hour, "http_status_code": 429}
     deliver_and_crash(monitors.FETCH_HEALTH, start, specs.FETCH_RESPONSES, recent)
-    late = {"response_id": 1, "fetched_ts_utc": old_hour.replace(minute=59), "http_status_code": 200}
+    late = dict(response_id=1, fetched_ts_utc=old_hour.replace(minute=59), http_status_code=200)
     deliver(start, specs.FETCH_RESPONSES, recent, late)
     assert tuples(warehouse.read(monitors.FETCH_HEALTH)) == [
         (old_hour, 1, 0, 0, 0, 0.0),
@@ -124,3 +133,9 @@ def test_a_run_stalls_as_others_move_on_and_recovers_when_it_closes(warehouse, d
     assert log(1, "a", "STARTED", 1) == {"a": "RUNNING"}
     assert log(2, "b", "STARTED", 3) == {"a": "STALLED", "b": "RUNNING"}
     assert log(3, "A", "SUCCESS", 1) == {"a": "SUCCESS", "b": "RUNNING"}
+
+
+def test_gold_scores_the_stored_history_even_if_nothing_arrives(spark, tmp_path):
+    tables = {specs.OBSERVATIONS: daily_rows("x", [1]), specs.CATALOG: [{"series_id": "x"}]}
+    scores = stream_gold_refresh(spark, write_tables(tmp_path, tables))
+    assert tuples(scores) == [(1, 20200131, 0, None)]
