@@ -20,6 +20,7 @@ IS_CHANGE = "merge_action IN ('INSERT', 'UPDATE')"
 # Lineage is part of the content, so a newer payload updates a row even if the value is the same.
 # `source_raw_id` leads, so that contents sort by age, with rows of unknown origin oldest.
 _CONTENT = ("source_raw_id", "observation_value", "is_missing", "native_frequency", "run_id")
+_POSITION = ["source_raw_id", "element_pos"]
 
 
 def with_merge_action(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -85,7 +86,7 @@ def merge_decisions(
         is_older = F.coalesce(version["source_raw_id"] < copy["source_raw_id"], F.lit(False))
         return version != copy if force else (version != copy) & ~is_older
 
-    own, winner, is_stored = F.col("content"), F.col("winner"), F.isnotnull("obs_id")
+    own, winner, is_stored = F.struct(*_CONTENT), F.col("winner"), F.isnotnull("obs_id")
     has_effect = overwrites(own, F.col("first_copy")) | overwrites(own, F.col("last_copy"))
     action = (
         F.when(is_stored, F.when(overwrites(winner, own), "UPDATE"))
@@ -100,7 +101,7 @@ def merge_decisions(
             "obs_id",
             *OBSERVATION_KEY,
             "new.*",
-            F.when(is_stored, own["observation_value"]).alias("old_value"),
+            F.when(is_stored, F.col("observation_value")).alias("old_value"),
             "merge_action",
         )
     )
@@ -178,35 +179,35 @@ def value_changes(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def _meet_in_window(stored: DataFrame, staged: DataFrame, force: bool) -> DataFrame:
-    """Stored and staged rows, each with the facts of its key, in one shuffle and one sort."""
-    staged_run = F.when(F.isnull("obs_id"), F.col("content.run_id"))
-    by_run = Window.partitionBy(OBSERVATION_KEY).orderBy("staged_run", "raw_id", "element_pos")
+    """Stored and staged rows, each with the facts of its key, in one shuffle and one sort.
+
+    `is_version` marks a run's last staged row for the key.
+    """
+    by_run = Window.partitionBy(OBSERVATION_KEY).orderBy("obs_id", "run_id", *_POSITION)
     facts = {name: fact.over(whole_group(by_run)) for name, fact in _key_facts(force).items()}
-    is_last_of_run = ~F.col("staged_run").eqNullSafe(F.lead("staged_run").over(by_run))
+    next_staged_run = F.lead(F.when(F.isnull("obs_id"), F.col("run_id"))).over(by_run)
     return (
         _side_by_side(stored, staged)
-        .withColumn("staged_run", staged_run)
-        .withColumns({"is_version": is_last_of_run, **facts})
-        .drop("staged_run")
+        # Left to itself, Spark would build the windows' struct arguments first and shuffle them.
+        .repartition(*OBSERVATION_KEY)
+        .withColumns({"is_version": ~next_staged_run.eqNullSafe(F.col("run_id")), **facts})
     )
 
 
 def _meet_by_join(stored: DataFrame, staged: DataFrame, force: bool) -> DataFrame:
     """The same for keys of any size, by aggregating the facts and joining them back."""
-    position = ["source_raw_id", "element_pos"]
-    versions = latest_versions(staged, "run_id").selectExpr(*position, "true AS is_version")
-    marked = staged.join(versions.hint("merge"), position, "left")
+    versions = latest_versions(staged, "run_id").selectExpr(*_POSITION, "true AS is_version")
+    marked = staged.join(versions.hint("merge"), _POSITION, "left")
     rows = _side_by_side(stored, marked, "is_version").fillna({"is_version": False})
-    facts = _side_by_side(stored, staged).groupBy(OBSERVATION_KEY).agg(
-        *(fact.alias(name) for name, fact in _key_facts(force).items())
-    )
-    return join_summary(rows, facts, OBSERVATION_KEY, "left")
+    facts = [fact.alias(name) for name, fact in _key_facts(force).items()]
+    keys = _side_by_side(stored, staged).groupBy(OBSERVATION_KEY).agg(*facts)
+    return join_summary(rows, keys, OBSERVATION_KEY, "left")
 
 
 def _side_by_side(stored: DataFrame, staged: DataFrame, *more: str) -> DataFrame:
-    shared = [*OBSERVATION_KEY, F.struct(*_CONTENT).alias("content")]
-    incoming = staged.select(*shared, F.col("source_raw_id").alias("raw_id"), "element_pos", *more)
-    dated = stored.where("observation_date IS NOT NULL").select(*shared, "obs_id")
+    """Both kinds of row in one table. Only the stored ones have an `obs_id`."""
+    incoming = staged.select(*OBSERVATION_KEY, *_CONTENT, "element_pos", *more)
+    dated = stored.dropna(subset=OBSERVATION_KEY).select(*OBSERVATION_KEY, *_CONTENT, "obs_id")
     return incoming.unionByName(dated, allowMissingColumns=True)
 
 
@@ -216,10 +217,10 @@ def _key_facts(force: bool) -> dict[str, Column]:
     The copies are chosen so that a version which overwrites any copy overwrites one of them:
     the least and the greatest of the oldest copies, or with `force` of all.
     """
-    is_stored, content = F.isnotnull("obs_id"), F.col("content")
-    seniority = F.lit(0) if force else F.bitwise_not("content.source_raw_id")
+    is_stored, content = F.isnotnull("obs_id"), F.struct(*_CONTENT)
+    seniority = F.lit(0) if force else F.bitwise_not("source_raw_id")
     return {
-        "winner": F.max_by(content, F.when(~is_stored, F.struct("raw_id", "element_pos"))),
+        "winner": F.max_by(content, F.when(~is_stored, F.struct(*_POSITION))),
         "first_copy": F.min(F.when(is_stored, content)),
         "last_copy": F.max_by(content, F.when(is_stored, F.struct(seniority, content))),
     }

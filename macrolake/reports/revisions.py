@@ -78,10 +78,11 @@ def withdrawn_observations(payloads: DataFrame, observations: DataFrame) -> Data
     reported = current.select(
         "series_id", F.explode(F.array_distinct("dates")).alias("observation_date")
     )
-    # The anti join goes first because it leaves far fewer rows for the second shuffle.
+    # The anti join goes first because it leaves few rows for the second one. Spark sizes the
+    # reported dates by their compressed arrays, so it must be kept from broadcasting them.
     return (
         observations.where("observation_date IS NOT NULL")
-        .join(reported.hint("shuffle_hash"), OBSERVATION_KEY, "left_anti")
+        .join(reported.hint("merge"), OBSERVATION_KEY, "left_anti")
         .join(ends, "series_id")
         .where("observation_date < last_date")
         .select("obs_id", *OBSERVATION_KEY, "observation_value", "current_raw_id")

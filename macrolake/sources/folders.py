@@ -25,15 +25,21 @@ class Folder:
         return [status.getPath().getName() for status in self._system.listStatus(self._location)]
 
     def holds(self, name: str) -> bool:
-        return self._system.exists(self._hadoop_path(f"{self.path}/{name}"))
+        return self._system.exists(self._entry(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._system.getContentSummary(self._entry(name)).getLength()
 
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
     def move(self, name: str, target: str) -> None:
-        source = f"{self.path}/{name}"
-        if not self._system.rename(self._hadoop_path(source), self._hadoop_path(target)):
-            raise OSError(f"Could not move {source} to {target}")
+        if not self._system.rename(self._entry(name), self._hadoop_path(target)):
+            raise OSError(f"Could not move {self.path}/{name} to {target}")
+
+    def _entry(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
 
 
 @dataclass(frozen=True, order=True)

@@ -11,8 +11,10 @@ from macrolake.sources.specs import NULL, TableSpec
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
-# After this many upserts, the next one first folds them into a new snapshot.
+# Upserts are folded into a new snapshot once they are this many, or outweigh both the rest of
+# the table and this size.
 MAX_CHANGE_SETS = 32
+MIN_COMPACTION_BYTES = 1 << 30
 
 _SNAPSHOT = "snapshot"
 _APPEND = "append"
@@ -109,7 +111,7 @@ class Table:
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key and can only be appended to")
-        if len(self._paths(self._live(), _CHANGE)) >= MAX_CHANGE_SETS:
+        if self._is_compaction_due():
             self.compact()
         return self._write(self.spec.conform(rows, *audit), _CHANGE)
 
@@ -128,6 +130,17 @@ class Table:
         older = sorted(version for version in self._folder.finished() if version < live[0])
         return [self._folder.path_of(version) for version in older]
 
+    def _is_compaction_due(self) -> bool:
+        live = self._live()
+
+        def size(*kinds: str) -> int:
+            return sum(self._folder.size_of(v.name) for v in live if v.kind in kinds)
+
+        if len(self._paths(live, _CHANGE)) >= MAX_CHANGE_SETS:
+            return True
+        changed = size(_CHANGE)
+        return changed > MIN_COMPACTION_BYTES and changed > size(_SNAPSHOT, _APPEND)
+
     def _live(self) -> list[Version]:
         """The newest snapshot and the writes after it."""
         live = []

@@ -58,6 +58,17 @@ def test_piled_up_changes_are_folded_into_a_snapshot(spark, warehouse, monkeypat
     assert [Path(path).name for path in table.superseded_paths()] == ["change=1", "change=2"]
 
 
+def test_changes_that_outweigh_the_snapshot_are_folded_in(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MIN_COMPACTION_BYTES", 0)
+    table = warehouse.table(NOTES)
+    table.replace(spark.range(0, 5_000, 1, 1))
+    table.upsert(notes(spark, (1, "small")))
+    table.upsert(spark.range(0, 6_000, 1, 1))
+    assert not table.superseded_paths()
+    table.upsert(notes(spark, (1, "last")))
+    assert len(table.superseded_paths()) == 3 and table.read().count() == 6_000
+
+
 def test_a_sandbox_never_writes_to_what_it_copies(spark, warehouse):
     warehouse.table(NOTES).upsert(notes(spark, (1, "a"), (2, "b")))
     copy = Warehouse.sandbox(spark, warehouse.location, NOTES).table(NOTES)
