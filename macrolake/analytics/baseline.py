@@ -2,7 +2,7 @@
 
 Clipping only ever removes values from the two ends. One pass over the data therefore reduces a
 series of any size to its moments and its outermost values, and on those many clipping steps can
-be taken at once. A series that uses up its outermost values takes part in another pass.
+be taken at once. A series that uses up its outermost values takes part in a further, wider pass.
 """
 
 import math
@@ -22,6 +22,9 @@ from macrolake.sources.scratch import Scratch
 # Values are squared in two halves of this size, so that no sum of squares can overflow.
 _HALF = 10**9
 
+# The few series that need more than one pass are looked at through this many times more values.
+_LATER_SHARDS = 1024
+
 _STATE = (
     "series_id string, floor bigint, ceiling bigint, steps bigint, is_settled boolean,"
     " seen_count bigint, kept_count bigint, mean bigint, sd double"
@@ -33,20 +36,18 @@ def robust_baseline(
 ) -> DataFrame:
     """Per series, the mean and deviation of what is left when clipping drops nothing more.
 
-    `tail_size` is how many distinct values at each end a pass looks at. It affects only the
-    number of passes, never the result.
+    `tail_size` is how many distinct values at each end the first pass looks at. It affects only
+    the number of passes, never the result.
     """
     values = valid_observations(observations).select("series_id", "observation_value")
-    scratch, passes, remaining = Scratch(observations.sparkSession), [], values
+    scratch, passes = Scratch(observations.sparkSession), []
     while True:
         progress, unsettled = Observation(), F.count_if(~F.col("is_settled")).alias("unsettled")
-        state = _clip(_summarise(remaining, tail_size), deviations)
-        passes.append(scratch.keep(state.observe(progress, unsettled)))
+        summaries = _summarise(values, tail_size, shards=_LATER_SHARDS if passes else 1)
+        passes.append(scratch.keep(_clip(summaries, deviations).observe(progress, unsettled)))
         if not progress.get["unsettled"]:
             break
-        remaining = values.join(passes[-1].where("NOT is_settled"), "series_id").where(
-            to_millionths(F.col("observation_value")).between(F.col("floor"), F.col("ceiling"))
-        )
+        values = scratch.keep(_still_kept(values, passes[-1].where("NOT is_settled")))
 
     kept = F.min("kept_count")
     return (
@@ -62,8 +63,17 @@ def robust_baseline(
     )
 
 
-def _summarise(values: DataFrame, tail_size: int) -> DataFrame:
-    """Per series: exact moments, and the outermost distinct values with their copies."""
+def _still_kept(values: DataFrame, states: DataFrame) -> DataFrame:
+    is_within = to_millionths(F.col("observation_value")).between(F.col("floor"), F.col("ceiling"))
+    return values.join(states, "series_id").where(is_within).select(values.columns)
+
+
+def _summarise(values: DataFrame, tail_size: int, shards: int) -> DataFrame:
+    """Per series: exact moments, and the outermost distinct values with their copies.
+
+    Each shard of a series gives its own outermost values. Merged, they are complete up to the
+    first one that `is_last` of its shard. The low end is listed first, then the high end.
+    """
     histogram = (
         values.groupBy("series_id", "observation_value")
         .agg(F.count("*").alias("copies"))
@@ -76,22 +86,32 @@ def _summarise(values: DataFrame, tail_size: int) -> DataFrame:
         F.array(*(F.sum(copies * term) for term in terms)).alias("sums")
     )
 
-    both_ends = histogram.withColumn("side", F.explode(F.lit([-1, 1])))
+    both_ends = histogram.withColumn("side", F.explode(F.lit([-1, 1]))).withColumns(
+        {"inward": F.expr("-side * value"), "shard": F.pmod(F.xxhash64("value"), F.lit(shards))}
+    )
     outermost = top_per_group(
-        both_ends, ["series_id", "side"], [F.expr("-side * value")], tail_size, "depth"
+        both_ends, ["series_id", "side", "shard"], ["inward"], tail_size, "depth"
+    ).withColumn("is_last", F.col("depth") == tail_size)
+    entries = F.sort_array(F.collect_list(F.struct("side", "inward", "copies", "is_last")))
+    return (
+        outermost.groupBy("series_id")
+        .agg(entries.alias("entries"))
+        .select("series_id", "entries.inward", "entries.copies", "entries.is_last")
+        .join(moments, "series_id")
     )
-    entries = F.sort_array(F.collect_list(F.struct("side", "depth", "value", "copies")))
-    tails = outermost.groupBy("series_id").agg(entries.alias("entries"))
-    return tails.select("series_id", "entries.value", "entries.copies").join(moments, "series_id")
 
 
 def _clip(summaries: DataFrame, deviations: int) -> DataFrame:
+    def ends(summary: tuple) -> Iterator[list[tuple[int, int]]]:
+        halves = (part.reshape(2, -1) for part in (summary.inward, summary.copies, summary.is_last))
+        for sign, inward, copies, is_last in zip((1, -1), *halves):
+            complete = is_last.argmax() + 1 if is_last.any() else None
+            yield list(zip((sign * inward[:complete]).tolist(), copies.tolist()))
+
     def clip_series(summary: tuple) -> dict:
         count, total, uppers, mixed, lowers = map(int, summary.sums)
         squares = (uppers * _HALF + 2 * mixed) * _HALF + lowers
-        entries = list(zip(summary.value.tolist(), summary.copies.tolist()))
-        middle = len(entries) // 2
-        kept = clip_tails(count, total, squares, entries[:middle], entries[middle:], deviations)
+        kept = clip_tails(count, total, squares, *ends(summary), deviations)
         mean = (2 * abs(kept.total) + kept.count) // (2 * kept.count)
         scatter = kept.count * kept.squares - kept.total**2
         return {

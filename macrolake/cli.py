@@ -2,8 +2,10 @@
 
 import argparse
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from macrolake.registry import available_queries
 from macrolake.session import build_session
 from macrolake.sources import specs
 from macrolake.sources.catalog import default_catalog
+from macrolake.sources.landing import read_saved_bodies
 from macrolake.sources.readers import read_files, read_table, stream_files
 from macrolake.sources.warehouse import Warehouse
 from macrolake.streaming import monitors, monthly_means
@@ -49,6 +52,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _bootstrap(warehouse: Warehouse, options: Options) -> None:
     """Create the tables that are absent, add missing columns, and install the series catalog."""
     spark, catalog = warehouse.spark, warehouse.table(specs.CATALOG)
+    if options.adopt and not options.catalog and not catalog.exists():
+        raise SystemExit("Adopted tables need their own --catalog")
     bootstrap.create_tables(warehouse)
     bootstrap.migrate_tables(warehouse)
     if options.adopt:
@@ -60,6 +65,14 @@ def _bootstrap(warehouse: Warehouse, options: Options) -> None:
     bootstrap.inventory(warehouse).show(truncate=False)
 
 
+def _land(warehouse: Warehouse, options: Options) -> None:
+    """Land a folder of SERIES.json files as a new run, and print the landing folder."""
+    run_id = str(uuid.uuid4())
+    landing = f"{warehouse.location}/landing/{run_id}"
+    read_saved_bodies(warehouse.spark, options.bodies, run_id).write.parquet(landing)
+    print(landing)
+
+
 def _profile(warehouse: Warehouse, options: Options) -> None:
     """Export a profile of the source's series, and the errors of those that have none."""
     profile_sources(warehouse, options.metadata, options.landing, file_format=options.format)
@@ -162,50 +175,35 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macrolake")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, run: Callable, job_name: str = "", reads_files: bool = False):
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        command.add_argument("location", help="the warehouse's folder")
-        command.add_argument(
-            "--now",
-            dest="clock",
-            type=lambda text: fixed_clock(datetime.fromisoformat(text)),
-            default=utc_now,
-            help="the UTC time to stamp rows with",
-        )
-        if job_name:
-            command.add_argument("--job-name", default=job_name)
-        if reads_files:
-            command.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
-        return command
+    add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND").add_parser)
 
     command = add("bootstrap", _bootstrap, reads_files=True)
     command.add_argument("--adopt", help="a folder of plain tables to fill empty tables from")
     command.add_argument("--catalog", help="the series catalog; by default eight US series")
 
+    add("land", _land).add_argument("bodies")
+
     command = add("profile", _profile, reads_files=True)
     command.add_argument("metadata", help="the landed series descriptions")
     command.add_argument("landing", help="the landed observation responses")
 
-    add("ingest", _ingest, BRONZE_JOB, reads_files=True).add_argument("landing")
+    add("ingest", _ingest, job_name=BRONZE_JOB, reads_files=True).add_argument("landing")
 
-    command = add("load", _load, SILVER_JOB)
+    command = add("load", _load, job_name=SILVER_JOB)
     command.add_argument("--run-id")
     command.add_argument("--batch-size", type=int)
 
-    add("rebuild", _rebuild)
+    add("rebuild", _rebuild, stamps_rows=True)
     add("seed-calendar", _seed_calendar)
 
-    command = add("refresh-calendar", _refresh_calendar, CALENDAR_JOB)
+    command = add("refresh-calendar", _refresh_calendar, job_name=CALENDAR_JOB)
     command.add_argument("--today", type=date.fromisoformat)
     command.add_argument("--lookback", type=int, default=calendar.LOOKBACK_DAYS)
     command.add_argument("--lookahead", type=int, default=calendar.LOOKAHEAD_DAYS)
 
-    add("build", _build, GOLD_JOB)
+    add("build", _build, job_name=GOLD_JOB)
     add("export", _export)
-    add("refresh", _refresh, reads_files=True).add_argument("landing", nargs="?")
+    add("refresh", _refresh, stamps_rows=True, reads_files=True).add_argument("landing", nargs="?")
     add("check", _check)
     add("compact", _compact)
 
@@ -215,9 +213,36 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
     query, sql = add("query", _query), add("sql", _sql)
-    query.add_argument("name", choices=available_queries())
+    query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
     sql.add_argument("statement")
     for command in (query, sql):
         command.add_argument("--output", help="a new folder to write the whole result to")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show instead")
     return parser
+
+
+def _add_command(
+    add_parser: Callable[..., argparse.ArgumentParser],
+    name: str,
+    run: Callable[[Warehouse, Options], int | None],
+    *,
+    job_name: str | None = None,
+    stamps_rows: bool = False,
+    reads_files: bool = False,
+) -> argparse.ArgumentParser:
+    command = add_parser(name, help=run.__doc__, description=run.__doc__)
+    command.set_defaults(run=run)
+    command.add_argument("location", help="the warehouse's folder")
+    if job_name:
+        command.add_argument("--job-name", default=job_name, help="the name to log the run under")
+    if job_name or stamps_rows:
+        command.add_argument(
+            "--now",
+            dest="clock",
+            type=lambda text: fixed_clock(datetime.fromisoformat(text)),
+            default=utc_now,
+            help="the UTC time to stamp rows with",
+        )
+    if reads_files:
+        command.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
+    return command

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+EPOCH = datetime(1970, 1, 1)
 
 
 def timestamp(moment: datetime) -> Column:
@@ -13,6 +14,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as the warehouse stores it: UTC, without a zone, in whole seconds."""
+    return timestamp(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def strict_date(text: Column) -> Column:
     """The date, if `text` is a real one written exactly yyyy-MM-dd; otherwise null."""
     return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))

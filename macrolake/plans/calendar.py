@@ -17,7 +17,8 @@ LOOKAHEAD_DAYS = 730
 
 def seed_calendar(warehouse: Warehouse) -> DataFrame:
     """Cover all observations with a year to spare on both sides, and return the added days."""
-    return _add_days(warehouse, days_covering(warehouse.read(OBSERVATIONS)))
+    # An update never moves a date, so superseded rows need not be filtered out.
+    return _add_days(warehouse, days_covering(warehouse.table(OBSERVATIONS).history()))
 
 
 def refresh_calendar(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.functions.dates import seconds_between
+from macrolake.functions.dates import EPOCH, seconds_between, timestamp
 from macrolake.operators.ordering import (
     latest_per_group,
     top_per_group,
@@ -118,7 +118,7 @@ def fetch_failure_streaks(log: DataFrame, job_name: str = BRONZE_JOB) -> DataFra
         F.min("run_log_id").alias("run_log_id")
     )
     succeeded, started = F.col("status") == "SUCCESS", F.col("started_utc_dt")
-    seconds = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), started)
+    seconds = seconds_between(timestamp(EPOCH), started)
     numbered = with_running_total(
         with_blocks(fetches, seconds, sized_by=series_rows),
         "successes",

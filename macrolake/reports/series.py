@@ -19,6 +19,7 @@ from macrolake.operators.observations import (
     with_measure,
 )
 from macrolake.operators.ordering import BLOCK, up_to_here, with_blocks, with_running_total
+from macrolake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -53,8 +54,9 @@ def observation_slices(
         "observation_date",
         "observation_value",
     )
+    members = materialize(members)
     # One date may be repeated without limit, so its rows are cut further by id.
-    blocked = with_blocks(members, -F.col("obs_id").cast("double"), candidates).withColumn(
+    blocked = with_blocks(members, -F.col("obs_id").cast("double")).withColumn(
         BLOCK, F.struct(-F.unix_date("observation_date"), BLOCK)
     )
     newest_first = [F.desc("observation_date"), F.desc("obs_id")]

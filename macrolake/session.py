@@ -12,6 +12,8 @@ TUNING = {
     # Payloads compress more than tenfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A body can run to megabytes, and the default of 4,096 rows at a time may not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A stream repeats its plans with every batch, and has more than the default 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every key they have seen, which must not have to fit in the heap.

@@ -32,9 +32,9 @@ def stream_bronze(
 def _ingest_batch(warehouse: Warehouse, raw_id_shift: int, batch: DataFrame) -> None:
     bronze, ids = warehouse.table(PAYLOADS), Observation()
     with Scratch(warehouse.spark) as scratch:
-        outcomes = response_outcomes(spread_scan(batch))
-        outcomes = scratch.keep(outcomes.observe(ids, F.min("response_id"), F.max("response_id")))
-        first, last = ids.get.values()
+        extent = F.min("response_id").alias("first"), F.max("response_id").alias("last")
+        outcomes = scratch.keep(response_outcomes(spread_scan(batch)).observe(ids, *extent))
+        first, last = ids.get["first"], ids.get["last"]
         if first is None:
             return
 

@@ -35,7 +35,7 @@ def monthly_means(payloads: DataFrame) -> DataFrame:
     revision thus replaces its predecessor, and the state does not grow with refetches.
     """
     slots = [
-        F.expr(f"max_by(millionths, IF(day = {day}, source_raw_id, NULL)) AS day_{day}")
+        F.expr(f"max_by(millionths, source_raw_id) FILTER (WHERE day = {day}) AS day_{day}")
         for day in _DAYS
     ]
     # Eight values cannot overflow a bigint, so only four subtotals need decimal arithmetic.

@@ -53,7 +53,8 @@ def stream_monthly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the payloads by month as they arrive; return the means."""
     warehouse = Warehouse.sandbox(spark)
     payloads = spread_scan(read_table(spark, data_dir, PAYLOADS))
-    replay(payloads, PAYLOADS, partial(monthly_means.stream_monthly_means, warehouse))
+    start = partial(monthly_means.stream_monthly_means, warehouse)
+    replay(payloads, PAYLOADS, start, stateful=True)
     return warehouse.read(monthly_means.MONTHLY_MEANS)
 
 
@@ -61,7 +62,7 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the run log; return the status board."""
     warehouse = Warehouse.sandbox(spark)
     log = read_table(spark, data_dir, RUN_LOG)
-    replay(log, RUN_LOG, partial(monitors.stream_run_activity, warehouse))
+    replay(log, RUN_LOG, partial(monitors.stream_run_activity, warehouse), stateful=True)
     return monitors.status_board(warehouse.read(monitors.RUN_ACTIVITY))
 
 
@@ -69,5 +70,6 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the responses as they land; return the errors by hour."""
     warehouse = Warehouse.sandbox(spark)
     responses = read_table(spark, data_dir, FETCH_RESPONSES)
-    replay(responses, FETCH_RESPONSES, partial(monitors.stream_fetch_health, warehouse))
+    start = partial(monitors.stream_fetch_health, warehouse)
+    replay(responses, FETCH_RESPONSES, start, stateful=True)
     return warehouse.read(monitors.FETCH_HEALTH)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,18 +11,22 @@ from macrolake.sources.readers import stream_files
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import TableSpec
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def replay(
     history: DataFrame,
     spec: TableSpec,
     start: Callable[[DataFrame], StreamingQuery],
+    *,
     deliveries: int = 3,
+    stateful: bool = False,
 ) -> None:
     """Land all rows in several deliveries, and let the stream catch up and stop after each.
 
     Rows are dealt out in turn, so that every delivery holds some that come late.
     """
-    spark = history.sparkSession
+    spark = _sized_for_state(history) if stateful else history.sparkSession
     with Scratch(spark) as scratch:
         waiting = Folder(spark, f"{scratch.path}/waiting")
         dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
@@ -34,3 +38,15 @@ def replay(
             if waiting.holds(f"delivery={number}"):
                 waiting.move(f"delivery={number}", f"{landing.path}/{number}")
             start(stream_files(spark, landing.path, spec)).awaitTermination()
+
+
+def _sized_for_state(history: DataFrame) -> SparkSession:
+    """A session of its own with at most two shuffle partitions for each split of the history.
+
+    Spark never coalesces the partitions of a state store, and commits each one in every batch.
+    """
+    configured = int(history.sparkSession.conf.get(_SHUFFLE_WIDTH))
+    width = min(configured, 2 * history.rdd.getNumPartitions())
+    session = history.sparkSession.newSession()
+    session.conf.set(_SHUFFLE_WIDTH, max(width, 1))
+    return session

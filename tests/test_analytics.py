@@ -70,12 +70,13 @@ def test_robust_baseline_equals_brute_force(spark, data_dir):
     assert_same_rows(tuples(queries.robust_baseline(spark, data_dir)), expected)
 
 
-@pytest.mark.parametrize("tail_size", [3, 200])
+@pytest.mark.parametrize("tail_size", [1, 3, 200])
 def test_robust_baseline_is_exact_however_little_of_the_tails_it_sees(spark, tail_size):
     series = {
         "on the limit": [0] * 17 + [1, -1],
         "cascade": [0, 1] * 20 + [sign * 5**power for power in range(2, 9) for sign in (1, -2)],
         "largest values": [10**12 - 1] * 300 + [1 - 10**12] * 2,
+        "heavy tails": (np.random.default_rng(2).standard_t(2, 900) * 1e5).astype(int).tolist(),
         "single": [-7],
     }
     rows = [row for name, values in series.items() for row in daily_rows(name, values)]

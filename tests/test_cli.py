@@ -1,8 +1,12 @@
 import json
+import os
+from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from macrolake.cli import main
-from tests.support import body
+from tests.support import body, tuples
 
 
 def test_from_landed_json_to_extract_and_queries(spark, tmp_path, capsys):
@@ -37,5 +41,22 @@ def test_from_landed_json_to_extract_and_queries(spark, tmp_path, capsys):
 
 
 def test_check_fails_on_adopted_tables_that_break_rules(spark, tmp_path, data_dirs):
-    assert main(["bootstrap", str(tmp_path), "--adopt", data_dirs["awkward"]], spark) == 0
+    tables = data_dirs["awkward"]
+    adopt = ["bootstrap", str(tmp_path), "--adopt", tables]
+    with pytest.raises(SystemExit, match="--catalog"):
+        main(adopt, spark)
+    assert main([*adopt, "--catalog", f"{tables}/series_catalog.parquet"], spark) == 0
     assert main(["check", str(tmp_path)], spark) == 1
+
+
+def test_saved_bodies_land_whole_under_their_file_names(spark, tmp_path, capsys):
+    bodies = {"A+B C": '{\n  "observations": []\n}\n', "DGS10": body(("2024-01-02", "3.9"))}
+    for series_id, text in bodies.items():
+        (tmp_path / f"{series_id}.json").write_text(text)
+        os.utime(tmp_path / f"{series_id}.json", (0, 86_400))
+    assert main(["land", str(tmp_path / "warehouse"), str(tmp_path)], spark) == 0
+    landed = spark.read.parquet(capsys.readouterr().out.strip())
+    assert tuples(landed, "series_id", "response_json", "fetched_ts_utc") == [
+        (series_id, text, datetime(1970, 1, 2)) for series_id, text in bodies.items()
+    ]
+    assert landed.select("response_id").distinct().count() == 2
