@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 
 
 def stress_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of each month, judged only against the history up to it."""
+    """The index of each month, scored only against the history up to it."""
     return stress_variants.stress_point_in_time(read_table(spark, data_dir, FACT))
 
 

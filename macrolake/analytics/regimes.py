@@ -5,7 +5,7 @@ come from a histogram and the centres from exact sums, so equal input gives equa
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from macrolake.measures import SCORE_TYPE, STRESS_SIGNS
@@ -81,27 +81,38 @@ def _seed_centres(points: DataFrame, regimes: int) -> np.ndarray:
 def _refine_centres(
     points: DataFrame, seeds: np.ndarray, regimes: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration over all points. Returns the centres that assign them, and their means."""
-    centres, candidate = seeds, None
+    """Lloyd's iteration over all points. Returns the grouping's centres, and its groups' means.
+
+    Each pass moves the points to the means of the pass before, and so measures how settled the
+    earlier grouping was. A regime that runs empty starts again from the farthest point.
+    """
+    centres, earlier = seeds, None
     for _ in range(_MAX_STEPS):
-        index = F.col("nearest.index")
-        moved = F.lit(True) if candidate is None else _nearest(candidate)["index"] != index
-        groups = sorted(
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy(index.alias("centre"))
-            .agg(
-                F.count("*").alias("size"),
-                F.count_if(moved).alias("moved"),
-                F.array(*(F.avg(axis) for axis in AXES)).alias("mean"),
-                F.max(F.array("nearest.distance", *AXES)).alias("farthest"),
-            )
-            .collect()
-        )
+        groups = _summarise_groups(points, centres, earlier)
         if sum(group.moved for group in groups) <= tolerance * sum(group.size for group in groups):
-            return candidate, centres
-        candidate = centres[[group.centre for group in groups]]
+            return earlier, centres
+        earlier = centres[[group.centre for group in groups]]
         centres = np.array([group.mean for group in groups], dtype=float)
         distance, *farthest = max(group.farthest for group in groups)
         if len(groups) < regimes and distance > 0:
-            candidate, centres = None, np.vstack([centres, farthest])
+            earlier, centres = None, np.vstack([centres, farthest])
     raise RuntimeError(f"The regimes did not settle within {_MAX_STEPS} passes")
+
+
+def _summarise_groups(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray | None
+) -> list[Row]:
+    """One row for each centre that is nearest to any point."""
+    index = F.col("nearest.index")
+    moved = F.lit(True) if earlier is None else _nearest(earlier)["index"] != index
+    return sorted(
+        points.withColumn("nearest", _nearest(centres))
+        .groupBy(index.alias("centre"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(moved).alias("moved"),
+            F.array(*(F.avg(axis) for axis in AXES)).alias("mean"),
+            F.max(F.array("nearest.distance", *AXES)).alias("farthest"),
+        )
+        .collect()
+    )

@@ -25,20 +25,28 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def find_crowded(rows: DataFrame, scratch: Scratch) -> DataFrame | None:
-    """The `series_id` values that occur on too many rows for a window; None if there are none.
+def find_crowded(rows: DataFrame, scratch: Scratch, *within: str) -> DataFrame | None:
+    """The series that have too many rows for a window; None if there are none.
 
-    Operators take the cheap way, a single window, for all other series, and spend further
-    shuffles only on these.
+    With `within` columns, only rows that agree in them count together. Whole series are counted
+    first, which is cheap and usually settles it. Operators take a single window for all other
+    series, and spend further shuffles only on these.
     """
-    sizes = rows.groupBy("series_id").agg(F.count("*").alias("size"))
-    crowded = sizes.where(F.col("size") > MAX_GROUP_ROWS).select("series_id")
-    found = Observation()
-    crowded = scratch.keep(crowded.observe(found, F.count("*").alias("series")))
-    return crowded if found.get["series"] else None
+    crowded = _oversized(rows, scratch)
+    if crowded is None or not within:
+        return crowded
+    return _oversized(split_crowded(rows, crowded)[1], scratch, *within)
 
 
 def split_crowded(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary series, and those of crowded ones."""
     ordinary = rows.join(crowded, "series_id", "left_anti")
     return ordinary, rows.join(crowded, "series_id", "left_semi")
+
+
+def _oversized(rows: DataFrame, scratch: Scratch, *within: str) -> DataFrame | None:
+    sizes = rows.groupBy("series_id", *within).agg(F.count("*").alias("size"))
+    series = sizes.where(F.col("size") > MAX_GROUP_ROWS).select("series_id").distinct()
+    found = Observation()
+    series = scratch.keep(series.observe(found, F.count("*").alias("series")))
+    return series if found.get["series"] else None

@@ -1,5 +1,5 @@
 -- One row per distinct landed response, with the reason it fails or its number of elements.
-WITH judged AS (
+WITH checked AS (
     SELECT DISTINCT *,
            CASE WHEN http_status_code IS NULL THEN 'no_response'
                 WHEN http_status_code >= 400 THEN 'http_error'
@@ -12,4 +12,4 @@ SELECT * REPLACE (regexp_replace(source_url, 'api_key=[^&]*', 'api_key=REDACTED'
        CASE WHEN reason IS NULL
             THEN coalesce(json_array_length(TRY_CAST(response_json AS JSON), '$.observations'), 0)
        END::BIGINT AS api_observation_count
-FROM judged
+FROM checked

@@ -1,6 +1,6 @@
 """From raw payloads to typed observation rows.
 
-A payload is parsed and judged as a whole while it is still one row, so validation needs no
+A payload is parsed and checked as a whole while it is still one row, so validation needs no
 shuffle. Lookups happen at that grain too, and the elements are exploded last.
 """
 
@@ -30,7 +30,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     texts, reason = F.col("document.observations.date"), F.col("reason")
     offenders = F.filter(texts, lambda text: text.isNotNull() & strict_date(text).isNull())
-    judged = (
+    checked = (
         with_document(payloads, OBSERVATIONS_BODY)
         .withColumn("dates", texts.try_cast("array<date>"))
         .withColumn("bad_dates", F.when(~all_strict_dates(texts, F.col("dates")), offenders))
@@ -42,7 +42,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         )
     )
     sound = reason.isNull()
-    return judged.select(
+    return checked.select(
         F.col("raw_id").alias("source_raw_id"),
         "run_id",
         "series_id",

@@ -45,7 +45,7 @@ def lineage_audit(observations: DataFrame, payloads: DataFrame) -> DataFrame:
         .when(F.col("raw_content") != content, "differs")
         .otherwise("ok")
     )
-    judged = (
+    verdicts = (
         traced.join(headers, "source_raw_id", "left")
         # The size of compressed bodies says little about their elements, so never broadcast them.
         .join(elements.hint("merge"), ["source_raw_id", "observation_date"], "left")
@@ -55,7 +55,7 @@ def lineage_audit(observations: DataFrame, payloads: DataFrame) -> DataFrame:
         "series_id", F.lit("no_lineage").alias("verdict"), "obs_id"
     )
     return (
-        judged.unionByName(untraced)
+        verdicts.unionByName(untraced)
         .groupBy("series_id", "verdict")
         .agg(F.count("*").alias("row_count"), F.min("obs_id").alias("first_obs_id"))
     )

@@ -13,7 +13,7 @@ _DOUBT = 1e-9
 def rolling_outliers(observations: DataFrame, baseline: int = 30, limit: int = 4) -> DataFrame:
     """The values more than `limit` deviations from the mean of the `baseline` values before them.
 
-    A value is not judged if it has too few predecessors or they are all equal. All sums are over
+    A value is not tested if it has too few predecessors or they are all equal. All sums are over
     differences from the previous value, in whole millionths, so a series' level costs no precision.
     """
     dates = Window.partitionBy("series_id").orderBy("observation_date")

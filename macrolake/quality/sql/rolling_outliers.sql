@@ -6,12 +6,12 @@ WITH levels AS (
                             ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING) AS earlier
     FROM levels
     QUALIFY len(earlier) = 30 AND list_min(earlier) < list_max(earlier)
-), judged AS (
+), centred AS (
     SELECT *, 30 * x - list_sum(earlier) AS distance, [30 * e - list_sum(earlier) FOR e IN earlier] AS others
     FROM baselines
 )
 SELECT series_id, observation_date, observation_value,
        distance / list_stddev_samp(others) AS deviation
-FROM judged
+FROM centred
 WHERE coalesce(TRY(distance * distance * 29 > 16 * list_reduce([d * d FOR d IN others], lambda a, b: a + b)),
                abs(deviation) > 4)

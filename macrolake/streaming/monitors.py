@@ -113,7 +113,7 @@ def stream_run_activity(
 def status_board(activity: DataFrame, stalled_after: timedelta = STALLED_AFTER) -> DataFrame:
     """Each run's `state`. An open run has STALLED if all others have long since moved on.
 
-    That depends on the other runs, so it is judged when the board is read and not stored.
+    That depends on the other runs, so it is decided when the board is read and not stored.
     """
     newest = activity.agg(F.max("last_activity_ts")).scalar()
     state = (

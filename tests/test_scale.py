@@ -88,6 +88,17 @@ def test_crowded_series_give_the_same_results(spark, data_dirs, monkeypatch, nam
     assert_same_rows(tuples(QUERIES[name](spark, data_dirs["awkward"])), expected)
 
 
+def test_a_long_series_is_crowded_only_if_a_single_date_is(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 20)
+    rows = spark.range(100).selectExpr(
+        "IF(id < 50, 'long', 'repeated') AS series_id", "least(id, 50) AS day"
+    )
+    with Scratch(spark) as scratch:
+        assert tuples(skew.find_crowded(rows, scratch)) == [("long",), ("repeated",)]
+        assert tuples(skew.find_crowded(rows, scratch, "day")) == [("repeated",)]
+        assert skew.find_crowded(rows.where("day < 50"), scratch, "day") is None
+
+
 def test_a_series_list_is_pushed_down_or_broadcast_only_while_it_is_small(spark, monkeypatch):
     monkeypatch.setattr(observations, "MAX_SERIES_FILTER_BYTES", 20_000)
     rows = spark.range(1000).selectExpr("string(id) AS series_id")
