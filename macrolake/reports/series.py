@@ -37,24 +37,30 @@ class Slice:
         return cls(name, measures, date(year, month, 1), following)
 
 
-def observation_slices(
+def slice_members(
     observations: DataFrame, catalog: DataFrame, slices: Sequence[Slice]
 ) -> DataFrame:
-    """The valid observations in each slice, numbered per series by `recency` from the newest."""
+    """One row per slice and valid observation in it, from one scan of the slices' dates."""
     periods = [dated_between(s.start, s.before) for s in slices]
     names = [
         F.when(period & F.col("measure").isin(*s.measures), s.name)
         for s, period in zip(slices, periods)
     ]
     candidates = valid_observations(observations).where(reduce(operator.or_, periods))
-    members = with_measure(candidates, catalog, *{m for s in slices for m in s.measures}).select(
+    return with_measure(candidates, catalog, *{m for s in slices for m in s.measures}).select(
         F.explode(F.array_compact(F.array(*names))).alias("slice_name"),
         "obs_id",
         "series_id",
         "observation_date",
         "observation_value",
     )
-    members = materialize(members)
+
+
+def observation_slices(
+    observations: DataFrame, catalog: DataFrame, slices: Sequence[Slice]
+) -> DataFrame:
+    """The `slice_members`, numbered per slice and series by `recency` from the newest."""
+    members = materialize(slice_members(observations, catalog, slices))
     # One date may be repeated without limit, so its rows are cut further by id.
     blocked = with_blocks(members, -F.col("obs_id").cast("double")).withColumn(
         BLOCK, F.struct(-F.unix_date("observation_date"), BLOCK)

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from macrolake.definitions import sql_definition
 from macrolake.operators import observations, skew
 from macrolake.registry import available_queries
+from macrolake.reports.queries import SPOT_CHECK_SLICES
+from macrolake.reports.series import slice_members
+from macrolake.sources.readers import read_tables
 from macrolake.sources.scratch import Scratch
+from macrolake.sources.specs import CATALOG, OBSERVATIONS
 from tests.support import assert_same_rows, run_sql, settings, tuples
 
 QUERIES = available_queries()
@@ -63,8 +67,11 @@ def test_the_index_scans_four_columns_once_with_its_filters_pushed_down(plan):
     assert scan.split("ReadSchema: ")[1].count(":") == 4
 
 
-def test_date_ranges_reach_the_scan(plan):
-    assert "GreaterThanOrEqual(observation_date,2025-01-01)" in plan("observation_slice")
+@pytest.mark.usefixtures("plan")
+def test_date_ranges_reach_the_scan(spark, data_dirs):
+    tables = read_tables(spark, data_dirs["awkward"], OBSERVATIONS, CATALOG)
+    members = slice_members(*tables, SPOT_CHECK_SLICES)
+    assert "GreaterThanOrEqual(observation_date,2025-01-01)" in plan_of(members)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
