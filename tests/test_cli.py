@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from macrolake.cli import main
-from tests.support import body, tuples
+from macrolake.sources import specs
+from tests.support import body, tuples, write_file
 
 
 def test_from_landed_json_to_extract_and_queries(spark, tmp_path, capsys):
@@ -40,6 +41,29 @@ def test_from_landed_json_to_extract_and_queries(spark, tmp_path, capsys):
     assert (Path(warehouse) / "ops" / "fetch_health").exists()
 
 
+def test_the_stages_can_be_run_one_by_one(spark, warehouse, tmp_path, capsys):
+    response = {"http_status_code": 200, "response_json": body(("2024-01-01", "4"))}
+    rows = [response | {"series_id": "UNRATE", "run_id": "only"}]
+    landing = write_file(tmp_path / "landing.parquet", specs.FETCH_RESPONSES, rows)
+    for command, *arguments in [
+        ["bootstrap"],
+        ["profile", landing, landing],
+        ["ingest", landing],
+        ["load", "--run-id", "ONLY", "--batch-size", "50", "--job-name", "repair"],
+        ["rebuild"],
+        ["seed-calendar"],
+        ["refresh-calendar", "--today", "2030-01-01", "--lookback", "1", "--lookahead", "1"],
+        ["build", "--now", "2024-02-01"],
+        ["export"],
+    ]:
+        assert main([command, warehouse.location, *arguments], spark) == 0
+    assert tuples(warehouse.read(specs.TRACKER), "job_name", "batch_size") == [("repair", 50)]
+    assert warehouse.read(specs.CALENDAR).count() == 731 + 3
+    fact = tuples(warehouse.read(specs.FACT), "unemployment_rate", "load_ts_utc")
+    assert fact == [(4, datetime(2024, 2, 1))]
+    assert Path(capsys.readouterr().out.splitlines()[-1]).is_dir()
+
+
 def test_check_fails_on_adopted_tables_that_break_rules(spark, tmp_path, data_dirs):
     tables = data_dirs["awkward"]
     adopt = ["bootstrap", str(tmp_path), "--adopt", tables]
