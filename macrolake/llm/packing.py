@@ -23,7 +23,7 @@ class PackingSettings:
 
     capacity: int = 2048
     groups: int = 512
-    small_share: float = 1 / 16
+    small_share: float = 1 / 4
     slices: int = 8192
 
     def __post_init__(self):
