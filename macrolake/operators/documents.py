@@ -1,5 +1,7 @@
 """Strict parsing of JSON response bodies."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ METADATA_BODY = (
     " frequency_short: string, seasonal_adjustment: string, seasonal_adjustment_short: string>>"
 )
 
+# The keys of the wrapping are random, so that no body can hold or forge them.
+_PARTS, _END_MARK = (f"{name}_{secrets.token_hex(8)}" for name in ("parts", "end"))
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -24,11 +29,13 @@ def with_document(rows: DataFrame, fields: str) -> DataFrame:
     `from_json` stops after the first value and ignores whatever follows it. The body is therefore
     parsed inside an array, ahead of an end mark that is reached only if nothing else is there.
     """
-    wrapped = F.concat(F.lit('{"parts":['), "response_json", F.lit(',{"end_of_body":true}]}'))
-    schema = f"parts array<struct<{fields}, end_of_body: boolean>>, malformed string"
+    opening, closing = F.lit(f'{{"{_PARTS}":['), F.lit(f',{{"{_END_MARK}":true}}]}}')
+    wrapped = F.concat(opening, "response_json", closing)
+    schema = f"{_PARTS} array<struct<{fields}, {_END_MARK}: boolean>>, malformed string"
     # Filters are not pushed through a generator, so no later filter can repeat the parsing.
-    parsed = rows.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-    whole = F.expr("malformed IS NULL AND size(parts) = 2 AND get(parts, 1).end_of_body")
+    unpacked = F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
+    parsed = rows.select("*", unpacked.alias("parts", "malformed"))
+    whole = F.expr(f"malformed IS NULL AND size(parts) = 2 AND get(parts, 1).{_END_MARK}")
     return parsed.withColumn("document", F.when(whole, F.get("parts", 0))).drop(
         "parts", "malformed"
     )

@@ -84,6 +84,8 @@ def test_a_body_must_be_exactly_one_json_object(spark):
     # These bodies are corrupted on purpose for the test.
     broken = [None, "", " ", "null", "5", '"x"', "[]", "[{}]", "{} x", "{}{}", "{},{}", "{}}", "{"]
     broken += ["{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"observations": [{"value": tru}]}']
+    sound += ['{"end_of_body": "x", "malformed": 1, "observations": []}']
+    broken += ['{"observations": []},{"end_of_body":true}]} junk', '{}],"parts":[{}']
     rows = spark.createDataFrame([(body,) for body in sound + broken], "response_json string")
     accepted = with_document(rows, OBSERVATIONS_BODY).where("document IS NOT NULL").collect()
     assert [row.response_json for row in accepted] == sound
