@@ -13,9 +13,6 @@ from macrolake.analytics.moments import Moments, pooled_moments
 FEATURES = ("unemployment_rate", "dff_avg")
 LABEL = "cc_delinquency_rate"
 
-# Below this many economies, the spread of their levels cannot be told from chance.
-_MIN_ECONOMIES_FOR_LEVELS = 5
-
 
 def delinquency_nowcast(fact: DataFrame, first_year: int = 2025) -> DataFrame:
     """Estimates for the months from `first_year` on, from a model of the months before it."""
@@ -69,13 +66,12 @@ def _least_squares(moments: Moments) -> Column:
 
 def _trust_in_level(economies: DataFrame) -> Column:
     """The share of an economy's mean residual that is more than noise."""
-    count, noise, level_squares, mean_inverse_months = economies.agg(
-        F.count("*"),
+    noise, level_squares, mean_inverse_months = economies.agg(
         F.expr("try_divide(sum(noise * months), sum(months - 1))"),
         F.expr("avg(level * level)"),
         F.expr("avg(1 / months)"),
     ).first()
-    if count < _MIN_ECONOMIES_FOR_LEVELS or noise is None:
+    if noise is None:
         return F.lit(0.0)
     signal = max(level_squares - noise * mean_inverse_months, 0.0)
     return F.try_divide(F.lit(signal), signal + noise / F.col("months"))

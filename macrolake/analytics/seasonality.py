@@ -10,50 +10,61 @@ from pyspark.sql import functions as F
 
 from macrolake.functions.dates import month_number
 from macrolake.operators.observations import valid_observations
+from macrolake.operators.skew import join_summary
 from macrolake.sources.scratch import materialize
 
+# Series with the same values of these are expected to have much the same seasons.
+_POOL = ["measure", "seasons", "multiplicative"]
 
-def seasonal_patterns(observations: DataFrame, catalog: DataFrame, min_years: int = 2) -> DataFrame:
-    """The `effects` of each season, from January on, for the unadjusted series that show a pattern.
 
-    A series that stays positive is `multiplicative`, and its effects are logarithms. Effects are
-    medians over the years, so that a spike is not taken for a season, and sum to zero. They are
-    scaled by `strength`, the share of their size that year-to-year noise does not explain, so a
-    series without seasons is left almost alone. Every season must be seen in `min_years` years.
+def seasonal_patterns(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each unadjusted series with the `effects` of its seasons from January on; null if unknown.
+
+    A series that stays positive is `multiplicative`, and its effects are logarithms. Its own
+    effects count by their `strength`, and the mean pattern of the series that feed the same measure
+    makes up the rest. A series that is too short for a pattern of its own gets just that mean.
     """
-    seasons, years, effect = F.col("seasons"), F.col("years"), F.get("quartiles", 1)
-    by_season = (
-        _detrended(observations, catalog)
-        .groupBy("series_id", seasons, "multiplicative", "season")
-        .agg(
-            F.count("*").alias("years"),
-            F.percentile("detrended", [0.25, 0.5, 0.75]).alias("quartiles"),
-        )
-        .where(years >= min_years)
+    unadjusted = catalog.where("seasonal_adjustment = 'NSA'").selectExpr(
+        "series_id", "measure", "native_frequency", "IF(native_frequency = 'Q', 4, 12) AS seasons"
     )
-    # A normal sample's quartiles lie 1.349 deviations apart, and its median has pi / 2 times the
-    # variance of its mean. Quartiles of few values are too close by about (n - 1) / (n + 1).
-    deviation = (F.get("quartiles", 2) - F.get("quartiles", 0)) / 1.349 * (years + 1) / (years - 1)
-    noise = F.avg(F.pi() / 2 * deviation * deviation / years)
-    effects = F.transform("raw.effect", lambda raw: (raw - F.col("centre")) * F.col("strength"))
-    return (
-        by_season.groupBy("series_id", seasons, "multiplicative")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("season", effect.alias("effect")))).alias("raw"),
-            F.avg(effect).alias("centre"),
-            (1 - F.try_divide(noise, F.var_samp(effect))).alias("strength"),
-        )
-        .where((F.size("raw") == seasons) & (F.col("strength") > 0))
-        .select("series_id", "multiplicative", "strength", effects.alias("effects"))
+    levels = materialize(_levels(observations, unadjusted))
+    series = materialize(
+        levels.select("series_id", "native_frequency", *_POOL)
+        .distinct()
+        .join(_own_patterns(_detrended(levels)), "series_id", "left")
+    )
+    # Null measures would match each other, although such series have nothing in common.
+    pools = (
+        series.where("measure IS NOT NULL")
+        .select(*_POOL, "strength", F.posexplode("own").alias("season", "effect"))
+        .groupBy(*_POOL, "season")
+        .agg(F.expr("avg(strength * effect) AS effect"))
+        .groupBy(_POOL)
+        .agg(_in_season_order(F.col("effect")).alias("pooled"))
+    )
+    strength = F.col("strength")
+    blended = F.zip_with(
+        "own",
+        F.coalesce("pooled", F.array_repeat(F.lit(0.0), F.col("seasons"))),
+        lambda own, pooled: strength * own + (1 - strength) * pooled,
+    )
+    effects = F.coalesce(blended, "pooled")
+    return join_summary(series, pools, _POOL, "left").select(
+        "series_id",
+        "native_frequency",
+        "seasons",
+        "multiplicative",
+        F.when(F.array_max(effects) > 0, effects).alias("effects"),
     )
 
 
 def seasonal_adjustment(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every valid observation of the unadjusted series, with its seasonal part taken out.
 
-    `method` is multiplicative, additive, or none if the series is too short or has no pattern.
+    `method` is multiplicative, additive, or none if no pattern is known for the series.
     Daily and weekly values get an effect between those of the two nearest months, so that the
-    adjustment adds no step at the turn of a month.
+    adjustment adds no step at the turn of a month. The observations are joined just once, to a
+    stored table, which lets Spark split a hot series.
     """
     patterns = materialize(seasonal_patterns(observations, catalog))
     day, seasons = F.col("observation_date"), F.col("seasons")
@@ -70,10 +81,11 @@ def seasonal_adjustment(observations: DataFrame, catalog: DataFrame) -> DataFram
     effect = (1 - blend) * effect_of(before) + blend * effect_of(before + 1)
     value, multiplicative = F.col("observation_value").cast("double"), F.col("multiplicative")
     adjusted = F.when(multiplicative, value / F.exp("effect")).otherwise(value - F.col("effect"))
-    method = F.when(multiplicative, "multiplicative").when(~multiplicative, "additive")
+    method = F.when(F.isnull("effects"), "none").when(multiplicative, "multiplicative")
     return (
-        _unadjusted(observations, catalog)
-        .join(patterns, "series_id", "left")
+        valid_observations(observations)
+        .drop("native_frequency")
+        .join(patterns, "series_id")
         .withColumn("place", place)
         .withColumn("effect", F.zeroifnull(effect))
         .select(
@@ -81,39 +93,86 @@ def seasonal_adjustment(observations: DataFrame, catalog: DataFrame) -> DataFram
             "series_id",
             "observation_date",
             "observation_value",
-            method.otherwise("none").alias("method"),
+            method.otherwise("additive").alias("method"),
             (value - adjusted).alias("seasonal_component"),
             adjusted.alias("adjusted_value"),
         )
     )
 
 
-def _unadjusted(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    series = catalog.where("seasonal_adjustment = 'NSA'").selectExpr(
-        "series_id", "native_frequency", "IF(native_frequency = 'Q', 4, 12) AS seasons"
+def _levels(observations: DataFrame, series: DataFrame) -> DataFrame:
+    """Each period's mean `level`. Rows are reduced to months before the series are joined."""
+    months = (
+        valid_observations(observations)
+        .groupBy("series_id", month_number("observation_date").alias("month"))
+        .agg(
+            F.sum("observation_value").alias("total"),
+            F.count("*").alias("points"),
+            F.min("observation_value").alias("least"),
+        )
+    )
+    mean = F.col("mean")
+    return (
+        months.join(series, "series_id")
+        .groupBy(*series.columns, F.floor(F.col("month") * F.col("seasons") / 12).alias("period"))
+        .agg(F.expr("double(sum(total)) / sum(points) AS mean"), F.min("least").alias("least"))
+        .withColumn("multiplicative", F.min("least").over(Window.partitionBy("series_id")) > 0)
+        .withColumn("level", F.when(F.col("multiplicative"), F.log(mean)).otherwise(mean))
     )
-    return valid_observations(observations).drop("native_frequency").join(series, "series_id")
 
 
-def _detrended(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each period's distance from the trend, where a whole year around it is known."""
-    seasons, mean = F.col("seasons"), F.col("mean")
-    period = F.floor(month_number("observation_date") * seasons / 12)
+def _detrended(levels: DataFrame) -> DataFrame:
+    """Each period's distance from the trend. Gaps of up to a quarter are bridged by a line."""
+    seasons, period, level = F.col("seasons"), F.col("period"), F.col("level")
+    in_order = Window.partitionBy("series_id").orderBy("period")
+    step = F.lead(period).over(in_order) - period
     trend = F.when(seasons == 4, _centred_year(4)).otherwise(_centred_year(12))
     return (
-        _unadjusted(observations, catalog)
-        .groupBy("series_id", seasons, period.alias("period"))
+        levels.withColumn("step", F.when(step <= seasons / 4 + 1, step).otherwise(1))
+        .withColumn("slope", F.zeroifnull(F.lead(level).over(in_order) - level) / F.col("step"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("step") - 1)))
+        .withColumns({"period": F.expr("period + ahead"), "level": F.expr("level + slope * ahead")})
+        .withColumns({"season": period % seasons, "detrended": level - trend})
+        .where("detrended IS NOT NULL")
+    )
+
+
+def _own_patterns(detrended: DataFrame) -> DataFrame:
+    """The `own` effects of each series that has been through all seasons, a quarter of them twice.
+
+    Effects are medians over the years, so that a spike is not taken for a season, and sum to zero.
+    `strength` is the share of their size that year-to-year noise does not explain.
+    """
+    seasons, years = F.col("seasons"), F.col("years")
+    observed = F.when(F.col("ahead") == 0, F.col("detrended"))
+    by_season = detrended.groupBy("series_id", seasons, "season").agg(
+        F.count(observed).alias("years"),
+        F.percentile(observed, [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.avg("detrended").alias("bridged"),
+    )
+    effect = F.coalesce(F.get("quartiles", 1), "bridged")
+    # A normal sample's quartiles lie 1.349 deviations apart, and its median has pi / 2 times the
+    # variance of its mean. Quartiles of few values are too close by about (n - 1) / (n + 1).
+    spread = (F.get("quartiles", 2) - F.get("quartiles", 0)) / 1.349
+    deviation = F.try_divide(spread * (years + 1), years - 1)
+    noise = F.avg(F.pi() / 2 * deviation * deviation / F.nullifzero(years))
+    return (
+        by_season.groupBy("series_id", seasons)
         .agg(
-            F.avg("observation_value").cast("double").alias("mean"),
-            F.min("observation_value").alias("least"),
+            _in_season_order(effect).alias("raw"),
+            F.avg(effect).alias("centre"),
+            F.count_if(years > 1).alias("seen_twice"),
+            F.greatest(1 - F.try_divide(noise, F.var_samp(effect)), F.lit(0.0)).alias("strength"),
         )
-        .withColumn("multiplicative", F.min("least").over(Window.partitionBy("series_id")) > 0)
-        .withColumn("level", F.when(F.col("multiplicative"), F.log(mean)).otherwise(mean))
-        .withColumns({"season": F.col("period") % seasons, "detrended": F.col("level") - trend})
-        .where("detrended IS NOT NULL")
+        .where("size(raw) = seasons AND 4 * seen_twice >= seasons")
+        .selectExpr("series_id", "strength", "transform(raw, effect -> effect - centre) AS own")
     )
 
 
+def _in_season_order(effect: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("season", effect.alias("effect"))))["effect"]
+
+
 def _centred_year(seasons: int) -> Column:
     """The mean level over the year around a period, its two ends counting half; null at a gap."""
     half = seasons // 2

@@ -208,6 +208,17 @@ def test_nowcast_ignores_recent_labels_and_needs_training_rows(spark):
     assert estimates(None, None, 99) == []
 
 
+@pytest.mark.parametrize("economies", [2, 4, 5])
+def test_nowcast_learns_each_economys_level_however_few_there_are(spark, economies):
+    rows = [
+        dict(economy_id=e, month_key=k, unemployment_rate=u, dff_avg=1, cc_delinquency_rate=u + e)
+        for e in range(economies)
+        for k, u in [(20241031, 1), (20241130, 2), (20250131, 4)]
+    ]
+    estimates = nowcast.delinquency_nowcast(frame(spark, FACT, rows))
+    assert tuples(estimates, "economy_id", "predicted_rate") == [(e, 4 + e) for e in range(economies)]
+
+
 def assert_sound_regimes(result):
     points = np.array([row[2:5] for row in result], float)
     labels = np.array([row[5] for row in result])
@@ -284,6 +295,27 @@ def test_seasonal_adjustment_recovers_planted_trends(spark):
     assert set(series["short"].method) == {"none"} and not series["short"].seasonal_component.any()
 
 
+def test_seasons_survive_gaps_and_a_short_series_borrows_those_of_its_measure(spark):
+    months = {"gappy": set(range(42)) - {13, 25}, "short": range(14), "alone": range(14)}
+    rows = [
+        {
+            "series_id": name,
+            "observation_date": date(2020 + month // 12, month % 12 + 1, 1),
+            "observation_value": round(100 * math.exp(0.02 * math.sin(month * math.pi / 6)), 6),
+        }
+        for name, own in months.items()
+        for month in own
+    ]
+    unadjusted = {"native_frequency": "M", "seasonal_adjustment": "NSA"}
+    measures = {"gappy": "cc_balance_avg", "short": "cc_balance_avg", "alone": "dff_avg"}
+    catalog = [unadjusted | {"series_id": name, "measure": own} for name, own in measures.items()]
+    result = seasonality.seasonal_adjustment(
+        frame(spark, OBSERVATIONS, rows), frame(spark, CATALOG, catalog)
+    ).toPandas()
+    swing = result.groupby("series_id").adjusted_value.agg(np.ptp)
+    assert swing["gappy"] < 0.3 and swing["short"] < 0.3 and swing["alone"] > 3.9
+
+
 def test_seasonal_adjustment_keeps_every_valid_unadjusted_row(spark, data_dir):
     expected = grouped(
         data_dir,
