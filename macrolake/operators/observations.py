@@ -1,13 +1,14 @@
 """Selecting and aligning typed observations."""
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from macrolake.sources.scratch import Scratch
-from macrolake.sources.table import RowFilter
+
+RowFilter = Callable[[DataFrame], DataFrame]
 
 HAS_VALUE = "observation_value IS NOT NULL AND NOT is_missing"
 
@@ -33,6 +34,25 @@ def dated_between(start: date | None = None, before: date | None = None) -> Colu
     return condition if before is None else condition & (day < before)
 
 
+def in_month(month: date) -> Column:
+    """Whether an observation is dated in the same month as `month`."""
+    first_day = month.replace(day=1)
+    return dated_between(first_day, (first_day + timedelta(days=31)).replace(day=1))
+
+
+def of_series(rows: DataFrame, series_ids: Sequence[str] | None) -> DataFrame:
+    """The rows of the named series, or all if none are named."""
+    return rows.where(F.col("series_id").isin(*series_ids)) if series_ids else rows
+
+
+def chosen_observations(
+    observations: DataFrame, series_ids: Sequence[str] | None, month: date | None
+) -> DataFrame:
+    """The observations of the named series and of the month, as far as those are given."""
+    chosen = of_series(observations, series_ids)
+    return chosen.where(in_month(month)) if month else chosen
+
+
 def series_filter(wanted: DataFrame, scratch: Scratch) -> RowFilter:
     """A filter that spares later steps the rows of series that are not in `wanted`.
 

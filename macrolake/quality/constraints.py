@@ -5,7 +5,7 @@ columns that it tests.
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -81,8 +81,10 @@ def foreign_key(column: str, parent: DataFrame, parent_key: str) -> Rule:
     return check
 
 
-def constraint_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """One row per rule that loads can break. `read` gives the tables, like `Warehouse.read`."""
+def constraint_violations(
+    read: Callable[[TableSpec], DataFrame], names: Container[str] | None = None
+) -> DataFrame:
+    """One row per rule that loads can break, or per named rule. `read` is like `Warehouse.read`."""
     series, payloads, calendar = read(SERIES), read(PAYLOADS), read(CALENDAR)
     rules = [
         ("observation_key", OBSERVATIONS, unique(F.col("series_id"), F.col("observation_date"))),
@@ -101,6 +103,7 @@ def constraint_violations(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
             F.lit(name).alias("rule_name"), F.lit(spec.name).alias("table_name"), "*"
         )
         for name, spec, rule in rules
+        if names is None or name in names
     )
     return reduce(DataFrame.unionByName, results)
 

@@ -1,13 +1,16 @@
 """Checks of the published monthly fact."""
 
+from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrolake.functions.dates import key_month_number, month_number
+from macrolake.functions.dates import date_key, key_month_number, month_number
 from macrolake.measures import OBSERVED_MEASURES
 from macrolake.operators.calendar import join_calendar
+from macrolake.operators.observations import in_month, of_series
 from macrolake.operators.ordering import top_per_group
 from macrolake.operators.rollup import monthly_measures
 
@@ -52,8 +55,21 @@ def gold_validation_report(
     )
 
 
-def reconcile_measures(fact: DataFrame, observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every published measure beside its value recomputed from silver, where either exists."""
+def reconcile_measures(
+    fact: DataFrame,
+    observations: DataFrame,
+    catalog: DataFrame,
+    month: date | None = None,
+    series_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Every published measure beside its value recomputed from silver, where either exists.
+
+    `month` narrows this to one month, and `series_ids` to the measures that those series feed.
+    A measure is still recomputed from all of its series.
+    """
+    if month:
+        fact = fact.where(F.col("month_key") == date_key(F.last_day(F.lit(month))))
+        observations = observations.where(in_month(month))
     cells = [
         F.struct(
             F.lit(measure).alias("measure"),
@@ -69,12 +85,16 @@ def reconcile_measures(fact: DataFrame, observations: DataFrame, catalog: DataFr
         .when(silver == gold, "match")
         .otherwise("differs")
     )
-    return (
+    compared = (
         _beside_silver(fact, observations, catalog)
         .select(*_MONTH, F.inline(F.array(*cells)))
         .where(silver.isNotNull() | gold.isNotNull())
         .withColumns({"difference": silver - gold, "verdict": verdict})
     )
+    if not series_ids:
+        return compared
+    fed = of_series(catalog, series_ids)
+    return compared.join(fed, ["economy_id", "measure"], "left_semi").select(compared.columns)
 
 
 def reconcile_spread(fact: DataFrame) -> DataFrame:

@@ -26,7 +26,16 @@ def lineage_coverage(observations: DataFrame) -> DataFrame:
 
 
 def lineage_audit(observations: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Trace every observation to its payload, and count each series' rows by what is found.
+    """Trace every observation to its payload, and count each series' rows by what is found."""
+    return (
+        trace_observations(observations, payloads)
+        .groupBy("series_id", "verdict")
+        .agg(F.count("*").alias("row_count"), F.min("obs_id").alias("first_obs_id"))
+    )
+
+
+def trace_observations(observations: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each observation's `verdict`, and as `raw_content` the value and flag in its payload.
 
     Rows without lineage bypass the joins, where they would all meet under one null key, and only
     payloads that some row names are parsed.
@@ -49,16 +58,12 @@ def lineage_audit(observations: DataFrame, payloads: DataFrame) -> DataFrame:
         traced.join(headers, "source_raw_id", "left")
         # The size of compressed bodies says little about their elements, so never broadcast them.
         .join(elements.hint("merge"), ["source_raw_id", "observation_date"], "left")
-        .select("series_id", verdict.alias("verdict"), "obs_id")
+        .select("series_id", verdict.alias("verdict"), "obs_id", "raw_content")
     )
     untraced = observations.where("source_raw_id IS NULL").select(
         "series_id", F.lit("no_lineage").alias("verdict"), "obs_id"
     )
-    return (
-        verdicts.unionByName(untraced)
-        .groupBy("series_id", "verdict")
-        .agg(F.count("*").alias("row_count"), F.min("obs_id").alias("first_obs_id"))
-    )
+    return verdicts.unionByName(untraced, allowMissingColumns=True)
 
 
 def reconcile_load_counts(

@@ -1,11 +1,14 @@
 """The checks, run on a data folder."""
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.operators import calendar
-from macrolake.quality import constraints, fact, lineage, observations, outliers
+from macrolake.operators.observations import chosen_observations
+from macrolake.quality import constraints, fact, lineage, month_close, observations, outliers
 from macrolake.sources.readers import read_table, read_tables, spread_scan
 from macrolake.sources.specs import (
     CALENDAR,
@@ -18,6 +21,8 @@ from macrolake.sources.specs import (
     TRACKER,
 )
 
+CLOSING_MONTH = date(2025, 10, 1)
+
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each key, null, status and length rule."""
@@ -55,9 +60,15 @@ def suspect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.suspect_observations(read_table(spark, data_dir, OBSERVATIONS))
 
 
-def monthly_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_grain_check(
+    spark: SparkSession,
+    data_dir: str,
+    series_ids: Sequence[str] | None = None,
+    month: date | None = None,
+) -> DataFrame:
     """Whether monthly series have one point a month."""
-    return observations.monthly_grain_check(read_table(spark, data_dir, OBSERVATIONS))
+    stored = read_table(spark, data_dir, OBSERVATIONS)
+    return observations.monthly_grain_check(chosen_observations(stored, series_ids, month))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +108,26 @@ def gold_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.gold_validation_report(*tables)
 
 
-def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_measures(
+    spark: SparkSession,
+    data_dir: str,
+    series_ids: Sequence[str] | None = None,
+    month: date | None = None,
+) -> DataFrame:
     """Every published measure against its value recomputed from the observations."""
-    return fact.reconcile_measures(*read_tables(spark, data_dir, FACT, OBSERVATIONS, CATALOG))
+    tables = read_tables(spark, data_dir, FACT, OBSERVATIONS, CATALOG)
+    return fact.reconcile_measures(*tables, month, series_ids)
+
+
+def month_close_check(
+    spark: SparkSession,
+    data_dir: str,
+    series_ids: Sequence[str] | None = None,
+    month: date = CLOSING_MONTH,
+) -> DataFrame:
+    """One month of every series, or of the named ones, from observations to published fact."""
+    tables = read_tables(spark, data_dir, OBSERVATIONS, CATALOG, FACT)
+    return month_close.month_close_check(*tables, month, series_ids)
 
 
 def reconcile_spread(spark: SparkSession, data_dir: str) -> DataFrame:

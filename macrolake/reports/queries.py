@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.clock import REFRESH_TIME
+from macrolake.operators.observations import chosen_observations, of_series
 from macrolake.reports import dashboard, operations, revisions, series
 from macrolake.reports.series import Slice
 from macrolake.sources.readers import read_table, read_tables, spread_scan
@@ -84,15 +85,25 @@ def observation_slice(
 
 
 def latest_observation(
-    spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = REFRESH_TIME,
+    series_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Each series' latest valid observation and its age."""
-    return series.latest_observation(read_table(spark, data_dir, OBSERVATIONS), now.date())
+    stored = read_table(spark, data_dir, OBSERVATIONS)
+    return series.latest_observation(of_series(stored, series_ids), now.date())
 
 
-def month_mean_vs_last(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_mean_vs_last(
+    spark: SparkSession,
+    data_dir: str,
+    series_ids: Sequence[str] | None = None,
+    month: date | None = None,
+) -> DataFrame:
     """Each month's mean beside its last value, for every daily series."""
-    return series.month_mean_vs_last(read_table(spark, data_dir, OBSERVATIONS))
+    stored = read_table(spark, data_dir, OBSERVATIONS)
+    return series.month_mean_vs_last(chosen_observations(stored, series_ids, month))
 
 
 def calendar_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
