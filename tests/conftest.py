@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from macrolake.registry import available_queries
 from macrolake.session import build_session
 from macrolake.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import as_text, tuples, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,14 +28,22 @@ def spark():
     return session
 
 
+class DataDirs(dict):
+    """Looks the realistic tables up only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"]) / {"realistic": "sf0.01"}[name])
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of all tables: realistic ones, ones full of edge cases, and ones without rows."""
-    return {
-        "realistic": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 @pytest.fixture(params=["realistic", "awkward", "empty"])
@@ -45,3 +54,19 @@ def data_dir(request, data_dirs) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def example(spark, tmp_path):
+    """Writes tables, and gives a check of any query against rows written `as_text` between ";"."""
+
+    def check(name: str, expected: str, *columns: str, **arguments) -> None:
+        result = available_queries()[name](spark, str(tmp_path), **arguments)
+        rows = sorted(map(as_text, tuples(result, *columns)))
+        assert rows == sorted(row.strip() for row in expected.split(";")), name
+
+    def write(tables):
+        write_tables(tmp_path, tables)
+        return check
+
+    return write

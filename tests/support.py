@@ -94,6 +94,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in rows.select(*columns or "*").collect())
 
 
+def as_text(row: tuple) -> str:
+    """A row's cells between spaces: numbers in their shortest form to six places, null as _."""
+
+    def spell(value) -> str:
+        if isinstance(value, float | Decimal):
+            return f"{value:.6f}".rstrip("0").rstrip(".")
+        return "_" if value is None else str(value)
+
+    return " ".join(map(spell, row))
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows with nulls last. Floats do not count, since equal results may differ in them."""
     return sorted(
@@ -122,6 +133,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in values}
