@@ -1,27 +1,32 @@
 """The command line: `python -m macrolake COMMAND LOCATION [OPTIONS]`."""
 
 import argparse
+import inspect
 import logging
-import uuid
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.clock import fixed_clock, utc_now
+from macrolake.measures import OBSERVED_MEASURES
 from macrolake.operators.runs import BRONZE_JOB, CALENDAR_JOB, GOLD_JOB, SILVER_JOB
 from macrolake.plans import bootstrap, calendar, gold, silver
+from macrolake.plans.archive import archive_bronze
 from macrolake.plans.ingest import ingest_bronze
 from macrolake.plans.profile import PROFILE_ERRORS_EXPORT, PROFILE_EXPORT, profile_sources
-from macrolake.plans.refresh import refresh_warehouse
+from macrolake.plans.refresh import refresh_with_sign_off
+from macrolake.plans.repair import repair_silver
 from macrolake.quality.constraints import constraint_violations
 from macrolake.registry import available_queries
+from macrolake.reports.series import Slice
 from macrolake.session import build_session
 from macrolake.sources import specs
 from macrolake.sources.catalog import default_catalog
-from macrolake.sources.landing import read_saved_bodies
+from macrolake.sources.landing import land_saved_bodies
 from macrolake.sources.readers import read_files, read_table, stream_files
+from macrolake.sources.table import DEFAULT_BUCKETS
 from macrolake.sources.warehouse import Warehouse
 from macrolake.streaming import monitors, monthly_means
 from macrolake.streaming.bronze import stream_bronze
@@ -51,6 +56,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _bootstrap(warehouse: Warehouse, options: Options) -> None:
     """Create the tables that are absent, add missing columns, and install the series catalog."""
+    warehouse = Warehouse(warehouse.spark, warehouse.location, options.buckets)
     spark, catalog = warehouse.spark, warehouse.table(specs.CATALOG)
     if options.adopt and not options.catalog and not catalog.exists():
         raise SystemExit("Adopted tables need their own --catalog")
@@ -67,17 +73,14 @@ def _bootstrap(warehouse: Warehouse, options: Options) -> None:
 
 def _land(warehouse: Warehouse, options: Options) -> None:
     """Land a folder of SERIES.json files as a new run, and print the landing folder."""
-    run_id = str(uuid.uuid4())
-    landing = f"{warehouse.location}/landing/{run_id}"
-    read_saved_bodies(warehouse.spark, options.bodies, run_id).write.parquet(landing)
-    print(landing)
+    print(land_saved_bodies(warehouse.spark, options.bodies, f"{warehouse.location}/landing"))
 
 
 def _profile(warehouse: Warehouse, options: Options) -> None:
     """Export a profile of the source's series, and the errors of those that have none."""
     profile_sources(warehouse, options.metadata, options.landing, file_format=options.format)
     for name in (PROFILE_EXPORT, PROFILE_ERRORS_EXPORT):
-        print(warehouse.export(name).current_path())
+        print(warehouse.export(name).path)
 
 
 def _ingest(warehouse: Warehouse, options: Options) -> None:
@@ -96,6 +99,18 @@ def _rebuild(warehouse: Warehouse, options: Options) -> None:
     silver.rebuild_silver(warehouse, _catalog(warehouse), clock=options.clock)
 
 
+def _repair(warehouse: Warehouse, options: Options) -> None:
+    """Quarantine undated and repeated observations, restore edited ones, and add absent series."""
+    actions = repair_silver(warehouse, _catalog(warehouse), clock=options.clock)
+    actions.groupBy("repair_action").count().show()
+
+
+def _archive(warehouse: Warehouse, options: Options) -> None:
+    """Move the payloads that later fetches have superseded to another location."""
+    reasons = archive_bronze(warehouse, Warehouse(warehouse.spark, options.archive))
+    reasons.groupBy("reason").count().show()
+
+
 def _seed_calendar(warehouse: Warehouse, options: Options) -> None:
     """Extend the calendar over all observations."""
     calendar.seed_calendar(warehouse)
@@ -109,20 +124,23 @@ def _refresh_calendar(warehouse: Warehouse, options: Options) -> None:
 
 def _build(warehouse: Warehouse, options: Options) -> None:
     """Recompute the monthly fact."""
-    print(gold.build_gold(warehouse, _catalog(warehouse), **_job(options)))
+    print(gold.build_gold(warehouse, _catalog(warehouse), **_job(options)).counts)
 
 
 def _export(warehouse: Warehouse, options: Options) -> None:
     """Export the dashboard's CSV."""
     gold.export_extract(warehouse)
-    print(warehouse.export(gold.EXTRACT_EXPORT).current_path())
+    print(warehouse.export(gold.EXTRACT_EXPORT).path)
 
 
-def _refresh(warehouse: Warehouse, options: Options) -> None:
-    """Run every stage from the ingest to the export."""
-    settings = {"file_format": options.format, "clock": options.clock}
-    refresh_warehouse(warehouse, options.landing, _catalog(warehouse), **settings)
-    print(warehouse.export(gold.EXTRACT_EXPORT).current_path())
+def _refresh(warehouse: Warehouse, options: Options) -> int:
+    """Run and check every stage from the ingest to the export."""
+    settings = {"strict": options.strict, "file_format": options.format, "clock": options.clock}
+    sign_off = refresh_with_sign_off(warehouse, options.landing, _catalog(warehouse), **settings)
+    sign_off.report.show(truncate=False)
+    if sign_off.published:
+        print(warehouse.export(gold.EXTRACT_EXPORT).path)
+    return int(not sign_off.published)
 
 
 def _check(warehouse: Warehouse, options: Options) -> int:
@@ -134,8 +152,9 @@ def _check(warehouse: Warehouse, options: Options) -> int:
 
 
 def _compact(warehouse: Warehouse, options: Options) -> None:
-    """Fold the tables' changes into snapshots, and list the folders that may now expire."""
-    print(*bootstrap.compact_tables(warehouse), sep="\n")
+    """Rewrite tables, by default all but bronze, into few files or another number of buckets."""
+    chosen = [spec for spec in specs.CORE_TABLES if spec.name in options.tables]
+    bootstrap.compact_tables(warehouse, *chosen, buckets=options.buckets)
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -149,7 +168,30 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 
 def _query(warehouse: Warehouse, options: Options) -> None:
     """Run a ready-made query on a warehouse or a folder of plain tables, without changing it."""
-    _deliver(available_queries()[options.name](warehouse.spark, warehouse.location), options)
+    query = available_queries()[options.name]
+    arguments = _query_arguments(set(inspect.signature(query).parameters), options)
+    _deliver(query(warehouse.spark, warehouse.location, **arguments), options)
+
+
+def _query_arguments(accepted: set[str], options: Options) -> dict:
+    """What the options choose. A time is by default now, and a month to check the one before."""
+    now = options.clock()
+    month = options.month or now.date().replace(day=1) - timedelta(days=1)
+    arguments = {
+        "now": now,
+        "cut_off": now,
+        "month": month if options.name == "month_close_check" else options.month,
+        "slices": [Slice.of_month("month", tuple(OBSERVED_MEASURES), month.year, month.month)],
+        "series_ids": options.series,
+        "run_id": options.run_id,
+    }
+    if options.series and "series_ids" not in accepted:
+        raise SystemExit(f"{options.name} takes no --series")
+    if options.month and not accepted & {"month", "slices"}:
+        raise SystemExit(f"{options.name} takes no --month")
+    if bool(options.run_id) != ("run_id" in accepted):
+        raise SystemExit(f"{options.name} {'takes no' if options.run_id else 'needs a'} --run-id")
+    return {name: value for name, value in arguments.items() if name in accepted}
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
@@ -173,6 +215,10 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="macrolake")
     add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND").add_parser)
@@ -180,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("bootstrap", _bootstrap, reads_files=True)
     command.add_argument("--adopt", help="a folder of plain tables to fill empty tables from")
     command.add_argument("--catalog", help="the series catalog; by default eight US series")
+    command.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="for new tables")
 
     add("land", _land).add_argument("bodies")
 
@@ -194,6 +241,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batch-size", type=int)
 
     add("rebuild", _rebuild, stamps_rows=True)
+    add("repair", _repair, stamps_rows=True)
+    add("archive", _archive).add_argument("archive", help="the archive's folder")
     add("seed-calendar", _seed_calendar)
 
     command = add("refresh-calendar", _refresh_calendar, job_name=CALENDAR_JOB)
@@ -203,17 +252,27 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build, job_name=GOLD_JOB)
     add("export", _export)
-    add("refresh", _refresh, stamps_rows=True, reads_files=True).add_argument("landing", nargs="?")
+
+    command = add("refresh", _refresh, stamps_rows=True, reads_files=True)
+    command.add_argument("landing", nargs="?")
+    command.add_argument("--strict", action="store_true", help="stop at the first failed check")
+
     add("check", _check)
-    add("compact", _compact)
+
+    command, names = add("compact", _compact), [spec.name for spec in specs.CORE_TABLES]
+    command.add_argument("--tables", nargs="+", choices=names, default=[])
+    command.add_argument("--buckets", type=int)
 
     command = add("stream", _stream, reads_files=True)
     command.add_argument("name", choices=_STREAMS)
     command.add_argument("source", help="the folder to follow")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    query, sql = add("query", _query), add("sql", _sql)
+    query, sql = add("query", _query, stamps_rows=True), add("sql", _sql)
     query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
+    query.add_argument("--series", nargs="+", metavar="ID")
+    query.add_argument("--month", type=_month, help="as YYYY-MM")
+    query.add_argument("--run-id")
     sql.add_argument("statement")
     for command in (query, sql):
         command.add_argument("--output", help="a new folder to write the whole result to")
@@ -241,7 +300,7 @@ def _add_command(
             dest="clock",
             type=lambda text: fixed_clock(datetime.fromisoformat(text)),
             default=utc_now,
-            help="the UTC time to stamp rows with",
+            help="the UTC time to run at, instead of the present",
         )
     if reads_files:
         command.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")

@@ -107,11 +107,21 @@ def merge_decisions(
     )
 
 
-def observation_changes(decisions: DataFrame, now: datetime, highest_obs_id: int) -> DataFrame:
-    """The observation rows to write, stamped with the time, and the inserts with new ids."""
-    return decisions.where(IS_CHANGE).withColumns(
-        {"obs_id": F.coalesce("obs_id", new_id(highest_obs_id)), "ingestion_ts_utc": timestamp(now)}
-    )
+def with_new_ids(decisions: DataFrame, highest_obs_id: int) -> DataFrame:
+    """Give the inserts their ids. Store the result before it is shuffled or read twice."""
+    inserted = F.when(F.col("merge_action") == "INSERT", new_id(highest_obs_id))
+    return decisions.withColumn("obs_id", F.coalesce("obs_id", inserted))
+
+
+def observation_changes(decisions: DataFrame, now: datetime) -> DataFrame:
+    """The observation rows to write, stamped with the time."""
+    return decisions.where(IS_CHANGE).withColumn("ingestion_ts_utc", timestamp(now))
+
+
+def with_actions(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table's rows, each with the `merge_action` that wrote it among `changes`, or NONE."""
+    actions = changes.select(*key, "merge_action")
+    return table.join(actions, list(key), "left").fillna({"merge_action": "NONE"})
 
 
 def run_outcomes(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -130,7 +140,7 @@ def run_outcomes(parsed: DataFrame, decisions: DataFrame) -> DataFrame:
     idle = decisions.where("merge_action = 'NONE'").selectExpr("run_id", "false AS inserts")
     tallies = (
         inserts.union(idle)
-        .groupBy("run_id")
+        .groupBy(F.lower("run_id").alias("run_id"))
         .agg(F.count_if("inserts").alias("inserted"), F.count("*").alias("not_updated"))
     )
     staged = F.col("total_rows_staged")
@@ -183,20 +193,23 @@ def _meet_in_window(stored: DataFrame, staged: DataFrame, force: bool) -> DataFr
 
     `is_version` marks a run's last staged row for the key.
     """
-    by_run = Window.partitionBy(OBSERVATION_KEY).orderBy("obs_id", "run_id", *_POSITION)
+    run = F.col("run")
+    by_run = Window.partitionBy(OBSERVATION_KEY).orderBy("obs_id", run, *_POSITION)
     facts = {name: fact.over(whole_group(by_run)) for name, fact in _key_facts(force).items()}
-    next_staged_run = F.lead(F.when(F.isnull("obs_id"), F.col("run_id"))).over(by_run)
     return (
         _side_by_side(stored, staged)
         # Left to itself, Spark would build the windows' struct arguments first and shuffle them.
         .repartition(*OBSERVATION_KEY)
-        .withColumns({"is_version": ~next_staged_run.eqNullSafe(F.col("run_id")), **facts})
+        .withColumn("run", F.when(F.isnull("obs_id"), F.lower("run_id")))
+        .withColumns({"is_version": ~F.lead(run).over(by_run).eqNullSafe(run), **facts})
+        .drop("run")
     )
 
 
 def _meet_by_join(stored: DataFrame, staged: DataFrame, force: bool) -> DataFrame:
     """The same for keys of any size, by aggregating the facts and joining them back."""
-    versions = latest_versions(staged, "run_id").selectExpr(*_POSITION, "true AS is_version")
+    versions = latest_versions(staged.withColumn("run", F.lower("run_id")), "run")
+    versions = versions.selectExpr(*_POSITION, "true AS is_version")
     marked = staged.join(versions.hint("merge"), _POSITION, "left")
     rows = _side_by_side(stored, marked, "is_version").fillna({"is_version": False})
     facts = [fact.alias(name) for name, fact in _key_facts(force).items()]

@@ -1,5 +1,7 @@
 """The core transformations, run on a data folder. None of them writes a table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from macrolake.operators import merge, profiling, rollup, runs, scoring, staging
@@ -39,11 +41,11 @@ def pending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that loading the pending runs would add, revise, fill or blank."""
-    payloads, tracker, stored = read_tables(spark, data_dir, PAYLOADS, TRACKER, OBSERVATIONS)
-    pending = runs.of_pending_runs(spread_scan(payloads), tracker)
-    scratch = Scratch(spark)
-    parsed = scratch.keep(staging.parse_payloads(pending))
-    touched = series_filter(parsed, scratch)(stored)
+    scratch, read = Scratch(spark), partial(read_table, spark, data_dir)
+    of_pending_runs = partial(runs.of_pending_runs, tracker=read(TRACKER))
+    pending = runs.select_runs(partial(read, PAYLOADS), of_pending_runs, scratch)
+    parsed = scratch.keep(staging.parse_payloads(pending.payloads))
+    touched = series_filter(parsed, scratch)(read(OBSERVATIONS, around=parsed))
     return merge.value_changes(touched, staging.flatten(staging.of_sound_runs(parsed)))
 
 

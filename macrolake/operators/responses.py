@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from macrolake.functions.text import error_text, redact_url
 from macrolake.operators.documents import OBSERVATIONS_BODY, with_document
-from macrolake.operators.skew import join_summary
+from macrolake.operators.skew import broadcast_if_small, join_summary
+from macrolake.sources.readers import spread_scan
+from macrolake.sources.scratch import Scratch
 
 LOG_KINDS = ("start", "series", "end")
 
+# Rows that agree in these are deliveries of one response.
+RESPONSE_KEY = ["response_id", "run_id"]
+
 
 def failure_reason() -> Column:
     """Why a response with a parsed `document` is unusable; null if it is good."""
@@ -31,11 +36,17 @@ def failure_message(reason: Column, status: Column) -> Column:
     return error_text(F.concat(F.lit("Series "), "series_id", F.lit(": "), explanation))
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """One row per distinct response, with its failure `reason` or its `api_observation_count`.
+def distinct_responses(responses: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per response. Repeats are found from the ids, and only their bodies are shuffled."""
+    copies = responses.groupBy(RESPONSE_KEY).count()
+    repeated = scratch.keep(copies.where("count > 1").select(RESPONSE_KEY))
+    repeated = broadcast_if_small(repeated, F.octet_length("run_id") + 32)
+    one_of_each = responses.join(repeated, RESPONSE_KEY, "left_semi").dropDuplicates(RESPONSE_KEY)
+    return spread_scan(responses).join(repeated, RESPONSE_KEY, "left_anti").unionByName(one_of_each)
 
-    URLs are redacted. Only failed responses keep their body, so little data is shuffled.
-    """
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Each response with its URL redacted, and its failure `reason` or `api_observation_count`."""
     reason = F.col("reason")
     elements = F.coalesce(F.array_size("document.observations"), F.lit(0)).cast("bigint")
     return (
@@ -48,11 +59,10 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
             "series_id",
             redact_url("source_url").alias("source_url"),
             "http_status_code",
-            F.when(reason.isNotNull(), F.col("response_json")).alias("response_json"),
+            "response_json",
             "reason",
             F.when(reason.isNull(), elements).alias("api_observation_count"),
         )
-        .distinct()
         .withColumn("message", failure_message(reason, F.col("http_status_code")))
     )
 
@@ -65,18 +75,9 @@ def failed_responses(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("reason IS NOT NULL")
 
 
-def bronze_rows(responses: DataFrame, outcomes: DataFrame, raw_id_shift: int) -> DataFrame:
-    """The good responses as payloads, bodies unchanged.
-
-    `raw_id` is `response_id` plus the shift, which keeps the order of arrival without a sort and
-    gives a response the same id however often its task is retried.
-    """
-    bodies = responses.select("response_id", "response_json").dropDuplicates(["response_id"])
-    return (
-        bodies.join(good_responses(outcomes).drop("response_json"), "response_id")
-        .withColumn("raw_id", F.col("response_id") + raw_id_shift)
-        .withColumnRenamed("fetched_ts_utc", "ingestion_ts_utc")
-    )
+def as_payloads(outcomes: DataFrame) -> DataFrame:
+    """The good responses in bronze's columns, bodies unchanged, as yet without a `raw_id`."""
+    return good_responses(outcomes).withColumnRenamed("fetched_ts_utc", "ingestion_ts_utc")
 
 
 def with_recovery(failed: DataFrame, good: DataFrame) -> DataFrame:

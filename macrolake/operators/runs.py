@@ -1,9 +1,14 @@
-"""Which raw runs still have to be loaded. The tracker's run ids match in either case."""
+"""Which raw runs still have to be loaded. Run ids match in either case."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.operators.skew import join_summary
+from macrolake.operators.skew import BROADCAST_LIMIT_BYTES, join_summary
+from macrolake.sources.readers import spread_scan
+from macrolake.sources.scratch import Scratch
 
 BRONZE_JOB = "load_bronze_raw"
 SILVER_JOB = "load_silver_from_bronze"
@@ -12,6 +17,38 @@ GOLD_JOB = "build_gold_monthly"
 CALENDAR_JOB = "refresh_dim_date_daily"
 
 
+class Runs(NamedTuple):
+    """Some raw runs: their `ids` in lower case, and their `payloads`."""
+
+    ids: DataFrame
+    payloads: DataFrame
+    is_empty: bool
+
+
+def select_runs(
+    read_bronze: Callable[..., DataFrame],
+    choose: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> Runs:
+    """The runs that `choose` keeps of rows with a lower-case `run_id`.
+
+    `read_bronze` is like `Table.read`. The runs are found from narrow columns, and bodies are read
+    only from the days on which those runs fetched, however old the oldest is.
+    """
+    days = read_bronze().groupBy(F.lower("run_id").alias("run_id"), F.to_date("ingestion_ts_utc"))
+    extent = F.min("raw_id").alias("first"), F.max("raw_id").alias("last")
+    chosen = choose(days.agg(*extent, F.min("ingestion_ts_utc").alias("ingestion_ts_utc")))
+    chosen = scratch.keep(chosen.select("run_id", "first", "last", "ingestion_ts_utc"))
+    first, last, size = chosen.agg(
+        F.min("first"), F.max("last"), F.zeroifnull(F.sum(F.octet_length("run_id") + 32))
+    ).first()
+    wanted = chosen.select(F.col("run_id").alias("run"))
+    wanted = F.broadcast(wanted) if size <= BROADCAST_LIMIT_BYTES else wanted
+    near = spread_scan(read_bronze(around=chosen).where(F.col("raw_id").between(first, last)))
+    payloads = near.join(wanted, F.lower("run_id") == F.col("run"), "left_semi")
+    return Runs(chosen.select("run_id").distinct(), payloads, first is None)
+
+
 def of_pending_runs(rows: DataFrame, tracker: DataFrame, job_name: str = SILVER_JOB) -> DataFrame:
     """The rows whose run the job has never finished. One success is final."""
     finished = _attempts(tracker, job_name).where("status = 'SUCCESS'").select("run").distinct()

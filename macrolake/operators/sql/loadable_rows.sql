@@ -2,4 +2,4 @@
 SELECT *
 FROM ${staged_rows}
 WHERE run_id IN (SELECT run_id FROM ${pending_runs})
-  AND run_id NOT IN (SELECT run_id FROM ${bad_payloads})
+  AND lower(run_id) NOT IN (SELECT lower(run_id) FROM ${bad_payloads})

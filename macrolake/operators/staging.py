@@ -97,7 +97,7 @@ def run_verdicts(parsed: DataFrame) -> DataFrame:
     first_fault = F.min_by(fault_message(), F.expr("IF(reason IS NULL, NULL, source_raw_id)"))
     sound = F.col("error_message").isNull()
     return (
-        parsed.groupBy("run_id")
+        parsed.groupBy(F.lower("run_id").alias("run_id"))
         .agg(F.sum("staged_rows").alias("staged_rows"), first_fault.alias("error_message"))
         .select(
             "run_id",
@@ -109,9 +109,10 @@ def run_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def of_sound_runs(parsed: DataFrame) -> DataFrame:
-    """The payloads of the runs that have no bad payload."""
-    failed = parsed.where("reason IS NOT NULL").select("run_id").distinct()
-    return join_summary(parsed, failed, ["run_id"], "left_anti")
+    """The payloads of the runs that have no bad payload. Run ids match in either case."""
+    keyed = parsed.withColumn("run", F.lower("run_id"))
+    failed = keyed.where("reason IS NOT NULL").select("run").distinct()
+    return join_summary(keyed, failed, ["run"], "left_anti").drop("run")
 
 
 def with_frequency(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -154,29 +155,39 @@ def current_observations(parsed: DataFrame) -> DataFrame:
     latest = F.max_by(version, "source_raw_id")
     return (
         flatten_last_per_date(parsed)
-        .groupBy(*OBSERVATION_KEY, "native_frequency")
+        .groupBy(OBSERVATION_KEY)
         .agg(latest.alias("latest"), F.count("*").alias("payload_count"))
-        .select(*OBSERVATION_KEY, "native_frequency", "latest.*", "payload_count")
+        .select(*OBSERVATION_KEY, "latest.*", "payload_count")
     )
 
 
+def rebuilt_observations(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The `current_observations` of the sound runs, with their frequency.
+
+    The catalog is joined last, when even a much fetched series is down to one row per day.
+    """
+    return with_frequency(current_observations(of_sound_runs(parsed)), catalog)
+
+
 def numbered_observations(payloads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every staged row with `row_num`, its place in its run by payload, date and position.
 
     Only the payloads' row counts are summed in order. A row's number is its payload's offset
-    plus its place in the payload, so the observations themselves are never shuffled.
+    plus its place in the payload, so the elements move at most once, by their payload's unique id.
     """
     parsed = materialize(parse_payloads(payloads))
     sizes = with_blocks(
-        parsed.select("run_id", "source_raw_id", "staged_rows"), F.col("source_raw_id")
+        parsed.select("run_id", "source_raw_id", "series_id", "staged_rows"), F.col("source_raw_id")
     )
     ends = with_running_total(
         sizes, "last_row_num", F.col("staged_rows"), ["run_id"], ["source_raw_id"]
-    ).select("source_raw_id", "last_row_num")
+    )
+    headers = with_frequency(ends, catalog).select(
+        "source_raw_id", "last_row_num", "native_frequency"
+    )
     # Undated elements sort first, so counting back from the payload's end skips them.
     exploded = (
-        with_frequency(parsed, catalog)
-        .join(materialize(ends), "source_raw_id")
+        parsed.join(materialize(headers), "source_raw_id")
         .withColumn("first_row_num", F.col("last_row_num") - F.array_size("dates") + 1)
         .select("*", F.posexplode(F.sort_array(_numbered_elements())).alias("place", "element"))
         .withColumn("element_pos", F.col("element.positions"))

@@ -1,7 +1,7 @@
 """Recording what jobs do, in the run log and the load tracker."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +14,7 @@ from macrolake.functions.dates import timestamp
 from macrolake.functions.text import exception_text
 from macrolake.operators.ordering import new_id
 from macrolake.plans.parallel import together
+from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import RUN_LOG, TRACKER
 from macrolake.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ _COUNTS = ("total_rows_staged", "total_rows_inserted", "total_rows_updated")
 
 def append_log(warehouse: Warehouse, job_name: str, entries: DataFrame) -> None:
     """Add entries to the run log. If they are sorted, their ids rise in that order."""
-    log = warehouse.table(RUN_LOG)
+    log = warehouse.writable(RUN_LOG)
     stamps = {"run_log_id": new_id(log.highest("run_log_id")), "job_name": F.lit(job_name)}
     log.append(entries.withColumns(stamps))
 
@@ -83,23 +84,32 @@ def tracked_loads(
     If the block raises, all attempts fail with its error. If the process is stopped, they stay
     at STARTED, which leaves their runs pending.
     """
-    loads = TrackedLoads(started=clock())
-    attempts = _open_attempts(warehouse, runs, job_name, batch_size, loads.started)
-    try:
-        yield loads
-    except Exception as error:
-        failure = {"status": F.lit("FAILED"), "error_message": exception_text(error)}
-        outcomes = runs.select("run_id").withColumns(failure | dict.fromkeys(_COUNTS, F.lit(None)))
-        _close_attempts(warehouse, attempts, outcomes, job_name, clock())
-        raise
-    _close_attempts(warehouse, attempts, loads.outcomes, job_name, clock())
-
-
-def _open_attempts(
-    warehouse: Warehouse, runs: DataFrame, job_name: str, batch_size: int, now: datetime
-) -> DataFrame:
-    tracker = warehouse.table(TRACKER)
-    opened = runs.select("run_id").withColumns(
+    loads, tracker = TrackedLoads(started=clock()), warehouse.writable(TRACKER)
+    with Scratch(warehouse.spark) as scratch:
+
+        def record(write: Callable[[DataFrame], None], rows: DataFrame) -> DataFrame:
+            rows = scratch.keep(rows)
+            together(
+                warehouse.spark, lambda: write(rows), lambda: append_log(warehouse, job_name, rows)
+            )
+            return rows
+
+        attempt_id = new_id(tracker.highest(*TRACKER.key)).alias(*TRACKER.key)
+        opened = _opened(runs.select("run_id", attempt_id), job_name, batch_size, loads.started)
+        attempts = record(tracker.append, opened)
+        try:
+            yield loads
+        except Exception as error:
+            failure = {"status": F.lit("FAILED"), "error_message": exception_text(error)}
+            failure |= dict.fromkeys(_COUNTS, F.lit(None).cast("bigint"))
+            outcomes = attempts.select("run_id").withColumns(failure)
+            record(tracker.upsert, _closed(attempts, outcomes, clock()))
+            raise
+        record(tracker.upsert, _closed(attempts, loads.outcomes, clock()))
+
+
+def _opened(runs: DataFrame, job_name: str, batch_size: int, now: datetime) -> DataFrame:
+    return runs.withColumns(
         {
             "job_name": F.lit(job_name),
             "status": F.lit("STARTED"),
@@ -110,21 +120,12 @@ def _open_attempts(
             "modified_utc_dt": timestamp(now),
         }
     )
-    id_column = "silver_load_tracker_id"
-    attempts, _ = together(
-        warehouse.spark,
-        lambda: tracker.append(opened.withColumn(id_column, new_id(tracker.highest(id_column)))),
-        lambda: append_log(warehouse, job_name, opened),
-    )
-    return attempts
 
 
-def _close_attempts(
-    warehouse: Warehouse, attempts: DataFrame, outcomes: DataFrame, job_name: str, now: datetime
-) -> None:
+def _closed(attempts: DataFrame, outcomes: DataFrame, now: datetime) -> DataFrame:
     summary = F.format_string("Silver load complete. staged=%s, inserted=%s, updated=%s", *_COUNTS)
-    closed = (
-        attempts.drop("status", "error_message", *_COUNTS)
+    return (
+        attempts.drop("status")
         .join(outcomes, "run_id")
         .withColumns(
             {
@@ -135,8 +136,3 @@ def _close_attempts(
             }
         )
     )
-    together(
-        warehouse.spark,
-        lambda: warehouse.table(TRACKER).upsert(closed),
-        lambda: append_log(warehouse, job_name, closed),
-    )

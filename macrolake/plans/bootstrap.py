@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from macrolake.plans.parallel import together
 from macrolake.sources.readers import read_table
-from macrolake.sources.specs import CORE_TABLES, PAYLOADS, TableSpec
+from macrolake.sources.specs import CORE_TABLES, ID_MARKS, PAYLOADS, TableSpec
 from macrolake.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def adopt_tables(warehouse: Warehouse, data_dir: str) -> None:
     """Fill each empty core table from a folder of plain tables, with all rows as they are."""
 
     def adopt(spec: TableSpec) -> None:
-        if warehouse.read(spec).isEmpty():
+        if warehouse.writable(spec).read().isEmpty():
             warehouse.table(spec).replace(read_table(warehouse.spark, data_dir, spec))
 
     together(warehouse.spark, *(partial(adopt, spec) for spec in CORE_TABLES))
@@ -35,11 +35,18 @@ def migrate_tables(warehouse: Warehouse, *specs: TableSpec) -> dict[str, list[st
     return {spec.name: warehouse.table(spec).add_missing_columns() for spec in specs or CORE_TABLES}
 
 
-def compact_tables(warehouse: Warehouse) -> list[str]:
-    """Fold each core table but the raw log into a snapshot; return the folders that may expire."""
-    tables = [warehouse.table(spec) for spec in CORE_TABLES if spec != PAYLOADS]
-    together(warehouse.spark, *(table.compact for table in tables))
-    return [path for table in tables for path in table.superseded_paths()]
+def compact_tables(warehouse: Warehouse, *specs: TableSpec, buckets: int | None = None) -> None:
+    """Rewrite tables into few files, and deal them to another number of `buckets` if it is given.
+
+    By default these are all but the raw log, which is the largest. No job does this unasked.
+    """
+    specs = specs or [spec for spec in (*CORE_TABLES, ID_MARKS) if spec != PAYLOADS]
+
+    def compact(spec: TableSpec) -> None:
+        if (table := warehouse.writable(spec)).exists():
+            table.compact(buckets)
+
+    together(warehouse.spark, *(partial(compact, spec) for spec in specs))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -8,6 +8,7 @@ from macrolake.clock import Clock, utc_now
 from macrolake.operators.calendar import absent_calendar_rows, days_around, days_covering
 from macrolake.operators.runs import CALENDAR_JOB
 from macrolake.plans.bookkeeping import logged_run
+from macrolake.sources.scratch import materialize
 from macrolake.sources.specs import CALENDAR, OBSERVATIONS
 from macrolake.sources.warehouse import Warehouse
 
@@ -17,8 +18,7 @@ LOOKAHEAD_DAYS = 730
 
 def seed_calendar(warehouse: Warehouse) -> DataFrame:
     """Cover all observations with a year to spare on both sides, and return the added days."""
-    # An update never moves a date, so superseded rows need not be filtered out.
-    return _add_days(warehouse, days_covering(warehouse.table(OBSERVATIONS).history()))
+    return _add_days(warehouse, days_covering(warehouse.read(OBSERVATIONS)))
 
 
 def refresh_calendar(
@@ -42,5 +42,7 @@ def refresh_calendar(
 
 
 def _add_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
-    calendar = warehouse.table(CALENDAR)
-    return calendar.append(absent_calendar_rows(days, calendar.read()))
+    calendar = warehouse.writable(CALENDAR)
+    added = materialize(CALENDAR.conform(absent_calendar_rows(days, calendar.read())))
+    calendar.append(added)
+    return added

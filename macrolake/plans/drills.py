@@ -10,6 +10,7 @@ from macrolake.clock import Clock, fixed_clock, utc_now
 from macrolake.operators.runs import SILVER_JOB
 from macrolake.plans.gold import build_gold
 from macrolake.plans.silver import load_silver
+from macrolake.sources.scratch import materialize
 from macrolake.sources.specs import FACT, OBSERVATIONS, PAYLOADS, TRACKER
 from macrolake.sources.warehouse import Warehouse
 
@@ -34,19 +35,20 @@ def rehearse_restart(
     for _ in range(2):
         load_silver(warehouse, catalog, clock=clock)
 
+    run = F.lower("run_id").alias("run_id")
     successes = (
         warehouse.read(TRACKER)
         .where((F.col("job_name") == SILVER_JOB) & (F.col("status") == "SUCCESS"))
-        .groupBy(F.lower("run_id").alias("run"))
+        .groupBy(run)
         .agg(F.count("*").alias("success_rows"))
     )
-    stored = warehouse.read(OBSERVATIONS).groupBy("run_id").agg(F.count("*").alias("silver_rows"))
+    stored = warehouse.read(OBSERVATIONS).groupBy(run).agg(F.count("*").alias("silver_rows"))
     return (
         warehouse.read(PAYLOADS)
-        .select("run_id")
+        .select(run)
         .distinct()
         .join(stored, "run_id", "left")
-        .join(successes, F.lower("run_id") == F.col("run"), "left")
+        .join(successes, "run_id", "left")
         .select("run_id", "success_rows", "silver_rows")
         .fillna(0)
     )
@@ -57,11 +59,12 @@ def rehearse_rebuild(warehouse: Warehouse, catalog: DataFrame, now: datetime) ->
 
     The second build should change nothing, not even a load time.
     """
+    states = [materialize(warehouse.read(FACT))]
 
     def build(number: int, moment: datetime) -> DataFrame:
-        before = warehouse.read(FACT)
-        counts = build_gold(warehouse, catalog, clock=fixed_clock(moment))
-        return compare_rows(before, warehouse.read(FACT)).select(
+        counts = build_gold(warehouse, catalog, clock=fixed_clock(moment)).counts
+        states.append(materialize(warehouse.read(FACT)))
+        return compare_rows(*states[-2:]).select(
             F.lit(number).alias("build_no"),
             "rows_before",
             F.lit(counts.staged).cast("bigint").alias("rows_staged"),

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from macrolake.clock import Clock, utc_now
 from macrolake.functions.dates import timestamp
 from macrolake.operators.calendar import join_calendar, orphan_month_keys
-from macrolake.operators.merge import with_merge_action
+from macrolake.operators.merge import IS_CHANGE, with_merge_action
 from macrolake.operators.rollup import monthly_measures
 from macrolake.operators.runs import GOLD_JOB
 from macrolake.operators.scoring import with_stress_index
 from macrolake.plans.bookkeeping import logged_run
 from macrolake.plans.calendar import seed_calendar
 from macrolake.plans.parallel import together
-from macrolake.sources.scratch import Scratch
+from macrolake.sources.scratch import materialize
 from macrolake.sources.specs import CALENDAR, FACT, OBSERVATIONS
 from macrolake.sources.warehouse import Warehouse
 
@@ -34,33 +34,43 @@ class MergeCounts(NamedTuple):
     updated: int
 
 
+class GoldBuild(NamedTuple):
+    """What a build counted, and the months that it wrote, each with its `merge_action`."""
+
+    counts: MergeCounts
+    changes: DataFrame
+
+
 def build_gold(
-    warehouse: Warehouse, catalog: DataFrame, *, job_name: str = GOLD_JOB, clock: Clock = utc_now
-) -> MergeCounts:
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    *,
+    job_name: str = GOLD_JOB,
+    clock: Clock = utc_now,
+    extend_calendar: bool = True,
+) -> GoldBuild:
     """Recompute every economy's measures and index from silver, and merge them into the fact.
 
     Only months that differ get a new load time, and a month that has lost its observations stays
-    as published. The calendar is extended first; should it still lack a month, nothing is merged.
+    as published. The calendar is extended first, unless the caller has just done that; should it
+    still lack a month, nothing is merged.
     """
-    spark, fact = warehouse.spark, warehouse.table(FACT)
-    with (
-        logged_run(warehouse, job_name, clock, "Gold build started") as run,
-        Scratch(spark) as scratch,
-    ):
+    spark, fact = warehouse.spark, warehouse.writable(FACT)
+    with logged_run(warehouse, job_name, clock, "Gold build started") as run:
         _, (merged, counts) = together(
             spark,
-            lambda: seed_calendar(warehouse),
-            lambda: _compute_months(warehouse, catalog, scratch),
+            lambda: seed_calendar(warehouse) if extend_calendar else None,
+            lambda: _compute_months(warehouse, catalog),
         )
         orphan = orphan_month_keys(merged, warehouse.read(CALENDAR)).first()
         if orphan:
             raise CalendarGapError(f"The calendar lacks the month {orphan.month_key}")
+        changes = merged.where(IS_CHANGE).withColumn("load_ts_utc", timestamp(run.started))
         if counts.inserted or counts.updated:
-            changes = merged.where("merge_action != 'NONE'")
-            fact.upsert(changes.withColumn("load_ts_utc", timestamp(run.started)), ["merge_action"])
+            fact.upsert(changes)
         run.row_count = counts.staged
         run.message = "Gold build complete. staged={}, inserted={}, updated={}".format(*counts)
-    return counts
+    return GoldBuild(counts, changes)
 
 
 def export_extract(warehouse: Warehouse) -> DataFrame:
@@ -74,13 +84,11 @@ def export_extract(warehouse: Warehouse) -> DataFrame:
     return export.read(extract.schema)
 
 
-def _compute_months(
-    warehouse: Warehouse, catalog: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, MergeCounts]:
+def _compute_months(warehouse: Warehouse, catalog: DataFrame) -> tuple[DataFrame, MergeCounts]:
     scored = with_stress_index(monthly_measures(warehouse.read(OBSERVATIONS), catalog))
     merged = with_merge_action(scored.drop("component_count"), warehouse.read(FACT), FACT.key)
     counts = Observation()
-    merged = scratch.keep(
+    merged = materialize(
         merged.observe(
             counts,
             F.count("*").alias("staged"),

@@ -9,15 +9,17 @@ from macrolake.clock import Clock, utc_now
 from macrolake.functions.dates import timestamp
 from macrolake.operators.responses import (
     LOG_KINDS,
-    bronze_rows,
+    as_payloads,
+    distinct_responses,
     failed_responses,
     ingest_log_entries,
     response_outcomes,
 )
 from macrolake.operators.runs import BRONZE_JOB
 from macrolake.plans.bookkeeping import append_log
+from macrolake.plans.identity import highest_id
 from macrolake.plans.parallel import together
-from macrolake.sources.readers import read_files, spread_scan
+from macrolake.sources.readers import read_files
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import FAILED_RESPONSES, FETCH_RESPONSES, PAYLOADS
 from macrolake.sources.warehouse import Warehouse
@@ -37,29 +39,41 @@ def ingest_bronze(
     ingesting a folder twice stores its responses twice; silver's values come out the same.
     Returns the payloads as stored, each with its `response_id`.
     """
-    spark, bronze = warehouse.spark, warehouse.table(PAYLOADS)
+    spark, started = warehouse.spark, clock()
     responses = read_files(spark, landing, FETCH_RESPONSES, file_format)
-    started = clock()
     with Scratch(spark) as scratch:
-        outcomes, highest_raw_id, first_response_id = together(
+        outcomes = examine_responses(responses, scratch)
+        new_ids, _ = together(
             spark,
-            lambda: scratch.keep(response_outcomes(spread_scan(responses))),
-            lambda: bronze.highest("raw_id"),
-            lambda: responses.agg(F.min("response_id")).first()[0] or 0,
-        )
-        shift = max(0, highest_raw_id + 1 - first_response_id)
-        stored, _ = together(
-            spark,
-            lambda: bronze.append(bronze_rows(responses, outcomes, shift)),
-            lambda: quarantine_failures(warehouse, outcomes),
+            lambda: append_payloads(warehouse, as_payloads(outcomes)),
+            lambda: warehouse.table(FAILED_RESPONSES).append(failed_responses(outcomes)),
         )
         log_ingest(warehouse, ingest_log_entries(outcomes), started, clock(), job_name)
-    return stored.withColumn("response_id", F.col("raw_id") - shift)
+    return warehouse.table(PAYLOADS).read(audit=True).where(F.col("raw_id").between(*new_ids))
+
 
+def examine_responses(responses: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored outcomes of the distinct responses, so that each body is parsed only once."""
+    return scratch.keep(response_outcomes(distinct_responses(responses, scratch)))
 
-def quarantine_failures(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
-    """Store the failed responses with their bodies and reasons, and return them as stored."""
-    return warehouse.table(FAILED_RESPONSES).append(failed_responses(outcomes))
+
+def append_payloads(warehouse: Warehouse, payloads: DataFrame) -> tuple[int, int]:
+    """Append payloads with ids above all stored ones, and return the range of those ids.
+
+    `raw_id` is `response_id` plus one shift, which keeps the order of arrival without a sort and
+    gives a response the same id however often its task is retried.
+    """
+    bronze = warehouse.writable(PAYLOADS)
+    highest, (first, last) = together(
+        warehouse.spark,
+        lambda: highest_id(warehouse, PAYLOADS),
+        lambda: payloads.agg(F.min("response_id"), F.max("response_id")).first(),
+    )
+    if first is None:
+        return highest + 1, highest
+    shift = max(0, highest + 1 - first)
+    bronze.append(payloads.withColumn("raw_id", F.col("response_id") + shift))
+    return first + shift, last + shift
 
 
 def log_ingest(

@@ -22,9 +22,10 @@ def profile_sources(
     histories = read_files(spark, landing, FETCH_RESPONSES, file_format)
     examined = materialize(examine_series(descriptions, spread_scan(histories)))
     profile, errors = series_profile(examined), profile_errors(examined)
+    listed = errors.select("series_id", "error_type", "error_message")
     together(
         spark,
         lambda: warehouse.export(PROFILE_EXPORT).publish(profile, "series_id"),
-        lambda: warehouse.export(PROFILE_ERRORS_EXPORT).publish(errors, "series_id"),
+        lambda: warehouse.export(PROFILE_ERRORS_EXPORT).publish(listed, "series_id"),
     )
     return profile, errors

@@ -8,25 +8,32 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from macrolake.analytics import restatement
 from macrolake.clock import REFRESH_TIME, fixed_clock
 from macrolake.operators import responses
+from macrolake.operators.merge import with_actions
+from macrolake.operators.rollup import monthly_measures
 from macrolake.operators.runs import of_pending_runs
 from macrolake.plans import bootstrap, calendar, drills, gold, ingest, silver
+from macrolake.plans.archive import archive_bronze, whole_log
 from macrolake.plans.profile import profile_sources
-from macrolake.plans.refresh import refresh_warehouse
+from macrolake.plans.refresh import refresh_warehouse, refresh_with_sign_off
+from macrolake.plans.repair import repair_silver
 from macrolake.plans.silver_batch import upsert_series
-from macrolake.sources.readers import read_table, read_tables, spread_scan, table_path
-from macrolake.sources.scratch import materialize
+from macrolake.sources.readers import read_table, read_tables, table_path
+from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import (
     CALENDAR,
     CATALOG,
     CORE_TABLES,
     FACT,
+    FAILED_RESPONSES,
     FETCH_RESPONSES,
     METADATA_RESPONSES,
     OBSERVATION_CONTENT,
     OBSERVATIONS,
     PAYLOADS,
+    RUN_LOG,
     SERIES,
     TRACKER,
 )
@@ -34,6 +41,8 @@ from macrolake.sources.warehouse import Warehouse
 
 BACKFILL_RUN = "BAC0F111-7E3D-4A11-8C0D-E0000000A001"
 
+_LOAD_TABLES = (PAYLOADS, TRACKER, SERIES, OBSERVATIONS, RUN_LOG)
+
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, adopt the tables and create it again; return what each table holds."""
@@ -58,8 +67,9 @@ def bronze_ingest(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TI
 def ingest_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the failed responses; return them, saying whether their run made up for them."""
     outcomes = _landed_outcomes(spark, data_dir)
-    quarantined = ingest.quarantine_failures(Warehouse.sandbox(spark), outcomes)
-    return responses.with_recovery(quarantined, responses.good_responses(outcomes)).select(
+    quarantine = Warehouse.sandbox(spark).table(FAILED_RESPONSES)
+    quarantine.append(responses.failed_responses(outcomes))
+    return responses.with_recovery(quarantine.read(), responses.good_responses(outcomes)).select(
         "response_id",
         "run_id",
         "series_id",
@@ -94,15 +104,17 @@ def series_upsert(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TI
     """Upsert the series of the pending runs; return the dimension with each row's action."""
     warehouse = Warehouse.sandbox(spark, data_dir, SERIES)
     payloads, tracker, catalog = read_tables(spark, data_dir, PAYLOADS, TRACKER, CATALOG)
-    upsert_series(warehouse, of_pending_runs(payloads, tracker), catalog, now)
-    return warehouse.table(SERIES).read_with_actions()
+    pending = of_pending_runs(payloads, tracker)
+    changes = upsert_series(warehouse, pending, catalog, now, Scratch(spark))
+    return with_actions(warehouse.read(SERIES), changes, SERIES.key)
 
 
 def silver_load(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
     """Load the pending runs; return all observations with each row's action."""
-    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, TRACKER, SERIES, OBSERVATIONS)
-    silver.load_silver(warehouse, read_table(spark, data_dir, CATALOG), clock=fixed_clock(now))
-    loaded = warehouse.table(OBSERVATIONS).read_with_actions()
+    warehouse = Warehouse.sandbox(spark, data_dir, *_LOAD_TABLES)
+    catalog = read_table(spark, data_dir, CATALOG)
+    changes = silver.load_silver(warehouse, catalog, clock=fixed_clock(now))
+    loaded = with_actions(warehouse.read(OBSERVATIONS), changes, OBSERVATIONS.key)
     return loaded.select("obs_id", *OBSERVATION_CONTENT, "ingestion_ts_utc", "merge_action")
 
 
@@ -121,7 +133,7 @@ def silver_replay_run(
     spark: SparkSession, data_dir: str, run_id: str = BACKFILL_RUN, now: datetime = REFRESH_TIME
 ) -> DataFrame:
     """Replay one run; return the rows it wrote, with the id and value of those it overwrote."""
-    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, OBSERVATIONS)
+    warehouse = Warehouse.sandbox(spark, data_dir, *_LOAD_TABLES)
     catalog = read_table(spark, data_dir, CATALOG)
     return silver.load_silver(warehouse, catalog, run_id=run_id, clock=fixed_clock(now)).select(
         *OBSERVATION_CONTENT,
@@ -135,7 +147,7 @@ def silver_load_restart(
     spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME
 ) -> DataFrame:
     """Interrupt and restart a load; return each run's recorded successes and stored rows."""
-    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, TRACKER, SERIES, OBSERVATIONS)
+    warehouse = Warehouse.sandbox(spark, data_dir, *_LOAD_TABLES)
     catalog = read_table(spark, data_dir, CATALOG)
     return drills.rehearse_restart(warehouse, catalog, clock=fixed_clock(now))
 
@@ -162,8 +174,8 @@ def calendar_refresh(spark: SparkSession, data_dir: str, now: datetime = REFRESH
 def gold_build(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
     """Build the monthly fact; return all of it with each row's action."""
     warehouse = Warehouse.sandbox(spark, data_dir, OBSERVATIONS, FACT, CALENDAR)
-    gold.build_gold(warehouse, read_table(spark, data_dir, CATALOG), clock=fixed_clock(now))
-    return warehouse.table(FACT).read_with_actions()
+    build = gold.build_gold(warehouse, read_table(spark, data_dir, CATALOG), clock=fixed_clock(now))
+    return with_actions(warehouse.read(FACT), build.changes, FACT.key)
 
 
 def gold_rerun_check(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
@@ -189,9 +201,58 @@ def warehouse_full_refresh(
     )
 
 
+def refresh_sign_off(
+    spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME, strict: bool = False
+) -> DataFrame:
+    """Refresh with checks after each stage; return what failed them before and after."""
+    return refresh_with_sign_off(
+        Warehouse.sandbox(spark, data_dir, *CORE_TABLES),
+        table_path(data_dir, FETCH_RESPONSES),
+        read_table(spark, data_dir, CATALOG),
+        strict=strict,
+        clock=fixed_clock(now),
+    ).report
+
+
+def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the superseded payloads; return every payload with why it moved or stayed."""
+    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, TRACKER, OBSERVATIONS)
+    archive = Warehouse.sandbox(spark)
+    reasons = archive_bronze(warehouse, archive)
+    return (
+        whole_log(warehouse, archive)
+        .withColumn("body_chars", F.length("response_json").cast("bigint"))
+        .join(reasons, "raw_id")
+        .select("raw_id", "run_id", "series_id", "reason", "archived", "body_chars")
+    )
+
+
+def silver_repair(spark: SparkSession, data_dir: str, now: datetime = REFRESH_TIME) -> DataFrame:
+    """Repair the observations; return what became of each."""
+    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, SERIES, OBSERVATIONS)
+    catalog = read_table(spark, data_dir, CATALOG)
+    return repair_silver(warehouse, catalog, clock=fixed_clock(now)).select(
+        "obs_id",
+        "series_id",
+        "observation_date",
+        "repair_action",
+        "old_value",
+        "observation_value",
+        "is_missing",
+        "series_added",
+    )
+
+
+def stress_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try the pending runs out; return how they would restate each month's stress index."""
+    warehouse = Warehouse.sandbox(spark, data_dir, PAYLOADS, TRACKER, OBSERVATIONS)
+    catalog = read_table(spark, data_dir, CATALOG)
+    old, new = warehouse.read(OBSERVATIONS), silver.preview_load(warehouse, catalog)
+    return restatement.stress_restatement(*(monthly_measures(own, catalog) for own in (old, new)))
+
+
 def _landed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    landed = spread_scan(read_table(spark, data_dir, FETCH_RESPONSES))
-    return materialize(responses.response_outcomes(landed))
+    return ingest.examine_responses(read_table(spark, data_dir, FETCH_RESPONSES), Scratch(spark))
 
 
 def _profile(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,30 @@
 """The whole refresh, from landed responses to the dashboard extract."""
 
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from macrolake.clock import Clock, utc_now
 from macrolake.plans.calendar import refresh_calendar, seed_calendar
 from macrolake.plans.gold import build_gold, export_extract
 from macrolake.plans.ingest import ingest_bronze
+from macrolake.plans.parallel import together
 from macrolake.plans.silver import load_silver
+from macrolake.quality.sign_off import STAGE_RULES, stage_checks
+from macrolake.sources.readers import literal_table
+from macrolake.sources.specs import CORE_TABLES, SIGN_OFFS
 from macrolake.sources.warehouse import Warehouse
 
 
+class SignOff(NamedTuple):
+    """The checks of a refresh, and whether it went on to publish the extract."""
+
+    report: DataFrame
+    published: bool
+
+
 def refresh_warehouse(
     warehouse: Warehouse,
     landing: str | None,
@@ -18,15 +33,66 @@ def refresh_warehouse(
     file_format: str = "parquet",
     clock: Clock = utc_now,
 ) -> DataFrame:
-    """Run every stage in turn and return the extract.
+    """Run every stage in turn, without checks, and return the extract.
 
     Stages share nothing but stored tables. To resume a refresh that failed after the ingest,
     run it again without `landing`.
     """
+    list(_run_stages(warehouse, landing, catalog, file_format, clock))
+    return export_extract(warehouse)
+
+
+def refresh_with_sign_off(
+    warehouse: Warehouse,
+    landing: str | None,
+    catalog: DataFrame,
+    *,
+    strict: bool = False,
+    file_format: str = "parquet",
+    clock: Clock = utc_now,
+) -> SignOff:
+    """`refresh_warehouse`, with each stage's checks run before the refresh and after that stage.
+
+    The report is stored in `sign_offs` before anything is exported. If `strict`, the first stage
+    with a failed check ends the refresh: later checks have no result, and the last extract stays.
+    """
+    started = clock()
+    for spec in CORE_TABLES:
+        warehouse.writable(spec)
+
+    def check(stage: str) -> dict[str, int]:
+        return dict(stage_checks(warehouse.read, catalog, stage).collect())
+
+    before = together(warehouse.spark, *(partial(check, stage) for stage in STAGE_RULES))
+    after: dict[str, int] = {}
+    for stage in _run_stages(warehouse, landing, catalog, file_format, clock):
+        after |= check(stage)
+        if is_refused := strict and any(after.values()):
+            break
+
+    passed = {name: failures == 0 for name, failures in after.items()}
+    rows = [
+        (name, stage, failures, after.get(name), passed.get(name), started)
+        for stage, checks in zip(STAGE_RULES, before)
+        for name, failures in checks.items()
+    ]
+    report = literal_table(warehouse.spark, rows, SIGN_OFFS.ddl)
+    warehouse.table(SIGN_OFFS).append(report.coalesce(1))
+    if not is_refused:
+        export_extract(warehouse)
+    return SignOff(report.drop("refresh_ts_utc"), not is_refused)
+
+
+def _run_stages(
+    warehouse: Warehouse, landing: str | None, catalog: DataFrame, file_format: str, clock: Clock
+) -> Iterator[str]:
+    """Run one stage for each step of the iteration, and give its name when it is done."""
     if landing is not None:
         ingest_bronze(warehouse, landing, file_format=file_format, clock=clock)
+    yield "bronze"
     load_silver(warehouse, catalog, clock=clock)
+    yield "silver"
     seed_calendar(warehouse)
     refresh_calendar(warehouse, clock=clock)
-    build_gold(warehouse, catalog, clock=clock)
-    return export_extract(warehouse)
+    build_gold(warehouse, catalog, clock=clock, extend_calendar=False)
+    yield "gold"

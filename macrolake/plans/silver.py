@@ -4,9 +4,8 @@ All runs of a load go through one set of Spark jobs; there is no loop over runs
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrolake.clock import Clock, utc_now
@@ -14,12 +13,12 @@ from macrolake.functions.dates import timestamp
 from macrolake.measures import VALUE_TYPE
 from macrolake.operators import merge, staging
 from macrolake.operators.ordering import new_id
-from macrolake.operators.runs import SILVER_JOB, TRIAL_JOB, of_pending_runs
+from macrolake.operators.runs import SILVER_JOB, TRIAL_JOB, Runs, of_pending_runs, select_runs
 from macrolake.plans.bookkeeping import tracked_loads
 from macrolake.plans.parallel import together
 from macrolake.plans.silver_batch import prepare_batch, upsert_series
 from macrolake.sources.readers import literal_table, spread_scan
-from macrolake.sources.scratch import Scratch
+from macrolake.sources.scratch import Scratch, materialize
 from macrolake.sources.specs import (
     DEFAULT_BATCH_SIZE,
     OBSERVATIONS,
@@ -55,23 +54,21 @@ def load_silver(
     spark = warehouse.spark
     if not batch_size or batch_size < 0:
         batch_size = DEFAULT_BATCH_SIZE
-    with Scratch(spark) as scratch:
-        selected = _select_runs(warehouse, scratch, job_name, run_id)
-        if selected is None:
-            return literal_table(spark, [], _CHANGES_SCHEMA)
-        runs, payloads = selected
-        with tracked_loads(warehouse, runs, job_name, batch_size, clock) as loads:
-            batch = prepare_batch(
-                warehouse, payloads, catalog, scratch, whole_runs=True, force=run_id is not None
-            )
-            batch = replace(batch, decisions=scratch.keep(batch.decisions))
-            changes, loads.outcomes, _ = together(
-                spark,
-                lambda: batch.write_observations(loads.started),
-                lambda: scratch.keep(merge.run_outcomes(batch.parsed, batch.decisions)),
-                lambda: upsert_series(warehouse, batch.parsed, catalog, loads.started),
-            )
-            after_write()
+    scratch = Scratch(spark)
+    runs = runs_to_load(warehouse, scratch, job_name, run_id)
+    if runs.is_empty:
+        return literal_table(spark, [], _CHANGES_SCHEMA)
+    with tracked_loads(warehouse, runs.ids, job_name, batch_size, clock) as loads:
+        batch = prepare_batch(
+            warehouse, runs.payloads, catalog, scratch, whole_runs=True, force=run_id is not None
+        )
+        changes, loads.outcomes, _ = together(
+            spark,
+            lambda: batch.write_observations(loads.started),
+            lambda: scratch.keep(merge.run_outcomes(batch.parsed, batch.decisions)),
+            lambda: upsert_series(warehouse, batch.parsed, catalog, loads.started, scratch),
+        )
+        after_write()
     return changes
 
 
@@ -83,17 +80,25 @@ def trial_load(
     The attempts are tracked under the trial job's name, so the runs stay pending.
     Returns their tracker rows.
     """
-    tracker = warehouse.table(TRACKER)
+    tracker = warehouse.writable(TRACKER)
     last_attempt = tracker.highest("silver_load_tracker_id")
     with Scratch(warehouse.spark) as scratch:
-        selected = _select_runs(warehouse, scratch, job_name)
-        if selected is not None:
-            runs, payloads = selected
-            with tracked_loads(warehouse, runs, TRIAL_JOB, DEFAULT_BATCH_SIZE, clock) as loads:
-                batch = prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
-                counted = scratch.keep(batch.decisions.where("merge_action != 'UPDATE'"))
-                loads.outcomes = scratch.keep(merge.run_outcomes(batch.parsed, counted))
-    return tracker.read(lambda rows: rows.where(F.col("silver_load_tracker_id") > last_attempt))
+        runs = runs_to_load(warehouse, scratch, job_name)
+        if not runs.is_empty:
+            with tracked_loads(warehouse, runs.ids, TRIAL_JOB, DEFAULT_BATCH_SIZE, clock) as loads:
+                batch = prepare_batch(warehouse, runs.payloads, catalog, scratch, whole_runs=True)
+                loads.outcomes = merge.run_outcomes(batch.parsed, batch.decisions)
+    return tracker.read().where(F.col("silver_load_tracker_id") > last_attempt)
+
+
+def preview_load(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """The observations that loading the pending runs would leave, without their load time."""
+    scratch = Scratch(warehouse.spark)
+    payloads = runs_to_load(warehouse, scratch, SILVER_JOB).payloads
+    batch = prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
+    stored = warehouse.read(OBSERVATIONS).drop("ingestion_ts_utc")
+    changes = batch.decisions.where(merge.IS_CHANGE).select(stored.columns)
+    return stored.join(changes, "obs_id", "left_anti").unionByName(changes)
 
 
 def rebuild_silver(
@@ -108,34 +113,28 @@ def rebuild_silver(
     series = warehouse.table(SERIES)
     with Scratch(spark) as scratch:
         parsed = scratch.keep(staging.parse_payloads(spread_scan(warehouse.read(PAYLOADS))))
-        sound = staging.with_frequency(staging.of_sound_runs(parsed), catalog)
-        rows = staging.current_observations(sound).withColumns(
-            {"obs_id": new_id(above=0), "ingestion_ts_utc": timestamp(now)}
+        rows = staging.rebuilt_observations(parsed, catalog)
+        rebuilt = materialize(
+            rows.withColumns({"obs_id": new_id(above=0), "ingestion_ts_utc": timestamp(now)})
         )
-        rebuilt, *_ = together(
+        together(
             spark,
-            lambda: warehouse.table(OBSERVATIONS).replace(rows, ["payload_count"]),
+            lambda: warehouse.table(OBSERVATIONS).replace(rebuilt),
             lambda: series.replace(merge.series_changes(series.empty(), parsed, catalog, now)),
             lambda: warehouse.table(REJECTED_PAYLOADS).replace(staging.rejected_payloads(parsed)),
         )
     return rebuilt
 
 
-def _select_runs(
+def runs_to_load(
     warehouse: Warehouse, scratch: Scratch, job_name: str, run_id: str | None = None
-) -> tuple[DataFrame, DataFrame] | None:
-    """The runs to load and their payloads, or nothing if there are none."""
-    bronze = warehouse.read(PAYLOADS)
-    runs = bronze.groupBy("run_id").agg(F.min("raw_id").alias("first_raw_id"))
-    if run_id is None:
-        runs = of_pending_runs(runs, warehouse.read(TRACKER), job_name)
-    else:
-        runs = runs.where(F.lower("run_id") == run_id.lower())
-    extent = Observation()
-    runs = scratch.keep(runs.observe(extent, F.min("first_raw_id").alias("first_raw_id")))
-    first_raw_id = extent.get["first_raw_id"]
-    if first_raw_id is None:
-        return None
-    # Ids rise with arrival, so this bound lets the scan skip the files of finished history.
-    recent = spread_scan(bronze.where(F.col("raw_id") >= first_raw_id))
-    return runs, recent.join(runs, "run_id", "left_semi")
+) -> Runs:
+    """The job's pending runs, or the one named."""
+    tracker = warehouse.writable(TRACKER)
+
+    def choose(runs: DataFrame) -> DataFrame:
+        if run_id is None:
+            return of_pending_runs(runs, tracker.read(), job_name)
+        return runs.where(F.col("run_id") == run_id.lower())
+
+    return select_runs(warehouse.table(PAYLOADS).read, choose, scratch)

@@ -1,6 +1,7 @@
 -- Each stored row is followed through its key's versions: one that an earlier version reached
 -- holds that version, and so differs from the next.
-WITH staged AS ${loadable_rows}, versions AS (
+WITH staged AS (SELECT * REPLACE (lower(run_id) AS run_id), run_id AS spelling FROM ${loadable_rows}),
+versions AS (
     SELECT *, lag(source_raw_id) OVER (PARTITION BY series_id, observation_date ORDER BY source_raw_id)
                   AS earlier_raw_id
     FROM (SELECT * FROM staged
@@ -13,12 +14,13 @@ WITH staged AS ${loadable_rows}, versions AS (
                    OR s.obs_id IS NOT NULL AND coalesce(s.source_raw_id <= v.source_raw_id, true)
                    AND (s.observation_value, s.is_missing, s.native_frequency, s.run_id, s.source_raw_id)
                        IS DISTINCT FROM
-                       (v.observation_value, v.is_missing, v.native_frequency, v.run_id, v.source_raw_id)
+                       (v.observation_value, v.is_missing, v.native_frequency, v.spelling, v.source_raw_id)
            ) AS updates
     FROM versions v LEFT JOIN silver_observations s USING (series_id, observation_date)
     GROUP BY ALL
 ), runs AS (
-    SELECT run_id, run_id NOT IN (SELECT run_id FROM ${bad_payloads}) AS is_sound
+    SELECT DISTINCT lower(run_id) AS run_id,
+           lower(run_id) NOT IN (SELECT lower(run_id) FROM ${bad_payloads}) AS is_sound
     FROM ${pending_runs}
 )
 SELECT run_id, if(is_sound, 'SUCCESS', 'FAILED') AS status,

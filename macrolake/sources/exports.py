@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from macrolake.sources.folders import VersionedFolder, marked_writer
+from macrolake.sources.folders import Output
 
 # RFC 4180: a quote is escaped by doubling it, and padding is part of the field.
 _DIALECT = {
@@ -16,26 +16,18 @@ _DIALECT = {
 
 
 class CsvExport:
-    """A published CSV. A new export takes the place of the last one only once it is complete."""
+    """A CSV at a fixed `path`. A new export takes the last one's place only once it is complete."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, location: str, name: str):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._output = Output(spark, location, f"exports/{name}")
+        self.path = self._output.path
 
-    def publish(self, rows: DataFrame, *order: str) -> str:
-        """Write the rows, sorted across part files in name order, and return their folder."""
-        path = self._folder.next_path("export")
-        marked_writer(rows.orderBy(*order)).options(**_DIALECT).csv(path)
-        return path
-
-    def current_path(self) -> str:
-        """The folder of the export in force."""
-        newest = next(self._folder.finished(), None)
-        if newest is None:
-            raise FileNotFoundError(f"Nothing has been exported to {self._folder.path}")
-        return self._folder.path_of(newest)
+    def publish(self, rows: DataFrame, *order: str) -> None:
+        """Write the rows, sorted across part files in name order."""
+        self._output.replace(rows.orderBy(*order).write.options(**_DIALECT).csv)
 
     def read(self, schema: StructType | str, multi_line: bool = False) -> DataFrame:
-        """Read the export in force. `multi_line` allows line breaks in fields, at a task a file."""
+        """Read the export. `multi_line` allows line breaks in fields, at a task a file."""
         reader = self._spark.read.schema(schema).options(**_DIALECT)
-        return reader.csv(self.current_path(), mode="FAILFAST", multiLine=multi_line)
+        return reader.csv(self.path, mode="FAILFAST", multiLine=multi_line)

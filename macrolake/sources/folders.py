@@ -1,12 +1,11 @@
 """Folders on whichever file system Spark is configured for."""
 
-import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
-_VERSION_NAME = re.compile(r"([a-z]+)=(\d+)")
+from macrolake.clock import utc_now
 
 
 class Folder:
@@ -27,57 +26,59 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._entry(name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes in an entry and everything under it."""
-        return self._system.getContentSummary(self._entry(name)).getLength()
-
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
     def move(self, name: str, target: str) -> None:
-        if not self._system.rename(self._entry(name), self._hadoop_path(target)):
+        destination = self._hadoop_path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self._system.rename(self._entry(name), destination):
             raise OSError(f"Could not move {self.path}/{name} to {target}")
 
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-@dataclass(frozen=True, order=True)
-class Version:
-    """One write: the subfolder KIND=NUMBER."""
-
-    number: int
-    kind: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.kind}={self.number}"
-
-
-class VersionedFolder(Folder):
-    """A folder in which every write gets a new numbered subfolder.
+class Output:
+    """The folder ROOT/NAME, whose content a job replaces although it may be reading from it.
 
-    A write counts once Spark has put its _SUCCESS marker there. Readers therefore never see half
-    a write, a job can read the data that it replaces, and nothing is ever overwritten.
+    New content is written under ROOT/staging and then renamed into place. What it replaces is not
+    deleted but kept under ROOT/replaced, so that a bad load can be undone.
     """
 
-    def _versions(self) -> list[Version]:
-        matches = (_VERSION_NAME.fullmatch(name) for name in self.names())
-        return sorted(Version(int(match[2]), match[1]) for match in matches if match)
-
-    def finished(self) -> Iterator[Version]:
-        """The writes that count, newest first."""
-        return (v for v in reversed(self._versions()) if self.holds(f"{v.name}/_SUCCESS"))
-
-    def path_of(self, version: Version) -> str:
-        return f"{self.path}/{version.name}"
-
-    def next_path(self, kind: str) -> str:
-        """Where to write next. The number of an unfinished write is not used again."""
-        number = max((version.number for version in self._versions()), default=0) + 1
-        return self.path_of(Version(number, kind))
-
-
-def marked_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the _SUCCESS marker even on clusters that have it switched off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        self._spark = spark
+        self._root = Folder(spark, root)
+        self._name = name
+        self._whole, self._partitions = f"staging/{name}/whole", f"staging/{name}/partitions"
+        self.path = f"{self._root.path}/{name}"
+
+    def replace(self, write: Callable[[str], None], *, only_partitions: bool = False) -> None:
+        """Let `write` fill a new folder, and put that, or each of its partitions, in place."""
+        self.finish()
+        draft = f"staging/{self._name}/{uuid.uuid4().hex}"
+        write(f"{self._root.path}/{draft}")
+        ready = self._partitions if only_partitions else self._whole
+        self._root.move(draft, f"{self._root.path}/{ready}")
+        self.finish()
+
+    def is_being_replaced(self) -> bool:
+        return self._root.holds(self._whole) or self._root.holds(self._partitions)
+
+    def finish(self) -> None:
+        """Put in place whatever has been written completely, by this job or by a stopped one."""
+        root = self._root
+        kept = f"{root.path}/replaced/{self._name}/{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+        def swap(staged: str, part: str = "") -> None:
+            if root.holds(self._name + part):
+                root.move(self._name + part, kept + part)
+            root.move(staged + part, self.path + part)
+
+        if root.holds(self._whole):
+            swap(self._whole)
+        if root.holds(self._partitions):
+            for name in Folder(self._spark, f"{root.path}/{self._partitions}").names():
+                if "=" in name:
+                    swap(self._partitions, f"/{name}")
+            root.move(self._partitions, f"{kept}/_staging")

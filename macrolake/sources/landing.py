@@ -1,12 +1,29 @@
 """Turning saved response bodies into landed responses."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrolake.functions.dates import utc_wall_clock
+from macrolake.sources.folders import Folder
 from macrolake.sources.specs import FETCH_RESPONSES
 
 
+def land_saved_bodies(spark: SparkSession, folder: str, landing: str) -> str:
+    """Land a folder of bodies as a new run under `landing`, and return the run's own folder.
+
+    Its response ids lie above those of all runs landed there before.
+    """
+    run_id, highest = str(uuid.uuid4()), None
+    if Folder(spark, landing).names():
+        landed = spark.read.schema(FETCH_RESPONSES.ddl).parquet(landing, recursiveFileLookup=True)
+        highest = landed.agg(F.max("response_id")).first()[0]
+    path = f"{landing}/{run_id}"
+    read_saved_bodies(spark, folder, run_id, (highest or 0) + 1).write.parquet(path)
+    return path
+
+
 def read_saved_bodies(
     spark: SparkSession, folder: str, run_id: str, first_response_id: int = 1
 ) -> DataFrame:

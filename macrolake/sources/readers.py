@@ -30,10 +30,17 @@ def read_files(
     return spark.read.load(path, format=file_format, schema=spec.ddl, mode="FAILFAST")
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table from a data folder: either a folder of plain tables or a warehouse."""
+def read_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, around: DataFrame | None = None
+) -> DataFrame:
+    """Read one table from a data folder: either a folder of plain tables or a warehouse.
+
+    `around` lets a warehouse skip partitions, as in `Table.read`.
+    """
     stored = Table(spark, data_dir, spec)
-    return stored.read() if stored.exists() else read_files(spark, table_path(data_dir, spec), spec)
+    if stored.exists():
+        return stored.read(around)
+    return read_files(spark, table_path(data_dir, spec), spec)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

@@ -1,6 +1,7 @@
 """The declared columns, keys and defaults of every table."""
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
@@ -21,19 +22,35 @@ class Field:
     default: str | None = None
 
 
+class Period(NamedTuple):
+    """A partition column that holds a date, and the SQL that derives it from a row."""
+
+    name: str
+    first_day: str
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's place and layout.
 
-    Only a table with a `key` can have its rows updated. Compaction sorts the rows by
-    `cluster_by`, so that filters on those columns can skip most files.
+    Only a table with a `key` can have its rows updated. Its files are partitioned by a hash of the
+    column `bucket_by` or by a `period`, and sorted by `cluster_by`, so that filters on those
+    columns can skip most rows. `audit` columns are stored but read only on request.
     """
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    period: Period | None = None
     cluster_by: tuple[str, ...] = ()
+    audit: tuple[Field, ...] = ()
+
+    @property
+    def stored(self) -> Self:
+        """The layout of the files, with the audit columns."""
+        return replace(self, fields=self.fields + self.audit, audit=())
 
     @property
     def columns(self) -> list[str]:
@@ -100,6 +117,9 @@ PAYLOADS = TableSpec(
         Field("api_observation_count", "bigint", NULL),
         Field("response_json", "string"),
     ),
+    key=("raw_id",),
+    period=Period("fetch_date", "to_date(ingestion_ts_utc)"),
+    audit=(Field("response_id", "bigint", NULL),),
 )
 
 SERIES = TableSpec(
@@ -115,6 +135,7 @@ SERIES = TableSpec(
         Field("last_refreshed_ts_utc", "timestamp_ntz", NOW),
     ),
     key=("series_id",),
+    bucket_by="series_id",
 )
 
 OBSERVATIONS = TableSpec(
@@ -132,6 +153,7 @@ OBSERVATIONS = TableSpec(
         Field("source_raw_id", "bigint", NULL),
     ),
     key=("obs_id",),
+    bucket_by="series_id",
     cluster_by=("series_id", "observation_date"),
 )
 
@@ -164,6 +186,8 @@ FACT = TableSpec(
         Field("load_ts_utc", "timestamp_ntz", NOW),
     ),
     key=("economy_id", "month_key"),
+    bucket_by="economy_id",
+    cluster_by=("economy_id", "month_key"),
 )
 
 RUN_LOG = TableSpec(
@@ -204,15 +228,17 @@ TRACKER = TableSpec(
         Field("modified_utc_dt", "timestamp_ntz", NOW),
     ),
     key=("silver_load_tracker_id",),
+    period=Period("start_month", "trunc(started_utc_dt, 'month')"),
 )
 
 CORE_TABLES = (PAYLOADS, SERIES, OBSERVATIONS, CALENDAR, FACT, RUN_LOG, TRACKER)
 
-# The two quarantines come into being with their first write.
+# The following tables come into being with their first write.
 FAILED_RESPONSES = TableSpec(
     "ops",
     "failed_responses",
     (*FETCH_RESPONSES.fields, Field("reason", "string"), Field("message", "string")),
+    period=Period("fetch_date", "to_date(fetched_ts_utc)"),
 )
 
 REJECTED_PAYLOADS = TableSpec(
@@ -226,4 +252,30 @@ REJECTED_PAYLOADS = TableSpec(
         Field("error_message", "string"),
     ),
     key=("raw_id",),
+    bucket_by="raw_id",
+)
+
+QUARANTINED_OBSERVATIONS = TableSpec(
+    "ops",
+    "quarantined_observations",
+    (*OBSERVATIONS.fields, Field("reason", "string"), Field("quarantined_ts_utc", "timestamp_ntz")),
+    key=("obs_id",),
+    bucket_by="series_id",
+)
+
+SIGN_OFFS = TableSpec(
+    "ops",
+    "sign_offs",
+    (
+        Field("check_name", "string"),
+        Field("stage", "string"),
+        Field("failures_before", "bigint"),
+        Field("failures_after", "bigint", NULL),
+        Field("passed", "boolean", NULL),
+        Field("refresh_ts_utc", "timestamp_ntz"),
+    ),
+)
+
+ID_MARKS = TableSpec(
+    "ops", "id_marks", (Field("table_name", "string"), Field("highest_id", "bigint"))
 )

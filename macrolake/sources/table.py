@@ -1,51 +1,48 @@
-"""A warehouse table in plain Parquet: a snapshot, and the rows written since."""
+"""A warehouse table: a folder of partitioned Parquet files that any reader can use as it is."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from macrolake.sources.folders import Version, VersionedFolder, marked_writer
+from macrolake.sources.folders import Folder, Output
 from macrolake.sources.specs import NULL, TableSpec
 
-RowFilter = Callable[[DataFrame], DataFrame]
+DEFAULT_BUCKETS = 8
 
-# Upserts are folded into a new snapshot once they are this many, or outweigh both the rest of
-# the table and this size.
-MAX_CHANGE_SETS = 32
-MIN_COMPACTION_BYTES = 1 << 30
-
-_SNAPSHOT = "snapshot"
-_APPEND = "append"
-_CHANGE = "change"
+# A bucket's folder is named like bucket_of_8=3, so the files tell how they were dealt.
+_BUCKET_OF = "bucket_of_"
 
 
 class Table:
-    """Reads and writes one table. It expects one writer at a time, and any number of readers.
+    """Reads and writes one table. It expects one writer at a time.
 
-    Parquet files cannot be updated, and rewriting years of history for each load would not scale,
-    so a write stores only its new and changed rows. `origin` may stand in for the first snapshot,
-    which makes the table a copy of those rows at no cost.
+    An upsert rewrites the partitions that it touches and no others, after which DataFrames that
+    were read before it are void. `buckets` applies when the table is first written.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, spec: TableSpec, origin: DataFrame | None = None
+        self, spark: SparkSession, location: str, spec: TableSpec, buckets: int = DEFAULT_BUCKETS
     ):
         self.spark = spark
         self.spec = spec
-        self.path = f"{location}/{spec.layer}/{spec.name}"
-        self._origin = origin
-        self._folder = VersionedFolder(spark, self.path)
+        self._output = Output(spark, location, f"{spec.layer}/{spec.name}")
+        self.path = self._output.path
+        self._folder = Folder(spark, self.path)
+        self._buckets = buckets
 
     def exists(self) -> bool:
-        return self._origin is not None or any(self._folder.finished())
+        return bool(self._folder.names()) or self._output.is_being_replaced()
+
+    def recover(self) -> None:
+        """Complete a write that was stopped while its files were being put in place."""
+        self._output.finish()
 
     def create(self) -> bool:
         """Write the empty table unless it exists. Returns whether it did."""
         if self.exists():
             return False
-        self.replace(self.empty())
+        self._write_layout(self.path, self._partition_name())
         return True
 
     def add_missing_columns(self) -> list[str]:
@@ -53,115 +50,123 @@ class Table:
 
         No stored row is rewritten: Parquet reads a column that a file lacks as null.
         """
-        written = self._paths(self._live(), _SNAPSHOT, _APPEND)
-        stored = self.spark.read.parquet(written[-1]).columns if written else self.spec.columns
-        added = [field for field in self.spec.fields if field.name not in stored]
+        if not self._folder.names():
+            return []
+        stored = self.spark.read.parquet(self.path, mergeSchema=True).columns
+        added = [field for field in self.spec.stored.fields if field.name not in stored]
         if any(field.default != NULL for field in added):
             raise ValueError(f"Only nullable columns can be added to {self.spec.name}")
         if added:
-            self.append(self.empty())
+            self._write_layout(self.path, self._partition_name())
         return [field.name for field in added]
 
     def empty(self) -> DataFrame:
-        """No rows, in the table's layout."""
-        nulls = ", ".join(f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in self.spec.fields)
-        return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+        """No rows, in the stored layout."""
+        nulls = (f"CAST(NULL AS {f.data_type}) AS {f.name}" for f in self.spec.stored.fields)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def read(self, narrow: RowFilter = lambda rows: rows) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame.
+    def read(self, around: DataFrame | None = None, *, audit: bool = False) -> DataFrame:
+        """The rows by a plain scan, with their `audit` columns if asked.
 
-        `narrow` drops unwanted rows straight after the scan. It may look only at columns that an
-        update never changes.
+        With `around`, the scan may skip the partitions to which none of those rows belongs.
         """
-        return self.read_with_actions(narrow).drop("merge_action")
-
-    def read_with_actions(self, narrow: RowFilter = lambda rows: rows) -> DataFrame:
-        """`read`, with the `merge_action` of each row's last upsert since the snapshot, or NONE."""
-        live = self._live()
-        base, changes = self._scan(live, _SNAPSHOT, _APPEND), self._paths(live, _CHANGE)
-        rows = narrow(base).selectExpr("*", "'NONE' AS merge_action", f"0 AS {_CHANGE}")
-        if changes:
-            reader = self.spark.read.schema(f"{self.spec.ddl}, merge_action string, {_CHANGE} int")
-            written = narrow(reader.option("basePath", self.path).parquet(*changes))
-            later = written.select(*self.spec.key, _CHANGE).alias("later")
-            same_key = " AND ".join(f"later.{name} = own.{name}" for name in self.spec.key)
-            supersedes = F.expr(f"{same_key} AND later.{_CHANGE} > own.{_CHANGE}")
-            rows = rows.unionByName(written).alias("own").join(later, supersedes, "left_anti")
-        return rows.select(*self.spec.columns, "merge_action")
-
-    def history(self) -> DataFrame:
-        """A plain scan of the snapshot and all later writes, with superseded rows left in."""
-        return self._scan(self._live(), _SNAPSHOT, _APPEND, _CHANGE)
-
-    def highest(self, id_column: str) -> int:
-        """The greatest id given out in a column, and at least 0."""
+        is_pruned = around is not None and self._folder.names() and self._partition_name()
+        rows = self._scan(self._partitions_of(around) if is_pruned else None)
+        return rows if audit else rows.select(self.spec.columns)
+
+    def highest(self, id_column: str, at_least: int = 0) -> int:
+        """The greatest id in a column. Files with none above `at_least` are skipped unread."""
         if not self.exists():
-            return 0
-        return max(self.history().agg(F.max(id_column)).first()[0] or 0, 0)
+            return at_least
+        above = self.read().where(F.col(id_column) > at_least)
+        return above.agg(F.max(id_column)).first()[0] or at_least
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, whose keys must be new, and return them as stored."""
-        return self._write(self.spec.conform(rows), _APPEND)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, whose keys must be new, without shuffling them."""
+        self.recover()
+        self._writer(rows, self._partition_name(), gather=False).mode("append").parquet(self.path)
 
-    def upsert(self, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
-        """Add rows that supersede any with the same key, and return them as stored.
+    def upsert(self, rows: DataFrame, leaving: DataFrame | None = None) -> None:
+        """Let `rows` take the place of any with the same key, and drop the rows `leaving`.
 
-        Keys must not repeat within `rows`. The `audit` columns, such as `merge_action`, are
-        stored with this write without becoming part of the table.
+        Both are read more than once, so they should be stored rows. Keys must not repeat in `rows`,
+        and a row cannot change its partition. If there are no rows, nothing is written.
         """
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key and can only be appended to")
-        if self._is_compaction_due():
-            self.compact()
-        return self._write(self.spec.conform(rows, *audit), _CHANGE)
-
-    def replace(self, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. `audit` is as for `upsert`."""
-        return self._write(self.spec.conform(rows, *audit), _SNAPSHOT)
-
-    def compact(self) -> None:
-        """Fold all writes into one snapshot, which any Parquet reader can use as it is."""
-        rows, order = self.read(), self.spec.cluster_by
-        self.replace(rows.orderBy(*order) if order else rows)
-
-    def superseded_paths(self) -> list[str]:
-        """The folders that the table no longer reads, for a retention policy to expire."""
-        live = self._live()
-        older = sorted(version for version in self._folder.finished() if version < live[0])
-        return [self._folder.path_of(version) for version in older]
-
-    def _is_compaction_due(self) -> bool:
-        live = self._live()
-
-        def size(*kinds: str) -> int:
-            return sum(self._folder.size_of(v.name) for v in live if v.kind in kinds)
-
-        if len(self._paths(live, _CHANGE)) >= MAX_CHANGE_SETS:
-            return True
-        changed = size(_CHANGE)
-        return changed > MIN_COMPACTION_BYTES and changed > size(_SNAPSHOT, _APPEND)
-
-    def _live(self) -> list[Version]:
-        """The newest snapshot and the writes after it."""
-        live = []
-        for version in self._folder.finished():
-            live.append(version)
-            if version.kind == _SNAPSHOT:
-                break
-        return live[::-1]
-
-    def _paths(self, versions: list[Version], *kinds: str) -> list[str]:
-        return [self._folder.path_of(version) for version in versions if version.kind in kinds]
-
-    def _scan(self, live: list[Version], *kinds: str) -> DataFrame:
-        parts = []
-        if self._origin is not None and not self._paths(live, _SNAPSHOT):
-            parts.append(self._origin)
-        if paths := self._paths(live, *kinds):
-            parts.append(self.spark.read.schema(self.spec.ddl).parquet(*paths))
-        return reduce(DataFrame.unionByName, parts) if parts else self.empty()
-
-    def _write(self, rows: DataFrame, kind: str) -> DataFrame:
-        path = self._folder.next_path(kind)
-        marked_writer(rows).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.recover()
+        rows = self.spec.stored.conform(rows)
+        changed = rows if leaving is None else rows.unionByName(leaving, allowMissingColumns=True)
+        if touched := self._partitions_of(changed):
+            self._merge(rows, changed.select(*self.spec.key), touched)
+
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        """Make `rows` the whole table, dealt to another number of `buckets` if one is given."""
+        self._publish(rows, self._partition_name(buckets))
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table into few and sorted files."""
+        self.replace(self.read(audit=True), buckets)
+
+    def _merge(self, rows: DataFrame, keys: DataFrame, touched: Sequence) -> None:
+        partition = self._partition_name()
+        touched = touched if partition else None
+        others = self._scan(touched).join(keys, keys.columns, "left_anti")
+        self._publish(others.unionByName(rows), partition, touched)
+
+    def _scan(self, partitions: Sequence | None) -> DataFrame:
+        if self._output.is_being_replaced():
+            raise OSError(f"{self.path} is being rewritten. If that job was stopped, run it again.")
+        if not self._folder.names():
+            return self.empty()
+        rows = self.spark.read.schema(self.spec.stored.ddl).parquet(self.path)
+        if partitions is not None and self._partition_name() in rows.columns:
+            rows = rows.where(F.col(self._partition_name()).isin(partitions))
+        return rows.select(self.spec.stored.columns)
+
+    def _partition_name(self, buckets: int | None = None) -> str | None:
+        if not self.spec.bucket_by:
+            return self.spec.period and self.spec.period.name
+        stored = (n.split("=")[0] for n in self._folder.names() if n.startswith(_BUCKET_OF))
+        new = f"{_BUCKET_OF}{buckets or self._buckets}"
+        return new if buckets else next(stored, new)
+
+    def _partition_value(self, partition: str | None) -> Column:
+        if self.spec.bucket_by:
+            buckets = int(partition.removeprefix(_BUCKET_OF))
+            return F.pmod(F.xxhash64(self.spec.bucket_by), F.lit(buckets)).cast("int")
+        return F.expr(self.spec.period.first_day) if partition else F.lit(0)
+
+    def _partitions_of(self, rows: DataFrame) -> list:
+        """The rows' partitions, of which there are at most as many as buckets or calendar days."""
+        values = rows.select(self._partition_value(self._partition_name())).distinct()
+        return [value for (value,) in values.collect()]
+
+    def _writer(self, rows: DataFrame, partition: str | None, gather: bool) -> DataFrameWriter:
+        rows, by = self.spec.stored.conform(rows), [partition] if partition else []
+        if partition:
+            rows = rows.withColumn(partition, self._partition_value(partition))
+        if gather:
+            # Unlike `repartition`, this lets Spark split a large partition over several tasks.
+            rows = rows.hint("rebalance", *by)
+        if order := [*by, *self.spec.cluster_by]:
+            rows = rows.sortWithinPartitions(order)
+        return rows.write.partitionBy(by)
+
+    def _publish(
+        self, rows: DataFrame, partition: str | None, touched: Sequence | None = None
+    ) -> None:
+        def write(path: str) -> None:
+            self._writer(rows, partition, gather=True).parquet(path)
+            written = {name.partition("=")[2] for name in Folder(self.spark, path).names()}
+            for emptied in set(map(str, touched or ())) - written:
+                self.empty().write.parquet(f"{path}/{partition}={emptied}")
+            if partition and touched is None and not any(written):
+                self._write_layout(path, partition)
+
+        self._output.replace(write, only_partitions=touched is not None)
+
+    def _write_layout(self, path: str, partition: str | None) -> None:
+        """Add a file without rows, which shows the columns to readers that infer them."""
+        first = 0 if self.spec.bucket_by else "1970-01-01"
+        self.empty().write.parquet(f"{path}/{partition}={first}" if partition else path, "append")

@@ -1,7 +1,6 @@
 """A warehouse: one folder per layer, one folder per table."""
 
-from collections.abc import Mapping
-from typing import Self
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,36 +8,42 @@ from macrolake.sources.exports import CsvExport
 from macrolake.sources.readers import read_table
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.specs import CORE_TABLES, TableSpec
-from macrolake.sources.table import Table
+from macrolake.sources.table import DEFAULT_BUCKETS, Table
 
 
 class Warehouse:
-    """Finds the tables under `location`. It holds no state: all that jobs share is in the files."""
+    """Finds the tables under `location`. It holds no state: all that jobs share is in the files.
 
-    def __init__(
-        self, spark: SparkSession, location: str, origins: Mapping[str, DataFrame] | None = None
-    ):
+    Tables that it creates are dealt to `buckets` partitions; stored ones keep their number.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self._origins = origins or {}
+        self._buckets = buckets
 
-    @classmethod
-    def sandbox(cls, spark: SparkSession, data_dir: str = "", *copied: TableSpec) -> Self:
+    @staticmethod
+    def sandbox(spark: SparkSession, data_dir: str = "", *copied: TableSpec) -> "Warehouse":
         """A throwaway warehouse that starts with copies of the named tables of `data_dir`.
 
-        No data moves, and jobs that write to the sandbox leave `data_dir` as it is.
+        A table is copied only when its rows first change, and `data_dir` stays as it is.
         """
-        origins = {spec.name: read_table(spark, data_dir, spec) for spec in copied}
-        return cls(spark, Scratch(spark).path, origins)
+        return _Sandbox(spark, data_dir, copied)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.location, spec, self._origins.get(spec.name))
+        return Table(self.spark, self.location, spec, self._buckets)
+
+    def writable(self, spec: TableSpec) -> Table:
+        """The table for the job that writes it, with any stopped write of it completed."""
+        table = self.table(spec)
+        table.recover()
+        return table
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
     def export(self, name: str) -> CsvExport:
-        return CsvExport(self.spark, f"{self.location}/exports/{name}")
+        return CsvExport(self.spark, self.location, name)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream records its progress: beside the tables that must agree with it."""
@@ -48,3 +53,41 @@ class Warehouse:
         """Make the core tables, as they are now, available to `spark.sql` under their names."""
         for spec in CORE_TABLES:
             self.read(spec).createOrReplaceTempView(spec.name)
+
+
+class _Sandbox(Warehouse):
+    def __init__(self, spark: SparkSession, data_dir: str, copied: Sequence[TableSpec]):
+        super().__init__(spark, Scratch(spark).path)
+        self._copies = {spec: _LazyCopy(spark, self.location, spec, data_dir) for spec in copied}
+
+    def table(self, spec: TableSpec) -> Table:
+        return self._copies.get(spec) or super().table(spec)
+
+
+class _LazyCopy(Table):
+    """Reads its original, beside any appended rows, until it is rewritten for the first time."""
+
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, data_dir: str):
+        super().__init__(spark, location, spec)
+        self._original: str | None = data_dir
+
+    def exists(self) -> bool:
+        return True
+
+    def read(self, around: DataFrame | None = None, *, audit: bool = False) -> DataFrame:
+        if self._original is None:
+            return super().read(around, audit=audit)
+        rows = read_table(self.spark, self._original, self.spec, around)
+        rows = self.spec.stored.conform(rows) if audit else rows
+        return rows.unionByName(super().read(around, audit=audit)) if super().exists() else rows
+
+    def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
+        super().replace(rows, buckets)
+        self._original = None
+
+    def _merge(self, rows: DataFrame, keys: DataFrame, touched: Sequence) -> None:
+        if self._original is None:
+            super()._merge(rows, keys, touched)
+        else:
+            others = self.read(audit=True).join(keys, keys.columns, "left_anti")
+            self.replace(others.unionByName(rows))

@@ -2,52 +2,43 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macrolake.operators.responses import bronze_rows, response_outcomes
-from macrolake.plans.ingest import quarantine_failures
+from macrolake.operators.responses import RESPONSE_KEY, as_payloads, failed_responses
+from macrolake.operators.skew import broadcast_if_small
+from macrolake.plans.ingest import append_payloads, examine_responses
 from macrolake.plans.parallel import together
-from macrolake.sources.readers import spread_scan
 from macrolake.sources.scratch import Scratch
-from macrolake.sources.specs import FAILED_RESPONSES, PAYLOADS
+from macrolake.sources.specs import FAILED_RESPONSES, PAYLOADS, TableSpec
 from macrolake.sources.warehouse import Warehouse
 from macrolake.streaming.runner import start_stream
 
 
 def stream_bronze(
-    warehouse: Warehouse, responses: DataFrame, *, raw_id_shift: int = 0, every: str | None = None
+    warehouse: Warehouse, responses: DataFrame, *, every: str | None = None
 ) -> StreamingQuery:
     """Store each landed response exactly once: in bronze if it is good, else in the quarantine.
 
-    The two tables are themselves the record of what has been seen, so the stream needs no state.
-    `raw_id` is `response_id` plus `raw_id_shift`. If bronze holds payloads from elsewhere, choose
-    the shift so that the stream's ids lie above theirs, and never change it.
+    Both tables keep each response's own id and run, so they are the record of what has been seen,
+    by this stream or by a batch ingest, and the stream needs no state.
     """
-    ingest = partial(_ingest_batch, warehouse, raw_id_shift)
-    return start_stream(warehouse, "bronze", responses, ingest, every)
+    return start_stream(warehouse, "bronze", responses, partial(_ingest_batch, warehouse), every)
 
 
-def _ingest_batch(warehouse: Warehouse, raw_id_shift: int, batch: DataFrame) -> None:
-    bronze, ids = warehouse.table(PAYLOADS), Observation()
+def _ingest_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    def unseen(rows: DataFrame, spec: TableSpec) -> DataFrame:
+        # A response that is delivered again has the same fetch time, so only its day is read.
+        stored = warehouse.writable(spec).read(around=rows, audit=True).select(RESPONSE_KEY)
+        seen = broadcast_if_small(stored, F.octet_length("run_id") + 32)
+        return rows.join(seen, RESPONSE_KEY, "left_anti")
+
     with Scratch(warehouse.spark) as scratch:
-        extent = F.min("response_id").alias("first"), F.max("response_id").alias("last")
-        outcomes = scratch.keep(response_outcomes(spread_scan(batch)).observe(ids, *extent))
-        first, last = ids.get["first"], ids.get["last"]
-        if first is None:
-            return
-
-        def unseen(stored: DataFrame, id_column: str, shift: int = 0) -> DataFrame:
-            # Ids rise with arrival, so this range lets the scan skip all but recent files.
-            seen = stored.where(F.col(id_column).between(first + shift, last + shift))
-            seen = seen.select((F.col(id_column) - shift).alias("response_id"))
-            return outcomes.join(seen, "response_id", "left_anti")
-
-        to_store = unseen(bronze.read(), "raw_id", raw_id_shift)
-        to_quarantine = unseen(warehouse.read(FAILED_RESPONSES), "response_id")
+        outcomes = examine_responses(batch, scratch)
+        quarantine = warehouse.table(FAILED_RESPONSES)
         together(
             warehouse.spark,
-            lambda: bronze.append(bronze_rows(batch, to_store, raw_id_shift)),
-            lambda: quarantine_failures(warehouse, to_quarantine),
+            lambda: append_payloads(warehouse, unseen(as_payloads(outcomes), PAYLOADS)),
+            lambda: quarantine.append(unseen(failed_responses(outcomes), FAILED_RESPONSES)),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from macrolake.sources.specs import NULL, Field, TableSpec
+from macrolake.sources.specs import NULL, Field, Period, TableSpec
 from macrolake.sources.warehouse import Warehouse
 from macrolake.streaming.runner import maintain_table
 
@@ -25,6 +25,7 @@ FETCH_HEALTH = TableSpec(
         Field("failure_rate", "double"),
     ),
     key=("hour_start",),
+    period=Period("fetch_month", "trunc(hour_start, 'month')"),
 )
 
 RUN_ACTIVITY = TableSpec(
@@ -39,6 +40,7 @@ RUN_ACTIVITY = TableSpec(
         Field("series_failed", "bigint"),
     ),
     key=("job_name", "run_id"),
+    bucket_by="run_id",
 )
 
 

@@ -23,6 +23,7 @@ MONTHLY_MEANS = TableSpec(
         Field("month_avg", VALUE_TYPE, NULL),
     ),
     key=("series_id", "month_key"),
+    bucket_by="series_id",
 )
 
 _DAYS = range(1, 32)

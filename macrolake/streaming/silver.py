@@ -34,7 +34,7 @@ def stream_silver(
             together(
                 warehouse.spark,
                 lambda: batch.write_observations(now),
-                lambda: upsert_series(warehouse, batch.parsed, catalog, now),
+                lambda: upsert_series(warehouse, batch.parsed, catalog, now, scratch),
                 lambda: warehouse.table(REJECTED_PAYLOADS).upsert(rejected_payloads(batch.parsed)),
             )
 

@@ -28,14 +28,19 @@ def test_from_landed_json_to_extract_and_queries(spark, tmp_path, capsys):
         return capsys.readouterr().out.strip()
 
     assert "silver_observations" in run("bootstrap")
-    folder = run("refresh", str(landing), "--format", "json", "--now", "2024-04-02T07:00:00")
-    (extract,) = Path(folder).glob("*.csv")
+    printed = run("refresh", str(landing), "--format", "json", "--now", "2024-04-02T07:00:00")
+    assert "unreconciled_cells" in printed and "false" not in printed
+    (extract,) = Path(printed.splitlines()[-1]).glob("*.csv")
     assert extract.read_text().splitlines()[-1] == (
         "1,20240331,2024-03-31,2024,1,3,March,,,,,,,,6.0000,,1.0000,2024-04-02 07:00:00"
     )
     assert "rising" in run("query", "stress_trend")
     assert "observation_key: 0 of 3" in run("check")
-    assert "change=" in run("compact")
+    assert "|9 " in run("query", "latest_observation", "--series", "UNRATE", "--now", "2024-03-10")
+    assert "match" in run("query", "month_close_check", "--month", "2024-02", "--series", "UNRATE")
+    with pytest.raises(SystemExit, match="no --series"):
+        run("query", "kpi_cards", "--series", "UNRATE")
+    run("compact", "--buckets", "2")
     assert "Unemployment Rate" in run("sql", "SELECT series_name FROM silver_series")
     run("stream", "fetch-health", str(landing), "--format", "json")
     assert (Path(warehouse) / "ops" / "fetch_health").exists()
@@ -51,6 +56,8 @@ def test_the_stages_can_be_run_one_by_one(spark, warehouse, tmp_path, capsys):
         ["ingest", landing],
         ["load", "--run-id", "ONLY", "--batch-size", "50", "--job-name", "repair"],
         ["rebuild"],
+        ["repair"],
+        ["archive", str(tmp_path / "archive")],
         ["seed-calendar"],
         ["refresh-calendar", "--today", "2030-01-01", "--lookback", "1", "--lookahead", "1"],
         ["build", "--now", "2024-02-01"],
@@ -84,3 +91,25 @@ def test_saved_bodies_land_whole_under_their_file_names(spark, tmp_path, capsys)
         (series_id, text, datetime(1970, 1, 2)) for series_id, text in bodies.items()
     ]
     assert landed.select("response_id").distinct().count() == 2
+
+
+def test_landed_runs_are_streamed_once_beside_ingested_ones(spark, warehouse, tmp_path, capsys):
+    def run(command, *arguments):
+        assert main([command, warehouse.location, *arguments], spark) == 0
+        return capsys.readouterr().out.strip()
+
+    def land(value):
+        (tmp_path / "UNRATE.json").write_text(body(("2024-01-01", value)))
+        return run("land", str(tmp_path))
+
+    response = {"series_id": "UNRATE", "http_status_code": 200, "response_json": body()}
+    run("bootstrap")
+    run("ingest", write_file(tmp_path / "other.parquet", specs.FETCH_RESPONSES, [response] * 3))
+    run("ingest", land("1"))
+    for value in "23":
+        land(value)
+        run("stream", "bronze", f"{warehouse.location}/landing")
+    run("load")
+    stored = tuples(warehouse.read(specs.PAYLOADS), "raw_id", "response_json")
+    assert [text for _, text in stored[3:]] == [body(("2024-01-01", value)) for value in "123"]
+    assert tuples(warehouse.read(specs.OBSERVATIONS), "observation_value") == [(3,)]

@@ -1,28 +1,44 @@
 """The properties of the plans that matter on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from macrolake.analytics.seasonality import seasonal_adjustment
 from macrolake.definitions import sql_definition
-from macrolake.operators import observations, skew
+from macrolake.operators import observations, responses, skew, staging
 from macrolake.registry import available_queries
 from macrolake.reports.queries import SPOT_CHECK_SLICES
 from macrolake.reports.series import slice_members
-from macrolake.sources.readers import read_tables
+from macrolake.sources.readers import read_table, read_tables
 from macrolake.sources.scratch import Scratch
-from macrolake.sources.specs import CATALOG, OBSERVATIONS
-from tests.support import assert_same_rows, run_sql, settings, tuples
+from macrolake.sources.specs import CATALOG, FETCH_RESPONSES, OBSERVATIONS, PAYLOADS
+from tests.support import assert_same_rows, frame, plan_of, run_sql, settings, tuples
 
 QUERIES = available_queries()
 READ_ONLY_QUERIES = [
     name for name, query in QUERIES.items() if not re.search("plans|streaming", query.__module__)
 ]
 
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+# Spark's own defaults, with the sizes scaled down to those of the tests.
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
+
+def shuffles_of(column: str, rows) -> list[str]:
+    """How each shuffle that carries the column partitions its rows."""
+    details = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    return re.findall(rf"\) Exchange\nInput .*\b{column}#.*\nArguments: (\w+\(?\w*)", details)
 
 
 @pytest.fixture
@@ -76,13 +92,7 @@ def test_date_ranges_reach_the_scan(spark, data_dirs):
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(0, 90_000, 1, 8).select("id", F.expr("IF(id % 3 = 0, 0, id % 999) AS key"))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, small_cluster):
+    with settings(spark, SMALL_CLUSTER):
         joined = skew.join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
@@ -116,3 +126,54 @@ def test_a_series_list_is_pushed_down_or_broadcast_only_while_it_is_small(spark,
         assert few.count() == 10 and "Join" not in plan_of(few)
         assert more.count() == 200 and "BroadcastHashJoin" in plan_of(more)
         assert many is rows
+
+
+def test_a_rebuild_spreads_a_hot_series_over_all_tasks(spark):
+    payloads = spark.range(0, 3000, 1, 8).selectExpr(
+        "id AS raw_id",
+        "string(id div 10) AS run_id",
+        "string(IF(id % 3 = 0, 0, id)) AS series_id",
+        """format_string('{"observations": [{"date": "%s"}]}', string(date_from_unix_date(int(id))))
+            AS response_json""",
+    )
+    with settings(spark, SMALL_CLUSTER), Scratch(spark) as scratch:
+        parsed = scratch.keep(staging.parse_payloads(PAYLOADS.conform(payloads)))
+        rebuilt = staging.rebuilt_observations(parsed, frame(spark, CATALOG, [{"series_id": "0"}]))
+        assert shuffles_of("dates", rebuilt) == ["hashpartitioning(coalesce"]
+        current = staging.current_observations(parsed).select("*", F.spark_partition_id())
+        assert len({row[-1] for row in current.collect() if row.series_id == "0"}) > 8
+
+
+def test_seasonal_adjustment_splits_a_hot_series(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr(
+        "id AS obs_id",
+        "string(IF(id % 3 = 0, 0, id % 500)) AS series_id",
+        "date_from_unix_date(int(id % 40)) AS observation_date",
+        "decimal(id) AS observation_value",
+        "false AS is_missing",
+    )
+    catalog = [{"series_id": str(number), "seasonal_adjustment": "NSA"} for number in range(500)]
+    with settings(spark, SMALL_CLUSTER):
+        adjusted = seasonal_adjustment(rows, frame(spark, CATALOG, catalog))
+        assert adjusted.toArrow().num_rows == 60_000
+        assert "skew=true" in plan_of(adjusted)
+
+
+@pytest.mark.usefixtures("plan")
+def test_elements_move_once_and_only_repeated_bodies_at_all(spark, data_dirs, monkeypatch):
+    staged = QUERIES["staged_observations"](spark, data_dirs["awkward"])
+    assert shuffles_of("dates", staged) == ["hashpartitioning(source_raw_id"]
+    monkeypatch.setattr(responses, "spread_scan", lambda scan: scan)
+    with Scratch(spark) as scratch:
+        landed = read_table(spark, data_dirs["awkward"], FETCH_RESPONSES)
+        distinct = responses.distinct_responses(landed, scratch)
+        assert len(shuffles_of("response_json", distinct)) == 1
+        assert re.search(r"(?s)LeftAnti.*Exchange hashpartitioning.*LeftSemi", plan_of(distinct))
+
+
+@pytest.mark.usefixtures("plan")
+@pytest.mark.parametrize("name", ["month_mean_vs_last", "monthly_grain_check", "reconcile_measures"])
+def test_a_chosen_month_and_series_reach_the_scans(spark, data_dirs, name):
+    chosen = QUERIES[name](spark, data_dirs["awkward"], ["a", "b"], date(2024, 12, 31))
+    assert "LessThan(observation_date,2025-01-01)" in plan_of(chosen)
+    assert "In(series_id, [a,b])" in plan_of(chosen)

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 
 from macrolake.clock import utc_now
 from macrolake.plans import bootstrap
-from macrolake.sources import table as table_module
+from macrolake.sources.folders import Folder
 from macrolake.sources.readers import read_table
 from macrolake.sources.scratch import Scratch, shared_folder
 from macrolake.sources.specs import CORE_TABLES, NULL, OBSERVATIONS, TRACKER, Field, TableSpec
 from macrolake.sources.warehouse import Warehouse
-from tests.support import tuples, write_file
+from tests.support import plan_of, tuples
 
 NOTES = TableSpec(
-    "ops", "notes", (Field("id", "bigint"), Field("note", "string", NULL)), key=("id",)
+    "ops",
+    "notes",
+    (Field("id", "bigint"), Field("note", "string", NULL)),
+    key=("id",),
+    bucket_by="id",
 )
 
 
@@ -31,11 +35,11 @@ def test_the_latest_write_of_a_key_wins_even_if_null(spark, warehouse):
     table = warehouse.table(NOTES)
     table.append(notes(spark, (1, "a"), (2, "b")))
     table.upsert(notes(spark, (2, "c"), (3, "d")))
-    earlier = table.read()
     table.upsert(notes(spark, (2, None)))
     table.append(notes(spark, (4, "e")))
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "d"), (4, "e")]
-    assert tuples(earlier) == [(1, "a"), (2, "c"), (3, "d")]
+    assert tuples(spark.read.parquet(table.path), "id", "note") == tuples(table.read())
+    assert "Join" not in plan_of(table.read())
     assert table.highest("id") == 4
 
 
@@ -44,29 +48,46 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     table.replace(notes(spark, (1, "a")))
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).withColumn("note", F.assert_true(F.col("id") < 8)))
-    write_file(Path(table.path) / "change=7" / "part-0.parquet", NOTES, [{"id": 1, "note": "half"}])
     table.upsert(notes(spark, (2, "b")))
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_piled_up_changes_are_folded_into_a_snapshot(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_CHANGE_SETS", 2)
+@pytest.mark.parametrize("moves", range(6))
+def test_a_stopped_upsert_counts_wholly_or_not_at_all(spark, warehouse, monkeypatch, moves):
+    table, move, allowed = warehouse.table(NOTES), Folder.move, iter(range(moves))
+    table.replace(notes(spark, (1, "old"), (2, "old")))
+
+    def move_or_stop(*arguments):
+        next(allowed)
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", move_or_stop)
+        table.upsert(notes(spark, (1, "new"), (2, "new")))
+    if moves:
+        with pytest.raises(OSError, match="being rewritten"):
+            read_table(spark, warehouse.location, NOTES)
+    assert tuples(warehouse.writable(NOTES).read(), "note") == [("new" if moves else "old",)] * 2
+
+
+def test_replaced_rows_are_kept_aside(spark, warehouse):
     table = warehouse.table(NOTES)
-    for number in range(3):
-        table.upsert(notes(spark, (0, str(number)), (number + 1, "new")))
-    assert tuples(table.read()) == [(0, "2"), (1, "new"), (2, "new"), (3, "new")]
-    assert [Path(path).name for path in table.superseded_paths()] == ["change=1", "change=2"]
+    table.replace(notes(spark, (1, "first"), (2, "leaves")))
+    table.upsert(notes(spark, (1, "second")), leaving=notes(spark, (2, None)))
+    assert tuples(table.read()) == [(1, "second")]
+    kept = spark.read.parquet(f"{warehouse.location}/replaced", recursiveFileLookup=True)
+    assert tuples(kept) == [(1, "first"), (2, "leaves")]
 
 
-def test_changes_that_outweigh_the_snapshot_are_folded_in(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(table_module, "MIN_COMPACTION_BYTES", 0)
+def test_a_table_keeps_its_buckets_until_it_is_dealt_anew(spark, warehouse):
+    Warehouse(spark, warehouse.location, buckets=3).table(NOTES).create()
     table = warehouse.table(NOTES)
-    table.replace(spark.range(0, 5_000, 1, 1))
-    table.upsert(notes(spark, (1, "small")))
-    table.upsert(spark.range(0, 6_000, 1, 1))
-    assert not table.superseded_paths()
-    table.upsert(notes(spark, (1, "last")))
-    assert len(table.superseded_paths()) == 3 and table.read().count() == 6_000
+    table.upsert(spark.range(50))
+    assert spark.read.parquet(table.path).columns[-1] == "bucket_of_3"
+    bootstrap.compact_tables(warehouse, NOTES, buckets=5)
+    table.upsert(notes(spark, (7, "changed")))
+    assert len(list(Path(table.path).glob("bucket_of_5=*/*.parquet"))) == 5
+    assert table.read().count() == 50
 
 
 def test_a_sandbox_never_writes_to_what_it_copies(spark, warehouse):
@@ -81,7 +102,8 @@ def test_a_sandbox_never_writes_to_what_it_copies(spark, warehouse):
 
 def test_omitted_columns_get_their_defaults(spark, warehouse):
     given = spark.sql("SELECT 1 silver_load_tracker_id, 'r' run_id, 'j' job_name, 'STARTED' status")
-    row = warehouse.table(TRACKER).append(given).first()
+    warehouse.table(TRACKER).append(given)
+    row = warehouse.read(TRACKER).first()
     assert (row.source_layer, row.target_layer, row.batch_size) == ("bronze", "silver", 1000)
     assert row.finished_utc_dt is None
     assert abs(row.created_utc_dt - utc_now()) < timedelta(minutes=5)
@@ -92,8 +114,8 @@ def test_omitted_columns_get_their_defaults(spark, warehouse):
 def test_creation_makes_only_absent_tables(spark, warehouse):
     assert bootstrap.create_tables(warehouse) == [spec.name for spec in CORE_TABLES]
     assert bootstrap.create_tables(warehouse) == []
-    stored = spark.read.parquet(f"{warehouse.table(OBSERVATIONS).path}/snapshot=1")
-    assert stored.dtypes == [(field.name, field.data_type) for field in OBSERVATIONS.fields]
+    stored = spark.read.parquet(warehouse.table(OBSERVATIONS).path)
+    assert stored.dtypes[:-1] == [(field.name, field.data_type) for field in OBSERVATIONS.fields]
 
 
 def test_migration_adds_a_nullable_column_once(spark, warehouse):
@@ -113,7 +135,7 @@ def test_an_export_is_sorted_plain_csv_and_replaces_the_last(spark, warehouse):
     export.publish(notes(spark, (99, "old")), "id")
     export.publish(notes(spark, *reversed(list(enumerate(texts)))), "id")
     written = []
-    for part in sorted(Path(export.current_path()).glob("part-*.csv")):
+    for part in sorted(Path(warehouse.location, "exports", "notes").rglob("*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             written += [row["note"] for row in csv.DictReader(file)]
     assert written == texts

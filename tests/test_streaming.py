@@ -35,19 +35,20 @@ def deliver_and_crash(deliver, monkeypatch):
     """Like `deliver`, but the batch dies right after it has written to the given table."""
 
     def land(fatal_table, *delivery):
-        write = Table._write
+        def then_die(write):
+            def write_and_die(table, *arguments):
+                write(table, *arguments)
+                if table.spec == fatal_table:
+                    raise RuntimeError("stopped")
 
-        def write_and_die(table, *arguments):
-            written = write(table, *arguments)
-            if table.spec == fatal_table:
-                raise RuntimeError("stopped")
-            return written
+            return write_and_die
 
         with (
             monkeypatch.context() as patch,
             pytest.raises(StreamingQueryException, match="stopped"),
         ):
-            patch.setattr(Table, "_write", write_and_die)
+            patch.setattr(Table, "append", then_die(Table.append))
+            patch.setattr(Table, "upsert", then_die(Table.upsert))
             deliver(*delivery)
 
     return land
@@ -63,13 +64,14 @@ def payload(raw_id, *points):
 
 
 def test_bronze_stores_each_response_once(warehouse, deliver, deliver_and_crash):
-    start = partial(stream_bronze, warehouse, raw_id_shift=100)
+    start = partial(stream_bronze, warehouse)
     good = {"response_id": 5, "http_status_code": 200, "response_json": "{}"}
     late = good | {"response_id": 1}
     failed = {"response_id": 7, "http_status_code": 429}
     deliver_and_crash(specs.PAYLOADS, start, specs.FETCH_RESPONSES, good, good, failed)
     deliver(start, specs.FETCH_RESPONSES, failed, good, late)
-    assert tuples(warehouse.read(specs.PAYLOADS), "raw_id") == [(101,), (105,)]
+    stored = warehouse.table(specs.PAYLOADS).read(audit=True)
+    assert tuples(stored, "raw_id", "response_id") == [(5, 5), (6, 1)]
     assert tuples(warehouse.read(specs.FAILED_RESPONSES), "response_id") == [(7,)]
 
 
