@@ -56,7 +56,7 @@ def test_more_languages_than_a_byte_has_bits_and_odd_texts(spark, filters):
 
 
 def test_the_correction_undoes_the_false_positives_of_a_small_filter(training, filters):
-    small = language_id.train_filters(training, language_id.FilterSettings(slot_bits=11))
+    small = language_id.train_filters(training, language_id.FilterSettings(slot_bits=12))
     # No word repeats, since a repeated n-gram also repeats its luck with the filter.
     texts = [prose("foreign", 3000), f"{prose('l3', 80)} {prose('foreign', 240)}"]
     assert small.false_positive_rates.min() > 0.2 > 1000 * filters.false_positive_rates.max()
