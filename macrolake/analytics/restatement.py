@@ -1,7 +1,6 @@
 """How new observations restate the stress index: through a month's own data, or its baseline."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from macrolake.measures import STRESS_SIGNS
 from macrolake.operators.scoring import composite_index, with_stress_index, with_z_scores

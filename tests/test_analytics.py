@@ -216,7 +216,8 @@ def test_nowcast_learns_each_economys_level_however_few_there_are(spark, economi
         for k, u in [(20241031, 1), (20241130, 2), (20250131, 4)]
     ]
     estimates = nowcast.delinquency_nowcast(frame(spark, FACT, rows))
-    assert tuples(estimates, "economy_id", "predicted_rate") == [(e, 4 + e) for e in range(economies)]
+    expected = [(economy, 4 + economy) for economy in range(economies)]
+    assert tuples(estimates, "economy_id", "predicted_rate") == expected
 
 
 def assert_sound_regimes(result):

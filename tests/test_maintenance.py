@@ -109,7 +109,8 @@ def test_a_strict_refresh_stops_at_a_failed_check_and_keeps_the_extract(
 
     report, published = refresh_with_sign_off(warehouse, None, catalog)
     assert published and "stress_index" in extract_columns()
-    assert tuples(report.where("passed IS NOT TRUE")) == [("unflagged_nulls", "silver", 1, 1, False)]
+    failed = report.where("passed IS NOT TRUE")
+    assert tuples(failed) == [("unflagged_nulls", "silver", 1, 1, False)]
     assert warehouse.read(specs.SIGN_OFFS).count() == 26
 
 

@@ -172,7 +172,9 @@ def test_elements_move_once_and_only_repeated_bodies_at_all(spark, data_dirs, mo
 
 
 @pytest.mark.usefixtures("plan")
-@pytest.mark.parametrize("name", ["month_mean_vs_last", "monthly_grain_check", "reconcile_measures"])
+@pytest.mark.parametrize(
+    "name", ["month_mean_vs_last", "monthly_grain_check", "reconcile_measures"]
+)
 def test_a_chosen_month_and_series_reach_the_scans(spark, data_dirs, name):
     chosen = QUERIES[name](spark, data_dirs["awkward"], ["a", "b"], date(2024, 12, 31))
     assert "LessThan(observation_date,2025-01-01)" in plan_of(chosen)
