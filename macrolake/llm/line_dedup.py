@@ -18,7 +18,7 @@ from macrolake.llm.batches import Batches, binary_rows, byte_matrix, map_batches
 from macrolake.llm.corpus import annotate, bind, once, texts_of
 from macrolake.llm.edit_distance import within_edits
 from macrolake.llm.hashing import fold, hash_words, mix
-from macrolake.llm.linking import Comparison, linked_groups
+from macrolake.llm.linking import Comparison, linked_groups, narrow_buckets
 from macrolake.llm.workspace import Workspace, retain
 
 _FINGERPRINTS_PER_BLOCK = 1024
@@ -60,8 +60,8 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSetting
     blank then always stay. A null text stays null and has no lines, and a text that loses all its
     lines becomes empty. Repeated rows each get their document's result.
 
-    Equal lines are collapsed by a 64-bit hash. Fingerprints of their word sets gather candidate
-    groups, within which any two lines with near fingerprints are checked by edit distance.
+    Equal lines are collapsed by a 64-bit hash. The fingerprints of their word sets meet in a bucket
+    for each block, and only lines that have a near one there are fetched to check edit distance.
     """
     return annotate(
         docs,
@@ -116,7 +116,7 @@ def _find_duplicates(texts: DataFrame, settings: LineSettings) -> DataFrame:
                 F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")
             )
         )
-        candidates = _candidate_groups(distinct, settings, work).join(distinct, "node")
+        candidates = _candidates(distinct, settings, work).join(distinct, "node")
         groups = _confirm(candidates, texts, settings, work)
         return retain(_later_occurrences(lines, distinct, groups, work))
 
@@ -139,7 +139,8 @@ def _fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
     return map_batches(texts, fingerprint, "doc_id long, line int, node long, fingerprint binary")
 
 
-def _candidate_groups(distinct: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
+def _candidates(distinct: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
+    """Each line that shares a block with a near fingerprint, and the `buckets` where they meet."""
     width = F.lit(settings.block_bytes)
     block_starts = F.sequence(F.lit(1), F.lit(settings.fingerprint_bytes), width)
     members = distinct.select("node", "fingerprint", F.explode(block_starts).alias("start")).select(
@@ -148,28 +149,30 @@ def _candidate_groups(distinct: DataFrame, settings: LineSettings, work: Workspa
         F.col("fingerprint").alias("payload"),
     )
     matcher = partial(_match_fingerprints, settings)
-    return linked_groups(members, matcher, F.lit(1 / _FINGERPRINTS_PER_BLOCK), work)
+    narrowed = narrow_buckets(members, matcher, F.lit(1 / _FINGERPRINTS_PER_BLOCK), work)
+    return narrowed.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
 
 
 def _confirm(
     candidates: DataFrame, texts: DataFrame, settings: LineSettings, work: Workspace
 ) -> DataFrame:
-    """Fetch the candidates' text, and split their groups into those that edit distance confirms."""
+    """Fetch the candidates' text, and group them by the links that edit distance confirms."""
     wanted = candidates.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("component", "node", "fingerprint", "first.line")).alias("wanted")
+        F.collect_list(F.struct("buckets", "node", "fingerprint", "first.line")).alias("wanted")
     )
 
     def member(line: Column) -> Column:
         text = F.coalesce(F.get("lines", line["line"]), F.lit(""))
         payload = F.struct(line["fingerprint"].alias("fingerprint"), text.alias("text"))
         return F.struct(
-            line["component"].alias("bucket"), line["node"].alias("node"), payload.alias("payload")
+            line["buckets"].alias("buckets"), line["node"].alias("node"), payload.alias("payload")
         )
 
     members = (
         texts.join(wanted, "doc_id")
         .select("wanted", once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("wanted", member)))
+        .select(F.explode("buckets").alias("bucket"), "node", "payload")
     )
     share = F.greatest(
         F.lit(1 / _LINES_PER_BLOCK), F.octet_length("payload.text") / _LINE_BYTES_PER_BLOCK

@@ -4,7 +4,7 @@ Near-duplicate detection needs to know only what is connected, so a bucket of n
 n - 1 edges, not n² pairs. No bucket is capped, and no task holds a large one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrolake.llm.batches import Batches, map_batches, run_starts, whole_groups
+from macrolake.llm.hashing import mix
 from macrolake.llm.workspace import Workspace, broadcast_if_small
+from macrolake.operators.skew import join_summary
 
 # Tells for two arrays of row numbers which of the pairs are similar.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -41,25 +43,50 @@ def star_edges(
     hub, which settles a mass of copies in linear time. The others then meet all members, one pair
     of blocks per tile.
     """
-    crowded = work.keep(
-        members.groupBy("bucket")
-        .agg(F.sum(block_share).alias("blocks"))
-        .where("blocks > 2")
-        .select("bucket")
-    )
-    whole_tile = [F.col("bucket").alias("tile"), "node", F.lit(False).alias("tied"), "payload"]
-    if crowded.isEmpty():
-        return _link_tiles(members.select(*whole_tile), matcher)
-
-    crowded = broadcast_if_small(crowded, F.lit(16))
-    crowd = work.keep(members.join(crowded, "bucket", "left_semi"))
+    tiles, crowd = _split_crowded(members, block_share, work)
+    if crowd is None:
+        return _link_tiles(tiles, matcher)
     crowd = work.keep(_tie_to_hubs(crowd, matcher, work))
-    ordinary = members.join(crowded, "bucket", "left_anti").select(*whole_tile)
     spokes = crowd.where("tied").select("node", F.col("hub").alias("parent"))
-    tiles = ordinary.unionByName(_block_tiles(crowd, block_share, work))
+    tiles = tiles.unionByName(_block_tiles(crowd, block_share, work))
     return _link_tiles(tiles, matcher).unionByName(spokes)
 
 
+def narrow_buckets(
+    members: DataFrame, matcher: Matcher, block_share: Column, work: Workspace
+) -> DataFrame:
+    """Prepare a costly comparison with a cheap one: new `bucket` and `node` rows, far fewer.
+
+    Every pair that `matcher` accepts within a bucket still shares one. An ordinary bucket is cut
+    into its stars, each named after its members, so that stars which several buckets find become
+    one. A crowded bucket stays as it is.
+    """
+
+    def name_stars(batches: Batches):
+        for nodes, roots in _stars(batches, matcher):
+            names = np.zeros(len(nodes), np.uint64)
+            np.add.at(names, roots, mix(nodes.view(np.uint64)))
+            has_company = np.bincount(roots)[roots] > 1
+            yield names[roots[has_company]].view(np.int64), nodes[has_company]
+
+    tiles, crowd = _split_crowded(members, block_share, work)
+    stars = map_batches(_dealt(tiles), name_stars, "bucket long, node long")
+    return stars if crowd is None else stars.unionByName(crowd.select("bucket", "node"))
+
+
+def _split_crowded(
+    members: DataFrame, block_share: Column, work: Workspace
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ordinary buckets as tiles, and the members of any that exceed two blocks."""
+    sizes = members.groupBy("bucket").agg(F.sum(block_share).alias("blocks"))
+    crowded, crowd = work.keep(sizes.where("blocks > 2").select("bucket")), None
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(crowded, F.lit(16))
+        crowd = work.keep(members.join(crowded, "bucket", "left_semi"))
+        members = members.join(crowded, "bucket", "left_anti")
+    return members.selectExpr("bucket AS tile", "node", "false AS tied", "payload"), crowd
+
+
 def _tie_to_hubs(crowd: DataFrame, matcher: Matcher, work: Workspace) -> DataFrame:
     """Add the bucket's `hub`, its smallest node, and whether the member is `tied` to it."""
 
@@ -114,13 +141,22 @@ def _block_tiles(crowd: DataFrame, block_share: Column, work: Workspace) -> Data
 
 def _link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
     def link(batches: Batches):
-        for chunk in whole_groups(batches, "tile"):
-            nodes, tied = chunk["node"].to_numpy(), chunk["tied"].to_numpy(zero_copy_only=False)
-            parents = nodes[grow_stars(chunk["tile"].to_numpy(), tied, matcher(chunk["payload"]))]
-            yield nodes[parents != nodes], parents[parents != nodes]
+        for nodes, roots in _stars(batches, matcher):
+            linked = nodes[roots] != nodes
+            yield nodes[linked], nodes[roots[linked]]
+
+    return map_batches(_dealt(tiles), link, "node long, parent long")
+
+
+def _dealt(tiles: DataFrame) -> DataFrame:
+    return tiles.repartition("tile").sortWithinPartitions("tile", "node")
+
 
-    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "node")
-    return map_batches(dealt, link, "node long, parent long")
+def _stars(batches: Batches, matcher: Matcher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each chunk of whole tiles, its nodes and the rows of their roots."""
+    for chunk in whole_groups(batches, "tile"):
+        tiles, tied = chunk["tile"].to_numpy(), chunk["tied"].to_numpy(zero_copy_only=False)
+        yield chunk["node"].to_numpy(), grow_stars(tiles, tied, matcher(chunk["payload"]))
 
 
 def grow_stars(tiles: np.ndarray, tied: np.ndarray, similar: Comparison) -> np.ndarray:
@@ -162,9 +198,8 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     )
     forest = work.keep(_contract(downward))
     while not forest.where("moved").isEmpty():
-        above = forest.groupBy("node").agg(F.min("parent").alias("grandparent"))
-        above = work.keep(above.withColumnRenamed("node", "parent"))
-        jumped = forest.join(above, "parent", "left").select(
+        above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        jumped = join_summary(forest, above, ["parent"], "left").select(
             "node",
             F.coalesce("grandparent", "parent").alias("parent"),
             F.col("grandparent").isNotNull().alias("moved"),
