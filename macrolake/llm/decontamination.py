@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrolake.llm.corpus import annotate, bind, once, plain_words, texts_of, without
-from macrolake.llm.workspace import BROADCAST_LIMIT_BYTES, broadcast_if_small, retain
+from macrolake.llm.workspace import retain
+from macrolake.operators.skew import BROADCAST_LIMIT_BYTES, broadcast_if_small
 
 # Long texts are scanned in stretches of this many windows, so that no row of the scan is large.
 _STRETCH = 512

@@ -22,6 +22,26 @@ def hash_words(words: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
 
 
+def hash_folded_words(folded: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of a folded text, and the number of words on each line.
+
+    Unlike `hash_words` this makes no Python object for a word of up to 16 bytes, which its first
+    and last eight bytes and its length determine.
+    """
+    padded = b" %b\n%b" % (folded, bytes(8))
+    data = np.frombuffer(padded, np.uint8)
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    edges = np.flatnonzero(np.diff(data > ord(" "))) + 1
+    starts, ends = edges.reshape(-1, 2).T.copy()
+    lengths = (ends - starts).view(np.uint64)
+    surplus = 64 - 8 * np.minimum(lengths, 8)
+    heads, tails = eights[starts] << surplus, eights[np.maximum(ends - 8, starts)] << surplus
+    hashes = mix(mix(heads) + tails) + lengths
+    long = np.flatnonzero(lengths > 16)
+    hashes[long] = hash_words(padded[a:b] for a, b in zip(starts[long], ends[long]))
+    return hashes, np.diff(np.searchsorted(starts, np.flatnonzero(data == ord("\n"))), prepend=0)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the constants of SplitMix64."""
     values = values + np.uint64(0x9E3779B97F4A7C15)

@@ -7,17 +7,23 @@ Das Sarma, 2007).
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.llm.batches import Batches, binary_rows, byte_matrix, map_batches, text_slices
+from macrolake.llm.batches import (
+    Batches,
+    binary_rows,
+    byte_matrix,
+    map_batches,
+    run_starts,
+    text_slices,
+)
 from macrolake.llm.corpus import annotate, bind, once, texts_of
 from macrolake.llm.edit_distance import within_edits
-from macrolake.llm.hashing import fold, hash_words, mix
+from macrolake.llm.hashing import fold, hash_folded_words, mix
 from macrolake.llm.linking import Comparison, linked_groups, narrow_buckets
 from macrolake.llm.workspace import Workspace, retain
 
@@ -81,33 +87,41 @@ def drop_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings(
     return cleaned.where(F.col("text").rlike(r"\S"))
 
 
-def simhash(word_sets: list[set[bytes]], width: int) -> np.ndarray:
-    """A row of `width` bytes for each non-empty set: the bits that most of its words' hashes have.
+def simhash(words: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` bytes for each line: the bits that most of its distinct words' hashes have.
 
-    Eight bit counters share a 64-bit integer, so words are added up in runs of at most 255.
+    `words` are the hashes of all lines in turn, and `counts` tells how many, at least one, each
+    line has. Eight bit counters share a 64-bit integer, so words are summed in runs of up to 255.
     """
-    sizes = np.fromiter(map(len, word_sets), np.int64)
+    line_keys = np.arange(len(counts) + 1, dtype=np.uint64) << 32
+    keyed = np.sort(np.repeat(line_keys[:-1], counts) | words >> 32)
+    keyed = keyed[run_starts(keyed)]
+    hashes, sizes = keyed & np.uint64(0xFFFFFFFF), np.diff(np.searchsorted(keyed, line_keys))
+
     runs = -(-sizes // 255)
     first_run = np.cumsum(runs) - runs
-    run_starts = np.repeat(np.cumsum(sizes) - sizes - 255 * first_run, runs)
-    run_starts += 255 * np.arange(len(run_starts))
-    later_runs = np.setdiff1d(np.arange(len(run_starts)), first_run, assume_unique=True)
+    starts = np.repeat(np.cumsum(sizes) - sizes, runs) + 255 * _places(runs)
+    later_runs = np.flatnonzero(_places(runs))
     owners = np.searchsorted(first_run, later_runs) - 1
 
-    hashes = hash_words(chain.from_iterable(word_sets))
     half = (sizes // 2).astype(np.int32)[:, None]
     fingerprints = np.zeros((len(sizes), width), np.uint8)
     for lane in range(0, width, 8):
         hashes = mix(hashes)
         for bit in range(8):
-            packed = np.add.reduceat((hashes >> bit) & _LOWEST_BIT_OF_EACH_BYTE, run_starts)
+            packed = np.add.reduceat((hashes >> bit) & _LOWEST_BIT_OF_EACH_BYTE, starts)
             counts = packed.view(np.uint8).reshape(-1, 8)
-            votes = counts[first_run].astype(np.int32)
+            votes = counts.take(first_run, axis=0).astype(np.int32)
             np.add.at(votes, owners, counts[later_runs])
             fingerprints[:, lane : lane + 8] |= (votes > half).view(np.uint8) << bit
     return fingerprints
 
 
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """For groups of these sizes in a row, each element's place in its group."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
 def _find_duplicates(texts: DataFrame, settings: LineSettings) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         lines = work.keep(_fingerprint_lines(texts, settings))
@@ -124,17 +138,17 @@ def _find_duplicates(texts: DataFrame, settings: LineSettings) -> DataFrame:
 def _fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
     def fingerprint(batches: Batches):
         for part in text_slices(batches, 1 << 18):
-            found = [
-                (doc_id, number, words)
-                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())
-                for number, line in enumerate(fold(text).split(b"\n"))
-                if (words := line.split())
-            ]
-            if found:
-                doc_ids, numbers, lines = zip(*found)
-                nodes = hash_words(map(b" ".join, lines)).view(np.int64)
-                fingerprints = simhash(list(map(set, lines)), settings.fingerprint_bytes)
-                yield doc_ids, numbers, nodes, binary_rows(fingerprints)
+            folded = [fold(text) for text in part["text"].to_pylist()]
+            lines = np.array([text.count(b"\n") + 1 for text in folded])
+            words, counts = hash_folded_words(b"\n".join(folded))
+            filled, counts = counts > 0, counts[counts > 0]
+            placed = mix(mix(words) + _places(counts).view(np.uint64))
+            yield (
+                np.repeat(part["doc_id"].to_numpy(), lines)[filled],
+                _places(lines)[filled],
+                np.add.reduceat(placed, np.cumsum(counts) - counts).view(np.int64),
+                binary_rows(simhash(words, counts, settings.fingerprint_bytes)),
+            )
 
     return map_batches(texts, fingerprint, "doc_id long, line int, node long, fingerprint binary")
 

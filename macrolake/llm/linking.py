@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from macrolake.llm.batches import Batches, map_batches, run_starts, whole_groups
 from macrolake.llm.hashing import mix
-from macrolake.llm.workspace import Workspace, broadcast_if_small
-from macrolake.operators.skew import join_summary
+from macrolake.llm.workspace import Workspace
+from macrolake.operators.skew import broadcast_if_small, join_summary
 
 # Tells for two arrays of row numbers which of the pairs are similar.
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Prepares a comparison over a column of payloads.
 Matcher = Callable[[pa.Array], Comparison]
 
+# The sizes of buckets are estimated in steps of this part of a block.
+_SIZE_STEP = 1 / 16
+
 
 def linked_groups(
     members: DataFrame, matcher: Matcher, block_share: Column, work: Workspace
@@ -70,15 +73,22 @@ def narrow_buckets(
             yield names[roots[has_company]].view(np.int64), nodes[has_company]
 
     tiles, crowd = _split_crowded(members, block_share, work)
-    stars = map_batches(_dealt(tiles), name_stars, "bucket long, node long")
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile")
+    stars = map_batches(dealt, name_stars, "bucket long, node long")
     return stars if crowd is None else stars.unionByName(crowd.select("bucket", "node"))
 
 
 def _split_crowded(
     members: DataFrame, block_share: Column, work: Workspace
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The ordinary buckets as tiles, and the members of any that exceed two blocks."""
-    sizes = members.groupBy("bucket").agg(F.sum(block_share).alias("blocks"))
+    """The ordinary buckets as tiles, and the members of any that exceed about two blocks.
+
+    Either route compares all of a bucket's members, so its size need only be estimated. A member
+    is counted with a chance in proportion to its share, which puts the error near a fifth.
+    """
+    is_counted = F.pmod(F.hash("node"), F.lit(1 << 20)) < block_share / _SIZE_STEP * (1 << 20)
+    blocks = F.sum(F.greatest(block_share, F.lit(_SIZE_STEP))).alias("blocks")
+    sizes = members.where(is_counted).groupBy("bucket").agg(blocks)
     crowded, crowd = work.keep(sizes.where("blocks > 2").select("bucket")), None
     if not crowded.isEmpty():
         crowded = broadcast_if_small(crowded, F.lit(16))
@@ -145,11 +155,9 @@ def _link_tiles(tiles: DataFrame, matcher: Matcher) -> DataFrame:
             linked = nodes[roots] != nodes
             yield nodes[linked], nodes[roots[linked]]
 
-    return map_batches(_dealt(tiles), link, "node long, parent long")
-
-
-def _dealt(tiles: DataFrame) -> DataFrame:
-    return tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    # In a fixed order, a task that is run again grows the same stars.
+    dealt = tiles.repartition("tile").sortWithinPartitions("tile", "node")
+    return map_batches(dealt, link, "node long, parent long")
 
 
 def _stars(batches: Batches, matcher: Matcher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -191,18 +199,14 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     Each pass contracts the edges within every task, then moves each edge on to its parent's
     smallest parent. Edges are dealt by their larger end, so a huge star is spread over all tasks.
     """
-    downward = edges.where("node != parent").select(
-        F.greatest("node", "parent").alias("node"),
-        F.least("node", "parent").alias("parent"),
-        F.lit(True).alias("moved"),
+    downward = edges.where("node != parent").selectExpr(
+        "greatest(node, parent) AS node", "least(node, parent) AS parent"
     )
     forest = work.keep(_contract(downward))
-    while not forest.where("moved").isEmpty():
+    while not _is_all_stars(forest):
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = join_summary(forest, above, ["parent"], "left").select(
-            "node",
-            F.coalesce("grandparent", "parent").alias("parent"),
-            F.col("grandparent").isNotNull().alias("moved"),
+        jumped = join_summary(forest, above, ["parent"], "left").selectExpr(
+            "node", "coalesce(grandparent, parent) AS parent"
         )
         forest = work.keep(_contract(jumped))
     leaves = forest.select("node", F.col("parent").alias("component"))
@@ -210,8 +214,15 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     return leaves.unionByName(roots)
 
 
+def _is_all_stars(edges: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
+    roles = ends.groupBy("id").agg(F.expr("sum(is_child) + max(1 - is_child) AS roles"))
+    return roles.where("roles > 1").isEmpty()
+
+
 def _contract(edges: DataFrame) -> DataFrame:
-    """Replace each chunk of edges by stars; `moved` tells whether the chunk was still changing."""
+    """Replace each chunk of edges by stars around the smallest nodes that they reach."""
 
     def contract(batches: Batches):
         for chunk in whole_groups(batches, "node", chunk_bytes=16 << 20):
@@ -219,12 +230,11 @@ def _contract(edges: DataFrame) -> DataFrame:
             nodes, numbers = np.unique(ends, return_inverse=True)
             children, parents = np.split(numbers, 2)
             root = _smallest_reachable(len(nodes), children, parents)
-            moved = chunk["moved"].true_count > 0 or (root[children] != parents).any()
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield nodes[leaves], nodes[root[leaves]], np.full(len(leaves), moved)
+            yield nodes[leaves], nodes[root[leaves]]
 
     dealt = edges.repartition("node").sortWithinPartitions("node")
-    return map_batches(dealt, contract, "node long, parent long, moved boolean")
+    return map_batches(dealt, contract, "node long, parent long")
 
 
 def _smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
