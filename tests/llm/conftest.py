@@ -1,14 +1,11 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def corpus_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(data_dirs) -> str:
+    return data_dirs["realistic"]
 
 
 @pytest.fixture

@@ -53,7 +53,7 @@ def test_statements_get_their_most_specific_label(spark):
 def test_the_sweep_suppresses_what_a_comparison_of_all_pairs_does(spark):
     draw = random.Random(8)
     phrases = [draw.choices("abc", k=draw.randint(1, 4)) for _ in range(14)]
-    rules = [Rule("".join(own), draw.choice((10, 20, 30)), own[0], " ".join(own)) for own in phrases]
+    rules = [Rule("".join(own), draw.randint(1, 3), own[0], " ".join(own)) for own in phrases]
     texts = {doc_id: " ".join(draw.choices("abcd", k=doc_id)) for doc_id in range(60, 0, -1)}
     found = by_id(scan_licenses(documents(spark, texts), rules))
     assert all(found[n].detections == brute_force(text, rules) for n, text in texts.items())

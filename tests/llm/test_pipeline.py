@@ -64,7 +64,7 @@ def test_tables_without_rows_give_no_rows(spark, tmp_path, report):
 
 
 @pytest.mark.parametrize("report", NATIVE_REPORTS)
-def test_native_operators_plan_no_python_and_take_empty_tables(spark, tmp_path, monkeypatch, report):
+def test_sql_operators_plan_no_python_and_take_empty_tables(spark, tmp_path, monkeypatch, report):
     steps, keep = [], Workspace.keep
     monkeypatch.setattr(Workspace, "keep", lambda own, rows: steps.append(rows) or keep(own, rows))
     result = report(spark, write_corpus(tmp_path))

@@ -17,8 +17,8 @@ def test_held_out_documents_are_classified_well(spark, corpus_dir):
     found = by_id(score_documents(docs, labels.where("doc_id % 4 != 0"), ("quality", "toxic")))
     assert len(found) == docs.count()
     for target, least in ("quality", 0.97), ("toxic", 0.93):
-        truth = {n: own for n, own in read_column(corpus_dir, "labels", target).items() if not n % 4}
-        right = [(found[n][f"{target}_score"] > 0.5) == label for n, label in truth.items()]
+        truth = read_column(corpus_dir, "labels", target)
+        right = [(found[n][f"{target}_score"] > 0.5) == truth[n] for n in truth if n % 4 == 0]
         assert np.mean(right) >= least
 
 
@@ -40,7 +40,8 @@ def test_the_metadata_view_teaches_words_that_no_labelled_document_has(spark):
 
 @pytest.mark.parametrize("usable", [[], [(-4, 1), (-4, 1), (-1, 1)]])
 def test_odd_rows_and_unusable_labels(spark, usable):
-    labels = literal_table(spark, [(-5, None), (-3, 0), (-3, 1), (None, 1), (77, 0)] + usable, LABELS)
+    unusable = [(-5, None), (-3, 0), (-3, 1), (None, 1), (77, 0)]
+    labels = literal_table(spark, unusable + usable, LABELS)
     settings = CoTrainingSettings(metadata=(), rounds=1)
     found = by_id(score_documents(documents(spark, ODD_TEXTS), labels, settings=settings))
     assert set(found) == set(ODD_TEXTS)
