@@ -61,6 +61,12 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return identified(docs).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row for each id. The rows are shuffled only if some id repeats."""
+    is_unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return docs if is_unique else docs.dropDuplicates(["doc_id"])
+
+
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
     """Fuse each document's spans [start, end) that touch or overlap, with `aggregates` of each."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")

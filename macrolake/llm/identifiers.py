@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from macrolake.llm.corpus import bind
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
+TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+TERM = f"{TERM_CHARACTER}+"
 
 
 class Kind(NamedTuple):
     """A kind of personal data: its pattern, a check of a match, and text that all matches hold."""
 
     name: str
-    pattern: str
+    pattern: str | Column
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
     marker: str = ""
 

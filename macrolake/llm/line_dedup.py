@@ -130,7 +130,7 @@ def _find_duplicates(texts: DataFrame, settings: LineSettings) -> DataFrame:
                 F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")
             )
         )
-        candidates = _candidates(distinct, settings, work).join(distinct, "node")
+        candidates = work.keep(_candidates(distinct, settings, work)).join(distinct, "node")
         groups = _confirm(candidates, texts, settings, work)
         return retain(_later_occurrences(lines, distinct, groups, work))
 

@@ -196,52 +196,36 @@ def grow_stars(tiles: np.ndarray, tied: np.ndarray, similar: Comparison) -> np.n
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """Label each end of the edges (`node`, `parent`) with `component`, the smallest node reachable.
 
-    Each pass contracts the edges within every task, then moves each edge on to its parent's
-    smallest parent. Edges are dealt by their larger end, so a huge star is spread over all tasks.
+    This alternates the small-star and large-star steps of Kiveris and others (2014). Edges are held
+    by their larger end, so a huge star is spread over all tasks.
     """
     downward = edges.where("node != parent").selectExpr(
         "greatest(node, parent) AS node", "least(node, parent) AS parent"
     )
-    forest = work.keep(_contract(downward))
+    forest = work.keep(_by_node(downward))
     while not _is_all_stars(forest):
-        above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = join_summary(forest, above, ["parent"], "left").selectExpr(
+        small_stars = forest.selectExpr("explode(array_append(others, node)) AS node", "parent")
+        above = forest.selectExpr("node AS parent", "parent AS grandparent")
+        large_stars = small_stars.join(above, "parent", "left").selectExpr(
             "node", "coalesce(grandparent, parent) AS parent"
         )
-        forest = work.keep(_contract(jumped))
-    leaves = forest.select("node", F.col("parent").alias("component"))
+        forest = work.keep(_by_node(large_stars))
+    leaves = forest.selectExpr("node", "parent AS component")
     roots = leaves.select("component").distinct().withColumn("node", F.col("component"))
     return leaves.unionByName(roots)
 
 
-def _is_all_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    ends = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
-    roles = ends.groupBy("id").agg(F.expr("sum(is_child) + max(1 - is_child) AS roles"))
-    return roles.where("roles > 1").isEmpty()
-
-
-def _contract(edges: DataFrame) -> DataFrame:
-    """Replace each chunk of edges by stars around the smallest nodes that they reach."""
-
-    def contract(batches: Batches):
-        for chunk in whole_groups(batches, "node", chunk_bytes=16 << 20):
-            ends = np.concatenate([chunk["node"].to_numpy(), chunk["parent"].to_numpy()])
-            nodes, numbers = np.unique(ends, return_inverse=True)
-            children, parents = np.split(numbers, 2)
-            root = _smallest_reachable(len(nodes), children, parents)
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield nodes[leaves], nodes[root[leaves]]
-
-    dealt = edges.repartition("node").sortWithinPartitions("node")
-    return map_batches(dealt, contract, "node long, parent long")
+def _by_node(edges: DataFrame) -> DataFrame:
+    """One row per node: its smallest `parent` and the `others`."""
+    return (
+        edges.groupBy("node")
+        .agg(F.min("parent").alias("parent"), F.collect_set("parent").alias("parents"))
+        .selectExpr("node", "parent", "array_remove(parents, parent) AS others")
+    )
 
 
-def _smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    root = np.arange(count)
-    while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while ((above := root[root]) != root).any():
-            root = above
-    return root
+def _is_all_stars(forest: DataFrame) -> bool:
+    """Whether no node has two parents, or both a parent and a child."""
+    ends = forest.selectExpr("stack(2, node, 1 + size(others), parent, 0) AS (id, parents)")
+    roles = ends.groupBy("id").agg(F.expr("max(parents) + int(min(parents) = 0) AS roles"))
+    return roles.where("roles > 1").isEmpty()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from macrolake.llm.batches import Batches, byte_matrix, map_batches, run_starts, text_slices
-from macrolake.llm.corpus import texts_of, without
+from macrolake.llm.corpus import one_row_each, texts_of, without
 from macrolake.llm.hashing import hash_words, mix
 from macrolake.llm.linking import Comparison, linked_groups
 from macrolake.llm.workspace import Workspace, retain
@@ -94,10 +94,7 @@ def drop_near_duplicates(
     docs: DataFrame, settings: MinHashSettings = MinHashSettings()
 ) -> DataFrame:
     """Keep one row of each group of `near_duplicate_groups`, with all its columns."""
-    groups = near_duplicate_groups(docs, settings)
-    survivors = without(docs, groups.where("NOT kept"))
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
-    return survivors if repeated.isEmpty() else survivors.dropDuplicates(["doc_id"])
+    return one_row_each(without(docs, near_duplicate_groups(docs, settings).where("NOT kept")))
 
 
 def shingle_set(text: str, shingle_words: int) -> np.ndarray:

@@ -103,9 +103,12 @@ def _number_within_length(rows: DataFrame, histogram: dict[int, int], slices: in
     shares = literal_table(rows.sparkSession, shares, "length long, slices long")
     draw = F.xxhash64("row.doc_id", "row.piece")
     sliced = rows.join(F.broadcast(shares), "length").withColumn("slice", F.pmod(draw, "slices"))
-    # At most `slices` rows, and one more for each length.
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    bases = sliced.groupBy("length", "slice").count().withColumn("base", so_far - F.col("count"))
+    bases, so_far = [], Counter()
+    # There are at most `slices` of these, and one more for each length.
+    for length, number, size in sorted(sliced.groupBy("length", "slice").count().collect()):
+        bases.append((length, number, so_far[length]))
+        so_far[length] += size
+    bases = literal_table(rows.sparkSession, bases, "length long, slice long, base long")
     position = F.row_number().over(Window.partitionBy("length", "slice").orderBy(draw))
     return sliced.join(F.broadcast(bases), ["length", "slice"]).select(
         "row", "length", (F.col("base") + position - 1).alias("number")

@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.llm.corpus import annotate, merge_spans, splice, texts_of
-from macrolake.llm.identifiers import KINDS, TERM, Kind, find_mentions
+from macrolake.llm.corpus import annotate, merge_spans, one_row_each, splice, texts_of
+from macrolake.llm.identifiers import KINDS, TERM, TERM_CHARACTER, Kind, find_mentions
 from macrolake.llm.workspace import Workspace, retain
 from macrolake.operators.skew import broadcast_if_small
 
 REMOVED = "[REDACTED]"
 
+# A broader form stands for all the terms under it, so it is counted apart from the bare term.
+_FORM = ["form", "is_broader"]
+
 
 @dataclass(frozen=True)
 class DisclosureSettings:
@@ -49,8 +52,10 @@ def sanitise(
     "1987" is "19xx". Spans that touch are replaced together, as the first and longest of them is.
     A null text stays null. Repeated rows count once, and each gets its document's result.
     """
-    texts = texts_of(docs)
+    texts = one_row_each(texts_of(docs))
     with Workspace(docs.sparkSession) as work:
+        if taxonomy is not None:
+            taxonomy = work.keep(_with_own_names(taxonomy))
         mentions = work.keep(find_mentions(texts, settings.kinds, settings.context_terms))
         masks = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
         entities = mentions.select("doc_id", "start", "end", "kind", masks.alias("replacement"))
@@ -75,27 +80,27 @@ def _disclosing_spans(
     work: Workspace,
 ) -> DataFrame:
     """Every occurrence of a term that discloses some entity, with what is to replace it."""
-    pairs = work.keep(_co_occurrences(mentions, settings, taxonomy))
-    suspects = work.keep(pairs.select("form").distinct())
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
-    postings = work.keep(
-        _with_forms(texts.select("doc_id", F.explode(terms).alias("term")), taxonomy)
-        .join(broadcast_if_small(suspects, F.octet_length("form") + 32), "form", "left_semi")
-        .select("doc_id", "form")
-    )
-    documents = texts.select("doc_id").distinct().count()
+    own_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
+    postings = texts.select("doc_id", F.explode(own_terms).alias("term"))
+    pairs = _co_occurrences(mentions, settings, taxonomy)
     disclosing = work.keep(
-        _disclosure(pairs, mentions, postings, documents, work)
+        _disclosure(pairs, mentions, _form_counts(postings, taxonomy), texts.count(), work)
         .where(F.col("disclosure") >= settings.threshold)
-        .select("form")
+        .select(_FORM)
         .distinct()
     )
-    affected = work.keep(postings.join(disclosing, "form").select("doc_id").distinct())
-    exposed = texts.join(broadcast_if_small(affected, F.lit(16)), "doc_id", "left_semi")
+    replacements = work.keep(_replacements(disclosing, taxonomy))
+    sought = broadcast_if_small(replacements.select("term"), F.octet_length("term") + 32)
+    any_term = F.array_join(F.collect_list("term"), "|")
+    pattern = F.format_string(f"(?iu)(?<!{TERM_CHARACTER})(?:%s)(?!{TERM_CHARACTER})", any_term)
+    affected = work.keep(
+        postings.join(sought, "term").groupBy("doc_id").agg(pattern.alias("pattern"))
+    )
+    exposed = texts.join(broadcast_if_small(affected, F.octet_length("pattern") + 32), "doc_id")
     return (
-        find_mentions(exposed, [Kind("term", TERM)])
+        find_mentions(exposed, [Kind("term", F.col("pattern"))])
         .withColumn("term", F.lower("value"))
-        .join(work.keep(_replacements(disclosing, taxonomy)), "term")
+        .join(replacements, "term")
         .select("doc_id", "start", "end", "kind", "replacement")
     )
 
@@ -105,6 +110,15 @@ def _entity() -> Column:
     return F.xxhash64("kind", F.regexp_replace(F.lower("value"), r"[\s()-]", "")).alias("entity")
 
 
+def _with_own_names(taxonomy: DataFrame) -> DataFrame:
+    """The taxonomy in which a term that names a broader form also falls under that form."""
+    chains = taxonomy.selectExpr("term", "array_compact(broader) AS broader")
+    names = chains.selectExpr("explode(broader) AS term").distinct()
+    return chains.join(names.withColumn("own", F.array("term")), "term", "full").selectExpr(
+        "term", "coalesce(concat(broader, own), broader, own) AS broader"
+    )
+
+
 def _with_forms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """A row per `form` of each `term`: itself at `level` 0, then its ever broader forms."""
     term, length = F.col("term"), F.length("term")
@@ -113,9 +127,25 @@ def _with_forms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     rounded = F.rpad(F.left(term, (length / 2).cast("int")), length, F.lit("x"))
     forms = F.when(is_number, F.array(term, rounded)).otherwise(F.array(term))
     if taxonomy is not None:
-        terms = terms.join(taxonomy.select("term", "broader"), "term", "left")
-        forms = F.coalesce(F.concat(F.array(term), F.array_compact("broader")), forms)
-    return terms.select("*", F.posexplode(forms).alias("level", "form"))
+        terms = terms.join(taxonomy, "term", "left")
+        forms = F.coalesce(F.concat(F.array(term), "broader"), forms)
+    levels = terms.select("*", F.posexplode(forms).alias("level", "form"))
+    return levels.withColumn("is_broader", F.col("level") > 0)
+
+
+def _form_counts(postings: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
+    """The number of documents `with_form`, summed within each task before the shuffle.
+
+    Only a broader form can come up twice in a document, so only those are told apart by document.
+    """
+    owner = F.when(F.col("is_broader"), F.col("doc_id"))
+    return (
+        _with_forms(postings, taxonomy)
+        .groupBy(*_FORM, owner)
+        .count()
+        .groupBy(_FORM)
+        .agg(F.expr("sum(IF(is_broader, 1, count)) AS with_form"))
+    )
 
 
 def _co_occurrences(
@@ -130,7 +160,7 @@ def _co_occurrences(
     )
     return (
         _with_forms(neighbours, taxonomy)
-        .groupBy("entity", "form")
+        .groupBy("entity", *_FORM)
         .agg(
             F.count_distinct("doc_id").alias("with_both"),
             F.count_distinct("surroundings").alias("contexts"),
@@ -140,26 +170,25 @@ def _co_occurrences(
 
 
 def _disclosure(
-    pairs: DataFrame, mentions: DataFrame, postings: DataFrame, documents: int, work: Workspace
+    pairs: DataFrame, mentions: DataFrame, form_counts: DataFrame, documents: int, work: Workspace
 ) -> DataFrame:
     """Add PMI / IC to the pairs. It is null for an entity in every document, which is no secret."""
     entity_counts = mentions.groupBy(_entity()).agg(F.count_distinct("doc_id").alias("with_entity"))
-    form_counts = postings.groupBy("form").agg(F.count_distinct("doc_id").alias("with_form"))
     information = F.log2(documents / F.col("with_entity"))
     mutual_information = information + F.log2(F.col("with_both") / F.col("with_form"))
     return (
         pairs.join(work.keep(entity_counts), "entity")
-        .join(work.keep(form_counts), "form")
+        .join(work.keep(form_counts), _FORM)
         .withColumn("disclosure", F.try_divide(mutual_information, information))
     )
 
 
 def _replacements(disclosing: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """For each disclosing `term`, its narrowest form that is not disclosing too."""
-    forms = _with_forms(disclosing.toDF("term"), taxonomy)
-    safe_level = F.when(F.col("discloses").isNull(), F.col("level"))
+    forms = _with_forms(disclosing.where("NOT is_broader").selectExpr("form AS term"), taxonomy)
+    safe_level = F.expr("IF(discloses IS NULL AND form != term, level, NULL)")
     return (
-        forms.join(disclosing.withColumn("discloses", F.lit(True)), "form", "left")
+        forms.join(disclosing.withColumn("discloses", F.lit(True)), _FORM, "left")
         .groupBy("term")
         .agg(F.coalesce(F.min_by("form", safe_level), F.lit(REMOVED)).alias("replacement"))
     )

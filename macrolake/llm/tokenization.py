@@ -6,8 +6,11 @@ import re
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,11 +19,16 @@ from macrolake.llm.corpus import texts_of
 
 ID_BYTES = 4
 
-# No token of a byte-level tokenizer reaches across a space that follows other text.
-_WORD_BREAK = re.compile(r" (?<=\S )")
+# Each distinct word is encoded once for this much text.
+_SLICE_BYTES = 32 << 20
 _WORDS_AT_ONCE = 256
-_REMEMBERED_BYTES = 128 << 20
-_ENTRY_OVERHEAD_BYTES = 128
+
+# Latin, Greek and Cyrillic characters that every version of Unicode counts as letters.
+_PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ȟΑ-ΡΣ-ώЀ-ҁ]+"
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+# With the first bytes of U+00C0 to U+07FF, among which there is no white space.
+_BEGINS_WORD = _IS_LETTER | np.isin(np.arange(256), range(0xC3, 0xE0))
+_ENDS_WORD = np.isin(np.arange(256), list(b" \n.,:;!?"))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -39,15 +47,15 @@ def cut_documents(
     own pieces. The tokenizer's JSON file need exist only where the job is started.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = WordEncoder if _splits_at_spaces(json.loads(definition)) else TextEncoder
+    encoder = WordEncoder if _keeps_words_apart(json.loads(definition)) else TextEncoder
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def cut(batches: Batches):
         encode = None
-        for part in text_slices(batches):
+        for part in text_slices(batches, _SLICE_BYTES):
             encode = encode or encoder(shared.value).encode
-            documents = zip(part["doc_id"].to_pylist(), encode(part["text"].to_pylist()))
+            documents = zip(part["doc_id"].to_pylist(), encode(part["text"]))
             rows = (_pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents)
             yield list(zip(*chain.from_iterable(rows)))
 
@@ -62,7 +70,7 @@ def _pieces(doc_id: int, ids: bytes, max_tokens: int) -> Iterator[tuple]:
         yield doc_id, number, start, end - start, ids[start * ID_BYTES : end * ID_BYTES]
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def _keeps_words_apart(definition: dict) -> bool:
     """Whether this is a plain byte-level BPE, whose words can be encoded one by one."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     return (
@@ -71,8 +79,8 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
-        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )
 
 
@@ -86,44 +94,74 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return [_ids(self._tokenizer, [text.as_py()]).tobytes() for text in texts]
 
 
 class WordEncoder(TextEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word only once."""
+    """Gives the same ids several times faster, by encoding each distinct word only once.
+
+    Most of the tokenizer's time goes into splitting text, so plain words go straight to its model.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
+        self._bare = Tokenizer(self._tokenizer.model)
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        letters = (chr(code) for code in range(0x500) if re.fullmatch(_PLAIN_WORD, chr(code)))
+        self._spelling = {ord(character): spell(character)[0][0] for character in (" ", *letters)}
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level vocabulary spells each byte as one character.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [_WORD_BREAK.split(text) for text in texts]
-        # The first word has no space before it, and the last may end in white space.
-        heads = super().encode([words[0] for words in split])
-        tails = super().encode([f" {words[-1]}" if len(words) > 1 else "" for words in split])
-        middles = [words[1:-1] for words in split]
-        new = list(set(chain.from_iterable(middles)).difference(self._known))
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[first : first + _WORDS_AT_ONCE])
-        return [
-            head + b"".join(map(self._known.__getitem__, words)) + tail
-            for head, words, tail in zip(heads, middles, tails)
-        ]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words as one text, and share out the ids by the bytes that they stand for."""
-        (ids,) = super().encode([" " + " ".join(words)])
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, "<u4")])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = (ID_BYTES * np.searchsorted(token_ends, word_ends, side="right")).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
-        self._known_bytes += int(word_ends[-1]) + len(ids) + _ENTRY_OVERHEAD_BYTES * len(words)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        words, first_words = _cut_into_words(texts)
+        words = words.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[first_words]
+        return _cut(ids.buffers()[2], ends, pa.binary()).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, and share out the ids by the bytes that they stand for."""
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$")
+        order = pc.sort_indices(is_plain).to_numpy()
+        words, parts = words.take(order), [np.zeros(0, "<u4")]
+        others, plain = words[: is_plain.false_count], words[is_plain.false_count :]
+        for first in range(0, len(others), _WORDS_AT_ONCE):
+            parts.append(_ids(self._tokenizer, others.slice(first, _WORDS_AT_ONCE).to_pylist()))
+        for first in range(0, len(plain), _WORDS_AT_ONCE):
+            joined = ",".join(plain.slice(first, _WORDS_AT_ONCE).to_pylist())
+            parts.append(_ids(self._bare, joined.translate(self._spelling).split(",")))
+        ids = np.concatenate(parts)
+        word_ends = np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        return _cut(pa.py_buffer(ids), ID_BYTES * ends, pa.binary()).take(np.argsort(order))
+
+
+def _ids(tokenizer: Tokenizer, parts: list[str]) -> np.ndarray:
+    """The ids of texts that are each encoded on their own, one after the other."""
+    encodings = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+    return np.array(encodings[0].ids, "<u4")
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no token can reach across, and the number of each text's first part.
+
+    Such places are after a word's last letter, and before the space in front of its first.
+    """
+    texts = pa.concat_arrays([texts.cast(pa.string())])
+    borders = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+    data = np.frombuffer(texts.buffers()[2], np.uint8, borders[-1])
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(texts.buffers()[2], cuts, pa.string()), np.searchsorted(cuts, borders)
+
+
+def _cut(data: pa.Buffer, cuts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The stretches of `data` between the cuts, without a copy."""
+    offsets = pa.py_buffer(cuts.astype(np.int32))
+    return pa.Array.from_buffers(kind, len(cuts) - 1, [None, offsets, data])

@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,18 +12,18 @@ from tokenizers import Tokenizer
 from macrolake.llm import queries
 from macrolake.llm.packing import PackingSettings, assemble_sequences, pack_pieces
 from macrolake.llm.packing_plan import best_fit, group_lengths, plan_packing
-from macrolake.llm.tokenization import TextEncoder, WordEncoder, cut_documents, tokenizer_file
+from macrolake.llm.tokenization import WordEncoder, cut_documents, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, read_column
 from tests.support import tuples
 
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u180e", "'s", "'", "a", "Z9", "é"]
-FRAGMENTS += ["😀", ".", "\x00", "the", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u180e", "'s", "'", "a", "Z9"]
+FRAGMENTS += ["é", "×", "Ωж", "😀", ".", "\x00", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def encoders():
     definition = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
-    return WordEncoder(definition), TextEncoder(definition)
+    return WordEncoder(definition), Tokenizer.from_str(definition)
 
 
 def sequence_count(plan):
@@ -42,7 +43,8 @@ def fills(packed):
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
     by_word, whole = encoders
-    assert by_word.encode(texts) == whole.encode(texts)
+    expected = [np.array(whole.encode(text).ids, "<u4").tobytes() for text in texts]
+    assert by_word.encode(pa.array(["skipped", *texts])[1:]) == expected
 
 
 @settings(deadline=None)

@@ -167,7 +167,7 @@ def test_elements_move_once_and_only_repeated_bodies_at_all(spark, data_dirs, mo
     with Scratch(spark) as scratch:
         landed = read_table(spark, data_dirs["awkward"], FETCH_RESPONSES)
         distinct = responses.distinct_responses(landed, scratch)
-        assert len(shuffles_of("response_json", distinct)) == 1
+        assert shuffles_of("(?:response_json|first)", distinct) == ["hashpartitioning(response_id"]
         assert re.search(r"(?s)LeftAnti.*Exchange hashpartitioning.*LeftSemi", plan_of(distinct))
 
 
