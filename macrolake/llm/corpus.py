@@ -55,6 +55,11 @@ def annotate(
     return joined.withColumns(dict(columns(F.col(found)))).drop(found, f"{found}_id")
 
 
+def among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose id is in `chosen`. If those are few, no text is shuffled."""
+    return docs.join(broadcast_if_small(chosen.select("doc_id"), F.lit(16)), "doc_id", "left_semi")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not in `rejected`. If those are few, no text is shuffled."""
     ids = broadcast_if_small(rejected.select("doc_id"), F.lit(16))

@@ -1,29 +1,40 @@
 """Deciding whether two strings are within a number of edits of each other."""
 
-_ANCHOR_LENGTH = 12
+import re
+
+_ANCHOR_LENGTH = 8
+_WORD = re.compile("[^ ]* ")
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most `limit`. Cheap bounds settle most pairs."""
     if abs(len(first) - len(second)) > limit:
         return False
-    return _anchored_cost(first, second) <= limit or edit_distance(first, second) <= limit
-
-
-def _anchored_cost(first: str, second: str) -> int:
-    """An upper bound: align the middle of `first` with a nearby copy, then both sides alike."""
-    if first == second:
-        return 0
-    if min(len(first), len(second)) <= _ANCHOR_LENGTH:
-        return max(len(first), len(second))
-    cut, expected = (len(first) - _ANCHOR_LENGTH) // 2, (len(second) - _ANCHOR_LENGTH) // 2
-    drift = abs(cut - expected) + 4 * _ANCHOR_LENGTH
-    anchor = first[cut : cut + _ANCHOR_LENGTH]
-    found = second.find(anchor, max(expected - drift, 0), expected + drift)
-    match = expected if found < 0 else found
-    before = _anchored_cost(first[:cut], second[:match])
-    after = _anchored_cost(first[cut + 1 :], second[match + 1 :])
-    return before + (first[cut] != second[match]) + after
+    return aligned_cost(first, second) <= limit or edit_distance(first, second) <= limit
+
+
+def aligned_cost(first: str, second: str) -> int:
+    """An upper bound: match words from left to right, and rewrite what lies between the matches.
+
+    After a difference the texts are aligned again where a word, and enough of what follows it to
+    rule out chance, is found nearby.
+    """
+    first, second = first + " ", second + " "
+    drift = abs(len(first) - len(second)) + 4 * _ANCHOR_LENGTH
+    cost = unmatched = start = place = 0
+    for word in _WORD.findall(first):
+        if not unmatched and second.startswith(word, place):
+            place += len(word)
+        else:
+            anchor = first[start : start + max(len(word), _ANCHOR_LENGTH)]
+            found = second.find(anchor, place, place + unmatched + len(anchor) + drift)
+            if found < 0:
+                unmatched += len(word)
+            else:
+                cost += max(unmatched, found - place)
+                unmatched, place = 0, found + len(word)
+        start += len(word)
+    return cost + max(unmatched, len(second) - place)
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -21,7 +21,7 @@ from macrolake.llm.batches import (
     run_starts,
     text_slices,
 )
-from macrolake.llm.corpus import annotate, bind, once, texts_of
+from macrolake.llm.corpus import among, annotate, bind, once, texts_of
 from macrolake.llm.edit_distance import within_edits
 from macrolake.llm.hashing import fold, hash_folded_words, mix
 from macrolake.llm.linking import Comparison, linked_groups, narrow_buckets
@@ -171,8 +171,10 @@ def _confirm(
     candidates: DataFrame, texts: DataFrame, settings: LineSettings, work: Workspace
 ) -> DataFrame:
     """Fetch the candidates' text, and group them by the links that edit distance confirms."""
-    wanted = candidates.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct("buckets", "node", "fingerprint", "first.line")).alias("wanted")
+    wanted = work.keep(
+        candidates.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+            F.collect_list(F.struct("buckets", "node", "fingerprint", "first.line")).alias("wanted")
+        )
     )
 
     def member(line: Column) -> Column:
@@ -183,7 +185,8 @@ def _confirm(
         )
 
     members = (
-        texts.join(wanted, "doc_id")
+        among(texts, wanted)
+        .join(wanted, "doc_id")
         .select("wanted", once(F.split("text", "\n")).alias("lines"))
         .select(F.inline(F.transform("wanted", member)))
         .select(F.explode("buckets").alias("bucket"), "node", "payload")

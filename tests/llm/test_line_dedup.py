@@ -5,10 +5,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from macrolake.llm import line_dedup
-from macrolake.llm.edit_distance import edit_distance, within_edits
+from macrolake.llm.edit_distance import aligned_cost, edit_distance, within_edits
 from macrolake.llm.hashing import fold, hash_folded_words, mix
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose, words
 
+PHRASES = st.lists(st.sampled_from(["", "a", "ab", "é", "abababab", "b" * 20])).map(" ".join)
+
 
 def levenshtein(first, second):
     row = list(range(len(second) + 1))
@@ -55,6 +57,19 @@ def test_edit_distance_and_its_shortcuts_are_exact(first, second, shared):
     assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
 
 
+@given(PHRASES, PHRASES)
+def test_aligning_words_never_counts_too_few_edits(first, second):
+    assert aligned_cost(first, second) >= edit_distance(first, second)
+    assert aligned_cost(first, first) == 0
+
+
+def test_aligning_words_recovers_after_changed_dropped_and_added_ones():
+    line = words("line", 300)
+    edited = [*line[:40], "changed", *line[41:90], *line[91:200], *words("added", 20), *line[200:]]
+    first, second = " ".join(line), " ".join(edited)
+    assert aligned_cost(first, second) <= edit_distance(first, second) + 5
+
+
 def test_packed_counters_give_the_majority_of_every_bit():
     lines = [[b"%d" % n for n in range(size)] + [b"0"] for size in (1, 2, 255, 256, 7, 2000)]
     expected = [np.packbits(plain_simhash(line)).tolist() for line in lines]
