@@ -81,7 +81,8 @@ def choose_configurations(
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
+    # The inverse is only ever updated: LAPACK's threaded factorisation can hang beside Spark.
+    inverse = np.diag(1 / basis.diagonal())
     # Slightly unequal demands keep the method from stalling on ties.
     usage = inverse @ (demand * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
     lower_bound = sizes @ demand / capacity
@@ -104,7 +105,9 @@ def choose_configurations(
             inverse -= np.outer(direction, row)
             prices -= (direction.sum() - 1) * row
             usage[leaving], inverse[leaving], basis[:, leaving] = step, row, column
-    counts = np.floor(np.linalg.solve(basis, demand) + 1e-6)
+    usage = inverse @ demand
+    usage += inverse @ (demand - basis @ usage)
+    counts = np.floor(usage + 1e-6)
     return [(column.astype(int), int(n)) for column, n in zip(basis.T, counts) if n > 0]
 
 
