@@ -18,14 +18,36 @@ def map_batches(
     """`mapInArrow` for a function that yields plain columns, in the order of `ddl`."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
+    def as_batch(columns: Sequence) -> pa.RecordBatch:
+        arrays = [pa.array(c, field.type) for c, field in zip(columns, schema, strict=True)]
+        return pa.record_batch(arrays, schema=schema)
+
     def run(batches: Batches) -> Batches:
-        for columns in function(batches):
-            arrays = [pa.array(c, field.type) for c, field in zip(columns, schema, strict=True)]
-            yield pa.record_batch(arrays, schema=schema)
+        yield from map(as_batch, function(batches))
+        # Workers are reused, and would otherwise stay as large as their largest task made them.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, ddl)
 
 
+def gathered(batches: Batches, max_bytes: int) -> Batches:
+    """Join neighbouring batches as far as they fit `max_bytes`. A larger one passes as it is."""
+    held: list[pa.RecordBatch] = []
+
+    def hand_over() -> pa.RecordBatch:
+        joined = pa.concat_batches(held)
+        held.clear()
+        return joined
+
+    for batch in batches:
+        if held and sum(part.nbytes for part in held) + batch.nbytes > max_bytes:
+            yield hand_over()
+        held.append(batch)
+    if held:
+        yield hand_over()
+
+
 def text_slices(batches: Batches, slice_bytes: int = 1 << 20) -> Batches:
     """Cut batches into slices of about `slice_bytes` of `text`. A text is never split."""
     for batch in batches:

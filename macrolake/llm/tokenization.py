@@ -4,7 +4,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from string import ascii_letters
 
@@ -14,14 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from macrolake.llm.batches import Batches, map_batches, text_slices
+from macrolake.llm.batches import Batches, gathered, map_batches, text_slices
 from macrolake.llm.corpus import texts_of
 
 ID_BYTES = 4
 
 # Each distinct word is encoded once for this much text.
 _SLICE_BYTES = 32 << 20
+# The rest is done in small steps, so that a task holds few copies of its slice.
+_BYTES_AT_ONCE = 1 << 16
 _WORDS_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
 
 # Latin, Greek and Cyrillic characters that every version of Unicode counts as letters.
 _PLAIN_WORD = " ?[A-Za-zÀ-ÖØ-öø-ȟΑ-ΡΣ-ώЀ-ҁ]+"
@@ -53,11 +56,14 @@ def cut_documents(
 
     def cut(batches: Batches):
         encode = None
-        for part in text_slices(batches, _SLICE_BYTES):
+        for part in text_slices(gathered(batches, _SLICE_BYTES), _SLICE_BYTES):
             encode = encode or encoder(shared.value).encode
             documents = zip(part["doc_id"].to_pylist(), encode(part["text"]))
-            rows = (_pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents)
-            yield list(zip(*chain.from_iterable(rows)))
+            rows = chain.from_iterable(
+                _pieces(doc_id, ids + end, max_tokens) for doc_id, ids in documents
+            )
+            while columns := list(zip(*islice(rows, _ROWS_AT_ONCE))):
+                yield columns
 
     ddl = "doc_id long, piece int, start long, length long, token_ids binary"
     return map_batches(texts_of(docs), cut, ddl)
@@ -118,9 +124,13 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> list[bytes]:
         words, first_words = _cut_into_words(texts)
         words = words.dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        ends = np.frombuffer(ids.buffers()[1], np.int32)[first_words]
-        return _cut(ids.buffers()[2], ends, pa.binary()).to_pylist()
+        word_ids, encoded = self._encode_words(words.dictionary), []
+        for start in range(0, len(texts), _ROWS_AT_ONCE):
+            borders = first_words[start : start + _ROWS_AT_ONCE + 1]
+            ids = word_ids.take(words.indices[borders[0] : borders[-1]])
+            ends = np.frombuffer(ids.buffers()[1], np.int32)[borders - borders[0]]
+            encoded += _cut(ids.buffers()[2], ends, pa.binary()).to_pylist()
+        return encoded
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and share out the ids by the bytes that they stand for."""
@@ -154,8 +164,11 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     borders = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
     data = np.frombuffer(texts.buffers()[2], np.uint8, borders[-1])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = _IS_LETTER[data[:-1]] & _ENDS_WORD[data[1:]]
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & _BEGINS_WORD[data[1:]]
+    for start in range(0, len(data), _BYTES_AT_ONCE):
+        part = data[start : start + _BYTES_AT_ONCE + 1]
+        marks = is_cut[start : start + len(part)]
+        marks[1:] |= _IS_LETTER.take(part[:-1]) & _ENDS_WORD.take(part[1:])
+        marks[:-1] |= (part[:-1] == ord(" ")) & _BEGINS_WORD.take(part[1:])
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     return _cut(texts.buffers()[2], cuts, pa.string()), np.searchsorted(cuts, borders)

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 
 from macrolake.sources.scratch import Scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of them outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 class Workspace(Scratch):
@@ -17,12 +21,14 @@ class Workspace(Scratch):
 
     def keep(self, rows: DataFrame) -> DataFrame:
         conf = rows.sparkSession.conf
-        before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
+        before = {name: conf.get(name) for name in _STEP_SETTINGS}
         try:
+            for name, value in _STEP_SETTINGS.items():
+                conf.set(name, value)
             return super().keep(rows)
         finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
+            for name, value in before.items():
+                conf.set(name, value)
 
 
 def retain(rows: DataFrame) -> DataFrame:
