@@ -2,7 +2,12 @@
 
 import re
 
+import numpy as np
+
 _ANCHOR_LENGTH = 8
+# With fewer texts or longer ones, packing saves less than the cheap bounds do.
+_MIN_PACKED_TEXTS = 4
+_MAX_PACKED_LENGTH = 2048
 _WORD = re.compile("[^ ]* ")
 
 
@@ -13,6 +18,13 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return aligned_cost(first, second) <= limit or edit_distance(first, second) <= limit
 
 
+def each_within_edits(text: str, others: list[str], limits: np.ndarray) -> np.ndarray:
+    """`within_edits` of one text and many others, each with its own limit."""
+    if len(others) >= _MIN_PACKED_TEXTS and len(text) <= _MAX_PACKED_LENGTH:
+        return edit_distances(text, others) <= limits
+    return np.array([within_edits(text, *own) for own in zip(others, limits.tolist())], bool)
+
+
 def aligned_cost(first: str, second: str) -> int:
     """An upper bound: match words from left to right, and rewrite what lies between the matches.
 
@@ -52,3 +64,35 @@ def edit_distance(first: str, second: str) -> int:
         losses = (rises & level) << 1
         rises, falls = (losses | ~(level | gains)) & ones, gains & level & ones
     return len(second) + rises.bit_count() - falls.bit_count()
+
+
+def edit_distances(text: str, others: list[str]) -> np.ndarray:
+    """`edit_distance` to many texts, packed in one integer with a spare bit to stop each carry."""
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def counted(bits: int) -> np.ndarray:
+        data = np.frombuffer(bits.to_bytes(len(points) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(data, bitorder="little"), ends - sizes, dtype=np.int32)
+
+    points = code_points(" ".join(others) + " ")
+    sizes = np.fromiter(map(len, others), np.int64) + 1
+    ends = np.cumsum(sizes)
+    is_spare = np.zeros(len(points), bool)
+    is_spare[ends - 1] = True
+    ones, lowest = packed(~is_spare), packed(is_spare) << 1 | 1
+    places = {character: packed(points == ord(character)) & ones for character in set(text)}
+    rises, falls = ones, 0
+    for character in text:
+        matches = places[character] | falls
+        level = (((matches & rises) + rises) ^ rises) | matches
+        gains = (falls | (ones ^ (level | rises))) << 1 | lowest
+        losses = (rises & level) << 1
+        rises, falls = (losses | (ones ^ (level | gains))) & ones, gains & level & ones
+    return len(text) + counted(rises) - counted(falls)
+
+
+def code_points(text: str) -> np.ndarray:
+    """The number of each character."""
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -1,12 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
-Candidates come from SimHash (Charikar, 2002), joined on pigeonhole blocks (Manku, Jain and
-Das Sarma, 2007).
+Edits leave some run of characters whole, so candidates are lines that share such a run, a seed.
+SimHash (Charikar, 2002) of their character n-grams tells those apart that share one by chance.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,42 +21,64 @@ from macrolake.llm.batches import (
     map_batches,
     run_starts,
     text_slices,
+    whole_groups,
 )
 from macrolake.llm.corpus import among, annotate, bind, once, texts_of
-from macrolake.llm.edit_distance import within_edits
+from macrolake.llm.edit_distance import code_points, each_within_edits
 from macrolake.llm.hashing import fold, hash_folded_words, mix
 from macrolake.llm.linking import Comparison, linked_groups, narrow_buckets
 from macrolake.llm.workspace import Workspace, retain
 
+_FINGERPRINT_BYTES = 32
 _FINGERPRINTS_PER_BLOCK = 1024
 _LINES_PER_BLOCK = 64
 _LINE_BYTES_PER_BLOCK = 16 << 20
 _LOWEST_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_GRAM_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SEED_BITS = 44
+_MAX_INTACT_CHARS = 8
+_REMEMBERED_LINES = 1 << 18
+# Longer lines keep longer runs whole, and longer seeds keep more unrelated lines apart.
+_LONG_LINE_CHARS = 100
 
 
 @dataclass(frozen=True)
 class LineSettings:
     """Candidate lines are linked if 1 - edit distance / longer length reaches `similarity`.
 
-    A fingerprint has `blocks` blocks of `block_bytes`. Fingerprints that differ in fewer bits than
-    there are blocks always share one. Others often do, and are candidates too if no more than
-    `max_differing_share` of their bits differ. More blocks find more distant lines. Wider blocks
-    keep unrelated lines apart: 3 bytes suit up to 10⁹ distinct lines, each further one a hundred
-    times as many.
+    Similar lines of up to `exact_chars` characters are always candidates, wherever they differ.
+    The work for that grows with the square of their number. Longer lines are candidates if they
+    share one of their `seeds` n-grams of lowest hash and no more than `max_differing_share` of
+    their fingerprints' bits differ. That finds changed, added and dropped words all but surely,
+    but can miss a line that has a typo in nearly every word.
     """
 
     similarity: float = 0.8
-    blocks: int = 8
-    block_bytes: int = 3
-    max_differing_share: float = 0.2
+    exact_chars: int = 40
+    seeds: int = 32
+    max_differing_share: float = 0.375
 
     def __post_init__(self):
-        if min(self.blocks, self.block_bytes) < 1 or self.fingerprint_bytes % 8:
-            raise ValueError(f"The blocks must add up to a multiple of eight bytes: {self}")
+        if not 0 < self.similarity <= 1 or min(self.exact_chars, self.seeds) < 1:
+            raise ValueError(f"The similarity must be in (0, 1] and sizes positive: {self}")
+
+    def allowed_edits(self, longer: np.ndarray | int) -> np.ndarray | int:
+        """The most edits between similar lines, by the length of the longer one."""
+        edits, per_length = self._edit_rate
+        return longer * edits // per_length
 
     @property
-    def fingerprint_bytes(self) -> int:
-        return self.blocks * self.block_bytes
+    def intact_chars(self) -> int:
+        """Similar lines, each closed to a ring by a space, share a run of this many characters.
+
+        By the pigeonhole principle: k edits leave all but k characters, in at most k runs.
+        """
+        edits, per_length = self._edit_rate
+        return min(per_length // edits, _MAX_INTACT_CHARS) if edits else _MAX_INTACT_CHARS
+
+    @cached_property
+    def _edit_rate(self) -> tuple[int, int]:
+        return (1 - Fraction(self.similarity).limit_denominator(10**9)).as_integer_ratio()
 
 
 def remove_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
@@ -66,8 +89,8 @@ def remove_duplicate_lines(docs: DataFrame, settings: LineSettings = LineSetting
     blank then always stay. A null text stays null and has no lines, and a text that loses all its
     lines becomes empty. Repeated rows each get their document's result.
 
-    Equal lines are collapsed by a 64-bit hash. The fingerprints of their word sets meet in a bucket
-    for each block, and only lines that have a near one there are fetched to check edit distance.
+    Equal lines are collapsed by a 64-bit hash. Their fingerprints meet in a bucket for each shared
+    seed, and only lines that have a near one there are fetched to check edit distance.
     """
     return annotate(
         docs,
@@ -126,60 +149,149 @@ def _find_duplicates(texts: DataFrame, settings: LineSettings) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         lines = work.keep(_fingerprint_lines(texts, settings))
         distinct = work.keep(
-            lines.groupBy("node", "fingerprint").agg(
+            lines.groupBy("node", "length", "fingerprint").agg(
                 F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")
             )
         )
-        candidates = work.keep(_candidates(distinct, settings, work)).join(distinct, "node")
-        groups = _confirm(candidates, texts, settings, work)
+        with Workspace(texts.sparkSession) as search:
+            candidates = work.keep(_candidates(texts, distinct, settings, search))
+        groups = _confirm(candidates.join(distinct, "node"), texts, settings, work)
         return retain(_later_occurrences(lines, distinct, groups, work))
 
 
+def _filled_lines(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """The document, number, hash and normalised text of each line that is not blank."""
+    folded = [fold(text) for text in part["text"].to_pylist()]
+    lines, joined = np.array([text.count(b"\n") + 1 for text in folded]), b"\n".join(folded)
+    words, counts = hash_folded_words(joined)
+    filled, counts = counts > 0, counts[counts > 0]
+    placed = mix(mix(words) + _places(counts).view(np.uint64))
+    return (
+        np.repeat(part["doc_id"].to_numpy(), lines)[filled],
+        _places(lines)[filled],
+        np.add.reduceat(placed, np.cumsum(counts) - counts).view(np.int64),
+        list(filter(None, map(_single_spaced, joined.split(b"\n")))),
+    )
+
+
+def _single_spaced(folded: bytes) -> str:
+    return b" ".join(folded.split()).decode()
+
+
+def _ring_grams(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the n-grams of lines closed to rings by a space, and how many each line has."""
+    counts = np.fromiter(map(len, lines), np.int64) + 1
+    unrolled = (f"{line} {((line[:width] + ' ') * width)[:width]}" for line in lines)
+    points = code_points("".join(unrolled) + " " * width).astype(np.uint64)
+    hashes = np.zeros(len(points) - width, np.uint64)
+    for offset in range(width):
+        hashes += points[offset : offset - width]
+        hashes *= _GRAM_BASE
+    is_own = np.ones(len(hashes), bool)
+    is_own[np.cumsum(counts + width)[:, None] - np.arange(1, width + 1)] = False
+    return mix(hashes[is_own]), counts
+
+
 def _fingerprint_lines(texts: DataFrame, settings: LineSettings) -> DataFrame:
     def fingerprint(batches: Batches):
-        for part in text_slices(batches, 1 << 18):
-            folded = [fold(text) for text in part["text"].to_pylist()]
-            lines = np.array([text.count(b"\n") + 1 for text in folded])
-            words, counts = hash_folded_words(b"\n".join(folded))
-            filled, counts = counts > 0, counts[counts > 0]
-            placed = mix(mix(words) + _places(counts).view(np.uint64))
-            yield (
-                np.repeat(part["doc_id"].to_numpy(), lines)[filled],
-                _places(lines)[filled],
-                np.add.reduceat(placed, np.cumsum(counts) - counts).view(np.int64),
-                binary_rows(simhash(words, counts, settings.fingerprint_bytes)),
-            )
+        for part in text_slices(batches, 1 << 16):
+            *keys, lines = _filled_lines(part)
+            grams, counts = _ring_grams(lines, settings.intact_chars)
+            yield *keys, counts - 1, binary_rows(simhash(grams, counts, _FINGERPRINT_BYTES))
 
-    return map_batches(texts, fingerprint, "doc_id long, line int, node long, fingerprint binary")
+    ddl = "doc_id long, line int, node long, length long, fingerprint binary"
+    return map_batches(texts, fingerprint, ddl)
 
 
-def _candidates(distinct: DataFrame, settings: LineSettings, work: Workspace) -> DataFrame:
-    """Each line that shares a block with a near fingerprint, and the `buckets` where they meet."""
-    width = F.lit(settings.block_bytes)
-    block_starts = F.sequence(F.lit(1), F.lit(settings.fingerprint_bytes), width)
-    members = distinct.select("node", "fingerprint", F.explode(block_starts).alias("start")).select(
-        F.xxhash64("start", F.substring("fingerprint", F.col("start"), width)).alias("bucket"),
-        "node",
-        F.col("fingerprint").alias("payload"),
-    )
+def line_seeds(lines: list[str], settings: LineSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers and seeds of normalised lines, for one width of n-gram after the other.
+
+    The longer line of a pair decides the width, so a line also gets the seeds of longer partners.
+    """
+    lengths = np.fromiter(map(len, lines), np.int64)
+    exact, intact = settings.exact_chars, settings.intact_chars
+    long = max(exact, _LONG_LINE_CHARS)
+    for shortest, longest, width, most in (
+        (1, exact, intact, exact + 1),
+        (exact + 1, long, 2 * intact + 2, settings.seeds),
+        (long + 1, np.inf, 3 * intact + 1, settings.seeds),
+    ):
+        fits = (lengths >= shortest - settings.allowed_edits(shortest)) & (lengths <= longest)
+        chosen = np.flatnonzero(fits & (shortest <= longest))
+        # A line's place and a seed share one integer, so that one sort orders both.
+        step = 1 << (63 - _SEED_BITS)
+        for rows in (chosen[start : start + step] for start in range(0, len(chosen), step)):
+            grams, counts = _ring_grams([lines[row] for row in rows], width)
+            line_keys = np.arange(len(rows)) << _SEED_BITS
+            seeds = (grams >> (64 - _SEED_BITS)).view(np.int64)
+            keyed = np.sort(np.repeat(line_keys, counts) | seeds)
+            keyed = keyed[run_starts(keyed)]
+            starts = np.searchsorted(keyed, line_keys)
+            sizes = np.minimum(np.diff(starts, append=len(keyed)), most)
+            lowest = keyed[np.repeat(starts, sizes) + _places(sizes)]
+            yield np.repeat(rows, sizes), lowest % (1 << _SEED_BITS)
+
+
+def _shared_seeds(texts: DataFrame, settings: LineSettings) -> DataFrame:
+    """`bucket` and `node` for each seed that several distinct lines have."""
+
+    def sow(batches: Batches):
+        seen: set[int] = set()
+        for part in text_slices(batches, 1 << 17):
+            *_, nodes, lines = _filled_lines(part)
+            new = {node: line for node, line in zip(nodes.tolist(), lines) if node not in seen}
+            seen.update(new)
+            for rows, seeds in line_seeds(list(new.values()), settings):
+                yield seeds, np.fromiter(new, np.int64)[rows]
+            if len(seen) > _REMEMBERED_LINES:
+                seen.clear()
+
+    def keep_shared(batches: Batches):
+        for chunk in whole_groups(batches, "bucket"):
+            buckets, nodes = chunk["bucket"].to_numpy(), chunk["node"].to_numpy()
+            is_new = np.append(True, (buckets[1:] != buckets[:-1]) | (nodes[1:] != nodes[:-1]))
+            buckets, nodes = buckets[is_new], nodes[is_new]
+            sizes = np.diff(run_starts(buckets), append=len(buckets))
+            has_company = np.repeat(sizes > 1, sizes)
+            yield buckets[has_company], nodes[has_company]
+
+    ddl = "bucket long, node long"
+    seeds = map_batches(texts, sow, ddl).repartition("bucket")
+    return map_batches(seeds.sortWithinPartitions("bucket", "node"), keep_shared, ddl)
+
+
+def _candidates(
+    texts: DataFrame, distinct: DataFrame, settings: LineSettings, work: Workspace
+) -> DataFrame:
+    """Each line that shares a seed with a near fingerprint, and the `buckets` where they meet.
+
+    Lines with a common passage share many seeds. Buckets with the same smallest node are united,
+    so that such lines are not compared once for each.
+    """
+    shared = work.keep(_shared_seeds(texts, settings)).join(distinct, "node")
+    payload = F.struct("length", "fingerprint").alias("payload")
+    members = work.keep(shared.select("bucket", "node", payload))
     matcher = partial(_match_fingerprints, settings)
-    narrowed = narrow_buckets(members, matcher, F.lit(1 / _FINGERPRINTS_PER_BLOCK), work)
-    return narrowed.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    narrowed = work.keep(narrow_buckets(members, matcher, F.lit(1 / _FINGERPRINTS_PER_BLOCK), work))
+    names = work.keep(narrowed.groupBy("bucket").agg(F.min("node").alias("name")))
+    united = narrowed.join(names, "bucket")
+    return united.groupBy("node").agg(F.collect_set("name").alias("buckets"))
 
 
 def _confirm(
     candidates: DataFrame, texts: DataFrame, settings: LineSettings, work: Workspace
 ) -> DataFrame:
     """Fetch the candidates' text, and group them by the links that edit distance confirms."""
+    sketch = F.struct("length", "fingerprint").alias("sketch")
     wanted = work.keep(
         candidates.groupBy(F.col("first.doc_id").alias("doc_id")).agg(
-            F.collect_list(F.struct("buckets", "node", "fingerprint", "first.line")).alias("wanted")
+            F.collect_list(F.struct("buckets", "node", sketch, "first.line")).alias("wanted")
         )
     )
 
     def member(line: Column) -> Column:
         text = F.coalesce(F.get("lines", line["line"]), F.lit(""))
-        payload = F.struct(line["fingerprint"].alias("fingerprint"), text.alias("text"))
+        payload = line["sketch"].withField("text", text)
         return F.struct(
             line["buckets"].alias("buckets"), line["node"].alias("node"), payload.alias("payload")
         )
@@ -197,30 +309,38 @@ def _confirm(
     return linked_groups(work.keep(members), partial(_match_lines, settings), share, work)
 
 
-def _match_fingerprints(settings: LineSettings, fingerprints: pa.Array) -> Comparison:
-    lanes = byte_matrix(fingerprints, settings.fingerprint_bytes).view(np.uint64).T.copy()
-    limit = settings.max_differing_share * 8 * settings.fingerprint_bytes
+def _match_fingerprints(settings: LineSettings, lines: pa.StructArray) -> Comparison:
+    lanes = byte_matrix(lines.field("fingerprint"), _FINGERPRINT_BYTES).view(np.uint64).T.copy()
+    lengths = lines.field("length").to_numpy()
+    shortest = lengths - settings.allowed_edits(lengths)
+    limit = settings.max_differing_share * 8 * _FINGERPRINT_BYTES
 
     def are_near(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        near = (lengths[left] >= shortest[right]) & (lengths[right] >= shortest[left])
+        fitting = np.flatnonzero(near)
+        left, right = left[fitting], right[fitting]
         differing = (np.bitwise_count(lane[left] ^ lane[right]).astype(np.int16) for lane in lanes)
-        return sum(differing) <= limit
+        are_short = np.maximum(lengths[left], lengths[right]) <= settings.exact_chars
+        near[fitting] = are_short | (sum(differing) <= limit)
+        return near
 
     return are_near
 
 
 def _match_lines(settings: LineSettings, lines: pa.StructArray) -> Comparison:
-    are_near, texts = _match_fingerprints(settings, lines.field("fingerprint")), lines.field("text")
-    edits, per_length = (1 - Fraction(str(settings.similarity))).as_integer_ratio()
-    normalised = cache(lambda row: b" ".join(fold(texts[row].as_py()).split()).decode())
-
-    def is_similar(left: int, right: int) -> bool:
-        first, second = normalised(left), normalised(right)
-        return within_edits(first, second, max(len(first), len(second)) * edits // per_length)
+    are_near, texts = _match_fingerprints(settings, lines), lines.field("text")
+    edits = settings.allowed_edits(lines.field("length").to_numpy())
+    normalised = cache(lambda row: _single_spaced(fold(texts[row].as_py())))
 
     def compare(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         similar = are_near(left, right)
         near = np.flatnonzero(similar)
-        similar[near] = list(map(is_similar, left[near].tolist(), right[near].tolist()))
+        for pairs in np.split(near, run_starts(left[near]))[1:]:
+            centre, others = int(left[pairs[0]]), right[pairs].tolist()
+            limits = np.maximum(edits[centre], edits[others])
+            similar[pairs] = each_within_edits(
+                normalised(centre), list(map(normalised, others)), limits
+            )
         return similar
 
     return compare

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from macrolake.llm import line_dedup
-from macrolake.llm.edit_distance import aligned_cost, edit_distance, within_edits
+from macrolake.llm.edit_distance import aligned_cost, edit_distance, edit_distances, within_edits
 from macrolake.llm.hashing import fold, hash_folded_words, mix
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose, words
 
@@ -30,22 +30,19 @@ def plain_simhash(line_words):
 
 
 def brute_force(texts):
-    """The places of the lines to remove."""
+    """The places of the lines to remove, by the edit distance of every pair."""
     lines = {
         (doc_id, number): b" ".join(line.split())
         for doc_id, text in sorted(texts.items())
         for number, line in enumerate(fold(text or "").split(b"\n"))
         if line.split()
     }
-    bits = {line: plain_simhash(line.split()) for line in lines.values()}
 
     def are_linked(a, b):
-        equal = bits[a] == bits[b]
-        if equal.mean() < 0.8 or not equal.reshape(8, 24).all(axis=1).any():
-            return False
-        return 5 * edit_distance(a.decode(), b.decode()) <= max(len(a.decode()), len(b.decode()))
+        a, b = sorted((a.decode(), b.decode()), key=len)
+        return 5 * (len(b) - len(a)) <= len(b) and 5 * edit_distance(a, b) <= len(b)
 
-    groups, first = components(bits, are_linked), {}
+    groups, first = components(lines.values(), are_linked), {}
     return {at for at, line in lines.items() if first.setdefault(groups[line], at) != at}
 
 
@@ -107,3 +104,41 @@ def test_one_occurrence_of_each_group_stays(spark, monkeypatch):
     assert [found[n].text for n in (2, 3, 4)] == ["\n---\nown line\n", texts[3], ""]
     assert {n: found[n].text for n in ODD_TEXTS} == ODD_TEXTS
     assert (found[1].n_lines, found[-5].n_lines, found[1].line) == (5, 0, "other")
+
+
+@given(st.text("ab é", max_size=40), st.lists(st.text("ab é😀", max_size=40), min_size=1))
+def test_packed_texts_each_get_their_own_edit_distance(text, others):
+    assert edit_distances(text, others).tolist() == [levenshtein(text, own) for own in others]
+
+
+def test_similar_short_lines_share_a_seed_wherever_they_differ():
+    draw = random.Random(6)
+    for _ in range(3000):
+        settings = line_dedup.LineSettings(similarity=draw.choice([0.4, 0.7, 0.8, 0.9, 1]))
+        line = edited = "".join(draw.choices("abcdefgé", k=draw.randint(1, settings.exact_chars)))
+        for place in draw.sample(range(len(line)), settings.allowed_edits(len(line))):
+            edited = edited[:place] + draw.choice(["", "x"]) + edited[place + 1 :]
+        rows, seeds = next(line_dedup.line_seeds([line, edited], settings))
+        assert set(seeds[rows == 0]) & set(seeds[rows == 1])
+
+
+def test_edited_lines_of_every_length_go_as_by_plain_edit_distance(spark):
+    # The lines and their corruptions are made up for the test.
+    draw, texts = random.Random(7), {}
+    for number, size in enumerate([1, 2, 3, 4, 5, 6, 8, 10, 13, 16, 20, 36] * 4):
+        line, place = words(number, size), draw.randrange(size)
+        change = [["changed"], [], [line[place], "more"], [line[place] + "é"]][number // 12]
+        texts[number] = " ".join(line)
+        texts[100 + number] = " ".join(line[:place] + change + line[place + 1 :])
+    texts[200] = "".join(words("typos", 20))[:40]
+    texts[201] = "".join("0" if place % 5 == 2 else own for place, own in enumerate(texts[200]))
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    removed = {(doc_id, line) for doc_id, row in found.items() for line in row.removed_lines}
+    assert removed == brute_force(texts)
+    assert len(removed) > 30 and (201, 0) in removed
+
+
+def test_a_corpus_of_blank_lines_stays_whole(spark):
+    texts = {1: "\n---\n", 2: "", 3: None}
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts
