@@ -58,6 +58,18 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == sorted(present)
 
 
+def test_a_near_copy_of_short_lines_leaves_no_remnant(spark, tmp_path):
+    lines = [speak(number, 10) for number in range(30)]
+    # The edits are made up for the test: every third line gets another first word.
+    edited = [line if n % 3 else re.sub(r"^\w+", "other", line) for n, line in enumerate(lines)]
+    texts = {1: "\n".join(lines), 2: "\n".join(edited), 3: speak("own", 10)}
+    folder = write_corpus(tmp_path, documents=texts.items())
+    docs = queries.read_corpus_table(spark, folder, "documents")
+    for stage in (corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents):
+        docs = stage(spark, docs, folder)
+    assert {doc_id: row.text for doc_id, row in by_id(docs).items()} == {1: texts[1], 3: texts[3]}
+
+
 @pytest.mark.parametrize("report", OTHER_REPORTS)
 def test_tables_without_rows_give_no_rows(spark, tmp_path, report):
     assert report(spark, write_corpus(tmp_path)).collect() == []
