@@ -1,20 +1,28 @@
-"""Removing passages that repeat across a corpus, by sliding spans of sentences."""
+"""Removing passages that repeat across a corpus, by sliding spans of sentences and of words."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from macrolake.llm.batches import Batches, map_batches, text_slices
-from macrolake.llm.corpus import annotate, merge_spans, splice, texts_of
-from macrolake.llm.hashing import hash_words
+from macrolake.llm.batches import Batches, map_batches, run_starts, text_slices
+from macrolake.llm.corpus import among, annotate, merge_spans, splice, texts_of
+from macrolake.llm.hashing import hash_words, mix
 from macrolake.llm.workspace import Workspace, retain
 
 # A closing mark before white space, an ideographic closing mark, or a line break.
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*(?:\s+|\Z)))""")
+_WORD_AND_GAP = re.compile(r"\S+\s*")
+_ANCHOR_WORDS = 20
+
+# The starts, ends and 128-bit hashes of spans, in the order of their text.
+Spans = tuple[np.ndarray, np.ndarray, list[bytes]]
 
 
 @dataclass(frozen=True)
@@ -22,37 +30,37 @@ class SpanSettings:
     """A span is a run of at least `sentences` sentences and `min_words` words.
 
     The word minimum keeps runs such as "Yes. No. Thanks." from matching by chance. A run of
-    `long_words` words is a span however few sentences it has.
+    `long_words` words is a span however few sentences it has. So is every passage of
+    `passage_words` words, wherever in a sentence it begins and ends.
     """
 
     sentences: int = 3
     min_words: int = 15
     long_words: int = 30
+    passage_words: int = 50
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
             raise ValueError(f"Sizes must be positive: {self}")
 
 
 def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings()) -> DataFrame:
-    """Remove every sentence that lies in a span which has occurred before, by id and position.
+    """Remove all text that lies in a span which has occurred before, by id and position.
 
     Returns `docs` with the remaining `text`, `removed_spans` (code points of the former text, end
     exclusive) and `n_removed_chars`. Sentences are compared without case, spacing and closing mark.
-    Repeats within a document count too. A null text stays null, a text shorter than a span stays
-    whole, and a later copy of a longer one becomes empty. Repeated rows each get their document's
-    result.
+    Passages are compared word by word, without case and spacing. Repeats within a document count
+    too. A null text stays null, a text shorter than a span stays whole, and a later copy of a
+    longer one becomes empty. Repeated rows each get their document's result.
     """
+    texts = texts_of(docs)
     with Workspace(docs.sparkSession) as work:
-        spans = work.keep(_hash_spans(texts_of(docs), settings))
-        repeated = work.keep(
-            spans.groupBy("high", "low")
-            .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
-        later = spans.join(repeated, ["high", "low"]).where("doc_id > first_doc_id OR is_echo")
+        sentences = _later_spans(_hash_spans(texts, partial(text_spans, settings=settings)), work)
+        suspects = _with_suspect_passages(texts, settings.passage_words, work)
+        find_passages = partial(_passage_spans, size=settings.passage_words)
+        passages = _later_spans(_hash_spans(suspects, find_passages), work)
         removals = retain(
-            merge_spans(later.select("doc_id", "start", "end"))
+            merge_spans(sentences.unionByName(passages))
             .groupBy("doc_id")
             .agg(
                 F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"),
@@ -62,8 +70,8 @@ def remove_repeated_spans(docs: DataFrame, settings: SpanSettings = SpanSettings
     return annotate(docs, removals, _without_spans)
 
 
-def text_spans(text: str, settings: SpanSettings) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """The starts, ends and 128-bit hashes of a text's spans.
+def text_spans(text: str, settings: SpanSettings) -> Spans:
+    """The starts, ends and 128-bit hashes of a text's spans of sentences.
 
     Only the shortest span that begins at each sentence and the shortest that ends at each are
     taken. Together they cover any longer run that repeats.
@@ -96,8 +104,69 @@ def _shortest_spans(words: np.ndarray, settings: SpanSettings) -> np.ndarray:
     return np.array([firsts, stops])[:, stops <= len(words)]
 
 
-def _hash_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
-    """A row per span. `is_echo` marks those that occur earlier in their own document."""
+def _word_hashes(text: str) -> np.ndarray:
+    return hash_words(map(str.encode, text.lower().split()))
+
+
+@cache
+def _weights(count: int) -> np.ndarray:
+    return mix(np.arange(count, dtype=np.uint64)) | 1
+
+
+def _anchors(text: str, size: int) -> np.ndarray:
+    """Three rows: each anchor, and the range of words at which the passages around it begin.
+
+    A passage's anchor is its n-gram of lowest hash (winnowing; Schleimer, Wilkerson and Aiken,
+    2003). Neighbouring passages mostly share theirs, and equal passages always have equal ones.
+    """
+    words, width = _word_hashes(text), min(_ANCHOR_WORDS, size)
+    if len(words) < size:
+        return np.empty((3, 0), np.int64)
+    grams = np.correlate(words, _weights(width)).view(np.int64)
+    places = sliding_window_view(grams, size - width + 1).argmin(axis=1)
+    places += np.arange(len(places))
+    firsts = run_starts(places)
+    return np.array([grams[places[firsts]], firsts, np.append(firsts[1:], len(places))])
+
+
+def _with_suspect_passages(texts: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """The texts with an anchor that repeats, and the `ranges` of the passages that have one."""
+
+    def find_anchors(batches: Batches):
+        for part in text_slices(batches):
+            found = [_anchors(text, size) for text in part["text"].to_pylist()]
+            ids = np.repeat(part["doc_id"].to_numpy(), [own.shape[1] for own in found])
+            yield ids, *np.hstack(found)
+
+    with Workspace(texts.sparkSession) as step:
+        ddl = "doc_id long, anchor long, first int, stop int"
+        anchors = step.keep(map_batches(texts, find_anchors, ddl))
+        repeated = step.keep(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+        wanted = work.keep(
+            anchors.join(repeated, "anchor", "left_semi")
+            .groupBy("doc_id")
+            .agg(F.flatten(F.collect_list(F.array("first", "stop"))).alias("ranges"))
+        )
+    return among(texts, wanted).join(wanted, "doc_id")
+
+
+def _passage_spans(text: str, ranges: list[int], size: int) -> Spans:
+    """The passages that begin in the `ranges` of words, which come as first and stop in turn."""
+    lengths = np.cumsum([0, *map(len, _WORD_AND_GAP.findall(text))])
+    borders = lengths + (len(text) - lengths[-1])
+    is_wanted = np.zeros(len(borders[size:]), bool)
+    for first, stop in zip(ranges[::2], ranges[1::2]):
+        is_wanted[first:stop] = True
+    firsts, hashes = np.flatnonzero(is_wanted), _word_hashes(text).tobytes()
+    digests = [xxh3_128_digest(hashes[a : a + 8 * size]) for a in (8 * firsts).tolist()]
+    return borders[firsts], borders[firsts + size], digests
+
+
+def _hash_spans(texts: DataFrame, find: Callable[..., Spans]) -> DataFrame:
+    """A row per span. `is_echo` marks those that occur earlier in their own document.
+
+    `find` is given the columns of a text other than its id.
+    """
 
     def echoes(digests: list[bytes]) -> list[bool]:
         first_seen: dict[bytes, int] = {}
@@ -105,7 +174,7 @@ def _hash_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
 
     def hash_spans(batches: Batches):
         for part in text_slices(batches):
-            found = (text_spans(text, settings) for text in part["text"].to_pylist())
+            found = (find(**row) for row in part.drop_columns("doc_id").to_pylist())
             starts, ends, digests = zip(*found)
             halves = np.frombuffer(b"".join(map(b"".join, digests)), np.int64)
             yield (
@@ -121,6 +190,19 @@ def _hash_spans(texts: DataFrame, settings: SpanSettings) -> DataFrame:
     return map_batches(texts, hash_spans, ddl)
 
 
+def _later_spans(spans: DataFrame, work: Workspace) -> DataFrame:
+    """The stretches that are covered by spans which have occurred before."""
+    with Workspace(spans.sparkSession) as step:
+        spans = step.keep(spans)
+        repeated = step.keep(
+            spans.groupBy("high", "low")
+            .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies"))
+            .where("copies > 1")
+        )
+        later = spans.join(repeated, ["high", "low"]).where("doc_id > first_doc_id OR is_echo")
+        return work.keep(merge_spans(later.select("doc_id", "start", "end")))
+
+
 def _without_spans(found: Column) -> dict[str, Column]:
     text = F.col("text")
 

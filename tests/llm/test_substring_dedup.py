@@ -3,7 +3,7 @@ import random
 import pytest
 
 from macrolake.llm.substring_dedup import remove_repeated_spans
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words
 
 
 def brute_force(corpus):
@@ -48,3 +48,34 @@ def test_passages_go_from_later_documents_and_the_rest_stays(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == texts | changed
     assert found[2].removed_spans[0] == (7, 8 + len(passage))
     assert (found[3].n_removed_chars, found[3].start) == (len(texts[3]), "other")
+
+
+def test_a_passage_that_begins_and_ends_inside_sentences_goes(spark):
+    passage = f"{prose(1, 22)}. {prose(2, 8)}. {prose(3, 21)}"
+    texts = {
+        1: f"Before {passage} after.",
+        2: f" İ😀 own {passage.upper().replace(' ', '  ')} end.",
+        3: f"Line {passage}\nnext line.",
+        4: f"Shorter {' '.join(passage.split()[:49])} stays.",
+    }
+    found = by_id(remove_repeated_spans(documents(spark, texts)))
+    changed = {2: " İ😀 own end.", 3: "Line \nnext line."}
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | changed
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_anchors_find_every_passage_that_comparing_all_of_them_does(spark):
+    draw, sources = random.Random(8), [words("source", 900), ["same"] * 900, ["a", "b", "c"] * 300]
+    corpus, seen, expected = {doc_id: [] for doc_id in range(30)}, set(), {}
+    for doc_id, own in corpus.items():
+        for source in draw.choices(sources, [8, 1, 1], k=draw.randrange(4)):
+            own += source[draw.randrange(800) :][: draw.randint(45, 90)] + words(draw.random(), 2)
+        covered = set()
+        for first in range(len(own) - 49):
+            if (run := tuple(own[first : first + 50])) in seen:
+                covered.update(range(first, first + 50))
+            seen.add(run)
+        expected[doc_id] = [word for n, word in enumerate(own) if n not in covered]
+    docs = documents(spark, {doc_id: " ".join(own) for doc_id, own in corpus.items()})
+    found = by_id(remove_repeated_spans(docs))
+    assert {doc_id: row.text.split() for doc_id, row in found.items()} == expected != corpus
