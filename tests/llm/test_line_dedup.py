@@ -1,11 +1,19 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from macrolake.llm import line_dedup
-from macrolake.llm.edit_distance import aligned_cost, edit_distance, edit_distances, within_edits
+from macrolake.llm.edit_distance import (
+    aligned_cost,
+    edit_distance,
+    edit_distances,
+    pair_distances,
+    within_edits,
+)
 from macrolake.llm.hashing import fold, hash_folded_words, mix
 from tests.llm.support import ODD_TEXTS, by_id, components, documents, prose, words
 
@@ -142,3 +150,27 @@ def test_a_corpus_of_blank_lines_stays_whole(spark):
     texts = {1: "\n---\n", 2: "", 3: None}
     found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
     assert {doc_id: row.text for doc_id, row in found.items()} == texts
+
+
+@examples(deadline=None)
+@given(st.lists(st.text("ab é😀", max_size=64), max_size=4), st.sampled_from([0, 64, 65]))
+def test_each_pair_gets_its_own_edit_distance(texts, size):
+    texts = [*texts, ("ab" * size)[:size]]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    expected = [levenshtein(a, b) for a in texts for b in texts]
+    assert pair_distances(texts)(left, right).tolist() == expected
+
+
+def test_short_lines_are_matched_as_by_plain_edit_distance():
+    # The lines and their corruptions are made up for the test.
+    draw, lines = random.Random(8), []
+    for size in (1, 4, 5, 10, 25, 40):
+        line = "".join(draw.choices("abcdefgé", k=size))
+        for _ in range(20):
+            place = draw.randrange(len(line))
+            line = line[:place] + draw.choice(["", "x", "y" + line[place]]) + line[place + 1 :]
+            lines.append(line := line or "a")
+    left, right = np.indices((len(lines), len(lines))).reshape(2, -1)
+    found = line_dedup._match_short_lines(line_dedup.LineSettings(), pa.array(lines))(left, right)
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a in lines for b in lines]
+    assert found.tolist() == expected
