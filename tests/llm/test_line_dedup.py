@@ -174,3 +174,13 @@ def test_short_lines_are_matched_as_by_plain_edit_distance():
     found = line_dedup._match_short_lines(line_dedup.LineSettings(), pa.array(lines))(left, right)
     expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a in lines for b in lines]
     assert found.tolist() == expected
+
+
+def test_only_a_share_of_the_seeds_is_shuffled_at_a_time(spark, monkeypatch):
+    sizes, find = [], line_dedup._shared_seeds
+    monkeypatch.setattr(line_dedup, "_shared_seeds", lambda s: sizes.append(s.count()) or find(s))
+    texts = {number: " ".join(words(number, 40)) for number in range(20)}
+    texts[20] = texts[3] + " more"
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    assert [doc_id for doc_id, row in found.items() if row.removed_lines] == [20]
+    assert sum(sizes) == 21 * 32 and 2 * max(sizes) < sum(sizes)
