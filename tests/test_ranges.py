@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake.operators import merge
+from macrolake.plans.silver_batch import prepare_batch
 from macrolake.sources import ranges, specs
-from tests.support import plan_of, tuples
+from macrolake.sources.scratch import Scratch
+from tests.support import body, frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -57,3 +59,17 @@ def test_an_overlay_leaves_null_and_untouched_repeated_keys(spark, monkeypatch,
     rows, leaving = notes("(2, 'g'), (4, 'h'), (NULL, 'i')"), notes("(3, ''), (4, ''), (5, '')")
     result = tuples(ranges.overlay(stored, rows, ["id"], [], leaving))
     assert result == [(1, "a"), (1, "b"), (2, "g"), (4, "h"), (None, "f"), (None, "i")]
+
+
+def test_a_failed_run_brings_no_stored_rows_to_the_merge(spark, warehouse, history, monkeypatch):
+    met, decide = [], merge.merge_decisions
+    monkeypatch.setattr(merge, "merge_decisions", lambda *own: met.append(own[0]) or decide(*own))
+    warehouse.table(specs.OBSERVATIONS).replace(history)
+    # The broken body is made up for the test.
+    fetches = [("a", "1", "{"), ("a", "2", body(("1970-01-01", "5")))]
+    fetches.append(("b", "3", body(("1970-01-01", "5"))))
+    rows = [dict(zip(("run_id", "series_id", "response_json"), own)) for own in fetches]
+    payloads, catalog = frame(spark, specs.PAYLOADS, rows), frame(spark, specs.CATALOG, [])
+    with Scratch(spark) as scratch:
+        prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
+        assert tuples(met[0].select("series_id").distinct()) == [("3",)]
