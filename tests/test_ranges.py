@@ -73,3 +73,12 @@ def test_a_failed_run_brings_no_stored_rows_to_the_merge(spark, warehouse, histo
     with Scratch(spark) as scratch:
         prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
         assert tuples(met[0].select("series_id").distinct()) == [("3",)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_actions_are_attached_in_bounded_tasks(history):
+    changes = history.where("obs_id < 9").withColumn("merge_action", F.lit("UPDATE"))
+    labelled = merge.with_actions(history, changes, ["obs_id"])
+    expected = [(number, "UPDATE" if number < 9 else "NONE") for number in range(2000)]
+    assert tuples(labelled, "obs_id", "merge_action") == expected
+    assert largest_task(labelled) < 300
