@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from macrolake.definitions import sql_definition
 from macrolake.operators import merge
 from macrolake.plans.silver_batch import prepare_batch
+from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
 from macrolake.sources.scratch import Scratch
-from tests.support import body, frame, plan_of, tuples
+from tests.support import assert_same_rows, body, frame, plan_of, run_sql, tuples
 
 
 @pytest.fixture
@@ -82,3 +84,13 @@ def test_actions_are_attached_in_bounded_tasks(history):
     expected = [(number, "UPDATE" if number < 9 else "NONE") for number in range(2000)]
     assert tuples(labelled, "obs_id", "merge_action") == expected
     assert largest_task(labelled) < 300
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_silver_load"],
+)
+def test_loads_give_the_same_results_in_ranges(spark, data_dirs, monkeypatch, name):
+    monkeypatch.setattr(ranges, "task_count", lambda rows: 3)
+    expected = run_sql(data_dirs["awkward"], sql_definition(name))[1]
+    assert_same_rows(tuples(available_queries()[name](spark, data_dirs["awkward"])), expected)
