@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake.definitions import sql_definition
-from macrolake.operators import merge
+from macrolake.operators import merge, skew
+from macrolake.plans.repair import repair_actions
 from macrolake.plans.silver_batch import prepare_batch
 from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
 from macrolake.sources.scratch import Scratch
-from tests.support import assert_same_rows, body, frame, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, body, daily_rows, frame, plan_of, run_sql, tuples
 
 
 @pytest.fixture
@@ -94,3 +95,14 @@ def test_loads_give_the_same_results_in_ranges(spark, data_dirs, monkeypatch, na
     monkeypatch.setattr(ranges, "task_count", lambda rows: 3)
     expected = run_sql(data_dirs["awkward"], sql_definition(name))[1]
     assert_same_rows(tuples(available_queries()[name](spark, data_dirs["awkward"])), expected)
+
+
+@pytest.mark.parametrize("group_rows", [1, 1000])
+def test_a_repair_of_few_faults_does_not_shuffle_whole_rows(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", group_rows)
+    rows = daily_rows("x", [1, 2]) + daily_rows("x", [3]) + daily_rows("y", [4])
+    stored, payloads = frame(spark, specs.OBSERVATIONS, rows), frame(spark, specs.PAYLOADS, [])
+    actions = repair_actions(stored, payloads)
+    assert "Exchange hashpartitioning" not in plan_of(actions)
+    expected = [(1, "duplicate"), (2, "kept"), (3, "kept"), (4, "kept")]
+    assert tuples(actions, "obs_id", "repair_action") == expected
