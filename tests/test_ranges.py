@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from macrolake.definitions import sql_definition
 from macrolake.operators import merge, skew
 from macrolake.plans.repair import repair_actions
+from macrolake.plans.silver import preview_load
 from macrolake.plans.silver_batch import prepare_batch
 from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
@@ -106,3 +107,13 @@ def test_a_repair_of_few_faults_does_not_shuffle_whole_rows(spark, monkeypatch,
     assert "Exchange hashpartitioning" not in plan_of(actions)
     expected = [(1, "duplicate"), (2, "kept"), (3, "kept"), (4, "kept")]
     assert tuples(actions, "obs_id", "repair_action") == expected
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_preview_is_made_in_bounded_tasks(spark, warehouse, history):
+    warehouse.table(specs.OBSERVATIONS).replace(history)
+    revision = {"series_id": "0", "response_json": body(("1970-01-01", "7"))}
+    warehouse.table(specs.PAYLOADS).append(frame(spark, specs.PAYLOADS, [revision]))
+    preview = preview_load(warehouse, frame(spark, specs.CATALOG, []))
+    assert "rangepartitioning(series_id" in plan_of(preview)
+    assert tuples(preview, "obs_id", "observation_value") == [(n, n or 7) for n in range(2000)]
