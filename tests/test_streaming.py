@@ -141,3 +141,12 @@ def test_gold_scores_the_stored_history_even_if_nothing_arrives(spark, tmp_path)
     tables = {specs.OBSERVATIONS: daily_rows("x", [1]), specs.CATALOG: [{"series_id": "x"}]}
     scores = stream_gold_refresh(spark, write_tables(tmp_path, tables))
     assert tuples(scores) == [(1, 20200131, 0, None)]
+
+
+def test_monthly_means_keep_their_versions_in_the_table(warehouse, deliver):
+    start = partial(monthly_means.stream_monthly_means, warehouse)
+    deliver(start, specs.PAYLOADS, payload(5, ("2024-01-01", "1"), ("2024-01-02", ".")))
+    deliver(start, specs.PAYLOADS, payload(4, ("2024-01-02", "2"), ("2024-01-03", "3")))
+    (month,) = warehouse.table(monthly_means.MONTHLY_MEANS).read(audit=True).collect()
+    assert month.versions == [(1, 5, 1_000_000), (2, 5, None), (3, 4, 3_000_000)]
+    assert (month.date_count, month.valid_count, month.month_avg) == (3, 2, 2)
