@@ -1,5 +1,6 @@
 """Large tables are merged and written in tasks of bounded size, with few shuffles."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,3 +118,12 @@ def test_a_preview_is_made_in_bounded_tasks(spark, warehouse, history):
     preview = preview_load(warehouse, frame(spark, specs.CATALOG, []))
     assert "rangepartitioning(series_id" in plan_of(preview)
     assert tuples(preview, "obs_id", "observation_value") == [(n, n or 7) for n in range(2000)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_sorted_buckets_are_written_in_bounded_tasks(warehouse, history, write):
+    table = warehouse.table(specs.OBSERVATIONS)
+    getattr(table, write)(history.withColumn("series_id", F.lit("x")))
+    sizes = [part.count_rows() for part in pq.ParquetDataset(table.path).fragments]
+    assert sum(sizes) == 2000 and max(sizes) < 300
