@@ -91,7 +91,7 @@ def test_actions_are_attached_in_bounded_tasks(history):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_silver_load", "warehouse_full_refresh", "silver_load_counts"],
+    ["stream_silver_load", "warehouse_full_refresh", "silver_load_counts", "silver_replay_run"],
 )
 def test_loads_give_the_same_results_in_ranges(spark, data_dirs, monkeypatch, name):
     monkeypatch.setattr(ranges, "task_count", lambda rows: 3)
