@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake.definitions import sql_definition
-from macrolake.operators import merge, skew
+from macrolake.operators import merge, skew, staging
 from macrolake.plans.repair import repair_actions
 from macrolake.plans.silver import preview_load
 from macrolake.plans.silver_batch import prepare_batch
@@ -127,3 +127,12 @@ def test_sorted_buckets_are_written_in_bounded_tasks(warehouse, history, write):
     getattr(table, write)(history.withColumn("series_id", F.lit("x")))
     sizes = [part.count_rows() for part in pq.ParquetDataset(table.path).fragments]
     assert sum(sizes) == 2000 and max(sizes) < 300
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_rebuild_picks_versions_in_bounded_tasks(spark):
+    points = [(row["observation_date"].isoformat(), "1") for row in daily_rows("x", range(1000))]
+    payloads = frame(spark, specs.PAYLOADS, [{"response_json": body(*points)}] * 2)
+    current = staging.current_observations(staging.parse_payloads(payloads))
+    assert tuples(current, "source_raw_id", "payload_count") == [(2, 2)] * 1000
+    assert largest_task(current) < 300
