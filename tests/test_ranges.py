@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from macrolake.analytics import baseline
 from macrolake.definitions import sql_definition
 from macrolake.operators import merge, skew, staging
 from macrolake.plans.repair import repair_actions
@@ -136,3 +137,13 @@ def test_a_rebuild_picks_versions_in_bounded_tasks(spark):
     current = staging.current_observations(staging.parse_payloads(payloads))
     assert tuples(current, "source_raw_id", "payload_count") == [(2, 2)] * 1000
     assert largest_task(current) < 300
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_baselines_take_one_shuffle_unless_a_series_is_crowded(spark, history, monkeypatch):
+    rows = history.withColumn("series_id", F.least("series_id", F.lit("5")))
+    with Scratch(spark) as scratch:
+        assert "ENSURE_REQUIREMENTS" not in plan_of(baseline._summaries(rows, 5, 1, scratch))
+    expected = tuples(baseline.robust_baseline(rows))
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 100)
+    assert tuples(baseline.robust_baseline(rows)) == expected
