@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,6 +20,7 @@ from macrolake.llm.workspace import Workspace, retain
 _SENTENCE_END = re.compile(r"""([.!?…。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*(?:\s+|\Z)))""")
 _WORD_AND_GAP = re.compile(r"\S+\s*")
 _ANCHOR_WORDS = 20
+_HASH_SHARES = 2
 
 # The starts, ends and 128-bit hashes of spans, in the order of their text.
 Spans = tuple[np.ndarray, np.ndarray, list[bytes]]
@@ -191,9 +192,18 @@ def _hash_spans(texts: DataFrame, find: Callable[..., Spans]) -> DataFrame:
 
 
 def _later_spans(spans: DataFrame, work: Workspace) -> DataFrame:
-    """The stretches that are covered by spans which have occurred before."""
+    """Stretches, which may overlap, that are covered by spans which have occurred before.
+
+    The spans are larger than the text, so only a share of the hashes is shuffled at a time.
+    """
+    with Workspace(spans.sparkSession) as step:
+        spans, share = step.keep(spans), F.pmod("low", F.lit(_HASH_SHARES))
+        parts = (_later_stretches(spans.where(share == n), work) for n in range(_HASH_SHARES))
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _later_stretches(spans: DataFrame, work: Workspace) -> DataFrame:
     with Workspace(spans.sparkSession) as step:
-        spans = step.keep(spans)
         repeated = step.keep(
             spans.groupBy("high", "low")
             .agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("copies"))

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from macrolake.llm import substring_dedup
 from macrolake.llm.substring_dedup import remove_repeated_spans
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, words
 
@@ -79,3 +80,17 @@ def test_anchors_find_every_passage_that_comparing_all_of_them_does(spark):
     docs = documents(spark, {doc_id: " ".join(own) for doc_id, own in corpus.items()})
     found = by_id(remove_repeated_spans(docs))
     assert {doc_id: row.text.split() for doc_id, row in found.items()} == expected != corpus
+
+
+def test_only_a_share_of_the_spans_is_shuffled_at_a_time(spark, monkeypatch):
+    sizes, find = [], substring_dedup._later_stretches
+
+    def counted(spans, work):
+        sizes.append(spans.count())
+        return find(spans, work)
+
+    monkeypatch.setattr(substring_dedup, "_later_stretches", counted)
+    text = " ".join(words("passage", 400))
+    found = by_id(remove_repeated_spans(documents(spark, {1: text, 2: text})))
+    assert (found[1].text, found[2].text) == (text, "")
+    assert max(sizes) < 0.6 * sum(sizes)
