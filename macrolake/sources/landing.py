@@ -31,7 +31,10 @@ def read_saved_bodies(
 
     A file counts as answered with status 200 at the time it was last modified.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+    # Given the folder itself, Spark would search its subfolders for a partitioned table.
+    has_bodies = any(name.endswith(".json") for name in Folder(spark, folder).names())
+    path = f"{folder}/*.json" if has_bodies else folder
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     # The name is given as in a URL path, where a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return FETCH_RESPONSES.conform(
