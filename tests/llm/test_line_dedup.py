@@ -178,7 +178,12 @@ def test_short_lines_are_matched_as_by_plain_edit_distance():
 
 def test_only_a_share_of_the_seeds_is_shuffled_at_a_time(spark, monkeypatch):
     sizes, find = [], line_dedup._shared_seeds
-    monkeypatch.setattr(line_dedup, "_shared_seeds", lambda s: sizes.append(s.count()) or find(s))
+
+    def counted(seeds):
+        sizes.append(seeds.distinct().count())
+        return find(seeds)
+
+    monkeypatch.setattr(line_dedup, "_shared_seeds", counted)
     texts = {number: " ".join(words(number, 40)) for number in range(20)}
     texts[20] = texts[3] + " more"
     found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
