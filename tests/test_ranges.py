@@ -10,6 +10,7 @@ from macrolake.operators import merge, skew, staging
 from macrolake.plans.repair import repair_actions
 from macrolake.plans.silver import preview_load
 from macrolake.plans.silver_batch import prepare_batch
+from macrolake.quality import constraints, fact
 from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
 from macrolake.sources.scratch import Scratch
@@ -147,3 +148,28 @@ def test_baselines_take_one_shuffle_unless_a_series_is_crowded(spark, history, m
     expected = tuples(baseline.robust_baseline(rows))
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 100)
     assert tuples(baseline.robust_baseline(rows)) == expected
+
+
+def test_repeated_days_are_counted_only_where_a_mask_shows_some(spark, history):
+    days = [("0", 63), ("0", 64), ("0", 64), ("x", -1), ("x", -1), ("x", 63), ("x", -65)]
+    days += [(None, 1), (None, 1), ("x", None), ("x", None)]
+    more = spark.createDataFrame(days, "series_id string, day int")
+    rows = history.select(staging.OBSERVATION_KEY).union(
+        more.select("series_id", F.date_from_unix_date("day"))
+    )
+
+    def read(spec):
+        return rows if spec == specs.OBSERVATIONS else frame(spark, spec, [])
+
+    report = constraints.constraint_violations(read, ["observation_key"])
+    assert "LeftSemi, BuildRight" in plan_of(report)
+    assert tuples(report, "rows_checked", "violations") == [(2011, 7)]
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_months_are_recomputed_in_tasks_that_grow_with_the_table(spark, history):
+    feed = {"series_id": "0", "measure": "dff_avg"}
+    published, catalog = frame(spark, specs.FACT, []), frame(spark, specs.CATALOG, [feed])
+    cells = fact.reconcile_measures(published, history, catalog)
+    assert f", {ranges.task_count(history)}), REPARTITION_BY_NUM" in plan_of(cells)
+    assert tuples(cells, "silver_value") == [(15,), (44.5,), (74,), (94.5,)]
