@@ -1,12 +1,14 @@
 """Large tables are merged and written in tasks of bounded size, with few shuffles."""
 
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from macrolake.analytics import baseline
 from macrolake.definitions import sql_definition
-from macrolake.operators import merge, skew, staging
+from macrolake.operators import merge, observations, skew, staging
 from macrolake.plans.repair import repair_actions
 from macrolake.plans.silver import preview_load
 from macrolake.plans.silver_batch import prepare_batch
@@ -14,6 +16,7 @@ from macrolake.quality import constraints, fact
 from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
 from macrolake.sources.scratch import Scratch
+from macrolake.sources.table import Table
 from tests.support import assert_same_rows, body, daily_rows, frame, plan_of, run_sql, tuples
 
 
@@ -173,3 +176,27 @@ def test_months_are_recomputed_in_tasks_that_grow_with_the_table(spark, history)
     cells = fact.reconcile_measures(published, history, catalog)
     assert f", {ranges.task_count(history)}), REPARTITION_BY_NUM" in plan_of(cells)
     assert tuples(cells, "silver_value") == [(15,), (44.5,), (74,), (94.5,)]
+
+
+@pytest.mark.parametrize(("listed", "broadcast_bytes"), [(9, 999), (0, 999), (0, 0)])
+def test_a_merged_batch_is_written_without_shuffle_or_sort(
+    spark, warehouse, history, monkeypatch, listed, broadcast_bytes
+):
+    monkeypatch.setattr(observations, "MAX_SERIES_IN_PREDICATE", listed)
+    monkeypatch.setattr(observations, "MAX_SERIES_FILTER_BYTES", broadcast_bytes)
+    table, day = warehouse.table(specs.OBSERVATIONS), "IF(obs_id = 5, NULL, observation_date)"
+    table.replace(history.withColumn("observation_date", F.expr(day)))
+    untouched = tuples(table.read().where("obs_id > 0"))
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda *own: written.append(own[1:]) or writer(*own))
+    revision = {"series_id": "0", "response_json": body(("1970-01-01", "7"), ("1980-01-01", "8"))}
+    payloads, catalog = frame(spark, specs.PAYLOADS, [revision]), frame(spark, specs.CATALOG, [])
+    now = datetime(2001, 1, 1)
+    with Scratch(spark) as scratch:
+        prepare_batch(warehouse, payloads, catalog, scratch).write_observations(now)
+        (rows, *_, is_sorted), *_ = (own for own in written if "obs_id" in own[0].columns)
+        assert "partitioning" not in plan_of(rows) and not is_sorted
+    is_old = F.col("obs_id").between(1, 1999)
+    assert tuples(table.read().where(is_old)) == untouched
+    loaded = tuples(table.read().where(~is_old), "observation_value", "ingestion_ts_utc")
+    assert loaded == [(7, now), (8, now)]
