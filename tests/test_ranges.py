@@ -17,7 +17,16 @@ from macrolake.registry import available_queries
 from macrolake.sources import ranges, specs
 from macrolake.sources.scratch import Scratch
 from macrolake.sources.table import Table
-from tests.support import assert_same_rows, body, daily_rows, frame, plan_of, run_sql, tuples
+from tests.support import (
+    assert_same_rows,
+    body,
+    daily_rows,
+    frame,
+    plan_of,
+    run_sql,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -200,3 +209,27 @@ def test_a_merged_batch_is_written_without_shuffle_or_sort(
     assert tuples(table.read().where(is_old)) == untouched
     loaded = tuples(table.read().where(~is_old), "observation_value", "ingestion_ts_utc")
     assert loaded == [(7, now), (8, now)]
+
+
+def test_failed_runs_are_set_aside_without_shuffling_payloads(spark, warehouse, monkeypatch):
+    met, decide = [], merge.merge_decisions
+    monkeypatch.setattr(merge, "merge_decisions", lambda *own: met.append(own[1]) or decide(*own))
+    # The broken body is made up for the test.
+    fetches = [("A", "{"), ("a", body(("1970-01-01", "5"))), ("b", body(("1970-01-02", "6")))]
+    rows = [dict(zip(("run_id", "response_json"), own)) for own in fetches]
+    payloads, catalog = frame(spark, specs.PAYLOADS, rows), frame(spark, specs.CATALOG, [])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Scratch(spark) as scratch:
+        prepare_batch(warehouse, payloads, catalog, scratch, whole_runs=True)
+        assert "partitioning" not in plan_of(met[0])
+        assert tuples(met[0], "run_id", "observation_value") == [("b", 6)]
+
+
+def test_a_merge_reads_small_splits_and_leaves_the_session_as_it_was(spark, warehouse, monkeypatch):
+    setting, splits, number = "spark.sql.files.maxPartitionBytes", [], merge.with_new_ids
+    monkeypatch.setattr(
+        merge, "with_new_ids", lambda *own: splits.append(spark.conf.get(setting)) or number(*own)
+    )
+    payloads = frame(spark, specs.PAYLOADS, [{"response_json": body(("1970-01-01", "5"))}])
+    with settings(spark, {setting: "1g"}), Scratch(spark) as scratch:
+        prepare_batch(warehouse, payloads, frame(spark, specs.CATALOG, []), scratch)
+        assert splits == [str(4 << 20)] and spark.conf.get(setting) == "1g"
