@@ -233,3 +233,24 @@ def test_a_merge_reads_small_splits_and_leaves_the_session_as_it_was(spark, ware
     with settings(spark, {setting: "1g"}), Scratch(spark) as scratch:
         prepare_batch(warehouse, payloads, frame(spark, specs.CATALOG, []), scratch)
         assert splits == [str(4 << 20)] and spark.conf.get(setting) == "1g"
+
+
+def test_a_trial_stores_only_the_decisions_that_it_counts(spark, warehouse, history):
+    warehouse.table(specs.OBSERVATIONS).replace(history)
+    revision = {"series_id": "0", "response_json": body(("1970-01-01", "7"), ("1980-01-01", "8"))}
+    payloads, catalog = frame(spark, specs.PAYLOADS, [revision]), frame(spark, specs.CATALOG, [])
+    with Scratch(spark) as scratch:
+        batch = prepare_batch(warehouse, payloads, catalog, scratch, trial=True)
+        assert tuples(batch.decisions, "merge_action") == [("INSERT",)]
+        outcomes = merge.run_outcomes(batch.parsed, batch.decisions)
+        assert tuples(outcomes, "total_rows_inserted", "total_rows_updated") == [(1, 1)]
+        with pytest.raises(ValueError, match="trial"):
+            batch.write_observations(datetime(2001, 1, 1))
+
+
+def test_positions_reach_the_merge_only_where_a_payload_repeats_a_date(spark):
+    first, second, again = ("1970-01-01", "1"), ("1970-01-02", "2"), ("1970-01-01", "3")
+    rows = [{"response_json": body(first, second)}, {"response_json": body(first, again)}]
+    staged = staging.flatten_for_merge(staging.parse_payloads(frame(spark, specs.PAYLOADS, rows)))
+    expected = [(1, 1, 0), (1, 2, 0), (2, 1, 0), (2, 3, 1)]
+    assert tuples(staged, "source_raw_id", "observation_value", "element_pos") == expected
