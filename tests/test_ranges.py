@@ -254,3 +254,13 @@ def test_positions_reach_the_merge_only_where_a_payload_repeats_a_date(spark):
     staged = staging.flatten_for_merge(staging.parse_payloads(frame(spark, specs.PAYLOADS, rows)))
     expected = [(1, 1, 0), (1, 2, 0), (2, 1, 0), (2, 3, 1)]
     assert tuples(staged, "source_raw_id", "observation_value", "element_pos") == expected
+
+
+def test_rising_ids_take_under_a_byte_each_in_tables_and_scratch_files(spark, warehouse, history):
+    table = warehouse.table(specs.OBSERVATIONS)
+    table.replace(history, buckets=1)
+    with Scratch(spark) as scratch:
+        for rows in (table.read(), scratch.keep(history)):
+            ids = [pq.read_metadata(path).row_group(0).column(0) for path in rows.inputFiles()]
+            assert sum(own.num_values for own in ids) == 2000
+            assert sum(own.total_compressed_size for own in ids) < 2000
