@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from macrolake.llm import line_dedup
 from macrolake.llm.edit_distance import (
     aligned_cost,
+    bulk_distances,
     edit_distance,
     edit_distances,
     pair_distances,
+    pairs_within_edits,
     within_edits,
 )
 from macrolake.llm.hashing import fold, hash_folded_words, mix
@@ -189,3 +191,31 @@ def test_only_a_share_of_the_seeds_is_shuffled_at_a_time(spark, monkeypatch):
     found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
     assert [doc_id for doc_id, row in found.items() if row.removed_lines] == [20]
     assert sum(sizes) == 21 * 32 and 2 * max(sizes) < sum(sizes)
+
+
+def test_pairs_of_any_length_and_alphabet_are_compared_exactly_in_bulk():
+    # The texts and their corruptions are made up for the test.
+    draw, pairs = random.Random(9), [("", ""), ("", "ab"), ("ab", ""), ("a" * 200, "a" * 130)]
+    for letters in ("ab", "abcdefgé 😀", [chr(0x4E00 + number) for number in range(9000)]):
+        for size in [1, 63, 64, 65, 128, 129, 300] * 9 + [2100]:
+            text = edited = "".join(draw.choices(letters, k=size))
+            for _ in range(draw.randrange(size)):
+                place, new = draw.randrange(size), draw.choice(letters) * draw.randrange(3)
+                edited = edited[:place] + new + edited[place + 1 :]
+            pairs.append((text, edited))
+    expected = np.array([edit_distance(*pair) for pair in pairs])
+    assert bulk_distances(pairs).tolist() == expected.tolist()
+    assert bulk_distances([("", "")] * 30).tolist() == [0] * 30
+    assert pairs_within_edits(pairs, expected).all()
+    assert not pairs_within_edits(pairs, expected - 1).any()
+
+
+def test_lines_of_many_small_buckets_are_not_compared_one_by_one(monkeypatch):
+    monkeypatch.delattr(line_dedup, "each_within_edits")
+    texts = [" ".join(words(number, 40)) for number in range(60)]
+    texts += [" ".join(words(n, 40)[: n % 40] + words(-n - 1, 40 - n % 40)) for n in range(60)]
+    lines = pa.array([{"length": len(own), "fingerprint": bytes(32), "text": own} for own in texts])
+    compare = line_dedup._match_lines(line_dedup.LineSettings(), lines)
+    expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in zip(texts, texts[60:])]
+    assert compare(np.arange(60), np.arange(60, 120)).tolist() == expected
+    assert 0 < sum(expected) < 60
