@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from macrolake.llm import edit_distance as distances
 from macrolake.llm import line_dedup
 from macrolake.llm.edit_distance import (
     aligned_cost,
@@ -219,3 +220,74 @@ def test_lines_of_many_small_buckets_are_not_compared_one_by_one(monkeypatch):
     expected = [5 * edit_distance(a, b) <= max(len(a), len(b)) for a, b in zip(texts, texts[60:])]
     assert compare(np.arange(60), np.arange(60, 120)).tolist() == expected
     assert 0 < sum(expected) < 60
+
+
+def test_fingerprints_and_seeds_come_from_one_pass_over_the_texts(spark, monkeypatch):
+    inputs, run = [], line_dedup.map_batches
+
+    def noted(rows, function, ddl):
+        inputs.append(rows.columns)
+        return run(rows, function, ddl)
+
+    monkeypatch.setattr(line_dedup, "map_batches", noted)
+    texts = {1: prose(1, 40), 2: prose(2, 40), 3: prose(1, 40) + " more"}
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    assert [doc_id for doc_id, row in found.items() if row.removed_lines] == [3]
+    assert inputs.count(["doc_id", "text"]) == 1
+
+
+def test_lines_at_the_largest_allowed_difference_in_length_still_meet(spark):
+    # The lines are made up for the test.
+    texts = {}
+    for size in range(45, 600, 15):
+        for extra in (0, 1):
+            line = "".join(words((size, extra), size))[:size]
+            texts[size + extra], texts[1000 + size + extra] = line, line[: size * 4 // 5 - extra]
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    removed = sorted(doc_id for doc_id, row in found.items() if row.removed_lines)
+    assert removed == list(range(1045, 1600, 15))
+
+
+def test_a_seed_is_shared_only_by_distinct_lines_of_like_length(spark):
+    reach = line_dedup._GRADE_REACH
+    rows = [(1, 50, 10), (1, 50 + reach, -11), (1, 51 + 2 * reach, 12), (2, 50, 10), (2, 50, 10)]
+    rows += [(3, 70, node) for node in range(100, 400)] * 2 + [(4, 70, 100)]
+    keyed = [(seed << line_dedup._GRADE_BITS | grade, node) for seed, grade, node in rows]
+    shared = line_dedup._shared_seeds(spark.createDataFrame(keyed, "key long, node long"))
+    expected = [(1, -11), (1, 10), *((3, node) for node in range(100, 400))]
+    assert sorted((row.bucket, row.node) for row in shared.collect()) == expected
+
+
+def test_sampled_seeds_are_the_lowest_of_a_line_however_much_it_repeats_itself():
+    # The lines are made up for the test.
+    lines = [prose(1, 300), "é😀" * 200, prose(2, 8) * 90, prose(3, 25)]
+    *_, (rows, seeds) = line_dedup.line_seeds(lines, line_dedup.LineSettings(), sampled=True)
+    base = int(line_dedup._GRAM_BASE)
+    for row, line in enumerate(lines):
+        grams = {f"{line} {line}"[start : start + 16] for start in range(len(line) + 1)}
+        sums = [sum(ord(c) * base ** (16 - n) for n, c in enumerate(own)) % 2**64 for own in grams]
+        expected = sorted((mix(np.array(sums, np.uint64)) >> 20).tolist())[:32]
+        assert seeds[rows == row].tolist() == expected
+
+
+def test_lightly_edited_lines_are_not_compared_in_full(monkeypatch):
+    lengths = []
+
+    def measured(pairs):
+        lengths.extend(len(first) for first, _ in pairs)
+        return bulk_distances(pairs)
+
+    monkeypatch.setattr(distances, "bulk_distances", measured)
+    lines = [prose(number, 200)[:1000] for number in range(40)]
+    pairs = [(line, f"{line[:100]}changed{line[105:900]}{line[910:]}") for line in lines]
+    assert pairs_within_edits(pairs, np.full(40, 200)).all()
+    assert max(lengths) < 500
+
+
+@examples(deadline=None)
+@given(st.lists(st.tuples(PHRASES, PHRASES, PHRASES, st.integers(0, 1)), max_size=30))
+def test_shared_starts_and_ends_change_no_decision(cases):
+    pairs = [(shared + a + shared, shared + b + shared) for a, b, shared, _ in cases]
+    short_by = np.array([case[-1] for case in cases], np.int64)
+    limits = np.array([edit_distance(*pair) for pair in pairs], np.int64) - short_by
+    assert pairs_within_edits(pairs, limits).tolist() == (short_by == 0).tolist()

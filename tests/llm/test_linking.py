@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from macrolake.llm.batches import whole_groups
-from macrolake.llm.linking import connected_components, grow_stars, star_edges
+from macrolake.llm.linking import connected_components, grow_stars, grow_stars_in_bulk, star_edges
 from macrolake.llm.workspace import Workspace
 from macrolake.sources.readers import literal_table
 from tests.llm.support import components
@@ -73,3 +73,32 @@ def test_long_chains_and_wide_stars_get_their_smallest_node(spark):
         labels = tuples(found, "node", "component")
     star = [(node, 1000) for node in [*range(1000, 1500), 2000]]
     assert labels == [(node, -100) for node in range(-100, 100)] + star
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 60), st.booleans()), min_size=1))
+def test_stars_grown_in_bulk_connect_what_all_pairs_and_ties_connect(rows):
+    tiles, values, tied = np.array(sorted(rows, key=lambda row: row[0])).T
+    tied = tied.astype(bool)
+
+    def close(left, right):
+        assert (tiles[left] == tiles[right]).all() and not (tied[left] & tied[right]).any()
+        return abs(values[left] - values[right]) <= 2
+
+    def are_linked(a, b):
+        return tiles[a] == tiles[b] and (tied[a] and tied[b] or close(a, b))
+
+    roots = grow_stars_in_bulk(tiles, tied, close)
+    assert dict(enumerate(roots)) == components(range(len(rows)), are_linked)
+
+
+@pytest.mark.parametrize("are_copies, pairs", [(True, 1999), (False, 2000 * 1999 // 2)])
+def test_a_large_tile_is_compared_in_few_steps_of_bounded_size(are_copies, pairs):
+    sizes = []
+
+    def similar(left, right):
+        sizes.append(len(right))
+        return np.full(len(right), are_copies)
+
+    roots = grow_stars_in_bulk(np.zeros(2000, int), np.zeros(2000, bool), similar)
+    assert len(set(roots)) == (1 if are_copies else 2000)
+    assert sum(sizes) == pairs and len(sizes) <= 12 and max(sizes) < 600_000
