@@ -291,3 +291,66 @@ def test_shared_starts_and_ends_change_no_decision(cases):
     short_by = np.array([case[-1] for case in cases], np.int64)
     limits = np.array([edit_distance(*pair) for pair in pairs], np.int64) - short_by
     assert pairs_within_edits(pairs, limits).tolist() == (short_by == 0).tolist()
+
+
+def test_unrelated_and_lightly_edited_lines_need_no_edit_distance(monkeypatch):
+    compared = []
+
+    def measured(pairs):
+        compared.extend(pairs)
+        return bulk_distances(pairs)
+
+    monkeypatch.setattr(distances, "bulk_distances", measured)
+    texts = [prose(number, 200)[:600] for number in range(80)]
+    texts += [f"{line[:100]}changed{line[105:500]}{line[510:]}" for line in texts[:40]]
+    lines = pa.array([{"length": len(own), "fingerprint": bytes(32), "text": own} for own in texts])
+    compare = line_dedup._match_lines(line_dedup.LineSettings(), lines)
+    assert compare(np.arange(80) % 40, np.arange(40, 120)).tolist() == [False] * 40 + [True] * 40
+    assert len(compared) == 0
+
+
+def test_lines_that_share_many_seeds_have_their_fingerprints_compared_once(spark, monkeypatch):
+    sizes, narrow = [], line_dedup.narrow_buckets
+
+    def counted(members, matcher):
+        sizes.append(members.count())
+        return narrow(members, matcher)
+
+    monkeypatch.setattr(line_dedup, "narrow_buckets", counted)
+    texts = {1: prose(1, 40), 2: prose(2, 40), 3: prose(1, 40) + " more"}
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    assert [doc_id for doc_id, row in found.items() if row.removed_lines] == [3]
+    assert sizes == [2]
+
+
+@examples(deadline=None)
+@given(st.lists(PHRASES, min_size=1, max_size=3), st.sampled_from([0, 63, 64, 126, 127, 128]))
+def test_common_characters_are_counted_as_by_the_longest_common_subsequence(texts, size):
+    def plain(first, second):
+        row, letters = np.zeros(len(second) + 1, int), np.array(list(second), str)
+        for own in first:
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (letters == own)))
+        return row[-1]
+
+    texts = [*texts, ("abb " * size)[:size]]
+    left, right = np.indices((len(texts), len(texts))).reshape(2, -1)
+    common = distances.common_lengths(texts)
+    assert common(left, right, 0).tolist() == [plain(a, b) for a in texts for b in texts]
+    assert common(left, right, 9).tolist() == [plain(a[:-9], b[:-9]) for a in texts for b in texts]
+
+
+def test_bounds_change_no_decision_right_at_the_limit():
+    # The texts and their corruptions are made up for the test.
+    draw, texts = random.Random(10), ["", "", "", "ab", "a" * 200, "a" * 130]
+    for letters in ("ab", "aA!á", "abcdefgé 😀", [chr(0x4E00 + number) for number in range(9000)]):
+        for size in [1, 62, 63, 64, 65, 126, 127, 300, 700] * 6 + [2100]:
+            text = edited = "".join(draw.choices(letters, k=size))
+            for _ in range(draw.randrange(size // 2 + 1)):
+                place, new = draw.randrange(size), draw.choice(letters) * draw.randrange(3)
+                edited = edited[:place] + new + edited[place + 1 :]
+            texts += [text, edited]
+    left, right = np.arange(len(texts)).reshape(-1, 2).T
+    expected = np.array(list(map(edit_distance, texts[::2], texts[1::2])))
+    are_within = distances.pair_decisions(texts)
+    assert are_within(left, right, expected).all() and are_within(right, left, expected).all()
+    assert not are_within(left, right, expected - 1).any()
