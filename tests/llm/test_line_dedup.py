@@ -354,3 +354,24 @@ def test_bounds_change_no_decision_right_at_the_limit():
     are_within = distances.pair_decisions(texts)
     assert are_within(left, right, expected).all() and are_within(right, left, expected).all()
     assert not are_within(left, right, expected - 1).any()
+
+
+def test_a_task_fingerprints_a_repeated_line_once(spark):
+    original, settings = prose(1, 40), line_dedup.LineSettings()
+    texts = [(doc_id, "\n".join([original, "Home"] * 2000)) for doc_id in range(6)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    sketched = line_dedup._sketch_lines(rows, settings)
+    assert sketched.where("fingerprint IS NOT NULL").count() == 2
+    lines = [line.decode() for line in line_dedup._normalised_lines([original, "Home"])]
+    long, short = map(bytes, line_dedup.simhash(*line_dedup._ring_grams(lines, 5), 32))
+    distinct = line_dedup._distinct_lines(sketched).select("first", "copies", "fingerprint")
+    assert sorted(distinct.collect()) == [((0, 0), 12000, long), ((0, 1), 12000, short)]
+
+
+def test_copies_of_similar_lines_form_one_group_across_tasks(spark, many_tasks):
+    original, other = prose(1, 40), prose(2, 40)
+    texts = {1: f"{original} more\n{original}", 2: other, 3: prose(3, 40)}
+    texts |= {doc_id: f"{original}\n{other}\n{original} more" for doc_id in range(4, 20)}
+    found = by_id(line_dedup.remove_duplicate_lines(documents(spark, texts)))
+    removed = {(doc_id, line) for doc_id, row in found.items() for line in row.removed_lines}
+    assert removed == brute_force(texts) and len(removed) == 49
